@@ -1 +1 @@
-"""Column expressions. Everything here runs inside the JVM and starts no Spark job."""
+"""Column expressions. Nothing here starts a Spark job."""

@@ -1,6 +1,7 @@
 """Referring to columns and constants safely, whatever characters they contain."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ def quoted(name: str) -> str:
 
 def col(column: str | Column) -> Column:
     """The column with exactly this name; an expression is passed through."""
-    return column if isinstance(column, Column) else F.col(quoted(column))
+    return column if isinstance(column, Column) else F.expr(quoted(column))
 
 
 def number_sql(name: str) -> str:
@@ -28,6 +29,12 @@ def number(column: str | Column) -> Column:
     return F.nanvl(column.cast("double"), F.lit(None))
 
 
+def array_sql(names: Sequence[str], kind: str = "double") -> str:
+    """SQL text of an array of these columns, all cast to one type."""
+    cells = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in names)
+    return f"CAST(array({cells}) AS array<{kind}>)"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map constant, sent to the JVM in one call and folded into a literal there."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

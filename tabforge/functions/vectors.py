@@ -1,9 +1,9 @@
 """MLlib vectors built from array columns."""
 
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 _SPARSE = 0
 
@@ -11,13 +11,14 @@ _SPARSE = 0
 def sparse_vector(size: int, places: Column, values: Column) -> Column:
     """A sparse vector with the given values at the given rising places.
 
-    SQL has no constructor for vectors; going through JSON keeps the rows in the JVM.
+    SQL has no constructor for vectors, and MLlib's encoders keep metadata per place, which a
+    long-tailed vocabulary outgrows. So whole Arrow batches are relabelled, without being copied.
     """
-    parts = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        F.lit(size).alias("size"),
-        places.alias("indices"),
-        values.alias("values"),
-    )
-    holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(indices: pa.Array, entries: pa.Array) -> pa.Array:
+        kinds = pa.repeat(pa.scalar(_SPARSE, pa.int8()), len(indices))
+        sizes = pa.repeat(pa.scalar(size, pa.int32()), len(indices))
+        return pa.StructArray.from_arrays([kinds, sizes, indices, entries], VectorUDT.sqlType().names)
+
+    return as_vectors(places, values)

@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.runtime import map_concurrently
+from tabforge.runtime import jobs_at_once, map_concurrently
 from tabforge.stages import Learner, Stage
 
 
@@ -43,7 +43,9 @@ class Ensemble(Learner):
     def _fit(self, dataset: DataFrame) -> Average:
         if self.weights is not None and (len(self.weights) != len(self.members) or sum(self.weights) <= 0):
             raise ValueError("an ensemble needs one weight per member, with a positive sum")
-        models = map_concurrently(dataset.sparkSession, lambda member: member.fit(dataset), self.members)
+        models = map_concurrently(
+            dataset.sparkSession, lambda member: member.fit(dataset), self.members, jobs_at_once(dataset)
+        )
         return Average(models, self.weights)
 
 

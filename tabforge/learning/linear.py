@@ -18,7 +18,7 @@ from tabforge.functions.columns import col, constant, number, number_sql
 from tabforge.learning.validation import FoldModels
 from tabforge.operators.frames import require_columns
 from tabforge.operators.impute import MedianImputer, filled_with
-from tabforge.operators.summaries import other_folds
+from tabforge.operators.quantiles import other_folds
 from tabforge.stages import Learner, Stage
 
 # Standardised features count as collinear if a combination of them has less variance than this.

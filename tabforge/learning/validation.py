@@ -19,7 +19,7 @@ from tabforge.learning.ensemble import Average
 from tabforge.learning.settings import Boosting
 from tabforge.operators.frames import union_all
 from tabforge.operators.metrics import fold_summary, ranking_areas
-from tabforge.runtime import map_concurrently, materialize
+from tabforge.runtime import jobs_at_once, map_concurrently
 
 
 @dataclass(eq=False)
@@ -52,7 +52,7 @@ def fit_folds(
     def fit_one(fold: int) -> Transformer:
         return fit(rows.where(F.col("fold") != fold), _fold(rows, fold), fold)
 
-    return FoldModels(map_concurrently(rows.sparkSession, fit_one, range(folds)))
+    return FoldModels(map_concurrently(rows.sparkSession, fit_one, range(folds), jobs_at_once(rows)))
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def areas_by_round(scored: list[tuple[BoostedTrees, DataFrame]], area: str) -> l
         model.by_round(rows).select(F.lit(i).alias("model"), "round_no", "label", "margin")
         for i, (model, rows) in enumerate(scored)
     )
-    areas = ranking_areas(materialize(margins), "label", "margin", ["model", "round_no"])
+    areas = ranking_areas(margins, "label", "margin", ["model", "round_no"])
     found = {(i, round_no): value for i, round_no, value in areas.select("model", "round_no", area).collect()}
     rounds = range(1, scored[0][0].rounds + 1)
     return [[found.get((i, round_no)) for i in range(len(scored))] for round_no in rounds]
@@ -146,7 +146,7 @@ def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "
     """
     if settings.patience is None:
         models = fit_fold_classifiers(rows, settings)
-        scored = materialize(models.out_of_fold(rows).select("fold", "label", "prediction"))
+        scored = models.out_of_fold(rows)
         scores = dict(ranking_areas(scored, "label", "prediction", ["fold"]).select("fold", area).collect())
         return CrossValidation(models, [scores.get(k) for k in range(settings.folds)], settings.rounds)
 

@@ -1,6 +1,6 @@
 """Sizes at which operators split their work or change strategy.
 
-No limit ever changes a result. Each can be overridden per session, for example with
+No limit ever changes an exact result. Each can be overridden per session, for example with
 ``spark.conf.set("spark.tabforge.broadcastBytes", 8 << 20)``.
 """
 
@@ -30,7 +30,10 @@ SLICE_ROWS = Limit("spark.tabforge.sliceRows", 32_768)
 # A group is summarised inside one task only if it was counted to have at most this many rows.
 GROUP_ROWS = Limit("spark.tabforge.groupRows", 50_000)
 
-# Rows on either side of one nearest-neighbour comparison task.
-BLOCK_ROWS = Limit("spark.tabforge.blockRows", 2_048)
+# Training rows in one block of a nearest-neighbour search.
+BLOCK_ROWS = Limit("spark.tabforge.blockRows", 8_192)
+
+# A column with at most this many known values is encoded by an expression instead of a join.
+INLINE_VALUES = Limit("spark.tabforge.inlineValues", 64)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -12,8 +12,9 @@ from tabforge.functions.derived import equal_width_bin
 from tabforge.functions.normal import normal_density, normal_quantile
 from tabforge.operators.frames import numeric_cells
 from tabforge.operators.joins import lookup
+from tabforge.operators.quantiles import QUARTILES, column_quantiles
 from tabforge.operators.ranking import running_totals
-from tabforge.operators.summaries import QUARTILES, describe, quantile, rank_values, tally
+from tabforge.operators.summaries import describe, describe_groups
 from tabforge.runtime import materialize
 
 WHISKER_REACH = 1.5
@@ -153,36 +154,26 @@ def _outlier_side() -> Column:
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts per group and column that holds a value."""
     keys = [*by, "column_name"]
-    counts = materialize(tally(df, columns, by).where(F.col("value").isNotNull()))
-    quartiles = (
-        rank_values(counts, by)
-        .groupBy(*map(col, keys))
-        .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
-    )
-    inside = F.when(F.col("side").isNull(), F.col("value"))
-
-    def outliers(side: str) -> Column:
-        return F.sum(F.when(F.col("side") == side, F.col("cells")).otherwise(0)).alias(f"outliers_{side}")
-
+    described = describe_groups(df, columns, by) if by else describe(df, columns)
     return (
-        lookup(counts, quartiles, keys)
+        lookup(_values(df, columns, by), described.select(*map(col, keys), *QUARTILES), keys)
         .withColumn("side", _outlier_side())
         .groupBy(*map(col, keys))
         .agg(
-            F.sum("cells").alias("n"),
-            F.min(F.least(inside, "q25")).alias("whisker_low"),
+            F.expr("count(*) AS n"),
+            F.expr("min(least(IF(side IS NULL, value, NULL), q25)) AS whisker_low"),
             *(F.max(name).alias(name) for name in QUARTILES),
-            F.max(F.greatest(inside, "q75")).alias("whisker_high"),
-            outliers("low"),
-            outliers("high"),
+            F.expr("max(greatest(IF(side IS NULL, value, NULL), q75)) AS whisker_high"),
+            F.expr("count_if(side = 'low') AS outliers_low"),
+            F.expr("count_if(side = 'high') AS outliers_high"),
         )
     )
 
 
 def outlier_cells(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Every cell that a box chart of its column would draw as an outlier."""
-    quartiles = describe(df, columns).select("column_name", "q25", "q75").collect()
-    by_column = {name: {"q25": q25, "q75": q75} for name, q25, q75 in quartiles}
+    quartiles = column_quantiles(df, columns, [0.25, 0.75])
+    by_column = {name: {"q25": q25, "q75": q75} for name, (q25, q75) in quartiles.items()}
     return (
         _with_constants(_values(df, columns, [key]), by_column, "q25:double, q75:double")
         .withColumn("side", _outlier_side())

@@ -73,10 +73,7 @@ class CategoryEncoder(Learner):
     fail_on_unseen: bool = False
 
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
-        if self.first_seen_by is None:
-            vocabulary = Vocabulary.in_sorted_order(dataset, self.columns)
-        else:
-            vocabulary = Vocabulary.in_order_seen(dataset, self.columns, self.first_seen_by)
+        vocabulary = Vocabulary.fit(dataset, self.columns, self.first_seen_by)
         return CategoryCodes(vocabulary, self.suffix, self.fail_on_unseen)
 
 
@@ -144,7 +141,7 @@ class IndicatorEncoder(Learner):
     columns: list[str]
 
     def _fit(self, dataset: DataFrame) -> Indicators:
-        return Indicators(Vocabulary.in_sorted_order(dataset, self.columns))
+        return Indicators(Vocabulary.fit(dataset, self.columns))
 
 
 @dataclass(eq=False)

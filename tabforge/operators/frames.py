@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabforge.functions.columns import col, number_sql, quoted
+from tabforge.functions.columns import array_sql, col, constant, number, quoted
 from tabforge.runtime import materialize
 
 
@@ -66,25 +66,24 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: the ``keep`` columns, ``column_name`` and the double ``value``.
+    """One row per cell: the ``keep`` columns, ``column_name`` and the double ``value``, never NaN.
 
     In this shape one aggregation serves every column, and the plan does not grow with the width.
     """
-    return _cells(df, {name: number_sql(name) for name in columns}, keep, "value")
+    return _cells(df, columns, keep, "double", number("_cell").alias("value"))
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``column_name`` and the string ``category``."""
-    texts = {name: f"CAST({quoted(name)} AS STRING)" for name in columns}
-    return _cells(df, texts, keep, "category")
+    return _cells(df, columns, keep, "string", F.expr("_cell AS category"))
 
 
-def _cells(df: DataFrame, cells: Mapping[str, str], keep: Sequence[str], value: str) -> DataFrame:
-    if not cells:
-        raise ValueError("at least one column is needed")
+def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], kind: str, cell: Column) -> DataFrame:
+    # Unlike ``unpivot``, exploding an array does not generate a projection per column.
     kept = [quoted(name) for name in keep]
-    wide = df.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in cells.items()))
-    return wide.unpivot(kept, None, "column_name", value)
+    name = constant(list(columns), "array<string>")[F.expr("_position")]
+    cells = df.selectExpr(*kept, f"posexplode({array_sql(columns, kind)}) AS (_position, _cell)")
+    return cells.select(*kept, name.alias("column_name"), cell)
 
 
 def filled_cells(columns: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, number_sql
 from tabforge.operators.profile import category_counts
-from tabforge.operators.summaries import medians, medians_without_each_fold
+from tabforge.operators.quantiles import medians, medians_without_each_fold
 from tabforge.stages import Learner, Stage
 
 

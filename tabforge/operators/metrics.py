@@ -12,7 +12,7 @@ from tabforge.functions.columns import col, number, zero_if_tiny
 from tabforge.functions.derived import floor_at_zero, mapped
 from tabforge.operators.frames import numeric_cells
 from tabforge.operators.ranking import running_totals
-from tabforge.runtime import small_table
+from tabforge.runtime import materialize, small_table
 
 # Shares of the two ranking areas in the blended tuning objective.
 ROC_SHARE, PR_SHARE = 0.4, 0.6
@@ -67,7 +67,7 @@ def ranking_areas(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
         F.count_if(scored & (col(label) == 0)).alias("misses"),
     )
     weights = {"hits": F.col("hits"), "misses": F.col("misses")}
-    curve = running_totals(points, [-F.col("_score")], weights, by)
+    curve = running_totals(materialize(points), [-F.col("_score")], weights, by)
     precision = "try_divide(hits_before + hits, hits_before + hits + misses_before + misses)"
     earlier = f"coalesce(try_divide(hits_before, hits_before + misses_before), {precision})"
     sums = curve.groupBy(*map(col, by)).agg(

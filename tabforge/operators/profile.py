@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, constant, number_sql, quoted
 from tabforge.operators.frames import numeric_columns, text_cells, text_columns
 from tabforge.operators.ranking import number_rows
-from tabforge.runtime import collect_bounded
+from tabforge.runtime import collect_bounded, materialize
 
 MAX_CROSSTAB_COLUMNS = 1_000
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
@@ -86,7 +86,7 @@ def category_counts(
 def ranked_category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`category_counts` with each column's values placed from 1 by falling frequency."""
     order = [-F.col("n"), "category"]
-    return number_rows(category_counts(df, columns), order, "place", ["column_name"], start=1)
+    return number_rows(materialize(category_counts(df, columns)), order, "place", ["column_name"], start=1)
 
 
 def distinct_values(df: DataFrame, key: str) -> DataFrame:
@@ -106,7 +106,7 @@ def distinct_values(df: DataFrame, key: str) -> DataFrame:
         .groupBy("column_name", "cell.text_value", "cell.number_value")
         .agg(F.min(col(key)).alias("first_id"))
     )
-    placed = number_rows(firsts, ["first_id"], "place", ["column_name"], start=1)
+    placed = number_rows(materialize(firsts), ["first_id"], "place", ["column_name"], start=1)
     return placed.select("column_name", "place", "first_id", "text_value", "number_value")
 
 
@@ -126,20 +126,21 @@ def domain_report(
 
     Null passes. With ``strict``, an offender raises ``ValueError`` naming its column and value.
     """
-    valid = F.col("category").isin(*domain)
-    offender = F.min(F.when(~valid, F.struct(col(key).alias("key"), "category")))
-    report = (
-        text_cells(df, columns, [key])
-        .groupBy("column_name")
-        .agg(
+
+    def figures(name: str) -> Column:
+        valid = col(name).isin(*domain)
+        return F.struct(
             F.count_if(valid).alias("valid_cells"),
-            F.count_if(F.col("category").isNull()).alias("null_cells"),
+            F.count_if(col(name).isNull()).alias("null_cells"),
             F.count_if(~valid).alias("invalid_cells"),
-            offender["key"].alias("first_invalid_id"),
-            offender["category"].alias("first_invalid_value"),
         )
-        .withColumn("passed", F.col("invalid_cells") == 0)
+
+    offenders = text_cells(df, columns, [key]).where(~F.col("category").isin(*domain))
+    first = offenders.groupBy("column_name").agg(
+        F.min(col(key)).alias("first_invalid_id"), F.min_by("category", col(key)).alias("first_invalid_value")
     )
+    counts = _column_figures(df, {name: figures(name) for name in columns})
+    report = counts.join(first, "column_name", "left").withColumn("passed", F.col("invalid_cells") == 0)
     if strict and (failed := report.where(~F.col("passed")).collect()):
         found = ", ".join(f"{row.column_name} holds {row.first_invalid_value!r}" for row in sorted(failed))
         raise ValueError(f"expected one of {', '.join(domain)}, but {found}")

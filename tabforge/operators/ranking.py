@@ -2,8 +2,8 @@
 
 A plain window sorts each of its partitions in a single task. Here the sort order is first cut
 into slices at sampled keys. Every slice gets a window of its own, and a small table of
-subtotals carries the sums across the cuts. Exact quantiles, ranking metrics, category codes and
-splits all rest on this.
+subtotals carries the sums across the cuts. Ranking metrics, category codes and splits all rest
+on this.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,11 +33,10 @@ def running_totals(
     ``df`` is read more than once, so store it first if it is costly to compute.
     """
     groups, order = [col(name) for name in by], [col(key) for key in order_by]
-    slice_no = _slice_number(df, [*groups, *order])
-    if slice_no is None:
+    sliced = _with_slices(df, [*groups, *order])
+    if sliced is None:
         return df.withColumns(_window_totals(weights, groups, order))
 
-    sliced = df.withColumn("_slice", slice_no)
     part = ["_slice", *by]
     # Each cut divides one group, so this table has at most two rows per cut.
     carried = F.broadcast(_totals_across_cuts(sliced, weights, by))
@@ -80,36 +79,35 @@ def _totals_across_cuts(
     )
 
 
-def _slice_number(df: DataFrame, keys: Sequence[Column]) -> Column | None:
-    """The slice that a row's keys fall in, or None if the whole table is about one slice.
+def _with_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
+    """Add the ``_slice`` that a row's keys fall in; None if the whole table is about one slice.
 
     Keys are sampled by their hash and the cuts become a constant of the plan. Unlike a range
     partitioning, a row's slice is therefore the same on every read and after every retry.
     """
-    key = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(keys)))
+    keyed = df.withColumn("_key", F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(keys))))
     stride = max(1, SLICE_ROWS.of(df) // _SAMPLES_PER_SLICE)
     max_slices = _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(df)
     sample = (
-        df.select(key.alias("key"))
-        .where(F.xxhash64("key") % stride == 0)
-        .orderBy(F.xxhash64("key"))
+        keyed.select("_key")
+        .where(f"xxhash64(_key) % {stride} = 0")
+        .orderBy(F.xxhash64("_key"))
         .limit(max_slices * _SAMPLES_PER_SLICE)
     )
-    thinned = sample.agg(
-        F.filter(
-            F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % _SAMPLES_PER_SLICE == 0
-        ).alias("cuts")
+    thinned = sample.selectExpr(
+        f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS cuts"
     )
-    count, text = thinned.select(F.size("cuts"), F.to_json("cuts")).first()
+    count, text = thinned.selectExpr("size(cuts)", "to_json(cuts)").first()
     if count == 0:
         return None
-    cuts = F.from_json(F.lit(text), thinned.schema["cuts"].dataType)
-    halving_steps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found),
-    )
+
+    # A binary search with a projection per step, which unlike a loop stays in generated code.
+    cuts, found = F.from_json(F.lit(text), thinned.schema["cuts"].dataType), F.col("_slice")
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(count.bit_length())):
+        passes_cut = F.get(cuts, found + (2**bit - 1)) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(passes_cut, found + 2**bit).otherwise(found))
+    return sliced.drop("_key")
 
 
 def number_rows(

@@ -1,6 +1,8 @@
 """Handling category values that are too rare to learn from: mask the cell or drop the row."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ class RareValueMasker(Learner):
     count_column: str | None = None
 
     def _fit(self, dataset: DataFrame) -> RareValueMask:
-        return RareValueMask(Vocabulary.of_frequent(dataset, self.columns, self.min_count), self.count_column)
+        return RareValueMask(Vocabulary.fit(dataset, self.columns, min_count=self.min_count), self.count_column)
 
 
 @dataclass(eq=False)
@@ -58,10 +60,8 @@ class RareRowFilter(Stage):
         return self.frequent.tidy(self.frequent.transform(dataset).withColumns(verdict))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = self.frequent.transform(dataset)
-        for name in self.frequent.columns:
-            rows = rows.where(self.frequent.code(name).isNotNull())
-        return self.frequent.tidy(rows)
+        all_known = reduce(and_, (self.frequent.code(name).isNotNull() for name in self.frequent.columns))
+        return self.frequent.tidy(self.frequent.transform(dataset).where(all_known))
 
 
 @dataclass(eq=False)
@@ -72,4 +72,4 @@ class RareRowRemover(Learner):
     min_count: int = DEFAULT_MIN_COUNT
 
     def _fit(self, dataset: DataFrame) -> RareRowFilter:
-        return RareRowFilter(Vocabulary.of_frequent(dataset, self.columns, self.min_count))
+        return RareRowFilter(Vocabulary.fit(dataset, self.columns, min_count=self.min_count))

@@ -1,9 +1,4 @@
-"""Exact summary statistics and quantiles, per column and per group.
-
-Spark's exact ``percentile`` holds all values of a group in one task. Here equal values are
-counted first, and the distinct values are ranked across tasks; a quantile is then the value
-whose run of positions covers the wanted one.
-"""
+"""Summary statistics per column and per group, for groups of any size."""
 
 from collections.abc import Sequence
 
@@ -14,137 +9,70 @@ from tabforge.functions.columns import col, constant, number_sql
 from tabforge.limits import GROUP_ROWS
 from tabforge.operators.frames import numeric_cells
 from tabforge.operators.joins import lookup, rows_in
-from tabforge.operators.ranking import running_totals, top_rows
+from tabforge.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
+from tabforge.operators.ranking import top_rows
+from tabforge.runtime import concurrently, materialize, small_table
 
-QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 STATISTICS = ("n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
-
-def tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count the ``cells`` holding each ``value``, null included, per group and ``column_name``."""
-    return (
-        numeric_cells(df, columns, by)
-        .groupBy(*map(col, by), "column_name", "value")
-        .agg(F.count("*").alias("cells"))
-    )
-
-
-def rank_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to a :func:`tally` the running totals that :func:`quantile` and the moments need."""
-    held = F.when(F.col("value").isNotNull(), F.col("cells")).otherwise(0)
-    weights = {"held": held, "sum": F.col("value") * F.col("cells")}
-    return running_totals(counts, ["value"], weights, [*by, "column_name"])
-
-
-def quantile(share: float) -> Column:
-    """Aggregate over :func:`rank_values`: the exact, linearly interpolated quantile."""
-    position = f"({share}D * (held_total - 1))"
-    below = f"max(IF(held_before <= floor({position}), value, NULL))"
-    above = f"max(IF(held_before <= ceil({position}), value, NULL))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
-
-
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``column_name`` with ``null_cells``, the statistics and the shape.
+# Aggregates over {x}. Extremes tell a constant exactly; its computed variance need not be 0.
+_MERGEABLE = (
+    "count({x}) AS n",
+    "count(*) - count({x}) AS null_cells",
+    "avg({x}) AS mean",
+    "IF(count({x}) > 1 AND min({x}) = max({x}), 0D, std({x})) AS std",
+    "min({x}) AS min_value",
+    "max({x}) AS max_value",
+)
+_SHAPE = (
+    """CASE WHEN count({x}) < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D
+       ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END AS skewness""",
+    """CASE WHEN count({x}) < 4 THEN NULL WHEN min({x}) = max({x}) THEN 0D
+       ELSE ((count({x}) + 1) * kurtosis({x}) + 6) * (count({x}) - 1) / (count({x}) - 2) / (count({x}) - 3)
+       END AS kurtosis""",
+)
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``column_name`` with ``null_cells``, the exact statistics and the shape.
 
     ``std`` is the sample deviation. ``skewness`` and the excess ``kurtosis`` are corrected for
     sample size, and are 0 for a constant column. An undefined figure is null.
     """
-    central = "sum(cells * pow(value - try_divide(sum_total, held_total), {})) AS m{}"
-    sums = (
-        rank_values(tally(df, columns, by), by)
-        .groupBy(*map(col, by), "column_name")
-        .agg(
-            F.expr("max(held_total) AS n"),
-            F.expr("sum(IF(value IS NULL, cells, 0)) AS null_cells"),
-            F.expr("max(try_divide(sum_total, held_total)) AS mean"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-            *(F.expr(central.format(power, power)) for power in (2, 3, 4)),
-        )
+    aggregates = (F.expr(figure.format(x="value")) for figure in (*_MERGEABLE, *_SHAPE))
+    moments, quartiles = concurrently(
+        df.sparkSession,
+        numeric_cells(df, columns).groupBy("column_name").agg(*aggregates).collect,
+        lambda: column_quantiles(df, columns, list(QUARTILES.values())),
     )
-
-    def spread(min_values: int, formula: str) -> Column:
-        return F.expr(
-            f"CASE WHEN n < {min_values} THEN NULL WHEN min_value = max_value OR m2 = 0 THEN 0D "
-            f"ELSE {formula} END"
-        )
-
-    return sums.withColumns(
-        {
-            "mean": F.expr("IF(min_value = max_value, min_value, mean)"),
-            "std": spread(2, "sqrt(m2 / (n - 1))"),
-            "skewness": spread(3, "m3 / m2 / sqrt(m2) * n * sqrt(n - 1) / (n - 2)"),
-            "kurtosis": spread(
-                4, "((n + 1) * (n * m4 / m2 / m2 - 3) + 6) * (n - 1) / (n - 2) / (n - 3)"
-            ),
-        }
-    ).select(*map(col, by), "column_name", "n", "null_cells", *STATISTICS[1:], "skewness", "kurtosis")
-
-
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of every column, all in one aggregation; None for a column of nulls."""
-    if not columns:
-        return {}
-    found = dict(rank_values(tally(df, columns)).groupBy("column_name").agg(quantile(0.5)).collect())
-    return {name: found.get(name) for name in columns}
-
-
-def other_folds(fold: str, folds: int) -> Column:
-    """Generate one row for every fold that a row is not in: the models that learn from it."""
-    return F.explode(F.array_remove(constant(list(range(folds)), "array<int>"), col(fold)))
-
-
-def medians_without_each_fold(
-    df: DataFrame, columns: Sequence[str], folds: int, fold: str = "fold"
-) -> list[dict[str, float | None]]:
-    """For each fold, the exact medians over the rows of the other folds.
-
-    The rows are counted once; only the counts are repeated per fold.
-    """
-    counts = (
-        tally(df, columns, [fold])
-        .withColumn("left_out", other_folds(fold, folds))
-        .groupBy("left_out", "column_name", "value")
-        .agg(F.sum("cells").alias("cells"))
+    figures = {name: {"n": 0, "null_cells": 0, **dict(zip(QUARTILES, quartiles[name]))} for name in columns}
+    for row in moments:
+        figures[row.column_name] |= row.asDict()
+    doubles = [*STATISTICS[1:], "skewness", "kurtosis"]
+    return small_table(
+        df.sparkSession,
+        [(name, found["n"], found["null_cells"], *map(found.get, doubles)) for name, found in figures.items()],
+        "column_name string, n bigint, null_cells bigint, " + ", ".join(f"{name} double" for name in doubles),
     )
-    rows = rank_values(counts, ["left_out"]).groupBy("left_out", "column_name").agg(quantile(0.5))
-    found = {(left_out, name): median for left_out, name, median in rows.collect()}
-    return [{name: found.get((k, name)) for name in columns} for k in range(folds)]
 
 
 def describe_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Like :func:`describe`, without the shape, for many groups of very different sizes.
 
-    Groups are counted first. The many small ones are shuffled once as whole rows and sorted in
-    place. Only those above the group limit go through the distributed ranking.
+    Groups are counted first. The many small ones are shuffled once and sorted in place. Those above
+    the group limit are never brought together: only their partial counts and sums are shuffled.
     """
     groups = [col(name) for name in by]
-    large = (
-        df.groupBy(*groups)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > GROUP_ROWS.of(df))
-    )
+    sizes = df.groupBy(*groups).agg(F.expr("count(*) AS _rows"))
+    large = materialize(sizes.where(F.col("_rows") > GROUP_ROWS.of(df)))
     if large.isEmpty():
-        return _describe_small_groups(df, columns, by)
-    sized = lookup(df.select(*groups, *map(col, columns)), large, by)
-    small = _describe_small_groups(sized.where(F.col("_rows").isNull()), columns, by)
-    ranked = describe(sized.where(F.col("_rows").isNotNull()), columns, by)
-    return small.unionByName(ranked.drop("skewness", "kurtosis"))
-
-
-def _per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str], figures: str) -> DataFrame:
-    """Aggregate ``figures``, SQL over ``{x}``, for all columns at once; one row per column."""
-    structs = ", ".join(f"struct({figures.format(x=number_sql(name))})" for name in columns)
-    groups = [col(name) for name in by]
-    name = constant(list(columns), "array<string>")[F.col("_position")]
-    return (
-        df.groupBy(*groups)
-        .agg(F.expr(f"array({structs}) AS _columns"))
-        .select(*groups, F.posexplode("_columns").alias("_position", "_figures"))
-        .select(*groups, name.alias("column_name"), "_figures.*")
-    )
+        described = _describe_small_groups(df, columns, by)
+    else:
+        sized = lookup(df.select(*groups, *map(col, columns)), large, by)
+        described = _describe_small_groups(sized.where("_rows IS NULL"), columns, by).unionByName(
+            _describe_large_groups(sized.where("_rows IS NOT NULL"), columns, by)
+        )
+    return described.select(*groups, "column_name", "n", "null_cells", *STATISTICS[1:])
 
 
 def _describe_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -155,22 +83,41 @@ def _describe_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[s
 
     # Lists do not shrink when combined before the shuffle, so the rows are moved as they are.
     together = df.repartition(*map(col, by))
-    lists = _per_column(together, columns, by, "collect_list({x}) AS held, count(*) AS cells")
-    squares = "aggregate(sorted, 0D, (total, x) -> total + (x - mean) * (x - mean))"
-    shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    lists = _per_column(together, columns, by, [*_MERGEABLE, "sort_array(collect_list({x})) AS sorted"])
+    return lists.withColumns({name: picked(share) for name, share in QUARTILES.items()}).drop("sorted")
+
+
+def _describe_large_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    keys = [*by, "column_name"]
+    quartiles = (
+        exact_quantiles(numeric_cells(df, columns, by), keys, list(QUARTILES.values()))
+        .groupBy(*map(col, keys))
+        .agg(*(F.expr(f"max(IF(share = {share}D, quantile, NULL)) AS {name}") for name, share in QUARTILES.items()))
+    )
+    return lookup(mergeable_statistics(df, columns, by), quartiles, keys)
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Aggregate ``figures``, SQL over ``{x}``, for all columns at once; one row per group and column."""
+    structs = ", ".join(f"struct({', '.join(figures).format(x=number_sql(name))})" for name in columns)
+    groups = [col(name) for name in by]
+    name = constant(list(columns), "array<string>")[F.col("_position")]
     return (
-        lists.withColumns({"sorted": F.sort_array("held"), "n": F.size("held").cast("bigint")})
-        .withColumns({name: picked(share) for name, share in shares.items()})
-        .withColumn(
-            "mean",
-            F.expr("median + try_divide(aggregate(sorted, 0D, (total, x) -> total + (x - median)), n)"),
-        )
-        .withColumn("std", F.expr(f"IF(n > 1, sqrt({squares} / (n - 1)), NULL)"))
-        .withColumn("null_cells", F.col("cells") - F.col("n"))
-        .select(*map(col, by), "column_name", "n", "null_cells", *STATISTICS[1:])
+        df.groupBy(*groups)
+        .agg(F.expr(f"array({structs}) AS _columns"))
+        .select(*groups, F.posexplode_outer("_columns").alias("_position", "_figures"))
+        .select(*groups, name.alias("column_name"), "_figures.*")
     )
 
 
+def mergeable_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Counts, mean, sample deviation and extremes per group and column.
+
+    These need a fixed amount of state per group, so ``df`` may be a stream.
+    """
+    return _per_column(df, columns, by, _MERGEABLE)
+
+
 def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
@@ -181,37 +128,21 @@ def approximate_quartiles(
     """
     # Merging sketches can double their error, so they are built finer than asked.
     accuracy = round(4 / rank_error)
-    sketch = f"percentile_approx({{x}}, array(0.25, 0.5, 0.75), {accuracy})"
-    rows = _per_column(df, columns, by, f"count({{x}}) AS n, {sketch} AS estimates")
-    picks = {name: F.get("estimates", i) for i, name in enumerate(QUARTILES)}
-    return rows.withColumns(picks).drop("estimates")
-
-
-def mergeable_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation and extremes per group and column.
-
-    These need a fixed amount of state per group, so ``df`` may be a stream.
-    """
-    figures = (
-        "count({x}) AS n, avg({x}) AS mean, "
-        "IF(count({x}) > 1 AND min({x}) = max({x}), 0D, std({x})) AS std, "
-        "min({x}) AS min_value, max({x}) AS max_value"
-    )
-    return _per_column(df, columns, by, figures)
+    sketch = f"percentile_approx({{x}}, array(0.25, 0.5, 0.75), {accuracy}) AS estimates"
+    rows = _per_column(df, columns, by, ["count({x}) AS n", sketch])
+    return rows.withColumns({name: F.get("estimates", i) for i, name in enumerate(QUARTILES)}).drop("estimates")
 
 
 def group_summary(df: DataFrame, group: str, measure: str) -> DataFrame:
     """Row count and the statistics of one measure per group; null is a group of its own."""
     return describe_groups(df, [measure], [group]).select(
-        col(group),
-        (F.col("n") + F.col("null_cells")).alias("row_count"),
-        *("n", "mean", "std", "min_value", "median", "max_value"),
+        col(group), F.expr("n + null_cells AS row_count"), "n", "mean", "std", "min_value", "median", "max_value"
     )
 
 
 def top_categories(df: DataFrame, column: str, count: int = 20) -> DataFrame:
     """The most frequent non-null values with their ``row_count`` and ``place``; ties by value."""
-    counts = df.where(col(column).isNotNull()).groupBy(col(column)).agg(F.count("*").alias("row_count"))
+    counts = df.where(col(column).isNotNull()).groupBy(col(column)).agg(F.expr("count(*) AS row_count"))
     return top_rows(counts, [F.desc("row_count"), col(column)], count)
 
 

@@ -1,7 +1,7 @@
 """Fitted sets of category values.
 
 A vocabulary grows with the data, so it stays a table: it is numbered across tasks, saved as
-Parquet and applied by a join, and is never collected.
+Parquet and applied by a join. Only columns that turn out to have a handful of values skip the join.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import col
+from tabforge.functions.columns import col, constant
+from tabforge.limits import INLINE_VALUES
 from tabforge.operators.frames import require_columns
 from tabforge.operators.joins import lookup, row_bytes
 from tabforge.operators.profile import category_counts
@@ -21,41 +22,39 @@ from tabforge.stages import Stage
 
 @dataclass(eq=False)
 class Vocabulary(Stage):
-    """A number for every known value of some columns, with each column's measured size.
+    """A ``code`` and the training count ``n`` for every known value of some columns.
 
-    ``transform`` adds working columns that :meth:`code` refers to and :meth:`tidy` removes.
+    ``sizes`` and ``table_bytes`` measure each column's part of the table, and ``short`` repeats the
+    values of the smallest ones in code order. ``transform`` adds working columns that :meth:`code`
+    refers to and :meth:`tidy` removes.
     """
 
     table: DataFrame
     sizes: dict[str, int]
     table_bytes: dict[str, int]
+    short: dict[str, list[str]]
 
     @classmethod
-    def in_sorted_order(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Number each column's values from 0 by the code points of their text."""
-        counts = category_counts(df, columns)
-        return cls._store(number_rows(counts, ["category"], "code", ["column_name"]), columns)
-
-    @classmethod
-    def in_order_seen(cls, df: DataFrame, columns: Sequence[str], key: str) -> "Vocabulary":
-        """Number each column's values from 0 by the smallest key that holds them."""
-        counts = materialize(category_counts(df, columns, key=key))
-        return cls._store(number_rows(counts, ["first_id"], "code", ["column_name"]), columns)
-
-    @classmethod
-    def of_frequent(cls, df: DataFrame, columns: Sequence[str], min_count: int) -> "Vocabulary":
-        """The values that occur at least ``min_count`` times, with that count as their number."""
-        frequent = category_counts(df, columns).where(F.col("n") >= min_count)
-        return cls._store(frequent.withColumnRenamed("n", "code"), columns)
-
-    @classmethod
-    def _store(cls, numbered: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        table = materialize(numbered.select("column_name", "category", "code"))
-        sizes, table_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        measured = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)))
-        for name, size, weight in measured.collect():
-            sizes[name], table_bytes[name] = size, weight
-        return cls(table, sizes, table_bytes)
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], first_seen_by: str | None = None, min_count: int = 1
+    ) -> "Vocabulary":
+        """Number each column's values that occur at least ``min_count`` times, from 0.
+
+        They are sorted by code point or, with ``first_seen_by``, by the smallest key holding them.
+        """
+        counts = materialize(category_counts(df, columns, key=first_seen_by).where(F.col("n") >= min_count))
+        numbered = number_rows(counts, ["first_id" if first_seen_by else "category"], "code", ["column_name"])
+        table = materialize(numbered.select("column_name", "category", "code", "n"))
+        first_values = f"sort_array(collect_list(IF(code < {INLINE_VALUES.of(df)}, struct(code, category), NULL)))"
+        measured = table.groupBy("column_name").agg(
+            F.count("*"), F.sum(row_bytes(table)), F.expr(f"{first_values}.category")
+        )
+        fitted = cls(table, dict.fromkeys(columns, 0), dict.fromkeys(columns, 0), {name: [] for name in columns})
+        for name, size, weight, values in measured.collect():
+            fitted.sizes[name], fitted.table_bytes[name], fitted.short[name] = size, weight, values
+            if len(values) < size:
+                del fitted.short[name]
+        return fitted
 
     @property
     def columns(self) -> list[str]:
@@ -64,7 +63,7 @@ class Vocabulary(Stage):
 
     def code(self, column: str) -> Column:
         """In transformed rows, the number of the cell's value; null if it is null or unknown."""
-        return F.col(self._working_name(column))
+        return col(self._working_name(column))
 
     def tidy(self, df: DataFrame) -> DataFrame:
         """Remove the working columns."""
@@ -76,9 +75,18 @@ class Vocabulary(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
         for name in self.columns:
-            codes = self.table.where(F.col("column_name") == name).selectExpr(
-                "category AS _category", f"code AS {self._working_name(name)}"
-            )
-            keyed = dataset.withColumn("_category", col(name).cast("string"))
-            dataset = lookup(keyed, codes, ["_category"], self.table_bytes[name])
-        return dataset.drop("_category")
+            if name not in self.short:
+                dataset = self._join_codes(dataset, name)
+        return dataset.select("*", *map(self._inline_code, self.short))
+
+    def _inline_code(self, name: str) -> Column:
+        codes = constant({value: code for code, value in enumerate(self.short[name])}, "map<string,bigint>")
+        return F.try_element_at(codes, col(name).cast("string")).alias(self._working_name(name))
+
+    def _join_codes(self, dataset: DataFrame, name: str) -> DataFrame:
+        codes = self.table.where(F.col("column_name") == name).selectExpr(
+            "category AS _category", f"code AS {self._working_name(name)}", "n AS _frequency"
+        )
+        keyed = dataset.withColumn("_category", col(name).cast("string"))
+        coded = lookup(keyed, codes, ["_category"], self.table_bytes[name], frequency="_frequency")
+        return coded.drop("_category", "_frequency")

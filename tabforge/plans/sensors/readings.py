@@ -14,8 +14,8 @@ from tabforge.sources.series import read_series_folders, write_series_folders
 
 def series_folder_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the readings as one folder per participant, and take stock of what the folders hold."""
-    path = JobFolder.open(spark, output_dir, "series-folders").path(SENSOR_SERIES.name)
-    write_series_folders(SENSOR_SERIES.read(spark, data_dir), path, KEY)
+    with JobFolder.open(spark, output_dir, "series-folders").output(SENSOR_SERIES.name).publishing() as path:
+        write_series_folders(SENSOR_SERIES.read(spark, data_dir), path, KEY)
     return read_series_folders(spark, path, SENSOR_SERIES.schema).groupBy(KEY).agg(
         F.count("*").alias("readings"),
         F.count_distinct("step").alias("distinct_steps"),
@@ -32,10 +32,14 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows_with_ties(readings, [KEY, "step"], "row_no").select("row_no", KEY, "step")
 
 
+def channel_summaries(readings: DataFrame) -> DataFrame:
+    """Exact statistics and quartiles per participant and ``channel``. NaN counts as missing."""
+    return describe_groups(readings, CHANNELS, [KEY]).withColumnRenamed("column_name", "channel").drop("null_cells")
+
+
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics and quartiles of every participant's channels."""
-    summary = describe_groups(SENSOR_SERIES.read(spark, data_dir), CHANNELS, [KEY])
-    return summary.withColumnRenamed("column_name", "channel").drop("null_cells")
+    return channel_summaries(SENSOR_SERIES.read(spark, data_dir))
 
 
 def approx_series_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

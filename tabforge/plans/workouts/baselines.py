@@ -14,8 +14,8 @@ from tabforge.learning.linear import LinearBaseline, moments_by_fold, validation
 from tabforge.learning.search import LazyScores, MedianPruner, run_search
 from tabforge.learning.validation import per_fold_model
 from tabforge.operators.metrics import fold_rmsles, rmsle
+from tabforge.operators.quantiles import other_folds
 from tabforge.operators.split import folds_by_key
-from tabforge.operators.summaries import other_folds
 from tabforge.plans.common import KEY
 from tabforge.plans.workouts.tables import LABEL, MEASURES, WORKOUTS_TEST, WORKOUTS_TRAIN
 from tabforge.runtime import concurrently, small_table

@@ -46,10 +46,20 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits, ahead of costly per-row work.
 
-    A scan that already fills the cluster is returned as it is, without a shuffle.
+    A scan that already fills half the cluster is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def jobs_at_once(stored: DataFrame) -> int:
+    """How many jobs over a stored table to run side by side.
+
+    Jobs over a small table leave cores idle, which others can use. Over a large one they would
+    only compete for memory, as every model being fitted caches its own copy of the rows.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(2 * cores // max(stored.rdd.getNumPartitions(), 1), MAX_CONCURRENT_JOBS))
 
 
 def send_with_tasks(*modules: ModuleType) -> None:
@@ -66,21 +76,21 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few computed figures into a DataFrame without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def map_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[R]:
-    """Apply ``action``, which runs Spark jobs, to all items at once; results keep their order.
+    """Apply ``action``, which runs Spark jobs, to several items at once; results keep their order.
 
     Independent fits and reports fill the cores that any one of them leaves idle between stages.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

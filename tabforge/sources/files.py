@@ -1,4 +1,4 @@
-"""Small single files, such as settings and markers, through the session's Hadoop file systems."""
+"""Folders and small files, such as settings and markers, through the session's Hadoop file systems."""
 
 import json
 from typing import Any
@@ -22,6 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling code itself made during this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,16 +1,18 @@
-"""A Parquet table with one row per key that can be updated in place, by one writer at a time."""
+"""A Parquet table with one row per key that takes updates, from one writer at a time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, quoted
-from tabforge.runtime import materialize
-from tabforge.sources.files import exists, read_json, read_text, write_json, write_text
+from tabforge.runtime import materialize, small_table
+from tabforge.sources.files import read_json, remove_folder, write_json
+from tabforge.sources.versions import Versions
 
 DEFAULT_BUCKETS = 8
+_MANIFEST = "_manifest.json"
 
 
 def bucket_of(columns: Sequence[str], buckets: int) -> Column:
@@ -23,71 +25,65 @@ def buckets_in(rows: DataFrame) -> list[int]:
     return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
 
 
-@dataclass(frozen=True)
+def write_buckets(rows: DataFrame, path: str) -> None:
+    """Write a folder per ``bucket``. Rebalancing splits a large bucket between tasks."""
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+
+
+@dataclass
 class KeyedTable:
-    """Plain Parquet in ``<root>/rows``, divided into ``buckets`` folders by a hash of the keys.
+    """Plain Parquet, divided into ``buckets`` folders by a hash of the keys.
 
-    An update rewrites only the buckets that it touches. Their new content is first written to
-    ``<root>/pending``, so an update that stops while replacing them is completed by the next one.
-    Choose ``buckets`` for the size that the table will grow to; it cannot change later.
+    An update writes the buckets that it touches as a new version, whose manifest also says where
+    the others are, so it takes effect entirely or not at all. Choose ``buckets`` for the size that
+    the table will grow to; it cannot change later.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
     buckets: int = DEFAULT_BUCKETS
+    _own_versions: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
-        """The current rows, also if the last update stopped half way."""
-        schema, pending = read_json(self.spark, f"{self.root}/layout.json")["schema"], self._pending()
-        rows = self._folder("rows", schema)
-        if pending:
-            rows = rows.where(~F.col("bucket").isin(pending)).unionByName(self._folder("pending", schema))
-        return rows.drop("bucket")
-
-    def upsert(self, changes: DataFrame) -> None:
+        """The current rows."""
+        manifest = read_json(self.spark, f"{Versions(self.spark, self.root).current()}/{_MANIFEST}")
+        return self._read(manifest, range(manifest["layout"]["buckets"]))
+
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, one per key. Doing so twice changes nothing more."""
-        changes = materialize(changes.select("*", bucket_of(self.keys, self.buckets)))
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in changes.dtypes)
-        self._require_layout({"schema": schema, "keys": list(self.keys), "buckets": self.buckets})
-        self._publish(schema)
-        if touched := buckets_in(changes):
-            stored = self._folder("rows", schema).where(F.col("bucket").isin(touched))
-            same_key = [stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in self.keys]
-            merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
-            self._write(merged.hint("rebalance", "bucket"), "pending", overwrite_mode="static")
-            self._set_pending(touched)
-            self._publish(schema)
-
-    def _require_layout(self, layout: dict) -> None:
-        path = f"{self.root}/layout.json"
-        if not exists(self.spark, f"{self.root}/pending.txt"):
-            write_json(self.spark, path, layout)
-        elif (existing := read_json(self.spark, path)) != layout:
-            raise ValueError(f"{self.root} is laid out as {existing}, not as {layout}")
-
-    def _publish(self, schema: str) -> None:
-        if self._pending():
-            self._write(self._folder("pending", schema), "rows", overwrite_mode="dynamic")
-            self._set_pending([])
-
-    def _pending(self) -> list[int]:
-        path = f"{self.root}/pending.txt"
-        return list(map(int, read_text(self.spark, path).split())) if exists(self.spark, path) else []
-
-    def _set_pending(self, buckets: list[int]) -> None:
-        write_text(self.spark, f"{self.root}/pending.txt", " ".join(map(str, buckets)))
-
-    def _write(self, rows: DataFrame, name: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("bucket").parquet(f"{self.root}/{name}")
-
-    def _folder(self, name: str, schema: str) -> DataFrame:
-        return read_if_present(self.spark, f"{self.root}/{name}", schema)
-
-
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table, or no rows of the same schema if nothing was written yet."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+        before = self._manifest_for(rows)
+        changes = materialize(rows.select("*", bucket_of(self.keys, self.buckets)))
+        touched = buckets_in(changes)
+        if before["homes"] and not touched:
+            return
+        stored = self._read(before, touched).select("*", bucket_of(self.keys, self.buckets))
+        same_key = [stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in self.keys]
+        with Versions(self.spark, self.root).publishing() as path:
+            write_buckets(stored.join(changes, same_key, "left_anti").unionByName(changes), path)
+            version = path.rpartition("/")[2]
+            homes = before["homes"] | {str(bucket): version for bucket in touched}
+            write_json(self.spark, f"{path}/{_MANIFEST}", before | {"homes": homes})
+        self._own_versions.add(version)
+        self._remove_own_versions(keep={version, *homes.values(), *before["homes"].values()})
+
+    def _manifest_for(self, rows: DataFrame) -> dict:
+        """The current manifest, which has to fit the rows, or that of an empty table."""
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in rows.dtypes)
+        layout = {"schema": schema, "keys": list(self.keys), "buckets": self.buckets}
+        path = next(Versions(self.spark, self.root).published(), None)
+        manifest = read_json(self.spark, f"{path}/{_MANIFEST}") if path else {"layout": layout, "homes": {}}
+        if manifest["layout"] != layout:
+            raise ValueError(f"{self.root} is laid out as {manifest['layout']}, not as {layout}")
+        return manifest
+
+    def _read(self, manifest: dict, buckets: Sequence[int]) -> DataFrame:
+        homes, schema = manifest["homes"], manifest["layout"]["schema"]
+        paths = [f"{self.root}/{homes[bucket]}/bucket={bucket}" for bucket in map(str, buckets) if bucket in homes]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _remove_own_versions(self, keep: set[str]) -> None:
+        """Stop a long stream from piling up copies. Only what this very object wrote is removed."""
+        for version in self._own_versions - keep:
+            remove_folder(self.spark, f"{self.root}/{version}")
+        self._own_versions &= keep

@@ -1,23 +1,30 @@
-"""The folder that a job writes to: tables, reports, predictions, snapshots and score history."""
+"""The folder that a job writes to: tables, reports, predictions, models, snapshots and histories."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.runtime import map_concurrently, scratch_folder
-from tabforge.sources.files import exists, read_json, write_json
+from tabforge.sources.files import list_folder, read_json, write_json
+from tabforge.sources.versions import Versions
+from tabforge.stages import Stage
 
 logger = logging.getLogger(__name__)
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 @dataclass(frozen=True)
 class JobFolder:
-    """Named outputs below one root. Writing a name again replaces that output and no other."""
+    """Named outputs below one root.
+
+    Writing a name again replaces that output in one step, by a new version. Nothing that an earlier
+    run wrote is deleted, so it stays readable while the new one is written, and if that fails.
+    """
 
     spark: SparkSession
     root: str
@@ -30,16 +37,24 @@ class JobFolder:
         return folder
 
     def path(self, name: str) -> str:
-        """Where the output of this name lives."""
+        """Where the file or output of this name lives."""
         return f"{self.root}/{name}"
 
+    def output(self, name: str) -> Versions:
+        """The versions of an output; ``current()`` is the path to hand to other tools."""
+        return Versions(self.spark, self.path(name))
+
     def write_table(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*divided_by).parquet(self.path(name))
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        with self.output(name).publishing() as path:
+            rows.write.partitionBy(*divided_by).parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.select(*map(col, rows.columns)) if divided_by else stored
 
+    def read_table(self, name: str) -> DataFrame:
+        """The current version of a table or, as ``reports/<name>``, of a report."""
+        return self.spark.read.parquet(self.output(name).current())
+
     def write_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build report tables side by side and store each as ``reports/<name>``."""
         stored = map_concurrently(
@@ -52,9 +67,11 @@ class JobFolder:
         logger.info("%s: %s", name, figures)
         write_json(self.spark, self.path(f"reports/{name}.json"), figures)
 
-    def write_predictions(
-        self, rows: DataFrame, name: str = "predictions", one_file: bool = False
-    ) -> DataFrame:
+    def read_figures(self, name: str) -> dict:
+        """The figures last stored under a name."""
+        return read_json(self.spark, self.path(f"reports/{name}.json"))
+
+    def write_predictions(self, rows: DataFrame, name: str = "predictions", one_file: bool = False) -> DataFrame:
         """Write CSV with a header and return it as read back.
 
         Every task writes a file of its own. ``one_file`` is for results small enough to hand
@@ -62,46 +79,35 @@ class JobFolder:
         """
         if one_file:
             rows = rows.repartition(1).sortWithinPartitions(col(rows.columns[0]))
-        path = self.path(f"{name}.csv")
-        rows.write.csv(path, mode="overwrite", header=True, escape='"')
-        return self.spark.read.csv(path, schema=rows.schema, header=True, escape='"')
-
-    def write_model(self, name: str, model: MLWritable) -> str:
-        """Save a fitted stage or pipeline and return the path to load it from."""
-        model.write().overwrite().save(self.path(name))
-        return self.path(name)
-
-    def write_snapshot(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Store prepared tables so that later runs can skip the preparation.
-
-        The manifest is emptied first and filled last, so that an interrupted write is never
-        mistaken for a snapshot.
-        """
-        manifest = self.path("snapshot/manifest.json")
-        write_json(self.spark, manifest, [])
-        stored = map_concurrently(
-            self.spark, lambda name: self.write_table(f"snapshot/{name}", tables[name]), tables
-        )
-        write_json(self.spark, manifest, list(tables))
-        return dict(zip(tables, stored))
+        with self.output(name).publishing() as path:
+            rows.write.csv(path, **_CSV_OPTIONS)
+        logger.info("wrote %s to %s", name, path)
+        return self.spark.read.csv(path, schema=rows.schema, **_CSV_OPTIONS)
+
+    def write_model(self, name: str, model: Stage) -> str:
+        """Save a fitted stage or chain and return the path of that very version."""
+        with self.output(name).publishing() as path:
+            model.write().session(self.spark).save(path)
+        return path
+
+    def read_model(self, name: str = "model") -> Stage:
+        """Load the current version of a saved stage or chain."""
+        return Stage.read().session(self.spark).load(self.output(name).current())
+
+    def write_snapshot(self, **tables: DataFrame) -> None:
+        """Store prepared tables as one unit, so that later runs can skip the preparation."""
+        with self.output("snapshot").publishing() as path:
+            map_concurrently(self.spark, lambda name: tables[name].write.parquet(f"{path}/tables/{name}"), tables)
 
     def read_snapshot(self) -> dict[str, DataFrame]:
         """The tables of the last complete snapshot."""
-        manifest = self.path("snapshot/manifest.json")
-        names = read_json(self.spark, manifest) if exists(self.spark, manifest) else []
-        if not names:
-            raise FileNotFoundError(f"no complete snapshot in {self.root}")
-        return {name: self.spark.read.parquet(self.path(f"snapshot/{name}")) for name in names}
+        path = f"{self.output('snapshot').current()}/tables"
+        return {name: self.spark.read.parquet(f"{path}/{name}") for name in list_folder(self.spark, path)}
 
     def append_history(self, name: str, entry: DataFrame) -> DataFrame:
         """Append ``entry`` under the next ``run_no`` with its time, and return the whole history."""
-        path = self.path(name)
-        last = 0
-        if exists(self.spark, path):
-            runs = self.spark.read.schema("run_no int").parquet(path)
-            last = runs.agg(F.max("run_no")).first()[0] or 0
-        stamped = entry.select(
-            F.lit(last + 1).alias("run_no"), F.current_timestamp().alias("logged_at"), "*"
-        )
-        stamped.write.mode("append").parquet(path)
-        return self.spark.read.schema(stamped.schema).parquet(path)
+        earlier = list(self.output(name).published())
+        stamped = entry.select(F.lit(len(earlier) + 1).alias("run_no"), F.current_timestamp().alias("logged_at"), "*")
+        with self.output(name).publishing() as path:
+            stamped.write.parquet(path)
+        return self.spark.read.schema(stamped.schema).parquet(*earlier, path)

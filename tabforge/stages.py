@@ -7,22 +7,19 @@ the data, such as a vocabulary, is a DataFrame field and is saved as Parquet.
 
 import dataclasses
 import importlib
+import json
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 
-from tabforge.runtime import materialize
-from tabforge.sources.files import exists
+from tabforge.runtime import map_concurrently, materialize
+from tabforge.sources.files import exists, read_json, write_text
+
+# Where MLlib looks for a stage's class when it loads a pipeline: one line of JSON.
+_METADATA = "metadata/part-00000"
 
 
 class Learner(Estimator):
@@ -62,6 +59,16 @@ class Chain(Stage):
         return dataset
 
 
+@dataclasses.dataclass(eq=False)
+class Independent(Learner):
+    """Estimators that do not read each other's output, fitted side by side into a :class:`Chain`."""
+
+    estimators: list[Estimator]
+
+    def _fit(self, dataset: DataFrame) -> Chain:
+        return Chain(map_concurrently(dataset.sparkSession, lambda step: step.fit(dataset), self.estimators))
+
+
 def fit_and_apply(
     rows: DataFrame, is_training: Column, *phases: Sequence[Estimator | Transformer]
 ) -> tuple[Chain, DataFrame]:
@@ -98,8 +105,8 @@ class _StageWriter(MLWriter):
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
-        state = {"state": self._store(self._stage, path)}
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession, state)
+        metadata = {"class": _class_name(self._stage), "uid": self._stage.uid, "state": self._store(self._stage, path)}
+        write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
 
     def _store(self, value: Any, path: str) -> dict:
         """Describe ``value`` as JSON, writing tables and MLlib models below ``path``."""
@@ -122,9 +129,9 @@ class _StageWriter(MLWriter):
 
 class _StageReader(MLReader):
     def load(self, path: str) -> Stage:
-        if not exists(self.sparkSession, f"{path}/metadata"):
+        if not exists(self.sparkSession, f"{path}/{_METADATA}"):
             raise FileNotFoundError(f"no saved model at {path}")
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        metadata = read_json(self.sparkSession, f"{path}/{_METADATA}")
         return self._restore(metadata["state"], path)._resetUid(metadata["uid"])
 
     def _restore(self, state: dict, path: str) -> Any:

@@ -4,52 +4,59 @@ Exact quartiles cannot be updated from a fixed amount of state. So the readings
 once, and only the participants who gained any are summarised again.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.frames import align_columns
 from tabforge.operators.joins import rows_in
-from tabforge.operators.summaries import describe_groups
 from tabforge.plans.common import KEY
-from tabforge.plans.sensors.tables import CHANNELS, SENSOR_SERIES
-from tabforge.runtime import materialize
-from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable, bucket_of, buckets_in, read_if_present
+from tabforge.plans.sensors.readings import channel_summaries
+from tabforge.plans.sensors.tables import SENSOR_SERIES
+from tabforge.runtime import concurrently, materialize, small_table
+from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable, bucket_of, buckets_in, write_buckets
+from tabforge.sources.versions import Versions
 
 READING_KEYS = [KEY, "step"]
 
 
-@dataclass(frozen=True)
 class ReadingStore:
-    """The tables ``readings`` and ``summary`` below one folder, for one writer at a time."""
+    """The tables ``readings`` and ``summary`` below one folder, for one writer at a time.
+
+    Readings lie in ``buckets`` folders by participant, so a small delivery reads few of them. A
+    store has to be opened with the same number of buckets every time.
+    """
 
-    spark: SparkSession
-    root: str
-    buckets: int = DEFAULT_BUCKETS
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self._spark = spark
+        self._additions = Versions(spark, f"{root}/readings")
+        self._summary = KeyedTable(spark, f"{root}/summary", [KEY, "channel"], buckets)
 
     def readings(self) -> DataFrame:
         """All readings so far, each once, with the ``bucket`` of their participant."""
-        return read_if_present(self.spark, f"{self.root}/readings", f"{SENSOR_SERIES.schema}, bucket int")
+        schema, paths = f"{SENSOR_SERIES.schema}, bucket int", list(self._additions.published())
+        if not paths:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._additions.root).parquet(*paths).drop("version")
 
-    def summary(self) -> KeyedTable:
+    def summary(self) -> DataFrame:
         """Statistics per participant and channel, and the ``last_delivery`` that changed them."""
-        return KeyedTable(self.spark, f"{self.root}/summary", [KEY, "channel"], self.buckets)
+        return self._summary.read()
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
         """Merge a delivery by id and step. One that was applied before changes nothing.
 
-        Summaries are written before the readings. If the run stops in between or half way, the
-        readings that did not arrive still count as new, and applying it again ends the same.
+        New readings are published only after their summaries. If the run stops at any point before
+        that, they still count as new, and applying the delivery again ends the same.
         """
         offered = align_columns(delivery, list(SENSOR_SERIES.types), "the delivery")
-        offered = offered.select("*", bucket_of([KEY], self.buckets))
+        offered = offered.select("*", bucket_of([KEY], self._summary.buckets))
         stored = self.readings().where(F.col("bucket").isin(buckets_in(offered)))
         new = materialize(offered.dropDuplicates(READING_KEYS).join(stored, READING_KEYS, "left_anti"))
-        changed = rows_in(stored, new.select(KEY)).unionByName(new)
-        summaries = describe_groups(changed, CHANNELS, [KEY]).drop("null_cells")
-        self.summary().upsert(
-            summaries.withColumnRenamed("column_name", "channel").withColumn("last_delivery", F.lit(delivery_no))
-        )
-        if not new.isEmpty():
-            new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{self.root}/readings")
+        if new.isEmpty() and any(self._additions.published()):
+            return
+        with self._additions.publishing() as path:
+            concurrently(self._spark, lambda: self._refresh(stored, new, delivery_no), lambda: write_buckets(new, path))
+
+    def _refresh(self, stored: DataFrame, new: DataFrame, delivery_no: int) -> None:
+        summaries = channel_summaries(rows_in(stored, new.select(KEY)).unionByName(new))
+        self._summary.upsert(summaries.withColumn("last_delivery", F.lit(delivery_no)))

@@ -6,6 +6,7 @@ rows count however late they come, and state grows with the keys, never with the
 
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,10 @@ from tabforge.plans.episodes.tables import EPISODES_TEST
 from tabforge.plans.sensors.tables import CHANNELS, SENSOR_SERIES
 from tabforge.plans.survey.tables import CATEGORIES, SURVEY_TRAIN
 from tabforge.plans.workouts.tables import WORKOUTS_TEST
-from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from tabforge.sources.keyed import DEFAULT_BUCKETS
 from tabforge.sources.tables import Table
 from tabforge.stages import Chain
-from tabforge.streaming.sinks import append_transformed, keep_current
+from tabforge.streaming.sinks import keep_appending, keep_current
 
 
 @dataclass(frozen=True)
@@ -45,52 +46,34 @@ class Inbox:
         return reader.parquet(self.path)
 
 
-def series_statistics_table(spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """The table that :func:`summarise_readings` keeps."""
-    return KeyedTable(spark, output_dir, [KEY, "channel"], buckets)
-
-
 def summarise_readings(
     spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Keep count, mean, deviation and extremes per participant and sensor channel."""
     statistics = mergeable_statistics(inbox.read(spark, SENSOR_SERIES), CHANNELS, [KEY])
-    table = series_statistics_table(spark, output_dir, buckets)
-    return keep_current(statistics.withColumnRenamed("column_name", "channel"), table, inbox.every)
-
+    by_channel = statistics.withColumnRenamed("column_name", "channel").drop("null_cells")
+    return keep_current(by_channel, [KEY, "channel"], output_dir, inbox.every, buckets)
 
-def answer_counts_table(spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """The table that :func:`count_answers` keeps."""
-    return KeyedTable(spark, output_dir, ["column_name", "category"], buckets)
 
-
-def count_answers(
-    spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def count_answers(spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the frequency of every text answer, and whether it is common enough to train on."""
     counts = category_counts(inbox.read(spark, SURVEY_TRAIN), CATEGORIES, key=KEY)
     flagged = counts.withColumn("is_frequent", F.col("n") >= DEFAULT_MIN_COUNT)
-    return keep_current(flagged, answer_counts_table(spark, output_dir, buckets), inbox.every)
+    return keep_current(flagged, ["column_name", "category"], output_dir, inbox.every, buckets)
 
 
 def transform_episodes(spark: SparkSession, inbox: Inbox, output_dir: str, model_path: str) -> StreamingQuery:
     """Append arriving episodes to a feature table, with saved medians and category codes."""
-    preprocessing = Chain.load(model_path)
-    return append_transformed(
-        inbox.read(spark, EPISODES_TEST),
-        lambda episodes: preprocessing.transform(episodes).select(KEY, *PREPARED_FEATURES),
-        output_dir,
-        inbox.every,
-    )
+    features = Chain.load(model_path).transform(inbox.read(spark, EPISODES_TEST))
+    return keep_appending(features.select(KEY, *PREPARED_FEATURES), output_dir, inbox.every)
 
 
-def predict_calories(model: Chain, workouts: DataFrame) -> DataFrame:
-    """The ``calories`` that a saved log-scale model predicts for each workout."""
+def predict_calories(model: Transformer, workouts: DataFrame) -> DataFrame:
+    """The ``calories`` that a log-scale model predicts for each workout of a table or stream."""
     return model.transform(workouts).select(KEY, from_log_scale("prediction").alias("calories"))
 
 
 def score_workouts(spark: SparkSession, inbox: Inbox, output_dir: str, model_path: str) -> StreamingQuery:
     """Append a saved model's calorie prediction for every arriving workout."""
-    model = Chain.load(model_path)
-    workouts = inbox.read(spark, WORKOUTS_TEST)
-    return append_transformed(workouts, lambda rows: predict_calories(model, rows), output_dir, inbox.every)
+    predictions = predict_calories(Chain.load(model_path), inbox.read(spark, WORKOUTS_TEST))
+    return keep_appending(predictions, output_dir, inbox.every)

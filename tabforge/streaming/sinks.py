@@ -1,15 +1,15 @@
 """Exactly-once stream outputs on plain Parquet.
 
-After a stop, Spark replays the last unfinished batch with the same rows and number. Both sinks
-give the same table however often a batch is written, so no row is lost or counted twice.
+After a stop, Spark replays the last unfinished batch with the same rows. Both sinks give the same
+table however often a batch is written, so no row is lost or counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabforge.sources.keyed import KeyedTable
+from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 
 
 def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -17,30 +17,28 @@ def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQ
     return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
-def keep_current(aggregate: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, writing only the rows that each batch changed.
+def keep_current(
+    aggregate: DataFrame, keys: Sequence[str], root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> StreamingQuery:
+    """Mirror a streaming aggregate in a table, merging in the rows that each batch changed.
 
     With ``every``, such as '1 minute', the query keeps running; without, it stops when caught up.
     """
+    table = KeyedTable(aggregate.sparkSession, f"{root}/rows", keys, buckets)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return _start(writer, table.root, every)
-
+    return _start(writer, root, every)
 
-def append_transformed(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], root: str, every: str | None = None
-) -> StreamingQuery:
-    """Apply a batch transformation to every batch and store the result under the batch's number.
 
-    Running it as a batch gives streams the very code, and the same handling of large vocabularies
-    and common keys, that whole tables get.
-    """
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`keep_current` keeps, as of its last complete batch."""
+    return KeyedTable(spark, f"{root}/rows", keys=()).read()
 
-    def write(rows: DataFrame, batch: int) -> None:
-        transform(rows).write.mode("overwrite").parquet(f"{root}/rows/batch={batch}")
 
-    return _start(stream.writeStream.foreachBatch(write), root, every)
+def keep_appending(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream to a table. The file sink's log hides the files of unfinished batches."""
+    return _start(rows.writeStream.format("parquet").option("path", f"{root}/rows"), root, every)
 
 
 def read_appended(spark: SparkSession, root: str) -> DataFrame:
-    """All rows that :func:`append_transformed` has stored."""
-    return spark.read.parquet(f"{root}/rows").drop("batch")
+    """All rows that :func:`keep_appending` has stored."""
+    return spark.read.parquet(f"{root}/rows")
