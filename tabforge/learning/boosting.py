@@ -6,13 +6,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import constant
+from tabforge.learning.mllib import GBTClassifier, GBTRegressor
 from tabforge.learning.settings import Boosting
 from tabforge.learning.trees import Leaf, count_splits, read_leaves
 from tabforge.operators.split import class_counts, class_weight

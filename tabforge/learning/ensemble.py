@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabforge.functions.columns import quoted
+from tabforge.learning.mllib import RandomForestRegressor
 from tabforge.runtime import jobs_at_once, map_concurrently
 from tabforge.stages import Learner, Stage
 
@@ -23,14 +24,13 @@ class Average(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_{self.uid}_{i}" for i in range(len(self.models))]
-        kept = dataset.columns
-        for name, model in zip(names, self.models):
-            scored = model.transform(dataset).withColumnRenamed("prediction", name)
-            kept = [*kept, name]
-            dataset = scored.drop(*(set(scored.columns) - set(kept)))
-        weights = self.weights or [1.0] * len(names)
-        mean = sum(weight * F.col(name) for weight, name in zip(weights, names, strict=True)) / sum(weights)
-        return dataset.withColumns({"predictions": F.array(*names), "prediction": mean}).drop(*names)
+        inputs = [quoted(name) for name in dataset.columns]
+        for i, model in enumerate(self.models):
+            dataset = model.transform(dataset).selectExpr(*inputs, *names[:i], f"prediction AS {names[i]}")
+        weights = [float(weight) for weight in self.weights or [1] * len(names)]
+        total = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, names, strict=True))
+        mean = f"({total}) / {sum(weights)!r}D"
+        return dataset.selectExpr(*inputs, f"array({', '.join(names)}) AS predictions", f"{mean} AS prediction")
 
 
 @dataclass(eq=False)

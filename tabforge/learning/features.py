@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, constant
 from tabforge.limits import SHUFFLE_PARTITIONS
 from tabforge.operators.frames import require_columns, text_columns
-from tabforge.operators.impute import MedianImputer, filled_with
+from tabforge.operators.impute import MedianImputer, filled_sql
 from tabforge.operators.profile import category_counts
 from tabforge.runtime import concurrently, materialize
 from tabforge.stages import Learner, Stage
@@ -36,15 +36,16 @@ class FeatureVector(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns, "the data to score")
-        vector = array_to_vector(F.array(*map(self._entry, self.columns)))
-        return dataset.select("*", vector.alias("features", metadata=self._metadata()))
+        codes = {name: f"_category_{i}" for i, name in enumerate(self.categories)}
+        entries = (codes.get(name) or filled_sql(name, self.medians[name]) for name in self.columns)
+        vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
+        coded = dataset.withColumns({code: self._code(name) for name, code in codes.items()})
+        return coded.select("*", vector.alias("features", metadata=self._metadata())).drop(*codes.values())
 
-    def _entry(self, name: str) -> Column:
-        if name in self.medians:
-            return filled_with(name, self.medians[name])
+    def _code(self, name: str) -> Column:
         known = self.categories[name]
         code = F.array_position(constant(known, "array<string>"), col(name).cast("string"))
-        return F.coalesce(code, F.lit(len(known) + 1)).cast("double")
+        return F.coalesce(code, F.lit(len(known) + 1.0))
 
     def _metadata(self) -> dict:
         numeric, nominal = [], []

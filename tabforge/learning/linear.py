@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, constant, number, number_sql
 from tabforge.learning.validation import FoldModels
 from tabforge.operators.frames import require_columns
-from tabforge.operators.impute import MedianImputer, filled_with
+from tabforge.operators.impute import MedianImputer, filled_sql
 from tabforge.operators.quantiles import other_folds
 from tabforge.stages import Learner, Stage
 
@@ -93,7 +93,7 @@ class LinearModel(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.medians, "the data to score")
-        terms = (slope * filled_with(*fill) for slope, fill in zip(self.slopes, self.medians.items()))
+        terms = (slope * F.expr(filled_sql(*fill)) for slope, fill in zip(self.slopes, self.medians.items()))
         return dataset.withColumn("prediction", sum(terms, F.lit(self.intercept).cast("double")))
 
 

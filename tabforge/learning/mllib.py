@@ -1,0 +1,35 @@
+"""MLlib's tree ensembles, with their single trees wrapped only on request.
+
+PySpark wraps every tree of a new model in a Python object, at some eighty JVM calls apiece. For a
+large ensemble that takes as long as fitting it. Declaring ``trees`` a plain property defers it.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml import classification, regression
+
+
+class GBTRegressionModel(regression.GBTRegressionModel):
+    trees = property(regression.GBTRegressionModel.trees.func)
+
+
+class GBTClassificationModel(classification.GBTClassificationModel):
+    trees = property(classification.GBTClassificationModel.trees.func)
+
+
+class RandomForestRegressionModel(regression.RandomForestRegressionModel):
+    trees = property(regression.RandomForestRegressionModel.trees.func)
+
+
+class GBTRegressor(regression.GBTRegressor):
+    def _create_model(self, java_model: JavaObject) -> GBTRegressionModel:
+        return GBTRegressionModel(java_model)
+
+
+class GBTClassifier(classification.GBTClassifier):
+    def _create_model(self, java_model: JavaObject) -> GBTClassificationModel:
+        return GBTClassificationModel(java_model)
+
+
+class RandomForestRegressor(regression.RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return RandomForestRegressionModel(java_model)

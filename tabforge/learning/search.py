@@ -6,8 +6,9 @@ import random
 import statistics
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 # Draws one setting. It sees the settings drawn before it, so a range can depend on them.
 type Range = Callable[[random.Random, Mapping[str, Any]], Any]
+# Says from a trial's fold scores so far whether to give it up.
+type Abandon = Callable[[Sequence[float | None]], bool]
 
 
 def uniform(low: float, high: float) -> Range:
@@ -56,18 +59,21 @@ def draw(space: Mapping[str, Range], count: int, seed: int) -> list[dict[str, An
     return candidates
 
 
-class Evaluation(Protocol):
-    """What evaluating a candidate gives. Scores may be lazy, so that pruning skips their work."""
-
-    @property
-    def fold_scores(self) -> Iterable[float | None]: ...
+@dataclass(frozen=True)
+class Evaluation:
+    """What evaluating a candidate gives: its scores, and in subclasses whatever is worth keeping."""
 
+    fold_scores: list[float | None]
 
-@dataclass(frozen=True)
-class LazyScores:
-    """An :class:`Evaluation` that is nothing but its scores."""
 
-    fold_scores: Iterable[float | None]
+def score_until_abandoned(scores: Iterable[float | None], abandon: Abandon | None) -> list[float | None]:
+    """Take fold scores from a lazy source, and stop asking for more once the trial is hopeless."""
+    taken = []
+    for score in scores:
+        taken.append(score)
+        if abandon and abandon(taken):
+            break
+    return taken
 
 
 @dataclass(frozen=True)
@@ -92,15 +98,19 @@ class MedianPruner:
     startup_trials: int = 5
     warmup_folds: int = 0
 
-    def abandons(self, scores: Sequence[float | None], earlier: Sequence[Trial], sign: int) -> bool:
-        """Judge a trial after its latest fold. ``sign`` is 1 if higher is better, else -1."""
-        step = len(scores) - 1
+    def rule(self, earlier: Sequence[Trial], maximize: bool) -> Abandon | None:
+        """How to judge the next trials, or None while too few have completed to judge by."""
+        sign = 1 if maximize else -1
         complete = [trial.fold_scores for trial in earlier if trial.state == "complete"]
-        rivals = [sign * s[step] for s in complete if step < len(s) and s[step] is not None]
-        own = [sign * score for score in scores if score is not None]
-        if len(complete) < self.startup_trials or step < self.warmup_folds or not (rivals and own):
-            return False
-        return max(own) < statistics.median(rivals)
+
+        def abandon(scores: Sequence[float | None]) -> bool:
+            step, own = len(scores) - 1, [sign * score for score in scores if score is not None]
+            if step < self.warmup_folds or not own:
+                return False
+            rivals = [sign * s[step] for s in complete if step < len(s) and s[step] is not None]
+            return bool(rivals) and max(own) < statistics.median(rivals)
+
+        return abandon if len(complete) >= self.startup_trials else None
 
 
 @dataclass(frozen=True)
@@ -115,40 +125,37 @@ class Search[C, E]:
 def run_search[C, E: Evaluation](
     spark: SparkSession,
     candidates: Sequence[C],
-    evaluate: Callable[[C], E],
+    evaluate: Callable[[C, Abandon | None], E],
     maximize: bool,
     pruner: MedianPruner | None = None,
-    trials_at_once: int = 3,
+    trials_at_once: int = 1,
 ) -> Search[C, E]:
     """Evaluate the candidates. A trial that raises is recorded as failed and the search goes on.
 
     Only the winner's evaluation is kept, so its fold models need not be fitted again and those of
-    the others are freed. With a pruner trials run one by one, as each is judged by those before.
+    the others are freed. A pruner judges each wave of trials by the waves before it, and its rule
+    is passed to ``evaluate``, which can then skip the remaining folds of a hopeless candidate.
     """
-    sign = 1 if maximize else -1
     trials: list[Trial[C]] = []
     errors: list[Exception] = []
 
-    def attempt(numbered: tuple[int, C]) -> tuple[Trial[C], E | None]:
-        number, candidate = numbered
+    def attempt(abandon: Abandon | None, number: int) -> tuple[Trial[C], E | None]:
         try:
-            evaluation, scores = evaluate(candidate), []
-            for score in evaluation.fold_scores:
-                scores.append(score)
-                if pruner and pruner.abandons(scores, trials, sign):
-                    return Trial(number, candidate, "pruned", scores), None
-            return Trial(number, candidate, "complete", scores), evaluation
+            evaluation = evaluate(candidates[number], abandon)
         except Exception as error:
             logger.warning("trial %d failed and is skipped: %s", number, error)
             errors.append(error)
-            return Trial(number, candidate, "failed", None), None
+            return Trial(number, candidates[number], "failed", None), None
+        state = "pruned" if abandon and abandon(evaluation.fold_scores) else "complete"
+        return Trial(number, candidates[number], state, evaluation.fold_scores), evaluation
 
     def merit(trial: Trial[C]) -> float:
-        return -math.inf if trial.score is None else sign * trial.score
+        return -math.inf if trial.score is None else trial.score * (1 if maximize else -1)
 
     winner = None
-    for wave in batched(enumerate(candidates), 1 if pruner else trials_at_once):
-        for trial, evaluation in map_concurrently(spark, attempt, wave):
+    for wave in batched(range(len(candidates)), trials_at_once):
+        rule = pruner.rule(trials, maximize) if pruner else None
+        for trial, evaluation in map_concurrently(spark, partial(attempt, rule), wave):
             logger.info("trial %d is %s with score %s", trial.number, trial.state, trial.score)
             trials.append(trial)
             if trial.state == "complete" and (winner is None or merit(trial) > merit(winner[0])):

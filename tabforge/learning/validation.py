@@ -1,6 +1,7 @@
 """Cross-validation and validated training."""
 
 import math
+import statistics
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,7 @@ from tabforge.learning.boosting import (
     grow_until_stopped,
 )
 from tabforge.learning.ensemble import Average
+from tabforge.learning.search import Abandon, Evaluation, score_until_abandoned
 from tabforge.learning.settings import Boosting
 from tabforge.operators.frames import union_all
 from tabforge.operators.metrics import fold_summary, ranking_areas
@@ -44,23 +46,30 @@ def _fold(rows: DataFrame, fold: int) -> DataFrame:
     return rows.where(F.col("fold") == fold)
 
 
-def fit_folds(
-    rows: DataFrame, folds: int, fit: Callable[[DataFrame, DataFrame, int], Transformer]
-) -> FoldModels:
-    """Call ``fit(training rows, validation rows, fold)`` for all folds side by side."""
+def _split_at(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("fold") != fold), _fold(rows, fold)
+
+
+def fit_folds(rows: DataFrame, folds: int, fit: Callable[[DataFrame, int], Transformer]) -> FoldModels:
+    """Call ``fit(rows of the other folds, fold)`` for all folds, side by side if cores are free."""
 
     def fit_one(fold: int) -> Transformer:
-        return fit(rows.where(F.col("fold") != fold), _fold(rows, fold), fold)
+        train, _ = _split_at(rows, fold)
+        return fit(train, fold)
 
     return FoldModels(map_concurrently(rows.sparkSession, fit_one, range(folds), jobs_at_once(rows)))
 
 
+def trials_at_once(rows: DataFrame) -> int:
+    """How many cross-validations of a stored table to run side by side; each has several fits."""
+    return math.ceil(jobs_at_once(rows) / 3)
+
+
 @dataclass(frozen=True)
-class CrossValidation:
-    """Fold models, their validation scores, and the number of rounds to refit on all rows with."""
+class CrossValidation(Evaluation):
+    """Validation scores with their fold models, and the number of rounds to refit on all rows with."""
 
     models: FoldModels
-    fold_scores: list[float | None]
     rounds: int
 
     def summary(self) -> dict:
@@ -114,29 +123,37 @@ def fit_classifier_watching(
     )
 
 
-def cross_validate_regressor(rows: DataFrame, settings: Boosting, metric: Column) -> CrossValidation:
+def cross_validate_regressor(
+    rows: DataFrame, settings: Boosting, metric: Column, abandon: Abandon | None = None
+) -> CrossValidation:
     """Fit boosted regressors per fold and score each fold with the aggregate ``metric``.
 
     Every fold model has its own seed. With a patience it stops early on its own fold and keeps its
-    best round, and the rounds to refit with are the mean of those.
+    best round, and the rounds to refit with are the mean of those. With a rule to ``abandon`` by,
+    folds are fitted one after the other, and the rest are skipped once it applies.
     """
+    models: dict[int, BoostedTrees] = {}
 
-    def fit(train: DataFrame, valid: DataFrame, fold: int) -> BoostedTrees:
-        own = replace(settings, seed=settings.seed + fold)
+    def fit_and_score(fold: int) -> float | None:
+        own, (train, valid) = replace(settings, seed=settings.seed + fold), _split_at(rows, fold)
         if settings.patience is None:
-            return BoostedRegressor(own).fit(train)
-        model, stopping = fit_regressor_watching(train, valid, own)
-        return model.as_of(stopping.best_round)
+            models[fold] = BoostedRegressor(own).fit(train)
+        else:
+            model, stopping = fit_regressor_watching(train, valid, own)
+            models[fold] = model.as_of(stopping.best_round)
+        return models[fold].transform(valid).agg(metric).first()[0]
 
-    models = fit_folds(rows, settings.folds, fit)
-    scores = dict(models.out_of_fold(rows).groupBy("fold").agg(metric).collect())
-    rounds = round(sum(model.rounds for model in models.models) / settings.folds)
-    return CrossValidation(models, [scores.get(fold) for fold in range(settings.folds)], rounds)
+    if abandon is None:
+        scores = map_concurrently(rows.sparkSession, fit_and_score, range(settings.folds), jobs_at_once(rows))
+    else:
+        scores = score_until_abandoned(map(fit_and_score, range(settings.folds)), abandon)
+    fitted = [models[fold] for fold in sorted(models)]
+    return CrossValidation(scores, FoldModels(fitted), round(statistics.mean(model.rounds for model in fitted)))
 
 
 def fit_fold_classifiers(rows: DataFrame, settings: Boosting) -> FoldModels:
     """Fit a boosted classifier per fold, for all of ``settings.rounds``."""
-    return fit_folds(rows, settings.folds, lambda train, *_: BoostedClassifier(settings).fit(train))
+    return fit_folds(rows, settings.folds, lambda train, _: BoostedClassifier(settings).fit(train))
 
 
 def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "roc_auc") -> CrossValidation:
@@ -148,7 +165,7 @@ def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "
         models = fit_fold_classifiers(rows, settings)
         scored = models.out_of_fold(rows)
         scores = dict(ranking_areas(scored, "label", "prediction", ["fold"]).select("fold", area).collect())
-        return CrossValidation(models, [scores.get(k) for k in range(settings.folds)], settings.rounds)
+        return CrossValidation([scores.get(k) for k in range(settings.folds)], models, settings.rounds)
 
     def fit_and_trace(attempt: Boosting) -> tuple[FoldModels, list]:
         fitted = fit_fold_classifiers(rows, attempt)
@@ -161,4 +178,4 @@ def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "
         maximize=True,
     )
     best = stopping.best_round
-    return CrossValidation(FoldModels([model.as_of(best) for model in models.models]), curve[best - 1], best)
+    return CrossValidation(curve[best - 1], FoldModels([model.as_of(best) for model in models.models]), best)

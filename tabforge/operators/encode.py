@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, number_sql
 from tabforge.functions.derived import category_cross, mapped
 from tabforge.functions.vectors import sparse_vector
-from tabforge.operators.frames import numeric_cells
+from tabforge.operators.frames import numeric_cells, replace_columns, require_columns
 from tabforge.operators.vocabulary import Vocabulary
 from tabforge.stages import Learner, Stage
 
@@ -152,7 +152,8 @@ class StandardScores(Stage):
     deviations: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({name: F.expr(self._score_sql(name)) for name in self.means})
+        require_columns(dataset, self.means)
+        return replace_columns(dataset, {name: self._score_sql(name) for name in self.means})
 
     def _score_sql(self, name: str) -> str:
         if self.deviations[name] == 0:

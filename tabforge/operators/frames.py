@@ -50,6 +50,11 @@ def align_columns(df: DataFrame, names: Sequence[str], table: str = "the input")
     return df.selectExpr(*map(quoted, names))
 
 
+def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace columns in place by SQL expressions. On wide tables this plans faster than ``withColumns``."""
+    return df.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, number_sql
+from tabforge.operators.frames import replace_columns
 from tabforge.operators.profile import category_counts
 from tabforge.operators.quantiles import medians, medians_without_each_fold
 from tabforge.stages import Learner, Stage
@@ -21,16 +22,15 @@ class FillNulls(Stage):
     values: dict[str, float | str | None]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        present = set(dataset.columns)
-        fills = {n: filled_with(n, v) for n, v in self.values.items() if v is not None and n in present}
-        return dataset.withColumns(fills) if fills else dataset
+        present = {name: value for name in dataset.columns if (value := self.values.get(name)) is not None}
+        texts = {name: F.coalesce(col(name), F.lit(value)) for name, value in present.items() if isinstance(value, str)}
+        numbers = {name: filled_sql(name, value) for name, value in present.items() if name not in texts}
+        return replace_columns(dataset, numbers).withColumns(texts)
 
 
-def filled_with(name: str, value: float | str) -> Column:
-    """The column with a constant in its gaps."""
-    if isinstance(value, str):
-        return F.coalesce(col(name), F.lit(value))
-    return F.expr(f"coalesce({number_sql(name)}, double('{float(value)!r}'))")
+def filled_sql(name: str, value: float) -> str:
+    """SQL text of a numeric column with a constant in its gaps."""
+    return f"coalesce({number_sql(name)}, double('{float(value)!r}'))"
 
 
 @dataclass(eq=False)

@@ -100,7 +100,8 @@ def approximate_roc_auc(
     """
     bins = round(1 / max_error)
     inputs = [f"score_{i}" for i in range(len(scores))]
-    rows = df.select(col(label).alias("label"), *(number(s).alias(i) for s, i in zip(scores, inputs)))
+    # Adding zero turns -0.0, which the bucketizer would tell apart, into 0.0.
+    rows = df.select(col(label).alias("label"), *((number(s) + 0.0).alias(i) for s, i in zip(scores, inputs)))
     shares = ", ".join(f"{step / bins!r}D" for step in range(bins + 1))
     sketches = (f"percentile_approx(IF(label = 1, {i}, NULL), array({shares}), {8 * bins})" for i in inputs)
     splits = [_splits_around(edges or [0.0]) for edges in rows.selectExpr(*sketches).first()]

@@ -24,22 +24,14 @@ _MERGEABLE = (
     "min({x}) AS min_value",
     "max({x}) AS max_value",
 )
-_SHAPE = (
-    """CASE WHEN count({x}) < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D
-       ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END AS skewness""",
-    """CASE WHEN count({x}) < 4 THEN NULL WHEN min({x}) = max({x}) THEN 0D
-       ELSE ((count({x}) + 1) * kurtosis({x}) + 6) * (count({x}) - 1) / (count({x}) - 2) / (count({x}) - 3)
-       END AS kurtosis""",
-)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_name`` with ``null_cells``, the exact statistics and the shape.
+    """One row per ``column_name`` with ``null_cells`` and the exact statistics.
 
-    ``std`` is the sample deviation. ``skewness`` and the excess ``kurtosis`` are corrected for
-    sample size, and are 0 for a constant column. An undefined figure is null.
+    ``std`` is the sample deviation. An undefined figure is null.
     """
-    aggregates = (F.expr(figure.format(x="value")) for figure in (*_MERGEABLE, *_SHAPE))
+    aggregates = (F.expr(figure.format(x="value")) for figure in _MERGEABLE)
     moments, quartiles = concurrently(
         df.sparkSession,
         numeric_cells(df, columns).groupBy("column_name").agg(*aggregates).collect,
@@ -48,16 +40,39 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     figures = {name: {"n": 0, "null_cells": 0, **dict(zip(QUARTILES, quartiles[name]))} for name in columns}
     for row in moments:
         figures[row.column_name] |= row.asDict()
-    doubles = [*STATISTICS[1:], "skewness", "kurtosis"]
     return small_table(
         df.sparkSession,
-        [(name, found["n"], found["null_cells"], *map(found.get, doubles)) for name, found in figures.items()],
-        "column_name string, n bigint, null_cells bigint, " + ", ".join(f"{name} double" for name in doubles),
+        [(name, found["n"], found["null_cells"], *map(found.get, STATISTICS[1:])) for name, found in figures.items()],
+        "column_name string, n bigint, null_cells bigint, " + ", ".join(f"{name} double" for name in STATISTICS[1:]),
+    )
+
+
+def describe_with_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe` plus ``skewness`` and excess ``kurtosis``, from one more scan.
+
+    Both are corrected for sample size, and are 0 for a constant column. Standardising the values
+    first keeps their fourth powers from overflowing.
+    """
+    described = describe(df, columns)
+    scales = {row.column_name: {"mean": row.mean, "std": row.std} for row in described.collect()}
+    scale = constant(scales, "map<string,struct<mean:double,std:double>>")[F.col("column_name")]
+    sums = (
+        numeric_cells(df, columns)
+        .withColumn("z", F.try_divide(F.col("value") - scale["mean"], scale["std"]))
+        .groupBy("column_name")
+        .agg(F.expr("sum(z * z * z) AS cubes"), F.expr("sum(z * z * z * z) AS fourths"))
+    )
+    skewness = "cubes * n / (n - 1) / (n - 2)"
+    kurtosis = "(fourths * n * (n + 1) / (n - 1) - 3D * (n - 1) * (n - 1)) / (n - 2) / (n - 3)"
+    return described.join(sums, "column_name", "left").selectExpr(
+        *described.columns,
+        f"CASE WHEN n < 3 THEN NULL WHEN std = 0 THEN 0D ELSE {skewness} END AS skewness",
+        f"CASE WHEN n < 4 THEN NULL WHEN std = 0 THEN 0D ELSE {kurtosis} END AS kurtosis",
     )
 
 
 def describe_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Like :func:`describe`, without the shape, for many groups of very different sizes.
+    """Like :func:`describe`, for many groups of very different sizes.
 
     Groups are counted first. The many small ones are shuffled once and sorted in place. Those above
     the group limit are never brought together: only their partial counts and sums are shuffled.

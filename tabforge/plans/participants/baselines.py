@@ -70,7 +70,7 @@ def forest_regression(
     rows = training_table(assign_folds(labelled, KEY, folds, seed, ["label"]), KEY)
     fills = MedianImputer(MEASURES).fit_without_each_fold(rows, folds)
 
-    def fit(train: DataFrame, _: DataFrame, fold: int) -> Chain:
+    def fit(train: DataFrame, fold: int) -> Chain:
         vector = FeatureVector(MEASURES, fills[fold].values, {})
         return Chain([vector, random_forest(trees, depth, seed).fit(vector.transform(train))])
 

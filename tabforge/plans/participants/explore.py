@@ -26,7 +26,7 @@ def season_domain_check(spark: SparkSession, data_dir: str, strict: bool = False
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, nulls, mean, deviation, extremes and exact quartiles of every numeric column."""
     participants = PARTICIPANTS_TRAIN.read(spark, data_dir)
-    return describe(participants, numeric_columns(participants)).drop("skewness", "kurtosis")
+    return describe(participants, numeric_columns(participants))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,23 @@ def _column_types() -> dict[str, str]:
     return types | {LABEL: "int"}
 
 
-PARTICIPANTS_TRAIN = Table("participants_train", _column_types())
+# How the study's own exports begin their headers, and how the columns do.
+_SPELLINGS = {
+    "basic_demos_": "",
+    "cgas_cgas_": "cgas_",
+    "physical_waist_circumference": "physical_waist",
+    "physical_heartrate": "physical_heart_rate",
+    "fitness_endurance_": "endurance_",
+    "fgc_fgc_": "fgc_",
+    "bia_bia_": "bia_",
+    "paq_a_paq_a_": "paq_a_",
+    "paq_c_paq_c_": "paq_c_",
+    "sds_sds_": "sds_",
+    "preint_eduhx_season": "internet_season",
+    "preint_eduhx_computerinternet_hoursday": "internet_hours",
+}
+
+PARTICIPANTS_TRAIN = Table("participants_train", _column_types(), _SPELLINGS)
 PARTICIPANTS_TEST = PARTICIPANTS_TRAIN.without(LABEL, "participants_test")
 
 MEASURES = PARTICIPANTS_TRAIN.columns_of("double")

@@ -18,4 +18,4 @@ CHANNEL_TYPES = {
 }
 CHANNELS = list(CHANNEL_TYPES)
 
-SENSOR_SERIES = Table("sensor_series", {"id": "string", "step": "bigint", **CHANNEL_TYPES})
+SENSOR_SERIES = Table("sensor_series", {"id": "string", "step": "bigint", **CHANNEL_TYPES}, is_series=True)

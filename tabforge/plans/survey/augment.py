@@ -1,5 +1,6 @@
 """Training on two sources of questionnaires at once."""
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tabforge.plans.survey.tables import (
 )
 from tabforge.runtime import concurrently
 from tabforge.sources.outputs import JobFolder
-from tabforge.stages import Chain, fit_and_apply
+from tabforge.stages import Chain, Independent, fit_and_apply
 
 STUDY_NUMBERS = ["academic_pressure", "cgpa", "study_satisfaction", "work_study_hours"]
 NUMERIC_FEATURES = [*NUMBERS, *ORDINAL_RANKS, *BINARY_CATEGORIES]
@@ -56,16 +57,14 @@ def clean_combined(rows: DataFrame) -> tuple[Chain, DataFrame]:
 
     Cities, professions and degrees stay text, for the caller to encode as its model prefers.
     """
+    texts = Pipeline(
+        stages=[ModeImputer(IMPUTED_CATEGORIES), OrdinalMap(ORDINAL_RANKS), CategoryEncoder(BINARY_CATEGORIES)]
+    )
     fitted, cleaned = fit_and_apply(
         rows,
         is_training(),
         [RareValueMasker(CATEGORIES), segment_defaults()],
-        [
-            ModeImputer(IMPUTED_CATEGORIES),
-            NeighbourImputer(STUDY_NUMBERS, KEY),
-            OrdinalMap(ORDINAL_RANKS),
-            CategoryEncoder(BINARY_CATEGORIES),
-        ],
+        [Independent([NeighbourImputer(STUDY_NUMBERS, KEY), texts])],
         [MedianImputer(NUMERIC_FEATURES)],
     )
     cleaned = cleaned.withColumns({name: F.col(name).cast("int") for name in BINARY_CATEGORIES})

@@ -111,27 +111,25 @@ def _common_rows(train: DataFrame) -> DataFrame:
 def survey_baseline_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop training rows with rare answers, then preprocess training and test rows alike.
 
-    Writes the vectors to ``train_features`` and ``test_features``, their layout to
-    ``feature_names`` and the fitted state to ``preprocessing``. Returns the same rows with one
-    column per number and the names of the indicators that are set.
+    Writes them with their vectors to ``train_features`` and ``test_features``, the vectors' layout
+    to ``feature_names`` and the fitted state to ``preprocessing``. ``indicators`` names the
+    indicators that are set in a row.
     """
     train, test = SURVEY_TRAIN.read(spark, data_dir), SURVEY_TEST.read(spark, data_dir)
     require_columns(test, REQUIRED_COLUMNS, SURVEY_TEST.name)
     kept = _common_rows(train)
     fitted = BaselineFeatures.fit(kept)
-    rows = {"train": fitted.transform(kept), "test": fitted.transform(test)}
+    shown = [KEY, "features", *map(col, fitted.numbers), F.col("hot_names").alias("indicators"), *SLEEP_FEATURES]
 
     folder = JobFolder.open(spark, output_dir, "survey-baseline")
-    concurrently(
+    train, test, *_ = concurrently(
         spark,
-        lambda: folder.write_table("train_features", rows["train"].select(KEY, "features", LABEL)),
-        lambda: folder.write_table("test_features", rows["test"].select(KEY, "features")),
+        lambda: folder.write_table("train_features", fitted.transform(kept).select(*shown, LABEL)),
+        lambda: folder.write_table("test_features", fitted.transform(test).select(*shown)),
         lambda: folder.write_table("feature_names", fitted.names().orderBy("place")),
         lambda: folder.write_model("preprocessing", fitted),
     )
-    return stack(rows).select(
-        "origin", KEY, *map(col, fitted.numbers), F.col("hot_names").alias("indicators"), *SLEEP_FEATURES, LABEL
-    )
+    return stack({"train": train, "test": test}).drop("features")
 
 
 def feature_name_list(spark: SparkSession, data_dir: str) -> DataFrame:

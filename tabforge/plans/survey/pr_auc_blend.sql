@@ -1,6 +1,6 @@
 WITH points AS (
-    SELECT score_name, score, count(*) FILTER (depression = 1) AS hits, count(*) - hits AS misses
-    FROM survey_train UNPIVOT (score FOR score_name IN (
+    SELECT score_name, score, count(score) FILTER (depression = 1) AS hits, count(score) - hits AS misses
+    FROM survey_train UNPIVOT INCLUDE NULLS (score FOR score_name IN (
         age, academic_pressure, work_pressure, cgpa, study_satisfaction, job_satisfaction,
         work_study_hours, financial_stress))
     GROUP BY score_name, score

@@ -1,5 +1,7 @@
 """The questionnaire tables and what their answers mean."""
 
+from dataclasses import replace
+
 from tabforge.sources.tables import Table
 
 LABEL = "depression"
@@ -30,9 +32,15 @@ SURVEY_TRAIN = Table(
         "family_history": "string",
         "depression": "int",
     },
+    spellings={
+        "name": "person_name",
+        "working_professional_or_student": "segment",
+        "have_you_ever_had_suicidal_thoughts": "suicidal_thoughts",
+        "family_history_of_mental_illness": "family_history",
+    },
 )
 SURVEY_TEST = SURVEY_TRAIN.without(LABEL, "survey_test")
-SURVEY_EXTRA = Table("survey_extra", SURVEY_TRAIN.without("id", "").types | {LABEL: "string"})
+SURVEY_EXTRA = replace(SURVEY_TRAIN, types=SURVEY_TRAIN.types | {LABEL: "string"}).without("id", "survey_extra")
 
 NUMBERS = SURVEY_TRAIN.columns_of("double")
 CATEGORIES = SURVEY_TRAIN.columns_of("string", except_for=(NAME,))

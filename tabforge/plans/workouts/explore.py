@@ -6,7 +6,7 @@ from tabforge.functions.derived import to_log_scale
 from tabforge.operators import correlation, distributions, profile
 from tabforge.operators.encode import CategoryEncoder
 from tabforge.operators.frames import stack
-from tabforge.operators.summaries import describe
+from tabforge.operators.summaries import describe_with_shape
 from tabforge.plans.common import KEY
 from tabforge.plans.workouts.tables import LABEL, MEASURES, WORKOUTS_TEST, WORKOUTS_TRAIN
 from tabforge.sources.outputs import JobFolder
@@ -22,21 +22,23 @@ def _with_sex_coded(workouts: DataFrame) -> DataFrame:
 def workout_explore_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe training and test workouts side by side, and calories before and after a logarithm.
 
-    Returns ``reports/statistics``. The other reports hold the columns' types and nulls, box
+    Beside these statistics, ``reports`` holds the tables' sizes, the columns' types and nulls, box
     figures, the correlations with sex encoded, and histograms of calories on both scales.
     """
     folder = JobFolder.open(spark, output_dir, "workout-explore")
     train, test = WORKOUTS_TRAIN.read(spark, data_dir), WORKOUTS_TEST.read(spark, data_dir)
     logged, coded = train.withColumn(LOG_LABEL, to_log_scale(LABEL)), _with_sex_coded(train)
     reports = folder.write_reports(
-        statistics=lambda: stack({"train": describe(logged, [*NUMBERS, LOG_LABEL]), "test": describe(test, MEASURES)}),
+        train_statistics=lambda: describe_with_shape(logged, [*NUMBERS, LOG_LABEL]),
+        test_statistics=lambda: describe_with_shape(test, MEASURES),
         columns=lambda: stack({"train": profile.table_info(train), "test": profile.table_info(test)}),
-        boxes=lambda: distributions.box_stats(stack({"train": train, "test": test}), NUMBERS, ["origin"]),
+        train_boxes=lambda: distributions.box_stats(train, NUMBERS),
+        test_boxes=lambda: distributions.box_stats(test, MEASURES),
         correlations=lambda: correlation.correlation_matrix(coded, ["sex", *NUMBERS]),
         target_correlations=lambda: correlation.target_correlation(coded, ["sex", *NUMBERS], LABEL),
         histograms=lambda: distributions.histograms(logged, [LABEL, LOG_LABEL], bins=30),
     )
-    return reports["statistics"]
+    return stack({"train": reports["train_statistics"], "test": reports["test_statistics"]})
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV input: whole files with a header, and raw lines that must be checked one by one."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -15,18 +16,20 @@ CELL_KINDS = ("missing", "integer", "decimal", "text")
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, declared: str | None = None, rename: Callable[[str], str] = str
 ) -> DataFrame:
     """Read CSV files with a header, turning tokens such as ``NA`` into nulls.
 
-    Columns are matched to the ``declared`` DDL schema by name, and a cell that does not fit its
-    type fails the job. Types of undeclared columns are inferred from all their cells, at the cost
-    of one more scan. A quoted empty text stays an empty string. Turn ``multi_line`` off when no
-    field holds a line break, so that Spark can split large files between tasks.
+    Headers go through ``rename`` and are then matched to the ``declared`` DDL schema. A cell that
+    does not fit its type fails the job. Types of undeclared columns are inferred from all their
+    cells, at the cost of one more scan. A quoted empty text stays an empty string.
     """
+    # Spark can split a file between tasks only if no field holds a line break.
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     text = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, nullValue="NA", enforceSchema=False
+        path, header=True, escape='"', multiLine=not open_quotes.isEmpty(), nullValue="NA", enforceSchema=False
     )
+    text = text.toDF(*map(rename, text.columns))
     types = {f.name: f.dataType for f in StructType.fromDDL(declared)} if declared else {}
     undeclared = [name for name in text.columns if name not in types]
     if undeclared:

@@ -1,8 +1,9 @@
 """Time series stored as one folder per entity, named ``<key>=<value>``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tabforge.functions.columns import col
+from tabforge.functions.columns import col, quoted
 
 
 def write_series_folders(series: DataFrame, path: str, key: str = "id") -> None:
@@ -19,4 +20,5 @@ def read_series_folders(spark: SparkSession, path: str, declared: str) -> DataFr
     Declaring the key matters: left to infer it, Spark reads the folders ``id=00000007`` and
     ``id=000001e3`` as the numbers 7 and 1000.
     """
-    return spark.read.schema(declared).parquet(path)
+    schema = StructType.fromDDL(declared)
+    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))

@@ -1,6 +1,7 @@
 """Named input tables, in whichever format the data folder holds them."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,16 @@ from tabforge.sources.series import read_series_folders
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name in a data folder and the SQL type of each column."""
+    """An input table: its name in a data folder and the SQL type of each column.
+
+    ``spellings`` maps how headers of raw exports begin, once in lower case with underscores, to how
+    the column names do. A table that ``is_series`` may be stored as one folder per entity.
+    """
 
     name: str
     types: dict[str, str]
+    spellings: dict[str, str] = field(default_factory=dict)
+    is_series: bool = False
 
     @property
     def schema(self) -> str:
@@ -28,15 +35,22 @@ class Table:
 
     def without(self, column: str, name: str) -> "Table":
         """A sibling table that lacks one column, as scoring data lacks the label."""
-        return Table(name, {key: kind for key, kind in self.types.items() if key != column})
+        return replace(self, name=name, types={key: kind for key, kind in self.types.items() if key != column})
+
+    def column_for(self, header: str) -> str:
+        """The column that a CSV header such as 'Work/Study Hours' stands for."""
+        name = re.sub(r"\W+", "_", header.lower()).strip("_")
+        for theirs, ours in self.spellings.items():
+            if name.startswith(theirs):
+                return ours + name.removeprefix(theirs)
+        return name
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read ``<name>.parquet``, else ``<name>.csv``, else the entity folders in ``<name>``."""
+        """Read ``<name>.parquet``, else the Parquet folder ``<name>``, else ``<name>.csv``."""
         base = f"{data_dir}/{self.name}"
-        if exists(spark, f"{base}.parquet"):
-            return spark.read.parquet(f"{base}.parquet")
+        for path in (f"{base}.parquet", base):
+            if exists(spark, path):
+                return read_series_folders(spark, path, self.schema) if self.is_series else spark.read.parquet(path)
         if exists(spark, f"{base}.csv"):
-            return read_csv(spark, f"{base}.csv", self.schema)
-        if exists(spark, base):
-            return read_series_folders(spark, base, self.schema)
-        raise FileNotFoundError(f"{data_dir} has no table {self.name} as Parquet, CSV or folders")
+            return read_csv(spark, f"{base}.csv", self.schema, self.column_for)
+        raise FileNotFoundError(f"{data_dir} has no table {self.name} as Parquet or CSV")

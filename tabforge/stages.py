@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import JavaMLWritable, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 
 from tabforge.runtime import map_concurrently, materialize
@@ -87,8 +87,10 @@ def fit_and_apply(
     return Chain(fitted), rows
 
 
-def _class_name(value: object) -> str:
-    return f"{type(value).__module__}.{type(value).__name__}"
+def _class_name(value: object, within: str = "") -> str:
+    """The full name of the value's class, or of its nearest base class in a package."""
+    names = (f"{kind.__module__}.{kind.__name__}" for kind in type(value).__mro__)
+    return next(name for name in names if name.startswith(within))
 
 
 def _stage_class(name: str) -> type:
@@ -118,7 +120,7 @@ class _StageWriter(MLWriter):
             return {"pipeline": self._store(value.stages, path)}
         if isinstance(value, MLWritable):
             value.save(path)
-            return {"model": _class_name(value)}
+            return {"model": _class_name(value, within="pyspark" if isinstance(value, JavaMLWritable) else "")}
         if isinstance(value, DataFrame):
             value.write.parquet(path)
             return {"table": True}

@@ -60,3 +60,12 @@ class ReadingStore:
     def _refresh(self, stored: DataFrame, new: DataFrame, delivery_no: int) -> None:
         summaries = channel_summaries(rows_in(stored, new.select(KEY)).unionByName(new))
         self._summary.upsert(summaries.withColumn("last_delivery", F.lit(delivery_no)))
+
+
+def merge_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str, delivery_no: int, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Merge a folder's sensor readings into the store in ``output_dir``, and return its summaries."""
+    store = ReadingStore(spark, output_dir, buckets)
+    store.apply(SENSOR_SERIES.read(spark, data_dir), delivery_no)
+    return store.summary()

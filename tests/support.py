@@ -1,13 +1,19 @@
 """Helpers for comparing Spark results with DuckDB and pandas."""
 
+import io
 import os
 import tempfile
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
+
+from tabforge.sources.outputs import JobFolder
 
 
 def data_folder(scale: str) -> str:
@@ -19,6 +25,18 @@ def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir, f"{table}.parquet"))
 
 
+def to_pandas(df: DataFrame, *order: str) -> pd.DataFrame:
+    """A Spark result as a pandas frame, sorted by the given columns."""
+    return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with every Parquet table of the folder as a view."""
     with tempfile.TemporaryDirectory() as spill, duckdb.connect() as connection:
@@ -42,11 +60,15 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     return frame.loc[frame.round(6).sort_values(keys).index].reset_index(drop=True)
 
 
+def _plain_type(data_type: pa.DataType) -> object:
+    return [data_type.value_type] if pa.types.is_list(data_type) else data_type
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding, but never be NaN."""
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
-        assert getattr(ours.type, "value_type", ours.type) == getattr(theirs.type, "value_type", theirs.type), ours.name
+        assert _plain_type(ours.type) == _plain_type(theirs.type), ours.name
         if pa.types.is_floating(ours.type):
             assert not np.isnan(actual[ours.name].drop_null().to_numpy()).any(), ours.name
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-9)
@@ -76,3 +98,31 @@ def rmsle(labels: pd.Series, predictions: pd.Series) -> float:
 def rank_correlation(left: pd.Series, right: pd.Series) -> float:
     both = left.notna() & right.notna()
     return left[both].rank().corr(right[both].rank())
+
+
+def distances_to(receiver: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """The mean squared difference over the columns shared with each donor; NaN if there are none."""
+    squares = (donors - receiver) ** 2
+    with np.errstate(invalid="ignore"):
+        return (np.nansum(squares, axis=1) / (~np.isnan(squares)).sum(axis=1)).round(9)
+
+
+def read_predictions(folder: JobFolder, name: str = "predictions") -> pd.DataFrame:
+    """The CSV files that a job wrote last, in their order, with the ids as text."""
+    files = sorted(Path(folder.output(name).current()).glob("*.csv"))
+    return pd.concat([pd.read_csv(file, dtype={"id": str}) for file in files], ignore_index=True)
+
+
+def assert_predictions_written(
+    folder: JobFolder, label: str, ids: pd.Series, values: pd.Series, name: str = "predictions"
+) -> None:
+    written = read_predictions(folder, name)
+    assert list(written) == ["id", label] and len(written) == len(ids)
+    assert dict(zip(written.id, written[label])) == pytest.approx(dict(zip(ids.astype(str), values)))
+
+
+def beside_input(result: pd.DataFrame, data_dir: str, table: str) -> pd.DataFrame:
+    """A result with the input's other columns, having checked that it has every id exactly once."""
+    rows = read_pandas(data_dir, table)
+    assert sorted(result.id) == sorted(rows.id)
+    return result.merge(rows, on="id", suffixes=("", "_given"))
