@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabforge.functions.columns import quoted
 from tabforge.learning.mllib import RandomForestRegressor

@@ -146,6 +146,6 @@ def moments_by_fold(
 
 
 def validation_rmse(by_fold: dict[int, Moments], fold: int) -> float | None:
-    """The RMSE on one fold of the least-squares fit to the others; None without any others."""
+    """The RMSE on one fold of the least-squares fit to the others; None if either side is empty."""
     others = [moments for k, moments in sorted(by_fold.items()) if k != fold]
-    return by_fold[fold].rmse(*reduce(Moments.merged, others).solve()) if others else None
+    return by_fold[fold].rmse(*reduce(Moments.merged, others).solve()) if others and fold in by_fold else None

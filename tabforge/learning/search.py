@@ -105,7 +105,7 @@ class MedianPruner:
 
         def abandon(scores: Sequence[float | None]) -> bool:
             step, own = len(scores) - 1, [sign * score for score in scores if score is not None]
-            if step < self.warmup_folds or not own:
+            if step < self.warmup_folds or scores[step] is None:
                 return False
             rivals = [sign * s[step] for s in complete if step < len(s) and s[step] is not None]
             return bool(rivals) and max(own) < statistics.median(rivals)

@@ -14,6 +14,7 @@ from tabforge.functions.derived import mapped
 from tabforge.operators.encode import Standardizer
 from tabforge.operators.impute import MedianImputer
 from tabforge.operators.summaries import STATISTICS, describe_groups
+from tabforge.runtime import materialize
 from tabforge.stages import Learner, Stage
 
 
@@ -79,6 +80,6 @@ class Compressor(Learner):
         scaling = Pipeline(stages=[MedianImputer(self.columns), Standardizer(self.columns)]).fit(dataset)
         projection = None
         if dataset.count() > 1:
-            scaled = _with_vector(scaling.transform(dataset), self.columns).select("_scaled")
+            scaled = materialize(_with_vector(scaling.transform(dataset), self.columns).select("_scaled"))
             projection = PCA(k=self.count, inputCol="_scaled", outputCol="_components").fit(scaled)
         return Components(list(self.columns), self.count, scaling, projection)

@@ -1,14 +1,21 @@
 """Conventions shared by all datasets."""
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.learning.boosting import BoostedRegressor
+from tabforge.learning.features import training_table
 from tabforge.learning.search import Search
 from tabforge.learning.settings import Boosting
 from tabforge.learning.validation import CrossValidation
 from tabforge.operators.frames import require_columns, stack
 from tabforge.runtime import small_table
 from tabforge.sources.tables import Table
+from tabforge.stages import Chain, fit_and_apply
 
 KEY = "id"
 SETTINGS_FILE = "settings.json"
@@ -36,6 +43,13 @@ def is_test() -> Column:
     return F.col("origin") == "test"
 
 
+def fit_regressor_on_all(labelled: DataFrame, encoding: Sequence[Estimator | Transformer], settings: Boosting) -> Chain:
+    """Fit the steps that make ``features`` and then boosted trees, as one model that scores raw rows."""
+    fitted, encoded = fit_and_apply(labelled, F.lit(True), encoding)
+    trees = BoostedRegressor(settings).fit(training_table(encoded.select(KEY, "features", "label"), KEY))
+    return Chain([fitted, trees], asdict(settings))
+
+
 def trial_history(spark: SparkSession, search: Search[Boosting, CrossValidation]) -> DataFrame:
     """One row per trial of a search over boosted trees: settings, state, scores and the winner."""
     shown = {

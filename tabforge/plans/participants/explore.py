@@ -1,8 +1,8 @@
 """Checking and profiling the participants."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabforge.functions.classes import class_by_rounding
 from tabforge.operators import correlation, metrics
 from tabforge.operators.frames import columns_matching, numeric_columns, stack
 from tabforge.operators.profile import domain_report
@@ -37,6 +37,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadratic_kappa(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well daily internet hours alone agree with severity, overall and per age."""
-    participants, predicted = PARTICIPANTS_TRAIN.read(spark, data_dir), class_by_rounding("internet_hours")
+    participants, predicted = PARTICIPANTS_TRAIN.read(spark, data_dir), F.bround("internet_hours")
     scopes = {"age": ["age"], "all": []}
     return stack({s: metrics.quadratic_kappa(participants, LABEL, predicted, by) for s, by in scopes.items()}, "scope")

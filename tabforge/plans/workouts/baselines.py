@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import constant
 from tabforge.functions.derived import from_log_scale, to_log_scale
 from tabforge.learning.linear import LinearBaseline, moments_by_fold, validation_rmse
-from tabforge.learning.search import Abandon, Evaluation, MedianPruner, run_search, score_until_abandoned
+from tabforge.learning.search import Abandon, Evaluation, MedianPruner, Trial, run_search, score_until_abandoned
 from tabforge.learning.validation import per_fold_model
 from tabforge.operators.metrics import fold_rmsles, rmsle
 from tabforge.operators.quantiles import other_folds
@@ -85,13 +85,16 @@ def median_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = dict(zip(pairs, moments_by_fold(_read_folded(spark, data_dir), pairs, "label")))
 
     def evaluate(pair: tuple[str, str], abandon: Abandon | None) -> Evaluation:
-        errors = (validation_rmse(moments[pair], fold) for fold in sorted(moments[pair]))
+        errors = (validation_rmse(moments[pair], fold) for fold in range(FOLDS))
         return Evaluation(score_until_abandoned(errors, abandon))
 
+    def folds_run(trial: Trial) -> int:
+        return sum(fold < len(trial.fold_scores or []) for fold in moments[trial.candidate])
+
     search = run_search(spark, pairs, evaluate, maximize=False, pruner=MedianPruner(startup_trials=5))
     return small_table(
         spark,
-        [(t.number, *t.candidate, t.state, len(t.fold_scores or []), t.score, t is search.best) for t in search.trials],
+        [(t.number, *t.candidate, t.state, folds_run(t), t.score, t is search.best) for t in search.trials],
         "trial_no int, feature_a string, feature_b string, "
         "state string, folds_run int, mean_score double, is_best boolean",
     )

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from types import ModuleType
 
 import pyarrow as pa
@@ -59,7 +60,18 @@ def jobs_at_once(stored: DataFrame) -> int:
     only compete for memory, as every model being fitted caches its own copy of the rows.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(2 * cores // max(stored.rdd.getNumPartitions(), 1), MAX_CONCURRENT_JOBS))
+    return max(1, min(3 * cores // max(stored.rdd.getNumPartitions(), 1), MAX_CONCURRENT_JOBS))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a SQL setting for the duration of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def send_with_tasks(*modules: ModuleType) -> None:

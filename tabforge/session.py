@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark frees a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles larger methods, which projections over wide tables would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folds and trials repeat the same plans, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabforge.functions.columns import col, quoted
+from tabforge.runtime import session_setting
+from tabforge.sources.files import exists
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_series_folders(series: DataFrame, path: str, key: str = "id") -> None:
@@ -14,11 +18,16 @@ def write_series_folders(series: DataFrame, path: str, key: str = "id") -> None:
     series.hint("rebalance", col(key)).write.partitionBy(key).parquet(path)
 
 
-def read_series_folders(spark: SparkSession, path: str, declared: str) -> DataFrame:
+def read_series_folders(spark: SparkSession, path: str, declared: str, key: str = "id") -> DataFrame:
     """Read all entity folders as one table with the declared DDL schema.
 
     Declaring the key matters: left to infer it, Spark reads the folders ``id=00000007`` and
-    ``id=000001e3`` as the numbers 7 and 1000.
+    ``id=000001e3`` as the numbers 7 and 1000. It also reads an empty key as null, which is undone.
     """
     schema = StructType.fromDDL(declared)
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+    # By default Spark starts a task for every single folder just to list it.
+    with session_setting(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism):
+        series = spark.read.schema(schema).parquet(path)
+    if exists(spark, f"{path}/{key}=__HIVE_DEFAULT_PARTITION__"):
+        series = series.na.fill("", [key])
+    return series.selectExpr(*map(quoted, schema.names))

@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, which never repay the optimising compiler's work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("tabforge-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
