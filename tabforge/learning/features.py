@@ -100,6 +100,8 @@ def training_table(rows: DataFrame, key: str) -> DataFrame:
     MLlib samples by position, so a fixed layout makes models independent of the input's order.
     """
     count = rows.count()
+    if count == 0:
+        raise ValueError("there are no rows to learn from")
     busy = min(math.ceil(count / _MIN_TASK_ROWS), SHUFFLE_PARTITIONS.of(rows))
     tasks = max(1, busy, math.ceil(count / _MAX_TASK_ROWS))
     return materialize(rows.repartition(tasks, col(key)).sortWithinPartitions(col(key)))

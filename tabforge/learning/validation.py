@@ -77,8 +77,10 @@ class CrossValidation(Evaluation):
         return {"folds": self.fold_scores, **fold_summary(self.fold_scores)}
 
 
-def rmse_by_round(model: BoostedTrees, rows: DataFrame) -> list[float]:
-    """A regressor's RMSE on the rows after each round, from one pass."""
+def rmse_by_round(model: BoostedTrees, rows: DataFrame) -> list[float | None]:
+    """A regressor's RMSE on the rows after each round, from one pass; None without any rows."""
+    if rows.isEmpty():
+        return [None] * model.rounds
     return [math.sqrt(error) for error in model.model.evaluateEachIteration(rows, "squared")][: model.rounds]
 
 

@@ -52,6 +52,14 @@ class CategoryCodes(Stage):
     suffix: str = ""
     fail_on_unseen: bool = False
 
+    def as_nominal(self) -> list[Column]:
+        """For transformed rows: the codes as MLlib's unordered categories, null being 0 and unseen 1."""
+        marked = []
+        for source, size in self.vocabulary.sizes.items():
+            name, metadata = f"{source}{self.suffix}", {"ml_attr": {"type": "nominal", "num_vals": size + 2}}
+            marked.append(F.coalesce(col(name) + 2.0, F.lit(0.0)).alias(name, metadata=metadata))
+        return marked
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         codes = {f"{name}{self.suffix}": self._code(name) for name in self.vocabulary.columns}
         return self.vocabulary.tidy(self.vocabulary.transform(dataset).withColumns(codes))

@@ -110,12 +110,16 @@ def distinct_values(df: DataFrame, key: str) -> DataFrame:
     return placed.select("column_name", "place", "first_id", "text_value", "number_value")
 
 
-def crosstab(df: DataFrame, category: str, label: str) -> DataFrame:
-    """Counts of each category (rows) per label (columns ``<label>_<value>``); null where none."""
+def crosstab(df: DataFrame, category: str, label: str, values: Sequence | None = None) -> DataFrame:
+    """Counts of each category (rows) per label (columns ``<label>_<value>``); null where none.
+
+    Listing the label's ``values`` fixes the columns, and saves the scan that would find them.
+    """
     rows = df.where(col(category).isNotNull() & col(label).isNotNull())
-    found = collect_bounded(rows.select(col(label)).distinct(), MAX_CROSSTAB_COLUMNS, f"values of {label}")
-    values = sorted(value for (value,) in found)
-    table = rows.groupBy(col(category)).pivot(quoted(label), values).count()
+    if values is None:
+        found = collect_bounded(rows.select(col(label)).distinct(), MAX_CROSSTAB_COLUMNS, f"values of {label}")
+        values = sorted(value for (value,) in found)
+    table = rows.groupBy(col(category)).pivot(quoted(label), list(values)).count()
     return table.toDF(category, *(f"{label}_{value}" for value in values))
 
 

@@ -66,7 +66,7 @@ def _as_figures(part: DataFrame) -> DataFrame:
 
 def home_ownership_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per kind of home ownership, with a column for each loan status."""
-    return crosstab(LOANS.read(spark, data_dir), "person_home_ownership", LABEL)
+    return crosstab(LOANS.read(spark, data_dir), "person_home_ownership", LABEL, values=[0, 1])
 
 
 def _candidate_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabforge.plans.common import KEY
 from tabforge.plans.loans.tables import LOAN_LINES, LOANS
-from tabforge.runtime import concurrently, materialize
+from tabforge.runtime import concurrently, materialize, spread
 from tabforge.sources.delimited import infer_line_types, parse_lines
 from tabforge.sources.outputs import JobFolder
 
@@ -17,7 +17,7 @@ def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``quarantine``. Running it again gives the same two tables. Returns each line's outcome.
     """
     folder = JobFolder.open(spark, output_dir, "loan-ingest")
-    parsed = materialize(parse_lines(LOAN_LINES.read(spark, data_dir), LOANS.schema, KEY))
+    parsed = materialize(parse_lines(spread(LOAN_LINES.read(spark, data_dir)), LOANS.schema, KEY))
     accepted = parsed.where(F.col("status") == "ok").select(*LOANS.types)
     rejected = parsed.where(F.col("status") != "ok").select(*LOAN_LINES.types, F.col("status").alias("reason"))
     concurrently(

@@ -71,29 +71,35 @@ def clean_combined(rows: DataFrame) -> tuple[Chain, DataFrame]:
     return fitted, cleaned.select("origin", KEY, *AUGMENTED_FEATURES, LABEL)
 
 
-def survey_augment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_augment_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_snapshot: bool = False
+) -> DataFrame:
     """Clean both labelled sources and the test rows together, and save them for later runs.
 
-    The snapshot, which ``JobFolder.read_snapshot`` loads, has the tables ``train`` and ``test`` with
-    one shared one-hot vector ``indicators``, and its layout in ``indicator_names``. ``reports`` has
-    the label counts per source and the cells that still say 'No', which should be none.
+    The snapshot has the tables ``train`` and ``test`` with one shared one-hot vector ``indicators``,
+    and its layout in ``indicator_names``. ``reports`` has the label counts per source and the cells
+    that still say 'No'. With ``from_snapshot`` the rows are loaded instead of being prepared again.
     """
     folder = JobFolder.open(spark, output_dir, "survey-augment")
-    _, cleaned = clean_combined(union_all([read_survey(spark, data_dir), read_second_survey(spark, data_dir)]))
+    if not from_snapshot:
+        _write_snapshot(folder, union_all([read_survey(spark, data_dir), read_second_survey(spark, data_dir)]))
+    snapshot = folder.read_snapshot()
+    return union_all([snapshot["train"], snapshot["test"]]).drop("indicators")
+
+
+def _write_snapshot(folder: JobFolder, questionnaires: DataFrame) -> None:
+    _, cleaned = clean_combined(questionnaires)
     layout = IndicatorEncoder(OPEN_CATEGORIES).fit(cleaned.where(is_training()))
-    encoded = layout.transform(cleaned).select(
-        "origin", KEY, *NUMERIC_FEATURES, layout.as_vector().alias("indicators"), LABEL
-    )
+    encoded = layout.transform(cleaned).select(*cleaned.columns, layout.as_vector().alias("indicators"))
     concurrently(
-        spark,
+        folder.spark,
         lambda: folder.write_snapshot(
             train=encoded.where(is_training()),
-            test=encoded.where(is_test()).drop("origin", LABEL),
+            test=encoded.where(is_test()).drop(LABEL),
             indicator_names=layout.names(),
         ),
         lambda: folder.write_reports(
             label_counts=lambda: _label_counts(cleaned),
-            unencoded_answers=lambda: token_counts(cleaned.select(*AUGMENTED_FEATURES), "No"),
+            unencoded_answers=lambda: token_counts(cleaned.select(*AUGMENTED_FEATURES, LABEL), "No"),
         ),
     )
-    return cleaned

@@ -15,7 +15,7 @@ from tabforge.stages import Stage
 
 logger = logging.getLogger(__name__)
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,9 @@ class JobFolder:
         if one_file:
             rows = rows.repartition(1).sortWithinPartitions(col(rows.columns[0]))
         with self.output(name).publishing() as path:
-            rows.write.csv(path, **_CSV_OPTIONS)
+            rows.write.csv(path, **CSV_OPTIONS)
         logger.info("wrote %s to %s", name, path)
-        return self.spark.read.csv(path, schema=rows.schema, **_CSV_OPTIONS)
+        return self.spark.read.csv(path, schema=rows.schema, **CSV_OPTIONS)
 
     def write_model(self, name: str, model: Stage) -> str:
         """Save a fitted stage or chain and return the path of that very version."""

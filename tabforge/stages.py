@@ -8,7 +8,7 @@ the data, such as a vocabulary, is a DataFrame field and is saved as Parquet.
 import dataclasses
 import importlib
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -53,6 +53,14 @@ class Chain(Stage):
     stages: list[Transformer]
     settings: dict[str, Any] = dataclasses.field(default_factory=dict)
 
+    def find[S: Transformer](self, kind: type[S]) -> S:
+        """The first stage of a class, looking into nested chains too."""
+        return next(stage for stage in self._flattened() if isinstance(stage, kind))
+
+    def _flattened(self) -> Iterator[Transformer]:
+        for stage in self.stages:
+            yield from stage._flattened() if isinstance(stage, Chain) else [stage]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in self.stages:
             dataset = stage.transform(dataset)

@@ -105,6 +105,14 @@ def test_a_label_never_affects_the_predictions_of_its_own_fold(regression_rows):
     assert ((before.prediction == after.prediction) == (before.fold == 1)).all()
 
 
+def test_a_fold_without_rows_has_no_score(regression_rows):
+    rows, settings = regression_rows.where("fold < 2"), replace(SMALL, rounds=2, patience=1)
+    scores = validation.cross_validate_regressor(rows, settings, rmse("label", "prediction")).fold_scores
+    assert [score is None for score in scores] == [False, False, True]
+    with pytest.raises(ValueError, match="no rows to learn from"):
+        training_table(rows.where("fold = 2"), "id")
+
+
 def test_an_abandoned_cross_validation_fits_no_further_fold(regression_rows):
     result = validation.cross_validate_regressor(regression_rows, SMALL, rmse("label", "prediction"), lambda _: True)
     assert len(result.fold_scores) == len(result.models.models) == 1

@@ -83,6 +83,12 @@ def test_null_is_a_category_only_on_request(spark):
     assert ("x", None, 2) in profile.category_counts(rows, ["x"], keep_nulls=True).collect()
 
 
+def test_a_crosstab_has_null_where_a_pair_never_occurs(spark):
+    rows = small_table(spark, [("a", "no"), ("a", "no"), ("b", "yes"), (None, "no")], "x string, y string")
+    table = profile.crosstab(rows, "x", "y")
+    assert (table.columns, sorted(table.collect())) == (["x", "y_no", "y_yes"], [("a", 2, None), ("b", None, 1)])
+
+
 def test_a_strict_domain_names_the_offender(spark):
     rows = small_table(spark, [(1, "Fall"), (2, None), (3, "fall")], "id int, season string")
     with pytest.raises(ValueError, match="season holds 'fall'"):

@@ -65,6 +65,7 @@ def test_the_augmented_snapshot_shares_one_layout(spark, odd_data, folder):
     snapshot = folder.read_snapshot()
     vectors = [row.indicators for part in ("train", "test") for row in snapshot[part].collect()]
     assert len(vectors) == rows.count()
+    assert survey_augment_job(spark, folder.path("no-tables"), folder.root, from_snapshot=True).sameSemantics(rows)
     assert {(vector.size, vector.numNonzeros()) for vector in vectors} == {(snapshot["indicator_names"].count(), 3)}
     assert to_pandas(folder.read_table("reports/label_counts")).n.sum() == snapshot["train"].count()
 

@@ -51,11 +51,11 @@ def test_headers_of_raw_exports_are_understood(table, header, column):
 
 @pytest.mark.parametrize("folder", ["sensor_series", "sensor_series.parquet"])
 def test_folder_names_stay_text(spark, tmp_path, folder):
-    ids = ["00000007", "000001e3", "00001000"]
-    write_series_folders(small_table(spark, zip(ids, [1, 2, 3]), "id string, step bigint"), str(tmp_path / folder))
+    ids = ["", "00000007", "000001e3", "00001000"]
+    write_series_folders(small_table(spark, zip(ids, range(4)), "id string, step bigint"), str(tmp_path / folder))
     readings = SENSOR_SERIES.read(spark, str(tmp_path))
     assert readings.columns == list(SENSOR_SERIES.types)
-    assert sorted(row[:2] for row in readings.collect()) == list(zip(ids, [1, 2, 3]))
+    assert sorted(row[:2] for row in readings.collect()) == list(zip(ids, range(4)))
 
 
 def test_an_absent_table_is_named(spark, tmp_path):
