@@ -27,7 +27,7 @@ BROADCAST_BYTES = Limit("spark.tabforge.broadcastBytes", 32 << 20)
 # An ordered table is cut into slices of at least about this many rows for running totals.
 SLICE_ROWS = Limit("spark.tabforge.sliceRows", 32_768)
 
-# A group is summarised inside one task only if it was counted to have at most this many rows.
+# A group or join key with more rows than this is spread over tasks.
 GROUP_ROWS = Limit("spark.tabforge.groupRows", 50_000)
 
 # Training rows in one block of a nearest-neighbour search.

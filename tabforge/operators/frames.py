@@ -70,6 +70,15 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return materialize(df.withColumn(name, F.monotonically_increasing_id()))
 
 
+def planning_sample(df: DataFrame, keys: Sequence[str], size: int, rows: int) -> DataFrame:
+    """About ``size`` of a table's ``rows``, chosen by the hash of their keys, to plan partitions with.
+
+    Filtering comes first so that all tasks together, not each of them, send that many on.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*map(col, keys)), 11)
+    return df.where(draw < 2.0**53 * 1.5 * size / max(rows, 1)).orderBy(draw).limit(size)
+
+
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, ``column_name`` and the double ``value``, never NaN.
 

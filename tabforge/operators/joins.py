@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tabforge.functions.columns import col, quoted
-from tabforge.limits import BROADCAST_BYTES, SHUFFLE_PARTITIONS
+from tabforge.limits import BROADCAST_BYTES, GROUP_ROWS, SHUFFLE_PARTITIONS
 from tabforge.operators.frames import filled_cells, stack
 from tabforge.runtime import materialize
 
@@ -38,14 +38,18 @@ def _bytes(value: Column, data_type: DataType) -> Column:
 
 
 def lookup(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int | None = None, frequency: str | None = None
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_bytes: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to every row of ``df``.
 
     Rows without a match get nulls, and a null key matches a null key. The table is stored and
     measured unless the caller knows its size. Within the broadcast limit ``df`` is not shuffled
-    at all. Beyond it both sides are, with the rows of common keys spread over many tasks. A stream
-    cannot be searched for those, so it needs the table's column of their expected ``frequency``.
+    at all. Beyond it both sides are, with the rows of common keys spread over many tasks. To find
+    those, ``df`` is counted by key, unless ``key_counts`` gives a ``count`` per key, as a stream must.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -55,24 +59,21 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES.of(df):
         table = F.broadcast(table)
     else:
-        df, table = _salt_common_keys(df, table, keys, frequency)
+        df, table = _salt_common_keys(df, table, keys, key_counts or df.groupBy(*map(col, keys)).count())
         matches.append("_salt = _salted_copy")
     joined = df.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), "left")
     return joined.drop(*renamed.values(), "_salt", "_salted_copy")
 
 
 def _salt_common_keys(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str | None
+    df: DataFrame, table: DataFrame, keys: Sequence[str], key_counts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of keys that would overfill a task among salts, and copy their table rows."""
     salts = min(max(SHUFFLE_PARTITIONS.of(df), 2), _MAX_SALTS)
     key_hash = F.xxhash64(*(col(key).cast(df.schema[key].dataType) for key in keys))
-    if df.isStreaming:
-        common = [key for (key,) in table.orderBy(col(frequency).desc()).limit(salts).select(key_hash).collect()]
-    else:
-        # One pass without a shuffle finds at most ``salts`` keys, every common one among them.
-        common = df.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
-    is_common = key_hash.isin(common) | (filled_cells(keys) == 0)
+    # Every key but these few holds less than one salt's share of the rows.
+    common = key_counts.where(F.col("count") > GROUP_ROWS.of(df)).orderBy(F.desc("count")).limit(salts)
+    is_common = key_hash.isin([key for (key,) in common.select(key_hash).collect()]) | (filled_cells(keys) == 0)
     # The salt depends on the row alone, so a retried task sends every row to the same place.
     hashable = [quoted(name) for name, kind in df.dtypes if "map<" not in kind]
     salt = F.when(is_common, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)

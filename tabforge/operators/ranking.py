@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.limits import SHUFFLE_PARTITIONS, SLICE_ROWS
-from tabforge.operators.frames import with_row_id
+from tabforge.operators.frames import planning_sample, with_row_id
 
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 4
@@ -80,26 +80,21 @@ def _totals_across_cuts(
 
 
 def _with_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
-    """Add the ``_slice`` that a row's keys fall in; None if the whole table is about one slice.
+    """Add the ``_slice`` that a row's keys fall in; None if the table was counted to be a single one.
 
     Keys are sampled by their hash and the cuts become a constant of the plan. Unlike a range
     partitioning, a row's slice is therefore the same on every read and after every retry.
     """
+    rows = df.count()
+    slices = min(rows // SLICE_ROWS.of(df), _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(df))
+    if slices <= 1:
+        return None
     keyed = df.withColumn("_key", F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(keys))))
-    stride = max(1, SLICE_ROWS.of(df) // _SAMPLES_PER_SLICE)
-    max_slices = _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(df)
-    sample = (
-        keyed.select("_key")
-        .where(f"xxhash64(_key) % {stride} = 0")
-        .orderBy(F.xxhash64("_key"))
-        .limit(max_slices * _SAMPLES_PER_SLICE)
-    )
+    sample = planning_sample(keyed.select("_key"), ["_key"], slices * _SAMPLES_PER_SLICE - 1, rows)
     thinned = sample.selectExpr(
         f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {_SAMPLES_PER_SLICE} = 0) AS cuts"
     )
     count, text = thinned.selectExpr("size(cuts)", "to_json(cuts)").first()
-    if count == 0:
-        return None
 
     # A binary search with a projection per step, which unlike a loop stays in generated code.
     cuts, found = F.from_json(F.lit(text), thinned.schema["cuts"].dataType), F.col("_slice")

@@ -74,19 +74,22 @@ class Vocabulary(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
+        coded = dataset
         for name in self.columns:
             if name not in self.short:
-                dataset = self._join_codes(dataset, name)
-        return dataset.select("*", *map(self._inline_code, self.short))
+                coded = self._join_codes(coded, name, dataset)
+        return coded.select("*", *map(self._inline_code, self.short))
 
     def _inline_code(self, name: str) -> Column:
         codes = constant({value: code for code, value in enumerate(self.short[name])}, "map<string,bigint>")
         return F.try_element_at(codes, col(name).cast("string")).alias(self._working_name(name))
 
-    def _join_codes(self, dataset: DataFrame, name: str) -> DataFrame:
-        codes = self.table.where(F.col("column_name") == name).selectExpr(
-            "category AS _category", f"code AS {self._working_name(name)}", "n AS _frequency"
-        )
-        keyed = dataset.withColumn("_category", col(name).cast("string"))
-        coded = lookup(keyed, codes, ["_category"], self.table_bytes[name], frequency="_frequency")
-        return coded.drop("_category", "_frequency")
+    def _join_codes(self, rows: DataFrame, name: str, unjoined: DataFrame) -> DataFrame:
+        known, category = self.table.where(F.col("column_name") == name), col(name).cast("string").alias("_category")
+        if rows.isStreaming:
+            counts = known.selectExpr("category AS _category", "n AS count")
+        else:
+            counts = unjoined.groupBy(category).count()
+        codes = known.selectExpr("category AS _category", f"code AS {self._working_name(name)}")
+        joined = lookup(rows.select("*", category), codes, ["_category"], self.table_bytes[name], counts)
+        return joined.drop("_category")

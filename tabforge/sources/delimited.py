@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from tabforge.functions.columns import col
 from tabforge.functions.parsing import cell_kind, is_missing, parse_cell, split_record
-from tabforge.runtime import small_table
+from tabforge.operators.joins import rows_not_in
+from tabforge.runtime import small_table, spread
 
 CELL_KINDS = ("missing", "integer", "decimal", "text")
 
@@ -77,7 +78,7 @@ def infer_field_types(records: DataFrame, names: list[str]) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and each file's header from ``(line_id, file_name, raw_line)`` rows."""
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
-    return lines.where(F.col("raw_line") != "").join(headers, "line_id", "left_anti")
+    return rows_not_in(spread(lines.where(F.col("raw_line") != "")), headers)
 
 
 def header_names(lines: DataFrame) -> list[str]:

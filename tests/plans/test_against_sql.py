@@ -2,14 +2,16 @@
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tabforge import plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 QUERIES = sorted((path.parent.name, path.stem) for path in Path(plans.__file__).parent.glob("*/*.sql"))
 
 
@@ -28,11 +30,18 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     """The queries run a few at a time, as each of them alone leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result, result.toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        yield {key: pool.submit(lambda query: query(spark, data_dir).toArrow(), find_query(*key)) for key in QUERIES}
+        yield {key: pool.submit(run, find_query(*key)) for key in QUERIES}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("dataset", "name"), QUERIES)
 def test_the_query_matches_its_sql(results, data_dir, dataset, name):
-    assert_matches_sql(results[dataset, name].result(), plans.plain_sql(dataset, name), data_dir)
+    result, rows = results[dataset, name].result()
+    assert_matches_sql(rows, plans.plain_sql(dataset, name), data_dir)
+    assert not re.search(STEPS_THAT_DO_NOT_SCALE, plan_of(result))
