@@ -24,7 +24,7 @@ class Limit:
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Limit("spark.tabforge.broadcastBytes", 32 << 20)
 
-# An ordered table is cut into slices of at least about this many rows for running totals.
+# An ordered table is cut into slices of about this many rows for running totals.
 SLICE_ROWS = Limit("spark.tabforge.sliceRows", 32_768)
 
 # A group or join key with more rows than this is spread over tasks.

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, number_sql
 from tabforge.functions.derived import category_cross, mapped
 from tabforge.functions.vectors import sparse_vector
-from tabforge.operators.frames import numeric_cells, replace_columns, require_columns
+from tabforge.operators.frames import numeric_cells, replace_columns, require_columns, text_cells
 from tabforge.operators.vocabulary import Vocabulary
+from tabforge.runtime import materialize
 from tabforge.stages import Learner, Stage
 
 UNSEEN_CODE = -1
 MAX_INDICATOR_COLUMNS = 2_000
+LABEL_MEAN_SUFFIX = "_label_mean"
 
 
 @dataclass(eq=False)
@@ -152,6 +154,43 @@ class IndicatorEncoder(Learner):
         return Indicators(Vocabulary.fit(dataset, self.columns))
 
 
+@dataclass(eq=False)
+class LabelMeans(Stage):
+    """Adds ``<column>_label_mean``. A null, rare or unseen value takes the ``overall`` mean."""
+
+    means: Vocabulary
+    overall: float | None
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        overall = F.lit(self.overall).cast("double")
+        added = {name + LABEL_MEAN_SUFFIX: F.coalesce(self.means.code(name), overall) for name in self.means.columns}
+        return self.means.tidy(self.means.transform(dataset).withColumns(added))
+
+
+@dataclass(eq=False)
+class LabelMeanEncoder(Learner):
+    """Fits each value's mean label, for categories with more values than a tree can tell apart.
+
+    A mean is drawn towards the overall one as if by ``prior_rows`` more rows, and rarer values get
+    none, so that a row's own label hardly shows in it. Validation rows must be kept out of the fit.
+    """
+
+    columns: list[str]
+    label: str = "label"
+    prior_rows: int = 50
+
+    def _fit(self, dataset: DataFrame) -> LabelMeans:
+        totals = materialize(
+            text_cells(dataset, self.columns, [self.label])
+            .groupBy("column_name", "category")
+            .agg(F.count(col(self.label)).alias("n"), F.sum(col(self.label)).alias("total"))
+        )
+        overall = totals.selectExpr("try_divide(sum(total), sum(n))").first()[0]
+        mean = (F.col("total") + F.lit(overall) * self.prior_rows) / (F.col("n") + self.prior_rows)
+        known = totals.where(F.col("category").isNotNull() & (F.col("n") >= max(self.prior_rows, 1)))
+        return LabelMeans(Vocabulary.of(known.withColumn("code", mean).drop("total"), self.columns), overall)
+
+
 @dataclass(eq=False)
 class StandardScores(Stage):
     """Replaces numbers by ``(x - mean) / deviation``, or by 0 where there was no spread."""

@@ -59,7 +59,8 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES.of(df):
         table = F.broadcast(table)
     else:
-        df, table = _salt_common_keys(df, table, keys, key_counts or df.groupBy(*map(col, keys)).count())
+        counts = df.groupBy(*map(col, keys)).count() if key_counts is None else key_counts
+        df, table = _salt_common_keys(df, table, keys, counts)
         matches.append("_salt = _salted_copy")
     joined = df.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), "left")
     return joined.drop(*renamed.values(), "_salt", "_salted_copy")

@@ -1,17 +1,17 @@
 """Running totals and row numbers that never put a whole table or a hot group in one task.
 
 A plain window sorts each of its partitions in a single task. Here the sort order is first cut
-into slices at sampled keys. Every slice gets a window of its own, and a small table of
-subtotals carries the sums across the cuts. Ranking metrics, category codes and splits all rest
-on this.
+into slices at sampled keys. Every slice gets a window of its own, and the slices' subtotals carry
+the sums across the cuts. Ranking metrics, category codes and splits all rest on this.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import col
+from tabforge.functions.columns import col, constant
 from tabforge.limits import SHUFFLE_PARTITIONS, SLICE_ROWS
 from tabforge.operators.frames import planning_sample, with_row_id
 
@@ -20,10 +20,7 @@ _SLICES_PER_PARTITION = 4
 
 
 def running_totals(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    weights: Mapping[str, Column],
-    by: Sequence[str] = (),
+    df: DataFrame, order_by: Sequence[str | Column], weights: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each weight, within groups of ``by``.
 
@@ -33,21 +30,22 @@ def running_totals(
     ``df`` is read more than once, so store it first if it is costly to compute.
     """
     groups, order = [col(name) for name in by], [col(key) for key in order_by]
-    sliced = _with_slices(df, [*groups, *order])
-    if sliced is None:
+    rows, slice_rows = df.count(), SLICE_ROWS.of(df)
+    if by and rows <= slice_rows:
         return df.withColumns(_window_totals(weights, groups, order))
 
-    part = ["_slice", *by]
-    # Each cut divides one group, so this table has at most two rows per cut.
-    carried = F.broadcast(_totals_across_cuts(sliced, weights, by))
-    same_part = [col(name).eqNullSafe(F.col("_carried")[name]) for name in part]
-    local = sliced.withColumns(_window_totals(weights, [col(name) for name in part], order))
+    slices = min(rows // slice_rows + 2, _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(df))
+    sliced = _with_slices(df, [*groups, *order], slices, rows)
+    subtotals = sliced.groupBy("_slice", *groups).agg(*(F.sum(w).alias(f"_{name}") for name, w in weights.items()))
+    local = sliced.withColumns(_window_totals(weights, [F.col("_slice"), *groups], order))
+    names = list(weights)
+    carried = _carry_by_group(local, subtotals, names, by) if by else _carry(local, subtotals, names, slices)
     corrected = {}
-    for name in weights:
+    for name in names:
         before, total = f"{name}_before", f"{name}_total"
         corrected[before] = col(before) + F.coalesce(F.col("_carried")[before], F.lit(0))
         corrected[total] = F.coalesce(F.col("_carried")[total], col(total))
-    return local.join(carried, same_part, "left").withColumns(corrected).drop("_slice", "_carried")
+    return carried.withColumns(corrected).drop("_slice", "_carried")
 
 
 def _window_totals(
@@ -63,32 +61,35 @@ def _window_totals(
     return totals
 
 
-def _totals_across_cuts(
-    sliced: DataFrame, weights: Mapping[str, Column], by: Sequence[str]
-) -> DataFrame:
-    """For groups that span several slices: per slice, the sums before it and overall."""
-    groups = [col(name) for name in by]
-    subtotals = sliced.groupBy("_slice", *groups).agg(
-        *(F.sum(weight).alias(f"_{name}") for name, weight in weights.items())
-    )
-    sums = {name: col(f"_{name}") for name in weights} | {"_slices": F.lit(1)}
-    return (
-        subtotals.withColumns(_window_totals(sums, groups, [F.col("_slice")]))
+def _carry(rows: DataFrame, subtotals: DataFrame, names: Sequence[str], slices: int) -> DataFrame:
+    """Add ``_carried``, the sums before a row's slice and overall. There is one subtotal per slice."""
+    per_slice, sums = {row["_slice"]: row.asDict() for row in subtotals.collect()}, []
+    for name in names:
+        running = accumulate((per_slice.get(i, {}).get(f"_{name}") or 0 for i in range(slices)), initial=0)
+        before = constant(list(running), f"array<{dict(subtotals.dtypes)[f'_{name}']}>")
+        sums += [before[F.col("_slice")].alias(f"{name}_before"), before[slices].alias(f"{name}_total")]
+    return rows.withColumn("_carried", F.struct(*sums))
+
+
+def _carry_by_group(rows: DataFrame, subtotals: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``_carried`` to the rows of groups that span several slices; the others need none."""
+    sums = {name: col(f"_{name}") for name in names} | {"_slices": F.lit(1)}
+    carried = (
+        subtotals.withColumns(_window_totals(sums, [col(name) for name in by], [F.col("_slice")]))
         .where(F.col("_slices_total") > 1)
         .select(F.struct("*").alias("_carried"))
     )
+    same_part = [col(name).eqNullSafe(F.col("_carried")[name]) for name in ("_slice", *by)]
+    # Each cut divides one group, so the broadcast has at most two rows per cut.
+    return rows.join(F.broadcast(carried), same_part, "left")
 
 
-def _with_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
-    """Add the ``_slice`` that a row's keys fall in; None if the table was counted to be a single one.
+def _with_slices(df: DataFrame, keys: Sequence[Column], slices: int, rows: int) -> DataFrame:
+    """Add the ``_slice`` that a row's keys fall in, out of at most ``slices`` of similar size.
 
     Keys are sampled by their hash and the cuts become a constant of the plan. Unlike a range
     partitioning, a row's slice is therefore the same on every read and after every retry.
     """
-    rows = df.count()
-    slices = min(rows // SLICE_ROWS.of(df), _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(df))
-    if slices <= 1:
-        return None
     keyed = df.withColumn("_key", F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(keys))))
     sample = planning_sample(keyed.select("_key"), ["_key"], slices * _SAMPLES_PER_SLICE - 1, rows)
     thinned = sample.selectExpr(
@@ -106,11 +107,7 @@ def _with_slices(df: DataFrame, keys: Sequence[Column]) -> DataFrame | None:
 
 
 def number_rows(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    name: str,
-    by: Sequence[str] = (),
-    start: int = 0,
+    df: DataFrame, order_by: Sequence[str | Column], name: str, by: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
     """Number the rows of each group without gaps, in an ascending order that tells them apart."""
     ranked = running_totals(df, order_by, {"_rows": F.lit(1)}, by)

@@ -46,15 +46,20 @@ class Vocabulary(Stage):
         numbered = number_rows(counts, ["first_id" if first_seen_by else "category"], "code", ["column_name"])
         table = materialize(numbered.select("column_name", "category", "code", "n"))
         first_values = f"sort_array(collect_list(IF(code < {INLINE_VALUES.of(df)}, struct(code, category), NULL)))"
-        measured = table.groupBy("column_name").agg(
-            F.count("*"), F.sum(row_bytes(table)), F.expr(f"{first_values}.category")
-        )
-        fitted = cls(table, dict.fromkeys(columns, 0), dict.fromkeys(columns, 0), {name: [] for name in columns})
+        return cls._measure(table, columns, F.expr(f"{first_values}.category"))
+
+    @classmethod
+    def of(cls, codes: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Store ``column_name``, ``category``, ``code`` and ``n`` rows whose codes may be any numbers."""
+        return cls._measure(materialize(codes), columns, F.array())
+
+    @classmethod
+    def _measure(cls, table: DataFrame, columns: Sequence[str], first_values: Column) -> "Vocabulary":
+        sizes, table_bytes, short = dict.fromkeys(columns, 0), {}, {name: [] for name in columns}
+        measured = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), first_values)
         for name, size, weight, values in measured.collect():
-            fitted.sizes[name], fitted.table_bytes[name], fitted.short[name] = size, weight, values
-            if len(values) < size:
-                del fitted.short[name]
-        return fitted
+            sizes[name], table_bytes[name], short[name] = size, weight, values
+        return cls(table, sizes, table_bytes, {name: v for name, v in short.items() if len(v) == sizes[name]})
 
     @property
     def columns(self) -> list[str]:

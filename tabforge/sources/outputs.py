@@ -46,6 +46,9 @@ class JobFolder:
 
     def write_table(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
+        if rows.isLocal():
+            # A few computed figures read best from a single file, in their order.
+            rows = rows.coalesce(1)
         with self.output(name).publishing() as path:
             rows.write.partitionBy(*divided_by).parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
