@@ -17,7 +17,7 @@ from tabforge.plans.loans import ingest as loan_ingest
 from tabforge.plans.loans import prepare as loan_prepare
 from tabforge.plans.participants import severity
 from tabforge.plans.sensors import readings
-from tabforge.plans.survey import augment, baseline, classify
+from tabforge.plans.survey import augment, baseline, classify, combined, validate
 from tabforge.plans.survey import explore as survey_explore
 from tabforge.plans.workouts import explore as workout_explore
 from tabforge.plans.workouts import train as workout_train
@@ -32,11 +32,11 @@ COMMANDS: dict[str, Callable] = {
     "survey-explore": survey_explore.survey_explore_job,
     "survey-baseline": baseline.survey_baseline_job,
     "survey-augment": augment.survey_augment_job,
-    "survey-train-combined": classify.train_on_both_surveys,
+    "survey-train-combined": combined.train_on_both_surveys,
     "survey-tune-auc": classify.tune_for_auc,
     "survey-tune-blend": classify.tune_for_blend,
-    "survey-auc-curve": classify.trace_auc,
-    "survey-revalidate": classify.revalidate,
+    "survey-auc-curve": validate.trace_auc,
+    "survey-revalidate": validate.revalidate,
     "episodes-save-preprocessing": episode_prepare.save_preprocessing,
     "episodes-train": episode_train.train_listening_model,
     "workouts-explore": workout_explore.workout_explore_job,

@@ -75,9 +75,8 @@ def _salt_common_keys(
     # Every key but these few holds less than one salt's share of the rows.
     common = key_counts.where(F.col("count") > GROUP_ROWS.of(df)).orderBy(F.desc("count")).limit(salts)
     is_common = key_hash.isin([key for (key,) in common.select(key_hash).collect()]) | (filled_cells(keys) == 0)
-    # The salt depends on the row alone, so a retried task sends every row to the same place.
-    hashable = [quoted(name) for name, kind in df.dtypes if "map<" not in kind]
-    salt = F.when(is_common, F.pmod(F.hash(*hashable), F.lit(salts))).otherwise(0)
+    # Salting by input partition also spreads exact copies, and a retried task salts its rows alike.
+    salt = F.when(is_common, F.spark_partition_id() % salts).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0))
     return df.withColumn("_salt", salt), table.withColumn("_salted_copy", F.explode(copies))
 

@@ -1,4 +1,4 @@
-"""Training on two sources of questionnaires at once."""
+"""Merging two sources of questionnaires and cleaning them together."""
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession

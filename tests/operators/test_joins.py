@@ -10,7 +10,7 @@ from tests.support import plan_of
 
 
 def skewed_rows(spark):
-    return spark.range(3_000).selectExpr("id", "CASE WHEN id < 2000 THEN 7 WHEN id < 2900 THEN id END AS key")
+    return spark.range(0, 3_000, 1, 6).selectExpr("id", "CASE WHEN id < 2000 THEN 7 WHEN id < 2900 THEN id END AS key")
 
 
 def test_a_lookup_keeps_every_row_once_and_matches_null_keys(any_spark):
@@ -28,12 +28,14 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, cramped_spark):
     assert "Broadcast" not in plan(cramped_spark)
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(cramped_spark):
-    session = cramped_spark.newSession()
+def test_even_exact_copies_are_spread_over_the_tasks_of_a_shuffled_lookup(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tabforge.groupRows", 500)
     session.conf.set("spark.tabforge.broadcastBytes", 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    joined = lookup(skewed_rows(session), session.range(3_000).selectExpr("id AS key", "1 AS one"), ["key"])
+    copies = skewed_rows(session).select("key")
+    joined = lookup(copies, session.range(3_000).selectExpr("id AS key", "1 AS one"), ["key"])
     tasks = joined.select(F.spark_partition_id().alias("task"), "one").groupBy("task").count()
     assert max(rows for _, rows in tasks.collect()) < 2_000
 

@@ -8,7 +8,7 @@ from tabforge.learning.settings import Boosting
 from tabforge.plans.budget import QUICK, Budget
 from tabforge.plans.common import SETTINGS_FILE
 from tabforge.plans.scoring import score_with_saved_model
-from tabforge.plans.survey import classify, explain
+from tabforge.plans.survey import classify, combined, explain, validate
 from tabforge.plans.survey.tables import LABEL
 from tests.support import assert_predictions_written, beside_input, read_pandas, roc_auc, to_pandas
 
@@ -44,7 +44,7 @@ def test_the_blend_job_starts_from_saved_settings_and_saves_a_whole_model(spark,
 
 
 def test_both_variants_on_the_combined_surveys_get_a_file(spark, small_data, folder):
-    rows = to_pandas(classify.train_on_both_surveys(spark, small_data, folder.root, Budget(3, 2, 2)))
+    rows = to_pandas(combined.train_on_both_surveys(spark, small_data, folder.root, Budget(3, 2, 2)))
     for variant in ("default", "best"):
         _, test = checked_parts(rows[rows.variant == variant], small_data)
         assert_predictions_written(folder, LABEL, test.id, test.predicted, f"predictions_{variant}")
@@ -55,7 +55,7 @@ def test_both_variants_on_the_combined_surveys_get_a_file(spark, small_data, fol
 
 
 def test_revalidating_twice_logs_the_same_score_twice(spark, odd_data, folder):
-    first, second = sorted(classify.survey_revalidate_job(spark, odd_data, folder.root).collect())
+    first, second = sorted(validate.survey_revalidate_job(spark, odd_data, folder.root).collect())
     assert (first.run_no, second.run_no) == (1, 2)
     assert first.mean_auc == pytest.approx(second.mean_auc)
     assert first[2:4] == (len(read_pandas(odd_data, "survey_train")), len(read_pandas(odd_data, "survey_test")))
@@ -63,14 +63,14 @@ def test_revalidating_twice_logs_the_same_score_twice(spark, odd_data, folder):
 
 def test_revalidating_needs_settings_and_a_snapshot(spark, folder):
     with pytest.raises(FileNotFoundError, match=SETTINGS_FILE):
-        classify.revalidate(spark, folder.root)
+        validate.revalidate(spark, folder.root)
     Boosting().save(spark, folder.path(SETTINGS_FILE))
     with pytest.raises(FileNotFoundError, match="snapshot"):
-        classify.revalidate(spark, folder.root)
+        validate.revalidate(spark, folder.root)
 
 
 def test_boosting_raises_the_cross_validated_area(spark, small_data, folder):
-    curve = to_pandas(classify.trace_auc(spark, small_data, folder.root, QUICK), "round_no")
+    curve = to_pandas(validate.trace_auc(spark, small_data, folder.root, QUICK), "round_no")
     assert curve.round_no.tolist() == list(range(1, QUICK.rounds + 1))
     assert curve.index[curve.is_best].tolist() == [curve.auc_mean.idxmax()]
     assert folder.read_figures("auc_curve")["highest"] == curve.auc_mean.max() > max(curve.auc_mean[0], 0.8)
