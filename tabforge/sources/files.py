@@ -30,6 +30,14 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the calling code itself wrote a name that is still free."""
+    location, target = _locate(spark, path)[1], _locate(spark, new_path)[1]
+    # Unlike the raw local file system, the session's own takes a file's checksum along.
+    if exists(spark, new_path) or not location.getFileSystem(spark._jsc.hadoopConfiguration()).rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling code itself made during this run."""
     file_system, location = _locate(spark, path)
