@@ -3,8 +3,8 @@
 import re
 from dataclasses import dataclass
 
-# A word is a run of digits, lower-case ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words consist of digits, lower-case ASCII letters and characters beyond ASCII; all else divides them.
+SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class LicenseTemplate:
         """The template's words, and the word positions of each key phrase."""
         words, phrases = [], []
         for number, part in enumerate(re.split(r"[\[\]]", self.text.encode().lower().decode())):
-            found = re.findall(WORD, part)
+            found = [word for word in re.split(SEPARATOR, part) if word]
             if number % 2 and found:
                 phrases.append(range(len(words), len(words) + len(found)))
             words += found

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, constant
 from tabforge.llm.columns import computed_once, lower_ascii, whole_text
-from tabforge.llm.license_templates import TEMPLATES, WORD, LicenseTemplate
+from tabforge.llm.license_templates import SEPARATOR, TEMPLATES, LicenseTemplate
 
 INDEXED_WORDS = 3
 
@@ -41,7 +41,7 @@ def scan_licenses(
     of a key phrase are indexed, so the index loses no match. A null or empty text has no words and
     no matches, repeated rows and null keys are reported as they come, and other columns are ignored.
     """
-    words = F.regexp_extract_all(lower_ascii(whole_text(text)), F.lit(WORD), 0)
+    words = F.array_remove(F.split(lower_ascii(whole_text(text)), SEPARATOR), "")
     rows = documents.select(col(key).alias("id"), F.explode(F.array(words)).alias("words"))
     postings, entries = _build_index(templates, _word_weights(rows, templates))
     catalogue = constant(entries, _CATALOGUE)
