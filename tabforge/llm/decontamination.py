@@ -22,8 +22,8 @@ from tabforge.runtime import materialize
 # A run of letters, marks and digits, or a single kana or ideograph, since those are not set off by spaces.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9FFF]]+|[\u3040-\u9FFF]"
 
-# Documents are probed at every second word. Items are indexed at two neighbouring words, so one of them lines up.
-_STRIDE = 2
+# Documents are probed at every fourth word. Items are indexed at four neighbouring words, so one of them lines up.
+_STRIDE = 4
 
 # Words by which a verified passage reaches beyond the item on either side, to allow for insertions.
 _MARGIN = 4
@@ -80,22 +80,25 @@ class Decontaminator:
         return scored.where(F.col("similarity") >= self.min_similarity)
 
     def _items(self) -> DataFrame:
-        """The distinct items, each with its ``words`` and the largest window that any copy of it fully covers."""
+        """The distinct items that are long enough to search for, each with its ``words``."""
         item_id = col(self.item_key)
         items = self.benchmark.select(
             F.xxhash64(item_id, col(self.item_text)).alias("item"), item_id.alias("item_id"), _words(self.item_text)
         )
-        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= F.size("words"))
-        sized = items.withColumn("own_size", F.array_max(fitting)).dropna(subset="own_size")
-        return materialize(sized.where(F.size("words") >= self.shingle_words).distinct())
+        return materialize(items.where(F.size("words") >= max(self.shingle_words, WINDOW_SIZES[0])).distinct())
 
     def _nominate(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """The distinct passages, as ``words`` from word ``first`` on, with a window close to one of an ``item``."""
-        sizes = [size for (size,) in items.select("own_size").distinct().collect()] or WINDOW_SIZES[:1]
-        indexed = materialize(_item_windows(items, sizes))
+        shortest = items.agg(F.min(F.size("words"))).first()[0] or WINDOW_SIZES[0]
+        stride = min(_STRIDE, shortest - WINDOW_SIZES[0] + 1)
+        # An item's own size is that of the largest probed window which any copy of it is sure to cover.
+        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride - 1 <= F.size("words"))
+        sized = items.withColumn("own_size", F.array_max(fitting))
+        sizes = sized.agg(F.collect_set("own_size")).first()[0] or [WINDOW_SIZES[0]]
+        indexed = materialize(_item_windows(sized, sizes, stride))
         passes = max(1, math.ceil(indexed.count() * keys_per_window(self.radius) / self.index_rows))
 
-        probes = with_block_keys(window_fingerprints(documents, sizes, _STRIDE))
+        probes = with_block_keys(window_fingerprints(documents, sizes, stride))
         is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= self.radius
         first = F.greatest(F.col("start") - F.col("offset") - _MARGIN, F.lit(0))
         passage = F.slice("words", first + 1, F.col("length") + 2 * _MARGIN)
@@ -128,9 +131,9 @@ def _words(text: str) -> Column:
     return F.explode(F.array(F.regexp_extract_all(F.upper(whole_text(text)), F.lit(_WORD), 0))).alias("words")
 
 
-def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
-    """Windows that tile each item from its start, and those at its end, each at ``_STRIDE`` neighbouring offsets."""
+def _item_windows(items: DataFrame, sizes: list[int], stride: int) -> DataFrame:
+    """Windows that tile each item from its start, and those at its end, each at ``stride`` neighbouring offsets."""
     start, size, length = F.col("start"), F.col("size"), F.size("words")
     windows = window_fingerprints(items, sizes, stride=1).where(size == F.col("own_size"))
-    tiles = windows.where((start % size < _STRIDE) | (start + size + _STRIDE > length))
+    tiles = windows.where((start % size < stride) | (start + size + stride > length))
     return tiles.select("item", length.alias("length"), start.alias("offset"), "size", "fingerprint")

@@ -15,7 +15,7 @@ from tabforge.functions.columns import constant
 from tabforge.llm.columns import computed_once
 
 # Sizes are odd, so that no bit is ever tied.
-WINDOW_SIZES = range(3, 64, 4)
+WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 29, 35, 41, 47, 53, 59, 63)
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _EACH_BYTE = 0x0101010101010101
