@@ -30,6 +30,11 @@ def split_record(line: Column) -> Column:
     )
 
 
+def is_quoted(line: Column, position: int) -> Column:
+    """Whether the record's field at this position, from 0, stands in quotes."""
+    return line.rlike(rf'\A(?:{_FIELD},){{{position}}}+"')
+
+
 def is_missing(cell: Column) -> Column:
     """Whether the cell is null or spells a missing value."""
     return cell.isNull() | cell.isin(*MISSING_TOKENS)

@@ -20,6 +20,7 @@ EPISODES_TRAIN = Table(
         "episode_sentiment": "string",
         "listening_time_minutes": "double",
     },
+    line_breaks=True,
 )
 EPISODES_TEST = EPISODES_TRAIN.without(LABEL, "episodes_test")
 

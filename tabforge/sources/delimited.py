@@ -1,5 +1,6 @@
 """CSV input: whole files with a header, and raw lines that must be checked one by one."""
 
+import csv
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -9,27 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from tabforge.functions.columns import col
-from tabforge.functions.parsing import cell_kind, is_missing, parse_cell, split_record
+from tabforge.functions.parsing import cell_kind, is_missing, is_quoted, parse_cell, split_record
 from tabforge.operators.joins import rows_not_in
 from tabforge.runtime import small_table, spread
 
 CELL_KINDS = ("missing", "integer", "decimal", "text")
 
+_STRICT = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+_NO_CHARACTER = "\uffff"
+
 
 def read_csv(
-    spark: SparkSession, path: str, declared: str | None = None, rename: Callable[[str], str] = str
+    spark: SparkSession,
+    path: str,
+    declared: str | None = None,
+    rename: Callable[[str], str] = str,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, turning tokens such as ``NA`` into nulls.
 
-    Headers go through ``rename`` and are then matched to the ``declared`` DDL schema. A cell that
-    does not fit its type fails the job. Types of undeclared columns are inferred from all their
-    cells, at the cost of one more scan. A quoted empty text stays an empty string.
+    Headers go through ``rename`` and are then matched to the ``declared`` DDL schema. An unclosed
+    quote, a record with too few or too many fields, and a cell that does not fit its type each fail
+    the job; :func:`parse_lines` quarantines instead. Types of undeclared columns are inferred from
+    all their cells, at the cost of one more scan. A quoted empty text stays an empty string.
+
+    Quoted fields may hold ``line_breaks`` only on request, since a file then cannot be split between tasks.
     """
-    # Spark can split a file between tasks only if no field holds a line break.
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    text = spark.read.csv(
-        path, header=True, escape='"', multiLine=not open_quotes.isEmpty(), nullValue="NA", enforceSchema=False
-    )
+    text = _read_records(spark, path) if line_breaks else _read_lines(spark, path)
     text = text.toDF(*map(rename, text.columns))
     types = {f.name: f.dataType for f in StructType.fromDDL(declared)} if declared else {}
     undeclared = [name for name in text.columns if name not in types]
@@ -40,6 +47,29 @@ def read_csv(
     return text.select(*(_typed(name, types[name]).alias(name) for name in text.columns))
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text column per field. Spark only skips and compares the headers, as it would repair bad records silently."""
+    lines = spark.read.csv(path, sep=_NO_CHARACTER, quote="", **_STRICT)
+    names = next(csv.reader(lines.columns))
+    records = _with_fields(lines.toDF("raw_line"))
+    problem = F.concat(F.lit(f"{path} has a line that is no record of {len(names)} fields: "), F.col("raw_line"))
+    checked = records.where(F.when(F.size("fields") == len(names), True).otherwise(F.raise_error(problem)))
+    # Only the raw line tells an empty field from a quoted empty text.
+    empty = [F.when(F.col("raw_line").contains('""') & is_quoted(F.col("raw_line"), i), "") for i in range(len(names))]
+    cells = (F.coalesce(F.nullif(F.get("fields", i), F.lit("")), empty[i]) for i in range(len(names)))
+    return checked.select(*cells).toDF(*names)
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """A text column per field, of records that may span lines."""
+    # A quote that is still open at the end of a file would swallow the rest of it without an error.
+    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+    if unbalanced := spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first():
+        raise ValueError(f"{unbalanced.file_path} has an unclosed quote")
+    reader = spark.read.options(columnPruning=False, unescapedQuoteHandling="RAISE_ERROR")
+    return reader.csv(path, escape='"', multiLine=True, nullValue="NA", **_STRICT)
+
+
 def _typed(name: str, data_type: DataType) -> Column:
     cell = col(name)
     if isinstance(data_type, StringType):

@@ -16,13 +16,15 @@ class Table:
     """An input table: its name in a data folder and the SQL type of each column.
 
     ``spellings`` maps how headers of raw exports begin, once in lower case with underscores, to how
-    the column names do. A table that ``is_series`` may be stored as one folder per entity.
+    the column names do. A table that ``is_series`` may be stored as one folder per entity. Only
+    one with ``line_breaks`` in its texts may have CSV records that span lines.
     """
 
     name: str
     types: dict[str, str]
     spellings: dict[str, str] = field(default_factory=dict)
     is_series: bool = False
+    line_breaks: bool = False
 
     @property
     def schema(self) -> str:
@@ -52,5 +54,5 @@ class Table:
             if exists(spark, path):
                 return read_series_folders(spark, path, self.schema) if self.is_series else spark.read.parquet(path)
         if exists(spark, f"{base}.csv"):
-            return read_csv(spark, f"{base}.csv", self.schema, self.column_for)
+            return read_csv(spark, f"{base}.csv", self.schema, self.column_for, self.line_breaks)
         raise FileNotFoundError(f"{data_dir} has no table {self.name} as Parquet or CSV")

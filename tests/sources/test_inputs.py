@@ -1,6 +1,7 @@
 """Reading CSV files and series folders. All file contents are made up for the tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tabforge.plans.participants.tables import PARTICIPANTS_TRAIN
@@ -13,11 +14,33 @@ from tabforge.sources.series import write_series_folders
 
 def test_types_are_inferred_and_missing_tokens_become_null(spark, tmp_path):
     (tmp_path / "a.csv").write_text('whole,a.b,text,empty\n1,2,"x, ""y""\nz",NA\nNone,1e1,"",\n-3,nan,N/A,NULL\n')
-    rows = read_csv(spark, str(tmp_path))
+    rows = read_csv(spark, str(tmp_path), line_breaks=True)
     assert rows.dtypes == [("whole", "bigint"), ("a.b", "double"), ("text", "string"), ("empty", "string")]
     assert rows.collect() == [(1, 2.0, 'x, "y"\nz', None), (None, 10.0, "", None), (-3, None, None, None)]
 
 
+def test_quoted_fields_on_single_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffa,"b,c",d\r\n"","x, ""y""",\r\n\r\n, é ,""\r\n#1,NA,z'.encode())
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.columns == ["a", "b,c", "d"]
+    assert rows.collect() == [("", 'x, "y"', None), (None, " é ", ""), ("#1", None, "z")]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize("record", ['2,"unclosed', '2,"one\n3,"two', "2", "2,long,record"])
+def test_a_malformed_record_fails_even_if_only_rows_are_counted(spark, tmp_path, record, line_breaks):
+    (tmp_path / "a.csv").write_text(f"n,text\n1,a\n{record}\n" + "4,b\n" * 1_000)
+    with pytest.raises((ValueError, PySparkException, Py4JJavaError), match=tmp_path.name):
+        read_csv(spark, str(tmp_path), "n int, text string", line_breaks=line_breaks).count()
+
+
+def test_files_with_different_headers_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a\n1,2\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
 def test_declared_types_are_matched_by_name_and_enforced(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,id\n3.0,007\n")
     assert read_csv(spark, str(tmp_path), "id string, n int").collect() == [(3, "007")]
