@@ -1,36 +1,48 @@
 """Pearson correlations over the rows that hold both columns of a pair."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import number_sql, zero_if_tiny
+from tabforge.operators import comoments
 from tabforge.operators.ranking import top_rows
-from tabforge.runtime import small_table
-
-
-def _pair_statistics(
-    df: DataFrame, left: Sequence[str], right: Sequence[str], upper_half: bool
-) -> DataFrame:
-    """``n`` and ``pearson_r`` per pair of column positions ``(i, j)`` that some row holds.
-
-    Each task streams its cells into one set of co-moments per pair of columns, so the shuffle
-    does not grow with the rows and the generated code does not grow with the columns.
-    """
-    xs, ys = (f"array({', '.join(map(number_sql, names))})" for names in (left, right))
-    cells = (
-        df.selectExpr(f"{xs} AS xs", f"{ys} AS ys")
-        .selectExpr("ys", "posexplode(xs) AS (i, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("i", "x", "posexplode(ys) AS (j, y)")
-        .where("y IS NOT NULL AND i <= j" if upper_half else "y IS NOT NULL")
-    )
-    # Extremes tell a constant column exactly; its computed variance need not be exactly 0.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+from tabforge.runtime import send_with_tasks, small_table
+
+send_with_tasks(comoments)
+
+
+def _task_comoments(df: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
+    """One row per task and pair of column positions ``(i, j)`` that some row of the task holds."""
+    names = list(dict.fromkeys([*left, *right]))
+    xs, ys = ([names.index(name) for name in side] for side in (left, right))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (np.array([cells.to_numpy(zero_copy_only=False) for cells in batch.columns]).T for batch in batches)
+        nothing = comoments.Comoments(*np.zeros((6, len(xs), len(ys))))
+        total = reduce(comoments.merge, (comoments.measure(rows[:, xs], rows[:, ys]) for rows in matrices), nothing)
+        held = np.nonzero(total.n)
+        yield pa.record_batch([*held, *(figure[held] for figure in total)], ["i", "j", *total._fields])
+
+    figures = ", ".join(f"{name} double" for name in comoments.Comoments._fields)
+    numbers = df.selectExpr(*(f"{number_sql(name)} AS column_{i}" for i, name in enumerate(names)))
+    return numbers.mapInArrow(summarise, f"i bigint, j bigint, {figures}")
+
+
+def _pair_statistics(parts: DataFrame) -> DataFrame:
+    """Merge the tasks' figures into ``n`` and ``pearson_r`` per pair. The shuffle does not grow with the rows."""
+    pair, n = Window.partitionBy("i", "j"), F.col("n")
+    means = {"dx": F.col("mean_x"), "dy": F.col("mean_y")}
+    offsets = {name: mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair) for name, mean in means.items()}
+    varies = F.expr("(sum(xx) > 0 OR min(mean_x) < max(mean_x)) AND (sum(yy) > 0 OR min(mean_y) < max(mean_y))")
+    r = F.expr("try_divide(sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy)))")
     snapped = F.when(F.abs(r) > 1 - 1e-14, F.signum(r)).otherwise(zero_if_tiny(r))
-    return cells.groupBy("i", "j").agg(F.count("*").alias("n"), F.when(varies, snapped).alias("pearson_r"))
+    figures = F.sum(n).cast("bigint").alias("n"), F.when(varies, snapped).alias("pearson_r")
+    return parts.withColumns(offsets).groupBy("i", "j").agg(*figures)
 
 
 def _named(pairs: list[tuple], schema: str, statistics: DataFrame) -> DataFrame:
@@ -43,12 +55,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = [
         (min(i, j), max(i, j), a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)
     ]
-    statistics = _pair_statistics(df, columns, columns, upper_half=True)
+    statistics = _pair_statistics(_task_comoments(df, columns, columns).where("i <= j"))
     return _named(pairs, "column_a string, column_b string", statistics)
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """The columns placed from 1 by their signed correlation with the target, nulls last."""
-    statistics = _pair_statistics(df, columns, [target], upper_half=False)
+    statistics = _pair_statistics(_task_comoments(df, columns, [target]))
     named = _named([(i, 0, name) for i, name in enumerate(columns)], "column_name string", statistics)
     return top_rows(named, [F.desc_nulls_last("pearson_r"), F.col("column_name")], len(columns))

@@ -72,11 +72,16 @@ def _count_ranges(values: DataFrame, keys: Sequence[str | Column], range_sql: st
     )
 
 
+def interpolation_sql(below: str, above: str, fraction: str) -> str:
+    """SQL text of the point a ``fraction`` of the way between two values. Infinite ends never give NaN."""
+    stays = f"{fraction} = 0 OR abs({below}) = double('inf')"
+    return f"IF({stays}, {below}, {below} + ({above} - {below}) * {fraction})"
+
+
 def _range_at_position(ranges: DataFrame, groups: Sequence[Column]) -> DataFrame:
     """The range that holds each 0-based ``position``, with the ``quantile`` if that settles it."""
-    quantile = """
-        CASE WHEN position >= cells - 1 THEN high + (coalesce(next_value, high) - high) * (position - (cells - 1))
-             WHEN position = 0 OR low = high THEN low END"""
+    past_end = interpolation_sql("high", "coalesce(next_value, high)", "(position - (cells - 1))")
+    quantile = f"CASE WHEN position >= cells - 1 THEN {past_end} WHEN position = 0 OR low = high THEN low END"
     return (
         ranges.withColumn("position", F.expr("position - before"))
         .where("position >= 0 AND position < cells")

@@ -9,7 +9,7 @@ from tabforge.functions.columns import col, constant, number_sql
 from tabforge.limits import GROUP_ROWS
 from tabforge.operators.frames import numeric_cells
 from tabforge.operators.joins import lookup, rows_in
-from tabforge.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
+from tabforge.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles, interpolation_sql
 from tabforge.operators.ranking import top_rows
 from tabforge.runtime import concurrently, materialize, small_table
 
@@ -94,7 +94,7 @@ def _describe_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[s
     def picked(share: float) -> Column:
         position = f"({share}D * (n - 1))"
         below, above = (f"get(sorted, int({way}({position})))" for way in ("floor", "ceil"))
-        return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
+        return F.expr(interpolation_sql(below, above, f"({position} - floor({position}))"))
 
     # Lists do not shrink when combined before the shuffle, so the rows are moved as they are.
     together = df.repartition(*map(col, by))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tabforge.operators import distributions, profile
-from tabforge.operators.correlation import correlation_matrix
+from tabforge.operators.correlation import correlation_matrix, target_correlation
 from tabforge.runtime import small_table
 from tests.support import to_pandas
 
@@ -31,6 +31,16 @@ def test_correlations_use_the_rows_that_hold_both_columns(spark):
     np.testing.assert_allclose(matrix, NUMBERS.corr(), atol=1e-12)
 
 
+def test_correlations_keep_their_digits_beside_an_unpaired_outlier(spark):
+    cells = [(1.0, 2.0, 7.0), (2.0, 1.0, 7.0), (3.0, 3.0, 7.0), (1e12, None, 0.0)]
+    rows = small_table(spark, cells, "x double, y double, z double").coalesce(1)
+    assert [tuple(row) for row in target_correlation(rows, ["z", "x", "y"], "y").collect()] == [
+        ("y", 3, 1.0, 1),
+        ("x", 3, pytest.approx(0.5), 2),
+        ("z", 3, None, 3),
+    ]
+
+
 def test_histograms_match_numpy(spark):
     found = to_pandas(distributions.histograms(spark.createDataFrame(NUMBERS), list(NUMBERS), 7), "bin_no")
     assert set(found.column_name) == set(NUMBERS) - {"empty"}

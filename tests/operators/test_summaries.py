@@ -47,6 +47,13 @@ def test_quantiles_cope_with_the_largest_doubles(spark):
     assert column_quantiles(rows, ["x"], [0.25, 0.75]) == {"x": [5e-324, 1.6e308]}
 
 
+def test_an_infinite_value_leaves_the_median_finite(spark):
+    rows = small_table(spark, [("g", value) for value in (1.0, 2.0, np.inf)], "key string, x double")
+    assert column_quantiles(rows, ["x"], [0.5, 0.75, 1.0]) == {"x": [2, np.inf, np.inf]}
+    assert column_quantiles(rows.selectExpr("-x AS x"), ["x"], [0.25, 0.5]) == {"x": [-np.inf, -2]}
+    assert describe_groups(rows, ["x"], ["key"]).first()["median"] == 2
+
+
 def test_fold_medians_leave_their_own_fold_out(spark):
     rows = COLUMNS[["continuous", "gappy"]].assign(fold=np.arange(ROWS, dtype="int32") % 3)
     found = medians_without_each_fold(spark.createDataFrame(rows), ["continuous", "gappy"], 3)
