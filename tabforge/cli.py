@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,15 +14,17 @@ from tabforge.plans import scoring
 from tabforge.plans.budget import Budget
 from tabforge.plans.episodes import prepare as episode_prepare
 from tabforge.plans.episodes import train as episode_train
+from tabforge.plans.loans import approve as loan_approve
 from tabforge.plans.loans import explore as loan_explore
 from tabforge.plans.loans import ingest as loan_ingest
 from tabforge.plans.loans import prepare as loan_prepare
 from tabforge.plans.participants import severity
 from tabforge.plans.sensors import readings
-from tabforge.plans.survey import augment, baseline, classify, combined, validate
+from tabforge.plans.survey import augment, baseline, classify, combined, explain, validate
 from tabforge.plans.survey import explore as survey_explore
 from tabforge.plans.workouts import explore as workout_explore
 from tabforge.plans.workouts import train as workout_train
+from tabforge.plans.workouts.prepare import BodyFeatures
 from tabforge.session import build_session
 from tabforge.streaming import deliveries
 from tabforge.streaming import jobs as streams
@@ -29,6 +33,7 @@ COMMANDS: dict[str, Callable] = {
     "loans-ingest": loan_ingest.loan_csv_ingest,
     "loans-profile": loan_explore.loan_profile_job,
     "loans-prepare": loan_prepare.loan_prepare_job,
+    "loans-approve": loan_approve.loan_approval_job,
     "survey-explore": survey_explore.survey_explore_job,
     "survey-baseline": baseline.survey_baseline_job,
     "survey-augment": augment.survey_augment_job,
@@ -37,10 +42,13 @@ COMMANDS: dict[str, Callable] = {
     "survey-tune-blend": classify.tune_for_blend,
     "survey-auc-curve": validate.trace_auc,
     "survey-revalidate": validate.revalidate,
+    "survey-explain": explain.explain_saved_model,
     "episodes-save-preprocessing": episode_prepare.save_preprocessing,
     "episodes-train": episode_train.train_listening_model,
     "workouts-explore": workout_explore.workout_explore_job,
+    "workouts-charts": workout_explore.write_chart_report,
     "workouts-search": workout_train.search_settings,
+    "workouts-pruned-search": workout_train.search_with_pruning,
     "workouts-fold-average": workout_train.train_fold_average,
     "workouts-resume": workout_train.train_from_saved_settings,
     "workouts-refit": workout_train.train_and_refit,
@@ -66,6 +74,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, help="the folder that Parquet files arrive in")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
+    elif parameter.annotation is BodyFeatures:
+        for name, is_on in asdict(parameter.default).items():
+            command.add_argument("--" + name.replace("_", "-"), action=argparse.BooleanOptionalAction, default=is_on)
+    elif get_origin(parameter.annotation) is Sequence:
+        command.add_argument(flag, type=get_args(parameter.annotation)[0], nargs="+", default=parameter.default)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
@@ -86,6 +99,8 @@ def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable, dic
     options = vars(parser.parse_args(arguments))
     if "rounds" in options:
         options["budget"] = Budget(options.pop("rounds"), options.pop("patience"), options.pop("trials"))
+    if "bmi" in options:
+        options["body"] = BodyFeatures(**{switch.name: options.pop(switch.name) for switch in fields(BodyFeatures)})
     if "inbox" in options:
         options["inbox"] = streams.Inbox(options["inbox"], options.pop("files_per_batch"), options.pop("every"))
     return COMMANDS[options.pop("command")], options

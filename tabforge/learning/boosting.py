@@ -1,22 +1,22 @@
 """MLlib's gradient-boosted trees, with class weights, per-round outputs and early stopping."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from itertools import chain
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import constant
-from tabforge.learning.mllib import GBTClassifier, GBTRegressor
 from tabforge.learning.settings import Boosting
-from tabforge.learning.trees import Leaf, count_splits, read_leaves
+from tabforge.learning.trees import Node, build_tree, nodes_of
 from tabforge.operators.split import class_counts, class_weight
+from tabforge.runtime import scratch_folder
+from tabforge.sources.files import remove_folder
 from tabforge.stages import Learner, Stage
 
 _WORKING_COLUMNS = ("_output", "_raw", "_probability", "_leaves")
@@ -35,6 +35,10 @@ class BoostedTrees(Stage):
     model: GBTRegressionModel | GBTClassificationModel
     rounds: int
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._all_trees: list[Node] = []
+
     @property
     def is_classifier(self) -> bool:
         """Whether the margin is log-odds."""
@@ -42,42 +46,24 @@ class BoostedTrees(Stage):
 
     def as_of(self, round_no: int) -> "BoostedTrees":
         """The model as it stood after an earlier round. Nothing is fitted again."""
-        return BoostedTrees(self.model, min(round_no, self.rounds))
+        earlier = BoostedTrees(self.model, min(round_no, self.rounds))
+        earlier._all_trees = self._all_trees
+        return earlier
 
-    def leaves(self) -> list[list[Leaf]]:
-        """Each tree's leaves, valued by what they add to the margin."""
-        # MLlib's classifier sums half the log-odds.
-        scale = 2.0 if self.is_classifier else 1.0
-        trees = zip(read_leaves(self.model.toDebugString)[: self.rounds], self.model.treeWeights)
-        return [[Leaf(scale * weight * value, path) for value, path in tree] for tree, weight in trees]
+    def trees(self) -> list[Node]:
+        """The trees, their leaves valued by what they add to the margin."""
+        if not self._all_trees:
+            # MLlib's classifier sums half the log-odds.
+            self._all_trees[:] = _read_trees(self.model, scale=2.0 if self.is_classifier else 1.0)
+        return self._all_trees[: self.rounds]
 
     def split_counts(self) -> Counter[int]:
         """The number of splits on each feature index."""
-        return count_splits(self.model.toDebugString, self.rounds)
+        return Counter(node.branches[0][0].feature for tree in self.trees() for node in nodes_of(tree) if node.branches)
 
     def with_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
         """Add the margin."""
-        return self._with(rows, name, self._margin())
-
-    def with_leaf_numbers(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add an array of the leaf that the row reaches in each tree."""
-        return self._with(rows, name, self._leaf_numbers())
-
-    def by_round(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row per ``round_no`` with the ``margin`` of the rounds so far."""
-        trees = self.leaves()
-        values = np.array([leaf.value for tree in trees for leaf in tree])
-        starts = np.cumsum([0, *map(len, trees[:-1])])
-
-        @F.arrow_udf("array<double>")
-        def running_margins(leaf_numbers: pa.Array) -> pa.Array:
-            reached = leaf_numbers.flatten().to_numpy().reshape(-1, len(starts)) + starts
-            offsets = np.arange(len(reached) + 1, dtype=np.int32) * len(starts)
-            return pa.ListArray.from_arrays(offsets, values[reached].cumsum(axis=1).ravel())
-
-        staged = self._with(rows, "_margins", running_margins(self._leaf_numbers()))
-        exploded = staged.select("*", F.posexplode_outer("_margins").alias("round_no", "margin"))
-        return exploded.withColumn("round_no", F.col("round_no") + 1).drop("_margins")
+        return self._with(rows, name, self._margin()) if self.rounds else rows.withColumn(name, F.lit(0.0))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         margin = self._margin()
@@ -86,17 +72,27 @@ class BoostedTrees(Stage):
     def _with(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         return self.model.transform(rows).withColumn(name, value).drop(*_WORKING_COLUMNS)
 
-    def _leaf_numbers(self) -> Column:
-        return F.slice(vector_to_array(F.col("_leaves")).cast("array<int>"), 1, self.rounds)
-
     def _margin(self) -> Column:
         if self.rounds == self.model.getNumTrees:
             return 2 * vector_to_array(F.col("_raw"))[1] if self.is_classifier else F.col("_output")
-        values = constant([[leaf.value for leaf in tree] for tree in self.leaves()], "array<array<double>>")
-        steps = F.zip_with(values, self._leaf_numbers(), F.get)
+        values = [[node.value for node in nodes_of(tree) if not node.branches] for tree in self.trees()]
+        reached = F.slice(vector_to_array(F.col("_leaves")).cast("array<int>"), 1, self.rounds)
+        steps = F.zip_with(constant(values, "array<array<double>>"), reached, F.get)
         return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
 
 
+def _read_trees(model: GBTRegressionModel | GBTClassificationModel, scale: float) -> list[Node]:
+    """PySpark shows the nodes of a model only in the table that it saves, whose size follows the settings."""
+    spark = SparkSession.active()
+    path = scratch_folder(spark, "nodes")
+    model.save(path)
+    tables: list[dict[int, dict]] = [{} for _ in range(model.getNumTrees)]
+    for row in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
+        tables[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
+    remove_folder(spark, path)
+    return [build_tree(table, scale * weight) for table, weight in zip(tables, model.treeWeights)]
+
+
 def probability(log_odds: Column) -> Column:
     """The probability that belongs to a classifier's margin."""
     return 1 / (1 + F.exp(-log_odds))
@@ -111,37 +107,40 @@ class Stopping:
     ran_out_of_patience: bool
 
     @classmethod
-    def of(cls, scores: Sequence[float | None], patience: int | None, maximize: bool) -> "Stopping":
-        """Follow the scores until ``patience`` rounds pass without beating the earliest best."""
+    def of(cls, scores: Iterable[float | None], patience: int | None, maximize: bool) -> "Stopping":
+        """Ask for scores only until ``patience`` rounds pass without beating the earliest best."""
         sign = 1 if maximize else -1
-        best_round, best = 1, -np.inf
+        seen, best_round, best = [], 1, -float("inf")
         for round_no, score in enumerate(scores, 1):
+            seen.append(score)
             if score is not None and sign * score > best:
                 best_round, best = round_no, sign * score
             if round_no - best_round == patience:
-                return cls(list(scores[:round_no]), best_round, True)
-        return cls(list(scores), best_round, False)
+                return cls(seen, best_round, True)
+        return cls(seen, best_round, False)
 
 
 def grow_until_stopped[M](
     settings: Boosting,
     fit: Callable[[Boosting], M],
-    trace: Callable[[M], Sequence[float | None]],
+    trace: Callable[[M, int], Iterable[float | None]],
     maximize: bool,
+    likely_rounds: int = 0,
 ) -> tuple[M, Stopping]:
-    """Fit with early stopping, where ``trace`` gives a model's validation score per round.
+    """Fit with early stopping, where ``trace(model, n)`` gives the validation scores of the rounds after the n-th.
 
-    MLlib can neither pause nor resume boosting. So the model is fitted with a few rounds first,
-    and again with three times as many for as long as it still improves. The cost stays in
-    proportion to the rounds that help, however high ``settings.rounds`` is.
+    MLlib can neither pause nor resume boosting. So the model is fitted with a few rounds first, or
+    a few more than are ``likely``, and again with three times as many for as long as it still
+    improves. A longer fit begins with the same trees, so no round is scored twice, and the cost
+    stays in proportion to the rounds that help, however high ``settings.rounds`` is.
     """
-    rounds = _FIRST_ATTEMPT_IN_PATIENCES * (settings.patience or settings.rounds)
+    rounds, scores = likely_rounds + _FIRST_ATTEMPT_IN_PATIENCES * (settings.patience or settings.rounds), []
     while True:
         model = fit(replace(settings, rounds=min(rounds, settings.rounds)))
-        stopping = Stopping.of(trace(model), settings.patience, maximize)
+        stopping = Stopping.of(chain(scores, trace(model, len(scores))), settings.patience, maximize)
         if stopping.ran_out_of_patience or rounds >= settings.rounds:
             return model, stopping
-        rounds *= _GROWTH_PER_ATTEMPT
+        rounds, scores = rounds * _GROWTH_PER_ATTEMPT, stopping.scores
 
 
 def _mllib_parameters(settings: Boosting) -> dict:

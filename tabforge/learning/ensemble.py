@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tabforge.functions.columns import quoted
-from tabforge.learning.mllib import RandomForestRegressor
 from tabforge.runtime import jobs_at_once, map_concurrently
 from tabforge.stages import Learner, Stage
 
@@ -50,4 +50,4 @@ class Ensemble(Learner):
 
 def random_forest(trees: int = 100, depth: int = 10, seed: int = 42) -> RandomForestRegressor:
     """Regression trees on bootstrap samples, each split choosing among a third of the features."""
-    return RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed)
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=seed)

@@ -1,5 +1,6 @@
 """Why boosted trees predict what they do: split counts and per-row Shapley values."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,15 +15,19 @@ from tabforge.learning import tree_shapley, trees
 from tabforge.learning.boosting import BoostedTrees
 from tabforge.operators.frames import numeric_columns
 from tabforge.operators.ranking import top_rows
-from tabforge.runtime import send_with_tasks, small_table
+from tabforge.runtime import map_concurrently, send_with_tasks, small_table
 
 send_with_tasks(trees, tree_shapley)
 
 
-def split_importance(spark: SparkSession, models: Sequence[BoostedTrees], features: Sequence[str]) -> DataFrame:
-    """Place the features by their number of splits, averaged over the models; ties by name."""
-    counts = [model.split_counts() for model in models]
-    splits = {name: [count[index] for count in counts] for index, name in enumerate(features)}
+def split_importance(spark: SparkSession, models: Sequence[BoostedTrees], inputs: Sequence[str]) -> DataFrame:
+    """Place the features by their number of splits, averaged over the models; ties by name.
+
+    ``inputs`` names the feature behind each entry of the vector.
+    """
+    by_index = map_concurrently(spark, BoostedTrees.split_counts, models)
+    counts = [Counter(inputs[index] for index in count.elements()) for count in by_index]
+    splits = {name: [count[name] for count in counts] for name in inputs}
     totals = [count.total() for count in counts]
     ranked = sorted(splits, key=lambda name: (-sum(splits[name]), name))
     return small_table(
@@ -36,41 +41,42 @@ def split_importance(spark: SparkSession, models: Sequence[BoostedTrees], featur
 class Explainer:
     """Splits a model's margin into ``base_value`` plus one contribution per feature.
 
-    Rows are explained where they lie, in Arrow batches and without a shuffle.
+    ``inputs`` names the feature behind each entry of the vector; a feature with several gets their
+    sum, and one with none gets 0. Absent features are averaged out by the training weights that the
+    trees remember, so a loaded model needs no training rows. Rows are explained where they lie.
     """
 
     model: BoostedTrees
+    inputs: list[str]
     features: list[str]
     weighed_trees: list[list[tree_shapley.WeighedLeaf]]
 
     @classmethod
-    def fit(cls, model: BoostedTrees, features: Sequence[str], training_rows: DataFrame) -> "Explainer":
-        """Count the training rows in every leaf, by which absent features are averaged out."""
-        reached = model.with_leaf_numbers(training_rows, "leaves").select(F.posexplode("leaves"))
-        counts = {(tree, leaf): n for tree, leaf, n in reached.groupBy("pos", "col").count().collect()}
-        weighed = [
-            tree_shapley.weigh_leaves(tree, [counts.get((number, leaf), 0) for leaf in range(len(tree))])
-            for number, tree in enumerate(model.leaves())
-        ]
-        return cls(model, list(features), weighed)
+    def of(cls, model: BoostedTrees, inputs: Sequence[str], features: Sequence[str] | None = None) -> "Explainer":
+        """An explainer that reports on ``features`` in that order, by default on those behind the inputs."""
+        weighed = [tree_shapley.weigh_leaves(tree) for tree in model.trees()]
+        return cls(model, list(inputs), list(features or dict.fromkeys(inputs)), weighed)
 
     @property
     def base_value(self) -> float:
         """The expected margin when nothing is known about a row."""
         return tree_shapley.expected_value(self.weighed_trees)
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin``, ``base_value`` and the array ``contributions``, unless the rows have them already.
+
+        Store the result to draw several of the views below from one computation.
+        """
+        if "contributions" in rows.columns:
+            return rows
+        added = {"base_value": F.lit(self.base_value), "contributions": self._values()}
+        return self.model.with_margin(rows).withColumns(added)
+
     def contributions(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and ``feature``: ``contribution``, ``base_value`` and ``margin``."""
-        explained = self.model.with_margin(rows).select(
-            *map(col, keep), "margin", F.posexplode_outer(self._values()).alias("index", "contribution")
-        )
-        return explained.select(
-            *map(col, keep),
-            constant(self.features, "array<string>")[F.col("index")].alias("feature"),
-            "contribution",
-            F.lit(self.base_value).alias("base_value"),
-            "margin",
-        )
+        cells = self.explain(rows).select("*", F.posexplode_outer("contributions").alias("_index", "contribution"))
+        feature = constant(self.features, "array<string>")[F.col("_index")].alias("feature")
+        return cells.select(*map(col, keep), feature, "contribution", "base_value", "margin")
 
     def ranked_contributions(self, rows: DataFrame, key: str) -> DataFrame:
         """:meth:`contributions` with each row's features placed by falling magnitude."""
@@ -98,16 +104,18 @@ class Explainer:
                 F.lit(name).alias(f"feature_{number}"),
                 value.cast("double").alias(f"number_{number}"),
                 text.cast("string").alias(f"text_{number}"),
-                F.col("_values")[self.features.index(name)].alias(f"contribution_{number}"),
+                F.col("contributions")[self.features.index(name)].alias(f"contribution_{number}"),
             ]
-        return rows.withColumn("_values", self._values()).select(*columns)
+        return self.explain(rows).select(*columns)
 
     def _values(self) -> Column:
         weighed_trees, width = self.weighed_trees, len(self.features)
+        feature_of = np.eye(width)[[self.features.index(name) for name in self.inputs]]
 
         @F.arrow_udf("array<double>")
         def shapley_values(vectors: pa.Array) -> pa.Array:
-            values = tree_shapley.contributions(weighed_trees, vectors.flatten().to_numpy().reshape(-1, width))
+            matrix = vectors.flatten().to_numpy().reshape(-1, len(feature_of))
+            values = np.einsum("ri,if->rf", tree_shapley.contributions(weighed_trees, matrix), feature_of)
             return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, values.ravel())
 
         return shapley_values(vector_to_array(F.col("features")))

@@ -1,107 +1,122 @@
 """From table columns to the vector that tree models learn from."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import col, constant
-from tabforge.limits import SHUFFLE_PARTITIONS
+from tabforge.functions.columns import col
 from tabforge.operators.frames import require_columns, text_columns
 from tabforge.operators.impute import MedianImputer, filled_sql
-from tabforge.operators.profile import category_counts
+from tabforge.operators.vocabulary import Vocabulary
 from tabforge.runtime import concurrently, materialize
 from tabforge.stages import Learner, Stage
 
-# A tree level is one Spark job, so a task needs this many rows to be worth its start-up.
-_MIN_TASK_ROWS = 40_000
-_MAX_TASK_ROWS = 1_000_000
+# A tree level is one Spark job, so a task needs this many rows to be worth its start-up. Past so
+# many tasks they grow instead, up to the second size.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 1_000_000
+_SMALL_TASKS = 64
+
+# The codes of a category's first input that stand for no single value.
+_NULL, _UNSEEN, _IN_TAIL = range(3)
+_RESERVED_CODES = 3
 
 
 @dataclass(eq=False)
 class FeatureVector(Stage):
-    """Adds ``features``, one entry per input column, and leaves the columns as they are.
+    """Adds ``features`` and leaves the columns as they are. No row is lost, and streams work too.
 
-    A numeric gap takes its training median. A category is unordered: its common values, null and
-    everything else, rare or unseen, each get a code. No row is lost, and as a plain projection
-    this also works on streams.
+    A numeric column is one input, with its training median in the gaps. A category is unordered,
+    and every training value, null, and any unseen value give different vectors. A tree has only
+    ``bins`` bins per input, so the first input codes the most frequent values, and further inputs
+    spell out the rank of each other value digit by digit.
     """
 
     columns: list[str]
     medians: dict[str, float]
-    categories: dict[str, list[str]]
+    vocabulary: Vocabulary
+    bins: int
+
+    @property
+    def inputs(self) -> list[str]:
+        """The column behind each entry of the vector."""
+        return [name for name in self.columns for _ in self._arities(name) or [None]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns, "the data to score")
-        codes = {name: f"_category_{i}" for i, name in enumerate(self.categories)}
-        entries = (codes.get(name) or filled_sql(name, self.medians[name]) for name in self.columns)
-        vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
-        coded = dataset.withColumns({code: self._code(name) for name, code in codes.items()})
-        return coded.select("*", vector.alias("features", metadata=self._metadata())).drop(*codes.values())
-
-    def _code(self, name: str) -> Column:
-        known = self.categories[name]
-        code = F.array_position(constant(known, "array<string>"), col(name).cast("string"))
-        return F.coalesce(code, F.lit(len(known) + 1.0))
+        entries, codes = [], {}
+        for name in self.columns:
+            if name in self.medians:
+                entries.append(filled_sql(name, self.medians[name]))
+            for code in self._codes(name):
+                entries.append(f"_input_{len(entries)}")
+                codes[entries[-1]] = code.cast("double")
+        vector = array_to_vector(F.expr(f"array({', '.join(entries)})")).alias("features", metadata=self._metadata())
+        coded = self.vocabulary.transform(dataset).withColumns(codes)
+        return self.vocabulary.tidy(coded.select("*", vector).drop(*codes))
+
+    def _arities(self, name: str) -> list[int]:
+        """The number of codes of each nominal input of a column; a numeric column has none."""
+        if name in self.medians:
+            return []
+        codes = self.vocabulary.sizes[name] + _RESERVED_CODES
+        arities, highest = [min(codes, self.bins)], codes - self.bins
+        while highest > 0:
+            arities.append(min(highest + 1, self.bins))
+            highest //= self.bins
+        return arities
+
+    def _codes(self, name: str) -> list[Column]:
+        if name in self.medians:
+            return []
+        code = self.vocabulary.code(name) + _RESERVED_CODES
+        first = F.when(code < self.bins, code).when(code >= self.bins, _IN_TAIL).when(col(name).isNull(), _NULL)
+        in_tail = F.greatest(code - self.bins + 1, F.lit(0))
+        digits = (F.floor(in_tail / self.bins**place) % self.bins for place in range(len(self._arities(name)) - 1))
+        return [first.otherwise(_UNSEEN), *digits]
 
     def _metadata(self) -> dict:
-        numeric, nominal = [], []
-        for index, name in enumerate(self.columns):
-            if name in self.medians:
-                numeric.append({"idx": index, "name": name})
-            else:
-                nominal.append({"idx": index, "name": name, "num_vals": len(self.categories[name]) + 2})
-        kinds = {kind: attrs for kind, attrs in (("numeric", numeric), ("nominal", nominal)) if attrs}
-        return {"ml_attr": {"attrs": kinds, "num_attrs": len(self.columns)}}
+        kinds: dict[str, list[dict]] = {}
+        entries = [(name, *entry) for name in self.columns for entry in enumerate(self._arities(name) or [0])]
+        for index, (name, part, arity) in enumerate(entries):
+            attribute = {"idx": index, "name": f"{name}[{part}]" if part else name}
+            kind, more = ("nominal", {"num_vals": arity}) if arity else ("numeric", {})
+            kinds.setdefault(kind, []).append(attribute | more)
+        return {"ml_attr": {"attrs": kinds, "num_attrs": len(entries)}}
 
 
 @dataclass(eq=False)
 class FeatureEncoder(Learner):
-    """Fits a :class:`FeatureVector`. Text columns and those in ``categorical`` are categories.
-
-    A tree needs one histogram bin per category, so a column's ``max_categories`` most frequent
-    values are told apart, provided they occur ``min_count`` times, and the others are pooled.
-    """
+    """Fits a :class:`FeatureVector` for trees of ``max_bins`` bins. Text and ``categorical`` columns are categories."""
 
     columns: list[str]
     categorical: list[str] = field(default_factory=list)
-    max_categories: int = 62
-    min_count: int = 5
+    max_bins: int = 64
 
     def _fit(self, dataset: DataFrame) -> FeatureVector:
         require_columns(dataset, self.columns)
-        unordered = {*text_columns(dataset), *self.categorical}
-        imputer = MedianImputer([name for name in self.columns if name not in unordered])
-        fills, categories = concurrently(
+        unordered = [name for name in self.columns if name in {*text_columns(dataset), *self.categorical}]
+        fills, vocabulary, rows = concurrently(
             dataset.sparkSession,
-            lambda: imputer.fit(dataset),
-            lambda: self._common_values(dataset, [name for name in self.columns if name in unordered]),
+            lambda: MedianImputer([name for name in self.columns if name not in unordered]).fit(dataset),
+            lambda: Vocabulary.by_frequency(dataset, unordered),
+            dataset.count,
         )
-        return FeatureVector(list(self.columns), fills.values, categories)
-
-    def _common_values(self, dataset: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-        common: dict[str, list[str]] = {name: [] for name in columns}
-        if columns:
-            place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "category"))
-            counts = category_counts(dataset, columns).where(F.col("n") >= self.min_count)
-            # Spark applies this limit in every task before the shuffle, too.
-            top = counts.select(place.alias("place"), "column_name", "category")
-            for _, name, category in sorted(top.where(F.col("place") <= self.max_categories).collect()):
-                common[name].append(category)
-        return common
+        # MLlib never makes more bins than it has rows, and a fold may hold only half of these.
+        bins = max(_RESERVED_CODES, min(self.max_bins, rows // 2))
+        return FeatureVector(list(self.columns), fills.values, vocabulary, bins)
 
 
-def training_table(rows: DataFrame, key: str) -> DataFrame:
+def training_table(rows: DataFrame, key: str, count: int | None = None) -> DataFrame:
     """Store rows for the many passes of training, in a layout that depends on their keys alone.
 
-    MLlib samples by position, so a fixed layout makes models independent of the input's order.
+    MLlib samples by position, so a fixed layout makes models independent of the input's order and
+    of the cluster. A caller that knows the ``count`` of rows saves a pass over them.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count == 0:
         raise ValueError("there are no rows to learn from")
-    busy = min(math.ceil(count / _MIN_TASK_ROWS), SHUFFLE_PARTITIONS.of(rows))
-    tasks = max(1, busy, math.ceil(count / _MAX_TASK_ROWS))
+    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), _SMALL_TASKS), math.ceil(count / _MAX_TASK_ROWS))
     return materialize(rows.repartition(tasks, col(key)).sortWithinPartitions(col(key)))

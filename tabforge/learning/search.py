@@ -7,7 +7,6 @@ import statistics
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -99,7 +98,7 @@ class MedianPruner:
     warmup_folds: int = 0
 
     def rule(self, earlier: Sequence[Trial], maximize: bool) -> Abandon | None:
-        """How to judge the next trials, or None while too few have completed to judge by."""
+        """How to judge the next trial, or None while too few have completed to judge by."""
         sign = 1 if maximize else -1
         complete = [trial.fold_scores for trial in earlier if trial.state == "complete"]
 
@@ -110,7 +109,11 @@ class MedianPruner:
             rivals = [sign * s[step] for s in complete if step < len(s) and s[step] is not None]
             return bool(rivals) and max(own) < statistics.median(rivals)
 
-        return abandon if len(complete) >= self.startup_trials else None
+        return None if self.unjudged(earlier) else abandon
+
+    def unjudged(self, earlier: Sequence[Trial]) -> int:
+        """How many of the next trials are sure to run without a rule."""
+        return max(0, self.startup_trials - sum(trial.state == "complete" for trial in earlier))
 
 
 @dataclass(frozen=True)
@@ -133,8 +136,9 @@ def run_search[C, E: Evaluation](
     """Evaluate the candidates. A trial that raises is recorded as failed and the search goes on.
 
     Only the winner's evaluation is kept, so its fold models need not be fitted again and those of
-    the others are freed. A pruner judges each wave of trials by the waves before it, and its rule
-    is passed to ``evaluate``, which can then skip the remaining folds of a hopeless candidate.
+    the others are freed. A pruner's rule is passed to ``evaluate``, which can then skip the remaining
+    folds of a hopeless candidate. A trial that is judged waits for all before it, so the outcome
+    never depends on ``trials_at_once``.
     """
     trials: list[Trial[C]] = []
     errors: list[Exception] = []
@@ -153,7 +157,9 @@ def run_search[C, E: Evaluation](
         return -math.inf if trial.score is None else trial.score * (1 if maximize else -1)
 
     winner = None
-    for wave in batched(range(len(candidates)), trials_at_once):
+    while len(trials) < len(candidates):
+        size = min(trials_at_once, pruner.unjudged(trials) or 1) if pruner else trials_at_once
+        wave = range(len(trials), len(candidates))[:size]
         rule = pruner.rule(trials, maximize) if pruner else None
         for trial, evaluation in map_concurrently(spark, partial(attempt, rule), wave):
             logger.info("trial %d is %s with score %s", trial.number, trial.state, trial.score)

@@ -7,13 +7,12 @@ absent one. The Shapley value of such a product is the integral of a low-degree
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from tabforge.learning.trees import Condition, Leaf
+from tabforge.learning.trees import Condition, Node
 
 
 class WeighedLeaf(NamedTuple):
@@ -25,21 +24,16 @@ class WeighedLeaf(NamedTuple):
     shares: np.ndarray
 
 
-def weigh_leaves(tree: Sequence[Leaf], rows_per_leaf: Sequence[int]) -> list[WeighedLeaf]:
-    """Work out each split's shares from the training rows that end in each leaf."""
-    reaching: Counter[tuple] = Counter()
-    for leaf, rows in zip(tree, rows_per_leaf, strict=True):
-        for depth in range(len(leaf.path) + 1):
-            reaching[leaf.path[:depth]] += rows
-    weighed = []
-    for value, path in tree:
-        tests, shares = {}, {}
-        for depth, condition in enumerate(path):
-            before, after = reaching[path[:depth]], reaching[path[: depth + 1]]
-            tests.setdefault(condition.feature, []).append(condition)
-            shares[condition.feature] = shares.get(condition.feature, 1.0) * (after / before if before else 0.5)
-        weighed.append(WeighedLeaf(value, list(tests), list(tests.values()), np.array(list(shares.values()))))
-    return weighed
+def weigh_leaves(tree: Node, path: Sequence[tuple[Condition, float]] = ()) -> list[WeighedLeaf]:
+    """The leaves below a node, given each test on the ``path`` to it and the share of weight that passed."""
+    if tree.branches:
+        paths = ((child, [*path, (test, child.weight / tree.weight)]) for test, child in tree.branches)
+        return [leaf for child, longer in paths for leaf in weigh_leaves(child, longer)]
+    tests, shares = {}, {}
+    for test, share in path:
+        tests.setdefault(test.feature, []).append(test)
+        shares[test.feature] = shares.get(test.feature, 1.0) * share
+    return [WeighedLeaf(tree.value, list(tests), list(tests.values()), np.array(list(shares.values())))]
 
 
 def expected_value(trees: Sequence[Sequence[WeighedLeaf]]) -> float:
@@ -55,7 +49,8 @@ def contributions(trees: Sequence[Sequence[WeighedLeaf]], rows: np.ndarray) -> n
     nodes, weights = np.polynomial.legendre.leggauss(longest // 2 + 1)
     presence, weights = (nodes[:, None, None] + 1) / 2, weights / 2
     for tree in trees:
-        outcomes = {test: test.holds(by_feature) for test in {t for leaf in tree for ts in leaf.tests for t in ts}}
+        distinct = {test for leaf in tree for tests in leaf.tests for test in tests}
+        outcomes = {test: test.holds(by_feature[test.feature]) for test in distinct}
         for leaf in filter(lambda leaf: leaf.features, tree):
             # Rows that pass the same features' tests have the same values at this leaf.
             codes = np.zeros(len(rows), np.int32)

@@ -1,60 +1,58 @@
-"""Looking inside fitted MLlib tree ensembles.
+"""The trees of a fitted MLlib ensemble, as its saved node table describes them."""
 
-PySpark exposes the nodes of a tree only through its text description, so that is what is read.
-"""
-
-import re
-from collections import Counter
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-_SPLIT = re.compile(r"If \(feature (\d+) ")
-_LINE = re.compile(
-    r"^ {4}(?P<indent> *)(?:Predict: (?P<value>\S+)"
-    r"|(?:If|Else) \(feature (?P<feature>\d+) (?P<test><=|>|in|not in) \{?(?P<operands>[^})]*)\}?\))$",
-    re.MULTILINE,
-)
-
 
 class Condition(NamedTuple):
-    """One branch of a split: a feature tested against a threshold or a set of category codes."""
+    """One side of a split: a feature tested against a threshold or a set of category codes."""
 
     feature: int
-    test: str
     operands: tuple[float, ...]
+    is_nominal: bool
+    is_left: bool
 
-    def holds(self, by_feature: np.ndarray) -> np.ndarray:
-        """Which rows take this branch, given one array of values per feature."""
-        values = by_feature[self.feature]
-        left = np.isin(values, self.operands) if "in" in self.test else values <= self.operands[0]
-        return left if self.test in ("<=", "in") else ~left
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        """Which of the feature's values take this side."""
+        left = np.isin(values, self.operands) if self.is_nominal else values <= self.operands[0]
+        return left if self.is_left else ~left
 
 
-class Leaf(NamedTuple):
-    """A leaf's output and the branches that lead to it from the root."""
+class Node(NamedTuple):
+    """A tree: its output if it is a leaf, the weight of the training rows that reach it, and its branches."""
 
     value: float
-    path: tuple[Condition, ...]
-
-
-def read_leaves(description: str) -> list[list[Leaf]]:
-    """The leaves of each tree in an ensemble's ``toDebugString``, in the order of its ``leafCol``."""
-    trees = []
-    for text in description.split("\n  Tree ")[1:]:
-        leaves, path = [], ()
-        for line in _LINE.finditer(text):
-            path = path[: len(line["indent"])]
-            if line["value"]:
-                leaves.append(Leaf(float(line["value"]), path))
-            else:
-                operands = tuple(map(float, line["operands"].split(",")))
-                path += (Condition(int(line["feature"]), line["test"], operands),)
-        trees.append(leaves)
-    return trees
-
-
-def count_splits(description: str, trees: int) -> Counter[int]:
-    """How often the first ``trees`` trees split on each feature index."""
-    texts = description.split("\n  Tree ")[1 : trees + 1]
-    return Counter(int(feature) for text in texts for feature in _SPLIT.findall(text))
+    weight: float
+    branches: tuple[tuple[Condition, "Node"], ...]
+
+
+def build_tree(table: Mapping[int, dict], scale: float, node_id: int = 0) -> Node:
+    """A tree from its rows of the node table, with all outputs multiplied by ``scale``."""
+    row, branches = table[node_id], []
+    if row["leftChild"] >= 0:
+        split = row["split"]
+        test = split["featureIndex"], tuple(split["leftCategoriesOrThreshold"]), split["numCategories"] > 0
+        for is_left, child in ((True, row["leftChild"]), (False, row["rightChild"])):
+            branches.append((Condition(*test, is_left), build_tree(table, scale, child)))
+    return Node(scale * row["prediction"], row["impurityStats"][0], tuple(branches))
+
+
+def nodes_of(tree: Node) -> Iterator[Node]:
+    """All nodes, parents first and left before right. MLlib numbers the leaves in this order."""
+    yield tree
+    for _, child in tree.branches:
+        yield from nodes_of(child)
+
+
+def outputs(tree: Node, vectors: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    values, pending = np.empty(len(vectors)), [(tree, np.arange(len(vectors)))]
+    while pending:
+        node, rows = pending.pop()
+        if not node.branches:
+            values[rows] = node.value
+        elif len(rows):
+            pending += [(child, rows[test.holds(vectors[rows, test.feature])]) for test, child in node.branches]
+    return values

@@ -2,8 +2,9 @@
 
 import math
 import statistics
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tabforge.learning.boosting import (
     Stopping,
     grow_until_stopped,
 )
+from tabforge.learning.curves import areas_by_round, rmse_by_round
 from tabforge.learning.ensemble import Average
 from tabforge.learning.search import Abandon, Evaluation, score_until_abandoned
 from tabforge.learning.settings import Boosting
@@ -77,39 +79,21 @@ class CrossValidation(Evaluation):
         return {"folds": self.fold_scores, **fold_summary(self.fold_scores)}
 
 
-def rmse_by_round(model: BoostedTrees, rows: DataFrame) -> list[float | None]:
-    """A regressor's RMSE on the rows after each round, from one pass; None without any rows."""
-    if rows.isEmpty():
-        return [None] * model.rounds
-    return [math.sqrt(error) for error in model.model.evaluateEachIteration(rows, "squared")][: model.rounds]
-
-
-def areas_by_round(scored: list[tuple[BoostedTrees, DataFrame]], area: str) -> list[list[float | None]]:
-    """Per round, each classifier's exact 'roc_auc', 'pr_auc' or 'blend' on its rows, in one job."""
-    margins = union_all(
-        model.by_round(rows).select(F.lit(i).alias("model"), "round_no", "label", "margin")
-        for i, (model, rows) in enumerate(scored)
-    )
-    areas = ranking_areas(margins, "label", "margin", ["model", "round_no"])
-    found = {(i, round_no): value for i, round_no, value in areas.select("model", "round_no", area).collect()}
-    rounds = range(1, scored[0][0].rounds + 1)
-    return [[found.get((i, round_no)) for i in range(len(scored))] for round_no in rounds]
-
-
-def fold_areas_by_round(models: FoldModels, rows: DataFrame, area: str) -> list[list[float | None]]:
+def fold_areas_by_round(models: FoldModels, rows: DataFrame, area: str, after: int = 0) -> Iterator[list[float | None]]:
     """:func:`areas_by_round` of each fold's classifier on its own fold."""
-    return areas_by_round([(model, _fold(rows, k)) for k, model in enumerate(models.models)], area)
+    return areas_by_round([(model, _fold(rows, k)) for k, model in enumerate(models.models)], area, after)
 
 
 def fit_regressor_watching(
-    train: DataFrame, valid: DataFrame, settings: Boosting
+    train: DataFrame, valid: DataFrame, settings: Boosting, likely_rounds: int = 0
 ) -> tuple[BoostedTrees, Stopping]:
     """Boost until the validation RMSE stops falling; ``as_of(best_round)`` is the model to keep."""
     return grow_until_stopped(
         settings,
         lambda attempt: BoostedRegressor(attempt).fit(train),
-        lambda model: rmse_by_round(model, valid),
+        lambda model, after: rmse_by_round(model, valid)[after:],
         maximize=False,
+        likely_rounds=likely_rounds,
     )
 
 
@@ -120,7 +104,7 @@ def fit_classifier_watching(
     return grow_until_stopped(
         settings,
         lambda attempt: BoostedClassifier(attempt).fit(train),
-        lambda model: [score for (score,) in areas_by_round([(model, valid)], area)],
+        lambda model, after: (score for (score,) in areas_by_round([(model, valid)], area, after)),
         maximize=True,
     )
 
@@ -141,7 +125,8 @@ def cross_validate_regressor(
         if settings.patience is None:
             models[fold] = BoostedRegressor(own).fit(train)
         else:
-            model, stopping = fit_regressor_watching(train, valid, own)
+            likely = max((model.rounds for model in list(models.values())), default=0)
+            model, stopping = fit_regressor_watching(train, valid, own, likely)
             models[fold] = model.as_of(stopping.best_round)
         return models[fold].transform(valid).agg(metric).first()[0]
 
@@ -169,15 +154,13 @@ def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "
         scores = dict(ranking_areas(scored, "label", "prediction", ["fold"]).select("fold", area).collect())
         return CrossValidation([scores.get(k) for k in range(settings.folds)], models, settings.rounds)
 
-    def fit_and_trace(attempt: Boosting) -> tuple[FoldModels, list]:
-        fitted = fit_fold_classifiers(rows, attempt)
-        return fitted, fold_areas_by_round(fitted, rows, area)
+    curve: list[list[float | None]] = []
 
-    (models, curve), stopping = grow_until_stopped(
-        settings,
-        fit_and_trace,
-        lambda traced: [fold_summary(scores)["mean"] for scores in traced[1]],
-        maximize=True,
-    )
+    def mean_scores(fitted: FoldModels, after: int) -> Iterator[float | None]:
+        for fold_scores in fold_areas_by_round(fitted, rows, area, after):
+            curve.append(fold_scores)
+            yield fold_summary(fold_scores)["mean"]
+
+    models, stopping = grow_until_stopped(settings, partial(fit_fold_classifiers, rows), mean_scores, maximize=True)
     best = stopping.best_round
     return CrossValidation(curve[best - 1], FoldModels([model.as_of(best) for model in models.models]), best)

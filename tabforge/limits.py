@@ -33,7 +33,13 @@ GROUP_ROWS = Limit("spark.tabforge.groupRows", 50_000)
 # Training rows in one block of a nearest-neighbour search.
 BLOCK_ROWS = Limit("spark.tabforge.blockRows", 8_192)
 
+# Blocks under one outline of that search. More blocks than this are grouped in further levels.
+BLOCK_FAN_OUT = Limit("spark.tabforge.blockFanOut", 256)
+
 # A column with at most this many known values is encoded by an expression instead of a join.
 INLINE_VALUES = Limit("spark.tabforge.inlineValues", 64)
 
+# Boosting rounds whose validation areas are computed in one job.
+ROUNDS_AT_ONCE = Limit("spark.tabforge.roundsAtOnce", 25)
+
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -207,13 +207,19 @@ def normal_qq(df: DataFrame, column: str, key: str) -> DataFrame:
 
 
 def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
-    """Joint counts of every pair of columns on a grid of equal bins; occupied cells only."""
+    """Joint counts of every pair of columns on a grid of equal bins; occupied cells only, with their centres."""
     ranges = {row.column_name: (row.min_value, row.max_value) for row in _ranges(df, columns)}
     binned = F.array(
         *(equal_width_bin(number(name), *ranges.get(name, (0.0, 0.0)), bins) for name in columns)
     )
     pairs = [{"i": i, "j": j} for i, j in combinations(range(len(columns)), 2)]
     names = constant(list(columns), "array<string>")
+    spans = constant([ranges.get(name, (0.0, 0.0)) for name in columns], "array<array<double>>")
+
+    def centre(column: str, bin_no: str) -> Column:
+        low, high = spans[F.col(column)][0], spans[F.col(column)][1]
+        return low + (F.col(bin_no) + 0.5) * (high - low) / bins
+
     return (
         df.select(binned.alias("bins"))
         .select("bins", F.inline(constant(pairs, "array<struct<i:int,j:int>>")))
@@ -221,5 +227,7 @@ def pair_grid(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         .where("bin_a IS NOT NULL AND bin_b IS NOT NULL")
         .groupBy("i", "j", "bin_a", "bin_b")
         .agg(F.count("*").alias("n"))
-        .select(names[F.col("i")].alias("column_a"), names[F.col("j")].alias("column_b"), "bin_a", "bin_b", "n")
+        .withColumns({"column_a": names[F.col("i")], "column_b": names[F.col("j")]})
+        .withColumns({"centre_a": centre("i", "bin_a"), "centre_b": centre("j", "bin_b")})
+        .select("column_a", "column_b", "bin_a", "bin_b", "n", "centre_a", "centre_b")
     )

@@ -42,21 +42,21 @@ class Vocabulary(Stage):
 
         They are sorted by code point or, with ``first_seen_by``, by the smallest key holding them.
         """
-        counts = materialize(category_counts(df, columns, key=first_seen_by).where(F.col("n") >= min_count))
-        numbered = number_rows(counts, ["first_id" if first_seen_by else "category"], "code", ["column_name"])
-        table = materialize(numbered.select("column_name", "category", "code", "n"))
-        first_values = f"sort_array(collect_list(IF(code < {INLINE_VALUES.of(df)}, struct(code, category), NULL)))"
-        return cls._measure(table, columns, F.expr(f"{first_values}.category"))
+        counts = category_counts(df, columns, key=first_seen_by).where(F.col("n") >= min_count)
+        return cls._numbered(counts, columns, ["first_id" if first_seen_by else "category"])
 
     @classmethod
-    def of(cls, codes: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Store ``column_name``, ``category``, ``code`` and ``n`` rows whose codes may be any numbers."""
-        return cls._measure(materialize(codes), columns, F.array())
+    def by_frequency(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Number all of each column's values from 0, the most frequent first; ties by code point."""
+        return cls._numbered(category_counts(df, columns), columns, [-F.col("n"), "category"])
 
     @classmethod
-    def _measure(cls, table: DataFrame, columns: Sequence[str], first_values: Column) -> "Vocabulary":
+    def _numbered(cls, counts: DataFrame, columns: Sequence[str], order: Sequence[str | Column]) -> "Vocabulary":
+        numbered = number_rows(materialize(counts), order, "code", ["column_name"])
+        table = materialize(numbered.select("column_name", "category", "code", "n"))
+        first = f"sort_array(collect_list(IF(code < {INLINE_VALUES.of(table)}, struct(code, category), NULL))).category"
         sizes, table_bytes, short = dict.fromkeys(columns, 0), {}, {name: [] for name in columns}
-        measured = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), first_values)
+        measured = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(table)), F.expr(first))
         for name, size, weight, values in measured.collect():
             sizes[name], table_bytes[name], short[name] = size, weight, values
         return cls(table, sizes, table_bytes, {name: v for name, v in short.items() if len(v) == sizes[name]})

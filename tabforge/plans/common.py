@@ -46,8 +46,8 @@ def is_test() -> Column:
 def fit_regressor_on_all(labelled: DataFrame, encoding: Sequence[Estimator | Transformer], settings: Boosting) -> Chain:
     """Fit the steps that make ``features`` and then boosted trees, as one model that scores raw rows."""
     fitted, encoded = fit_and_apply(labelled, F.lit(True), encoding)
-    trees = BoostedRegressor(settings).fit(training_table(encoded.select(KEY, "features", "label"), KEY))
-    return Chain([fitted, trees], asdict(settings))
+    rows = training_table(encoded.select(KEY, "features", "label"), KEY, labelled.count())
+    return Chain([fitted, BoostedRegressor(settings).fit(rows)], asdict(settings))
 
 
 def trial_history(spark: SparkSession, search: Search[Boosting, CrossValidation]) -> DataFrame:
@@ -56,6 +56,7 @@ def trial_history(spark: SparkSession, search: Search[Boosting, CrossValidation]
         "rounds": "int",
         "learning_rate": "double",
         "depth": "int",
+        "min_gain": "double",
         "subsample": "double",
         "feature_share": "double",
         "min_leaf_rows": "int",

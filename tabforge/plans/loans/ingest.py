@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabforge.plans.common import KEY
 from tabforge.plans.loans.tables import LOAN_LINES, LOANS
-from tabforge.runtime import concurrently, materialize
+from tabforge.runtime import materialize
 from tabforge.sources.delimited import infer_line_types, parse_lines
 from tabforge.sources.outputs import JobFolder
 
@@ -17,17 +17,19 @@ def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``quarantine``. Running it again gives the same two tables. Returns each line's outcome.
     """
     folder = JobFolder.open(spark, output_dir, "loan-ingest")
-    parsed = materialize(parse_lines(LOAN_LINES.read(spark, data_dir), LOANS.schema, KEY))
-    accepted = parsed.where(F.col("status") == "ok").select(*LOANS.types)
-    rejected = parsed.where(F.col("status") != "ok").select(*LOAN_LINES.types, F.col("status").alias("reason"))
-    concurrently(
-        spark,
-        lambda: folder.write_table("loans", accepted),
-        lambda: folder.write_table("quarantine", rejected),
-    )
+    parsed = parse_and_quarantine(folder, data_dir)
+    folder.write_table("loans", parsed.where(F.col("status") == "ok").select(*LOANS.types))
     return parsed.select("line_id", "status", *LOANS.types)
 
 
+def parse_and_quarantine(folder: JobFolder, data_dir: str) -> DataFrame:
+    """Every data line, parsed and with its ``status``. Those that are not 'ok' are written to ``quarantine``."""
+    parsed = materialize(parse_lines(LOAN_LINES.read(folder.spark, data_dir), LOANS.schema, KEY))
+    rejected = parsed.where(F.col("status") != "ok").select(*LOAN_LINES.types, F.col("status").alias("reason"))
+    folder.write_table("quarantine", rejected)
+    return parsed
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as inferred from all lines, with the cell counts behind the choice."""
     return infer_line_types(LOAN_LINES.read(spark, data_dir))

@@ -22,7 +22,9 @@ _TARGETS: dict[str, tuple[Table, str, Callable[[str], Column]]] = {
 }
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str, dataset: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str, dataset: str, one_file: bool = False
+) -> DataFrame:
     """Score the test table of 'episodes', 'survey' or 'workouts' with the ``model`` in a job's folder.
 
     The model brings its own preprocessing, so no training data is read. Replaces the folder's
@@ -31,6 +33,6 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str,
     if dataset not in _TARGETS:
         raise ValueError(f"the dataset must be one of {', '.join(_TARGETS)}, got {dataset!r}")
     table, label, as_label = _TARGETS[dataset]
-    folder = JobFolder(spark, output_dir)
+    folder = JobFolder(spark, output_dir, one_file)
     scored = folder.read_model().transform(table.read(spark, data_dir))
     return folder.write_predictions(scored.select(KEY, as_label("prediction").alias(label)))

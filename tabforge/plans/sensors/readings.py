@@ -10,12 +10,14 @@ from tabforge.plans.common import KEY
 from tabforge.plans.sensors.tables import CHANNELS, SENSOR_SERIES
 from tabforge.sources.outputs import JobFolder
 from tabforge.sources.series import read_series_folders, write_series_folders
+from tabforge.sources.versions import replacing
 
 
 def series_folder_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the readings as one folder per participant, and take stock of what the folders hold."""
-    with JobFolder.open(spark, output_dir, "series-folders").output(SENSOR_SERIES.name).publishing() as path:
-        write_series_folders(SENSOR_SERIES.read(spark, data_dir), path, KEY)
+    path = JobFolder.open(spark, output_dir, "series-folders").path(SENSOR_SERIES.name)
+    with replacing(spark, path) as new_path:
+        write_series_folders(SENSOR_SERIES.read(spark, data_dir), new_path, KEY)
     return read_series_folders(spark, path, SENSOR_SERIES.schema).groupBy(KEY).agg(
         F.count("*").alias("readings"),
         F.count_distinct("step").alias("distinct_steps"),

@@ -5,22 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.learning.boosting import BoostedClassifier, probability
+from tabforge.learning.boosting import BoostedClassifier, BoostedTrees, probability
 from tabforge.learning.explain import Explainer
-from tabforge.learning.features import FeatureEncoder, training_table
+from tabforge.learning.features import FeatureEncoder, FeatureVector, training_table
 from tabforge.learning.settings import Boosting
-from tabforge.plans.common import KEY
+from tabforge.operators.frames import union_all
+from tabforge.plans.budget import QUICK, Budget
+from tabforge.plans.common import KEY, is_training
+from tabforge.plans.survey.combined import CombinedSurveys, read_both_surveys
 from tabforge.plans.survey.tables import CATEGORIES, LABEL, NAME, NUMBERS, SURVEY_TRAIN
+from tabforge.runtime import materialize
+from tabforge.sources.outputs import JobFolder
+from tabforge.stages import Chain
 
 SMALL_MODEL = Boosting(rounds=10, learning_rate=0.2, depth=4)
+QUESTIONS = [name for name in SURVEY_TRAIN.types if name not in (KEY, NAME, LABEL)]
 
 
 def _explained_model(spark: SparkSession, data_dir: str, settings: Boosting) -> tuple[Explainer, DataFrame]:
     """An explainer for a classifier of all training questionnaires, and those rows."""
     survey = SURVEY_TRAIN.read(spark, data_dir).drop(NAME).withColumnRenamed(LABEL, "label")
     encoder = FeatureEncoder([*NUMBERS, *CATEGORIES]).fit(survey)
-    rows = training_table(encoder.transform(survey), KEY)
-    return Explainer.fit(BoostedClassifier(settings).fit(rows), encoder.columns, rows), rows
+    rows = training_table(encoder.transform(survey), KEY, survey.count())
+    return Explainer.of(BoostedClassifier(settings).fit(rows), encoder.inputs), rows
 
 
 def shapley_values(spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL) -> DataFrame:
@@ -47,8 +54,53 @@ def explain_prediction(
     spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL, ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Ranked contributions to the predictions for some questionnaires, by default the first."""
-    explainer, rows = _explained_model(spark, data_dir, settings)
-    chosen = rows.where(F.col(KEY).isin(list(rows.agg(F.min(KEY)).first() if ids is None else ids)))
+    return _ranked(*_explained_model(spark, data_dir, settings), ids)
+
+
+def _ranked(explainer: Explainer, rows: DataFrame, ids: Sequence[int] | None) -> DataFrame:
+    chosen = rows.where(F.col(KEY).isin(list(ids or rows.agg(F.min(KEY)).first())))
     return explainer.ranked_contributions(chosen, KEY).select(
         KEY, "feature", "place", "contribution", "base_value", probability(F.col("margin")).alias("probability")
     )
+
+
+def explain_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    model_path: str = "model",
+    features: Sequence[str] = (),
+    ids: Sequence[int] = (),
+) -> DataFrame:
+    """Explain the classifier that a training job saved, without fitting anything.
+
+    A relative ``model_path`` starts at the output folder; an absent model is a ``FileNotFoundError``.
+    Over the labelled rows of both sources, ``reports/importance`` ranks the questions and
+    ``reports/dependence`` has answers and contributions for some ``features``, by default the top
+    two. ``reports/explanations`` ranks the contributions for some training ``ids``, by default the
+    first. Returns every questionnaire's base value and contributions, in the order of the questions.
+    """
+    folder = JobFolder(spark, output_dir)
+    model = folder.read_model(model_path)
+    explainer = Explainer.of(model.find(BoostedTrees), model.find(FeatureVector).inputs, QUESTIONS)
+    answers = read_both_surveys(spark, data_dir).withColumn("as_given", F.struct(*QUESTIONS))
+    encoded = Chain(model.stages[:-1]).transform(answers).select("origin", KEY, LABEL, "as_given.*", "features")
+    rows = materialize(explainer.explain(encoded).drop("features"))
+    folder.write_reports(
+        importance=lambda: explainer.importance(rows.where(is_training())),
+        dependence=lambda: explainer.dependence(rows.where(is_training()), KEY, features or None),
+        explanations=lambda: _ranked(explainer, rows.where("origin = 'train'"), ids),
+    )
+    return rows.select("origin", KEY, LABEL, "base_value", "contributions")
+
+
+def survey_explain_saved_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+) -> DataFrame:
+    """Tune and save a classifier, then put :func:`explain_saved_model` beside its probabilities before saving."""
+    folder, surveys = JobFolder.open(spark, output_dir, "survey-explain"), CombinedSurveys.prepare(spark, data_dir)
+    _, trees = surveys.tune_and_save(folder, budget)
+    scored = trees.transform(union_all([surveys.labelled.where("origin = 'train'"), surveys.test]))
+    before = scored.select("origin", KEY, F.col("prediction").alias("probability"))
+    explained = explain_saved_model(spark, data_dir, folder.root).join(before, ["origin", KEY])
+    return explained.select("origin", KEY, LABEL, "probability", "base_value", "contributions")

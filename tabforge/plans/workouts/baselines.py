@@ -56,9 +56,8 @@ def fold_average_baseline(
     """Average the five linear fold models on the log scale; returns the prediction file as written."""
     models = LinearBaseline(LINEAR_FEATURES).fit_folds(_read_folded(spark, data_dir), FOLDS)
     scored = models.transform(WORKOUTS_TEST.read(spark, data_dir))
-    return JobFolder.open(spark, output_dir, "workout-baseline").write_predictions(
-        scored.select(KEY, from_log_scale("prediction").alias(LABEL)), one_file=one_file
-    )
+    folder = JobFolder.open(spark, output_dir, "workout-baseline", one_file)
+    return folder.write_predictions(scored.select(KEY, from_log_scale("prediction").alias(LABEL)))
 
 
 def fold_rmsle_report(spark: SparkSession, data_dir: str) -> DataFrame:

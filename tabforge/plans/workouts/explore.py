@@ -1,6 +1,7 @@
 """Distributions and correlations of the workouts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.functions.derived import to_log_scale
 from tabforge.operators import correlation, distributions, profile
@@ -9,10 +10,12 @@ from tabforge.operators.frames import stack
 from tabforge.operators.summaries import describe_with_shape
 from tabforge.plans.common import KEY
 from tabforge.plans.workouts.tables import LABEL, MEASURES, WORKOUTS_TEST, WORKOUTS_TRAIN
+from tabforge.runtime import concurrently
 from tabforge.sources.outputs import JobFolder
 
 NUMBERS = [*MEASURES, LABEL]
 LOG_LABEL = "log_calories"
+PAIR_BINS = 30
 
 
 def _with_sex_coded(workouts: DataFrame) -> DataFrame:
@@ -64,4 +67,41 @@ def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every pair of numeric columns, in place of scatter charts."""
-    return distributions.pair_grid(WORKOUTS_TRAIN.read(spark, data_dir), NUMBERS)
+    return distributions.pair_grid(WORKOUTS_TRAIN.read(spark, data_dir), NUMBERS).drop("centre_a", "centre_b")
+
+
+def write_chart_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report: str = "charts"
+) -> DataFrame:
+    """Write the points of the normality chart, the pair plot and the density curves as one report.
+
+    It has a folder per ``chart`` ('qq', 'pair', 'density') and replaces the last run's; a relative
+    path starts at the output folder. ``reports/normal_line.json`` has the normality chart's
+    reference line. Returns the report as stored.
+    """
+    folder = JobFolder.open(spark, output_dir, "workout-charts")
+    rows = _with_sex_coded(WORKOUTS_TRAIN.read(spark, data_dir)).withColumn(LOG_LABEL, to_log_scale(LABEL))
+    quantiles, pairs, curves = concurrently(
+        spark,
+        lambda: distributions.normal_qq(rows, LABEL, KEY),
+        lambda: distributions.pair_grid(rows, ["sex", *NUMBERS], PAIR_BINS),
+        lambda: distributions.density_curves(rows, ["sex", *NUMBERS, LOG_LABEL]),
+    )
+    line = quantiles.select("slope", "intercept").first() or (None, None)
+    folder.write_figures("normal_line", dict(zip(("slope", "intercept"), line)))
+    cell = f"{PAIR_BINS} * bin_a + bin_b AS point_no"
+    charts = {
+        "qq": quantiles.selectExpr(f"'{LABEL}' AS column_a", "place AS point_no", "normal_quantile x", f"{LABEL} y"),
+        "pair": pairs.selectExpr("column_a", "column_b", cell, "centre_a x", "centre_b y", "n"),
+        "density": curves.selectExpr("column_name AS column_a", "grid_no AS point_no", "grid_value x", "density"),
+    }
+    points = stack(charts, "chart").withColumn("column_b", F.coalesce("column_b", F.lit("")))
+    ordered = points.select("chart", "column_a", "column_b", "point_no", "x", "y", "n", "density")
+    return folder.write_table(report, ordered, divided_by=["chart"])
+
+
+def workout_chart_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """:func:`write_chart_report` twice to one place, to show that only the last run's rows stay there."""
+    folder = JobFolder.open(spark, output_dir, "workout-charts")
+    write_chart_report(spark, data_dir, folder.root)
+    return write_chart_report(spark, data_dir, folder.root)

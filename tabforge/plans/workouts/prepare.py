@@ -44,9 +44,13 @@ class BodyFeatures(Stage):
         return dataset.select("*", *added).drop(*self._dropped())
 
 
-def workout_body_features(spark: SparkSession, data_dir: str, body: BodyFeatures | None = None) -> DataFrame:
+RAW_FEATURES = BodyFeatures(bmi=False, drop_height_and_weight=False)
+WITH_BMI = BodyFeatures()
+ALL_FEATURES = BodyFeatures(temp_elevation=True, log_duration=True)
+
+
+def workout_body_features(spark: SparkSession, data_dir: str, body: BodyFeatures = ALL_FEATURES) -> DataFrame:
     """Training and test workouts with the derived features, by default all, and sex as a code."""
-    body = body or BodyFeatures(temp_elevation=True, log_duration=True)
     workouts = read_train_and_test(spark, data_dir, WORKOUTS_TRAIN, WORKOUTS_TEST)
     _, rows = fit_and_apply(workouts, is_training(), [CategoryEncoder(["sex"], suffix="_code"), body])
     return rows.select("origin", KEY, "sex_code", *body.measures, to_log_scale(LABEL).alias("log_calories"))

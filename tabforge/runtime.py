@@ -66,12 +66,15 @@ def jobs_at_once(stored: DataFrame) -> int:
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a SQL setting for the duration of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def send_with_tasks(*modules: ModuleType) -> None:

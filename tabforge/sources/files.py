@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -31,7 +37,7 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file that the calling code itself wrote a name that is still free."""
+    """Give a file or folder a name that is still free."""
     location, target = _locate(spark, path)[1], _locate(spark, new_path)[1]
     # Unlike the raw local file system, the session's own takes a file's checksum along.
     if exists(spark, new_path) or not location.getFileSystem(spark._jsc.hadoopConfiguration()).rename(location, target):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.runtime import map_concurrently, scratch_folder
-from tabforge.sources.files import list_folder, read_json, write_json
-from tabforge.sources.versions import Versions
+from tabforge.sources.files import list_folder, read_json, rename, write_json
+from tabforge.sources.versions import Versions, replacing
 from tabforge.stages import Stage
 
 logger = logging.getLogger(__name__)
@@ -22,41 +22,38 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 class JobFolder:
     """Named outputs below one root.
 
-    Writing a name again replaces that output in one step, by a new version. Nothing that an earlier
-    run wrote is deleted, so it stays readable while the new one is written, and if that fails.
+    Each output has a fixed path that any tool can read, and writing it again replaces what is
+    there. With ``one_file``, predictions are the file ``<name>.csv`` rather than a folder of parts.
     """
 
     spark: SparkSession
     root: str
+    one_file: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, output_dir: str | None, job: str) -> "JobFolder":
+    def open(cls, spark: SparkSession, output_dir: str | None, job: str, one_file: bool = False) -> "JobFolder":
         """The given folder, or a new one in shared scratch space."""
-        folder = cls(spark, str(output_dir or scratch_folder(spark, job)))
+        folder = cls(spark, str(output_dir or scratch_folder(spark, job)), one_file)
         logger.info("%s writes to %s", job, folder.root)
         return folder
 
     def path(self, name: str) -> str:
-        """Where the file or output of this name lives."""
-        return f"{self.root}/{name}"
-
-    def output(self, name: str) -> Versions:
-        """The versions of an output; ``current()`` is the path to hand to other tools."""
-        return Versions(self.spark, self.path(name))
+        """Where the file or output of this name lives. An absolute path or URL stands for itself."""
+        return name if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
 
     def write_table(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         if rows.isLocal():
             # A few computed figures read best from a single file, in their order.
             rows = rows.coalesce(1)
-        with self.output(name).publishing() as path:
+        with replacing(self.spark, self.path(name)) as path:
             rows.write.partitionBy(*divided_by).parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*map(col, rows.columns)) if divided_by else stored
 
     def read_table(self, name: str) -> DataFrame:
-        """The current version of a table or, as ``reports/<name>``, of a report."""
-        return self.spark.read.parquet(self.output(name).current())
+        """A table or, as ``reports/<name>``, a report."""
+        return self.spark.read.parquet(self.path(name))
 
     def write_reports(self, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build report tables side by side and store each as ``reports/<name>``."""
@@ -74,43 +71,53 @@ class JobFolder:
         """The figures last stored under a name."""
         return read_json(self.spark, self.path(f"reports/{name}.json"))
 
-    def write_predictions(self, rows: DataFrame, name: str = "predictions", one_file: bool = False) -> DataFrame:
-        """Write CSV with a header and return it as read back.
+    def write_predictions(self, rows: DataFrame, name: str = "predictions") -> DataFrame:
+        """Write CSV with a header and return it as read back."""
+        if self.one_file:
+            return self.write_csv_file(rows, f"{name}.csv")
+        with replacing(self.spark, self.path(name)) as path:
+            rows.write.csv(path, **CSV_OPTIONS)
+        return self.spark.read.csv(self.path(name), schema=rows.schema, **CSV_OPTIONS)
+
+    def write_csv_file(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write exactly one CSV file, sorted by its columns, and return it as read back.
 
-        Every task writes a file of its own. ``one_file`` is for results small enough to hand
-        over as a single file, which is then sorted by its first column.
+        All tasks compute the rows, but one has to write them, so this is for narrow results.
         """
-        if one_file:
-            rows = rows.repartition(1).sortWithinPartitions(col(rows.columns[0]))
-        with self.output(name).publishing() as path:
-            rows.write.csv(path, **CSV_OPTIONS)
-        logger.info("wrote %s to %s", name, path)
-        return self.spark.read.csv(path, schema=rows.schema, **CSV_OPTIONS)
+        with replacing(self.spark, self.path(name)) as path:
+            parts = f"{path}-parts"
+            rows.repartition(1).sortWithinPartitions(*map(col, rows.columns)).write.csv(parts, **CSV_OPTIONS)
+            (part,) = (file for file in list_folder(self.spark, parts) if file.endswith(".csv"))
+            rename(self.spark, f"{parts}/{part}", path)
+        return self.spark.read.csv(self.path(name), schema=rows.schema, **CSV_OPTIONS)
 
     def write_model(self, name: str, model: Stage) -> str:
-        """Save a fitted stage or chain and return the path of that very version."""
-        with self.output(name).publishing() as path:
+        """Save a fitted stage or chain and return its path."""
+        with replacing(self.spark, self.path(name)) as path:
             model.write().session(self.spark).save(path)
-        return path
+        return self.path(name)
 
     def read_model(self, name: str = "model") -> Stage:
-        """Load the current version of a saved stage or chain."""
-        return Stage.read().session(self.spark).load(self.output(name).current())
+        """Load a saved stage or chain."""
+        return Stage.read().session(self.spark).load(self.path(name))
 
     def write_snapshot(self, **tables: DataFrame) -> None:
         """Store prepared tables as one unit, so that later runs can skip the preparation."""
-        with self.output("snapshot").publishing() as path:
+        with replacing(self.spark, self.path("snapshot")) as path:
             map_concurrently(self.spark, lambda name: tables[name].write.parquet(f"{path}/tables/{name}"), tables)
 
     def read_snapshot(self) -> dict[str, DataFrame]:
         """The tables of the last complete snapshot."""
-        path = f"{self.output('snapshot').current()}/tables"
-        return {name: self.spark.read.parquet(f"{path}/{name}") for name in list_folder(self.spark, path)}
+        path = self.path("snapshot/tables")
+        if not (names := list_folder(self.spark, path)):
+            raise FileNotFoundError(f"{self.root} has no snapshot")
+        return {name: self.spark.read.parquet(f"{path}/{name}") for name in names}
 
     def append_history(self, name: str, entry: DataFrame) -> DataFrame:
         """Append ``entry`` under the next ``run_no`` with its time, and return the whole history."""
-        earlier = list(self.output(name).published())
+        history = Versions(self.spark, self.path(name))
+        earlier = list(history.published())
         stamped = entry.select(F.lit(len(earlier) + 1).alias("run_no"), F.current_timestamp().alias("logged_at"), "*")
-        with self.output(name).publishing() as path:
+        with history.publishing() as path:
             stamped.write.parquet(path)
         return self.spark.read.schema(stamped.schema).parquet(*earlier, path)

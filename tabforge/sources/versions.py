@@ -1,22 +1,45 @@
 """Replacing an output without overwriting it.
 
 Overwriting deletes the old result before the new one exists, so a failed run leaves nothing. Here
-every write goes to a new numbered folder and counts only once a marker has been put into it.
+every write goes to a new folder first, and counts only once it is complete.
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tabforge.sources.files import exists, list_folder, write_text
+from tabforge.sources.files import exists, is_folder, list_folder, rename, write_text
+
+HISTORY_FOLDER = "_history"
 
 _MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"version=(\d+)")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new path to write a file or folder to, which then takes the place of ``path`` unless writing fails.
+
+    Readers of ``path`` only ever see one run's output. The one before is kept in a ``_history``
+    folder beside it. A folder that was not written this way is never touched; it is an error.
+    """
+    if is_folder(spark, path) and not exists(spark, f"{path}/{_MARKER}"):
+        raise FileExistsError(f"{path} is a folder, but not the output of an earlier run")
+    parent, slash, name = path.rpartition("/")
+    run = f"{parent}{slash}{HISTORY_FOLDER}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield (new := f"{run}/new")
+    if is_folder(spark, new):
+        write_text(spark, f"{new}/{_MARKER}", "")
+    if exists(spark, path):
+        rename(spark, path, f"{run}/replaced")
+    rename(spark, new, path)
+
+
 @dataclass(frozen=True)
 class Versions:
     """The folders ``version=000001`` and up below one root, for one writer at a time."""

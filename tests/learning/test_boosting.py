@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tabforge.learning import validation
 from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, Stopping, grow_until_stopped
+from tabforge.learning.curves import areas_by_round
 from tabforge.learning.ensemble import Ensemble, random_forest
 from tabforge.learning.features import FeatureEncoder, training_table
 from tabforge.learning.linear import LinearBaseline
 from tabforge.learning.settings import Boosting
+from tabforge.learning.trees import nodes_of
+from tabforge.limits import ROUNDS_AT_ONCE
 from tabforge.operators.frames import MissingColumnsError
 from tabforge.operators.metrics import rmse
-from tabforge.runtime import small_table
+from tabforge.runtime import session_setting, small_table
 from tabforge.stages import Chain
 from tests.support import roc_auc, to_pandas
 
@@ -25,15 +28,30 @@ def predictions(model, rows):
     return to_pandas(model.transform(rows).select("id", "prediction"), "id").prediction
 
 
-def test_rare_unseen_and_null_categories_all_get_a_code(spark):
-    train = small_table(spark, [(value, 1.0) for value in "aaaaaabbbbbc"], "text string, x double")
+@pytest.mark.parametrize("count", [3, 61, 62, 5_000])
+def test_every_category_null_and_unseen_all_get_their_own_vector(any_spark, count):
+    schema, values = "text string, x double, label double", [f"value {i}" for i in range(count)]
+    train = small_table(any_spark, [(value, 1.0, 0.0) for value in values + values[:1] * 2 * count], schema)
     vector = FeatureEncoder(["text", "x"]).fit(train)
-    rows = small_table(spark, [(value, None) for value in ("a", "b", "c", "unseen", None)], "text string, x double")
-    assert [list(row.features) for row in vector.transform(rows).collect()] == [[1, 1], [2, 1], [0, 1], [0, 1], [3, 1]]
+    rows = small_table(any_spark, [(value, None, 0.0) for value in (*values, "unseen", None)], schema)
+    found = {tuple(row.features) for row in vector.transform(rows).collect()}
+    assert len(found) == count + 2
+    assert {(len(entries), entries[-1]) for entries in found} == {(len(vector.inputs), 1.0)}
+    assert BoostedRegressor(Boosting(rounds=1)).fit(vector.transform(train)).transform(vector.transform(rows)).first()
     with pytest.raises(MissingColumnsError, match="the data to score lacks the columns: x"):
         vector.transform(rows.drop("x"))
 
 
+def test_a_model_does_not_depend_on_the_shuffle_setting(spark):
+    rows = spark.range(90_000).selectExpr("id", "double(id % 50) AS x", "sin(id) + id % 50 AS label")
+    rows, trees = FeatureEncoder(["x"]).fit(rows).transform(rows), []
+    for partitions in (1, 7):
+        with session_setting(spark, "spark.sql.shuffle.partitions", partitions):
+            model = BoostedRegressor(Boosting(rounds=2, depth=2, subsample=0.5)).fit(training_table(rows, "id"))
+        trees.append([node[:2] for tree in model.trees() for node in nodes_of(tree)])
+    np.testing.assert_allclose(*trees)
+
+
 @pytest.mark.parametrize("learner", [BoostedRegressor, BoostedClassifier])
 def test_an_earlier_round_predicts_like_a_shorter_fit(classification_rows, learner):
     long, short = (learner(replace(SMALL, rounds=rounds)).fit(classification_rows) for rounds in (5, 2))
@@ -59,15 +77,22 @@ def test_stopping_keeps_the_earliest_best_round(scores, patience, expected):
     assert Stopping.of(scores, patience, maximize=False) == expected
 
 
-def test_training_effort_follows_the_useful_rounds_not_the_limit():
-    attempts = []
+@pytest.mark.parametrize(("likely_rounds", "expected"), [(0, [20, 60]), (28, [48])])
+def test_training_effort_follows_the_useful_rounds_and_scores_each_once(likely_rounds, expected):
+    attempts, scored = [], []
 
     def fit(settings):
         attempts.append(settings.rounds)
-        return [abs(round_no - 30) for round_no in range(1, settings.rounds + 1)]
+        return settings.rounds
+
+    def trace(rounds, after):
+        for round_no in range(after + 1, rounds + 1):
+            scored.append(round_no)
+            yield abs(round_no - 30)
 
-    _, stopping = grow_until_stopped(Boosting(rounds=20_000, patience=5), fit, lambda errors: errors, maximize=False)
-    assert (attempts, stopping.best_round, len(stopping.scores)) == ([20, 60], 30, 35)
+    _, stopping = grow_until_stopped(Boosting(rounds=20_000, patience=5), fit, trace, False, likely_rounds)
+    assert (attempts, stopping.best_round, len(stopping.scores)) == (expected, 30, 35)
+    assert scored == list(range(1, 36))
 
 
 def test_an_overfitting_regressor_is_stopped_at_its_best_round(regression_rows):
@@ -79,11 +104,14 @@ def test_an_overfitting_regressor_is_stopped_at_its_best_round(regression_rows):
     assert error == pytest.approx(min(stopping.scores))
 
 
-def test_the_area_of_each_round_is_that_of_the_model_so_far(classification_rows):
+def test_the_area_of_each_round_is_that_of_the_model_so_far(spark, classification_rows):
     model = BoostedClassifier(SMALL).fit(classification_rows)
     labels = to_pandas(classification_rows.select("id", "label"), "id").label
     expected = [[roc_auc(labels, predictions(model.as_of(n), classification_rows))] for n in range(1, 6)]
-    np.testing.assert_allclose(validation.areas_by_round([(model, classification_rows)], "roc_auc"), expected)
+    np.testing.assert_allclose(list(areas_by_round([(model, classification_rows)], "roc_auc")), expected)
+    with session_setting(spark, ROUNDS_AT_ONCE.setting, 3):
+        in_windows = list(areas_by_round([(model, classification_rows)], "roc_auc", after=1))
+    np.testing.assert_allclose(in_windows, expected[1:])
 
 
 def test_upweighted_positives_raise_the_probabilities(classification_rows):

@@ -20,7 +20,7 @@ def model(classification_rows):
 
 @pytest.fixture(scope="module")
 def saved_trees(spark, model, tmp_path_factory):
-    """The nodes as MLlib stores them, which the library itself never reads."""
+    """The nodes as MLlib stores them."""
     path = tmp_path_factory.mktemp("trees") / "model"
     model.model.save(str(path))
     trees = [{} for _ in range(model.rounds)]
@@ -50,7 +50,7 @@ def shapley_value(margin, feature, width):
 
 
 def test_contributions_are_the_exact_shapley_values(model, saved_trees, classification_rows):
-    explainer, rows = Explainer.fit(model, FEATURES, classification_rows), classification_rows.where("id < 12")
+    explainer, rows = Explainer.of(model, FEATURES), classification_rows.where("id < 12")
     found = to_pandas(explainer.contributions(rows, ["id"])).set_index(["id", "feature"]).contribution
     for key, vector in rows.select("id", "features").collect():
 
@@ -65,12 +65,21 @@ def test_contributions_are_the_exact_shapley_values(model, saved_trees, classifi
 @pytest.mark.parametrize("depth", [0, 9])
 def test_contributions_add_up_to_the_margin(regression_rows, depth):
     model = BoostedRegressor(Boosting(rounds=3, depth=depth, subsample=0.7)).fit(regression_rows).as_of(2)
-    found = to_pandas(Explainer.fit(model, FEATURES, regression_rows).contributions(regression_rows, ["id"]))
+    found = to_pandas(Explainer.of(model, FEATURES).contributions(regression_rows, ["id"]))
     totals = found.groupby("id").agg({"contribution": "sum", "base_value": "first", "margin": "first"})
     np.testing.assert_allclose(totals.base_value + totals.contribution, totals.margin, atol=1e-9)
     assert (found[found.feature == "constant"].contribution == 0).all()
 
 
+def test_a_feature_with_several_inputs_reports_their_sum(spark, model, classification_rows):
+    inputs, rows = ["both", "both", "noise", "constant"], classification_rows.where("id = 1")
+    x, colour, noise, _ = Explainer.of(model, FEATURES).explain(rows).first().contributions
+    summed = Explainer.of(model, inputs, ["noise", "unused", "both", "constant"]).explain(rows).first().contributions
+    assert summed == pytest.approx([noise, 0, x + colour, 0])
+    splits = model.split_counts()
+    assert split_importance(spark, [model], inputs).first()[:2] == ("both", [splits[0] + splits[1]])
+
+
 def test_split_counts_match_the_stored_nodes(spark, model, saved_trees):
     splits = [node.split.featureIndex for tree in saved_trees for node in tree.values() if node.leftChild >= 0]
     ranked = split_importance(spark, [model], FEATURES).collect()

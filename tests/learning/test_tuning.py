@@ -43,7 +43,8 @@ def test_a_search_without_any_complete_trial_shows_why(spark):
 
 
 @pytest.mark.parametrize(("warmup_folds", "folds_run"), [(0, [3, 3, 1, 3, 3]), (1, [3, 3, 2, 3, 3])])
-def test_trials_behind_the_median_are_abandoned(spark, warmup_folds, folds_run):
+@pytest.mark.parametrize("trials_at_once", [1, 2, 3])
+def test_trials_behind_the_median_are_abandoned_on_any_cluster(spark, warmup_folds, folds_run, trials_at_once):
     errors = [[2, 2, 1], [8, 8, 3], [6, 6, 0], [4, 9, 9], [1, 1, 1]]
     result = run_search(
         spark,
@@ -51,7 +52,9 @@ def test_trials_behind_the_median_are_abandoned(spark, warmup_folds, folds_run):
         lambda scores, abandon: Evaluation(score_until_abandoned(scores, abandon)),
         maximize=False,
         pruner=MedianPruner(startup_trials=2, warmup_folds=warmup_folds),
+        trials_at_once=trials_at_once,
     )
+    assert result.best.number == 4
     assert [trial.state for trial in result.trials] == ["complete", "complete", "pruned", "pruned", "complete"]
     assert [len(trial.fold_scores) for trial in result.trials] == folds_run
 

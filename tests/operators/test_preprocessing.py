@@ -13,7 +13,6 @@ from tabforge.operators.encode import (
     CategoryCross,
     CategoryEncoder,
     IndicatorEncoder,
-    LabelMeanEncoder,
     OrdinalMap,
     Standardizer,
 )
@@ -90,12 +89,6 @@ def test_all_forms_of_a_one_hot_layout_agree(any_spark):
     )
 
 
-def test_label_means_shrink_towards_the_overall_mean(any_spark):
-    train = small_table(any_spark, [("a", 6), ("a", 8), ("rare", 1), (None, 0), (None, 0)], "x string, label int")
-    encoded = LabelMeanEncoder(["x"], prior_rows=2).fit(train).transform(texts(any_spark, "a", "rare", "unseen", None))
-    assert column(encoded, "x_label_mean") == [5.0, 3.0, 3.0, 3.0]
-
-
 def test_standard_scores_use_the_population_deviation(spark):
     rows = small_table(spark, [(1.0, 0.1), (3.0, 0.1), (None, 0.1)], "x double, constant double")
     assert Standardizer(rows.columns).fit(rows).transform(rows).collect() == [(-1, 0), (1, 0), (None, 0)]

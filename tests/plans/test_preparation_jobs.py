@@ -12,14 +12,16 @@ from tabforge.plans.loans.ingest import loan_csv_ingest
 from tabforge.plans.loans.tables import LOANS
 from tabforge.plans.participants.tables import PARTICIPANTS_TRAIN
 from tabforge.plans.survey.augment import survey_augment_job
-from tabforge.plans.survey.baseline import survey_baseline_job
+from tabforge.plans.survey.baseline import SLEEP_FEATURES, BaselineFeatures, survey_baseline_job
 from tabforge.plans.survey.explore import column_inventory
 from tabforge.plans.survey.tables import SURVEY_EXTRA, SURVEY_TEST, SURVEY_TRAIN
 from tabforge.plans.workouts.prepare import BodyFeatures, workout_body_features
 from tabforge.plans.workouts.tables import WORKOUTS_TRAIN
+from tabforge.runtime import small_table
 from tests.support import assert_same_rows, read_pandas, to_pandas
 
 TABLES = [LOANS, SURVEY_TRAIN, SURVEY_EXTRA, EPISODES_TRAIN, WORKOUTS_TRAIN, PARTICIPANTS_TRAIN]
+SLEEP_SCHEMA = "age double, segment string, sleep_duration string"
 
 
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
@@ -50,6 +52,13 @@ def test_baseline_vectors_follow_the_feature_names_also_after_loading(spark, sma
         assert row.features == vectors[row.id]
 
 
+def test_sleep_phrases_become_hours_and_bands(spark):
+    phrases = ["7-8 hours", "Less than 5 hours", "More than 8 hours", "sometimes", None]
+    rows = small_table(spark, [(20.0, "Student", text) for text in phrases], SLEEP_SCHEMA)
+    found = BaselineFeatures.fit(rows).transform(rows).select(*SLEEP_FEATURES).collect()
+    assert found == [(7.5, 1, 0, 0), (4.0, 0, 1, 0), (9.0, 1, 0, 0), (7.5, 1, 0, 0), (7.5, 1, 0, 0)]
+
+
 @pytest.mark.parametrize("job", [survey_baseline_job, column_inventory, survey_augment_job])
 def test_missing_columns_are_named(spark, tiny_data, tmp_path, job):
     for table in (SURVEY_TRAIN, SURVEY_TEST, SURVEY_EXTRA):

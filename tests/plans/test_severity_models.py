@@ -84,3 +84,11 @@ def test_most_approximate_donors_are_true_nearest_ones(spark, small_data):
             hits.extend(distances[train.index.get_indexer(cell.donor_ids)] <= fifth)
     assert len(cells) == test[MEASURES].isna().sum().sum()
     assert np.mean(hits) > 0.85
+
+
+@pytest.mark.parametrize("job", [severity.predict_by_ensemble, severity.predict_by_vote])
+def test_a_label_out_of_range_fails_before_the_series_are_even_read(spark, tiny_data, tmp_path, job):
+    read_pandas(tiny_data, "participants_train").assign(sii=4).to_parquet(tmp_path / "participants_train.parquet")
+    read_pandas(tiny_data, "participants_test").to_parquet(tmp_path / "participants_test.parquet")
+    with pytest.raises(ValueError, match="sii must lie from 0 to 3, but is 4"):
+        job(spark, str(tmp_path))

@@ -101,3 +101,17 @@ def test_all_views_of_the_contributions_agree(spark, odd_data):
     np.testing.assert_allclose(first.contribution, wide.iloc[0][first.feature])
     assert first.contribution.abs().is_monotonic_decreasing
     assert first.probability[0] == pytest.approx(1 / (1 + np.exp(-first.base_value[0] - first.contribution.sum())))
+
+
+def test_the_contributions_of_a_loaded_model_add_up_to_its_output_before_saving(spark, small_data, folder):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        explain.explain_saved_model(spark, small_data, folder.root)
+    rows = to_pandas(explain.survey_explain_saved_job(spark, small_data, folder.root, Budget(2, 1, 2)))
+    contributions = pd.DataFrame(rows.contributions.tolist(), columns=explain.QUESTIONS)
+    margins = rows.base_value + contributions.sum(axis=1)
+    np.testing.assert_allclose(1 / (1 + np.exp(-margins)), rows.probability, atol=1e-9)
+    known = beside_input(rows.assign(by_age=contributions.age)[rows.origin == "train"], small_data, "survey_train")
+    assert roc_auc(known.depression, known.probability) > 0.8 and known.by_age.corr(known.age) < 0
+    importance = to_pandas(folder.read_table("reports/importance"), "place")
+    assert len(importance) == 17 and folder.read_table("reports/dependence").count() == importance.n[0] > len(known)
+    assert set(to_pandas(folder.read_table("reports/explanations")).id) == {known.id.min()}

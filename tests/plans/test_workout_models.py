@@ -12,7 +12,15 @@ from tabforge.plans.common import SETTINGS_FILE
 from tabforge.plans.workouts import baselines, train
 from tabforge.plans.workouts.baselines import LINEAR_FEATURES
 from tabforge.plans.workouts.tables import LABEL, MEASURES
-from tests.support import assert_predictions_written, beside_input, rank_correlation, read_pandas, rmsle, to_pandas
+from tests.support import (
+    assert_predictions_written,
+    beside_input,
+    rank_correlation,
+    read_pandas,
+    read_predictions,
+    rmsle,
+    to_pandas,
+)
 
 TINY = Budget(rounds=2, patience=1, trials=2)
 
@@ -123,3 +131,16 @@ def test_every_fold_model_splits_on_duration_and_pulse(spark, small_data):
     assert len(ranked) == 6 and ranked.mean_splits.is_monotonic_decreasing
     assert (ranked.fold_splits.sum() == ranked.model_splits.iloc[0]).all()
     assert ranked.fold_splits["duration"].all() and ranked.fold_splits["heart_rate"].all()
+
+
+def test_the_pruned_search_really_abandons_trials_and_writes_one_file(spark, small_data, folder):
+    trials = to_pandas(train.search_with_pruning(spark, small_data, folder.root, Budget(3, 1, 8)), "trial_no")
+    assert "pruned" in set(trials.state) and list(trials.features[0][-3:]) == ["temp_elevation", "bmi", "log_duration"]
+    complete = []
+    for trial in trials.itertuples():
+        lowest = np.minimum.accumulate(trial.fold_rmsles)
+        behind = lowest > (np.median(complete, axis=0)[: len(lowest)] if len(complete) >= 5 else np.inf)
+        assert list(behind) == [False] * (len(lowest) - 1) + [trial.state == "pruned"]
+        complete += [trial.fold_rmsles] * (trial.state == "complete")
+    assert trials.index[trials.is_best].tolist() == [trials[trials.state == "complete"].mean_rmsle.idxmin()]
+    assert len(read_predictions(folder, "predictions.csv")) == len(read_pandas(small_data, "workouts_test"))

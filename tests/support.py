@@ -108,8 +108,9 @@ def distances_to(receiver: np.ndarray, donors: np.ndarray) -> np.ndarray:
 
 
 def read_predictions(folder: JobFolder, name: str = "predictions") -> pd.DataFrame:
-    """The CSV files that a job wrote last, in their order, with the ids as text."""
-    files = sorted(Path(folder.output(name).current()).glob("*.csv"))
+    """The CSV file or files that a job wrote last, in their order, with the ids as text."""
+    path = Path(folder.path(name))
+    files = [path] if path.is_file() else sorted(path.glob("*.csv"))
     return pd.concat([pd.read_csv(file, dtype={"id": str}) for file in files], ignore_index=True)
 
 
