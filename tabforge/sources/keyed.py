@@ -3,87 +3,78 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, quoted
-from tabforge.runtime import materialize, small_table
+from tabforge.operators.frames import stack
+from tabforge.runtime import materialize
 from tabforge.sources.files import read_json, remove_folder, write_json
 from tabforge.sources.versions import Versions
 
-DEFAULT_BUCKETS = 8
 _MANIFEST = "_manifest.json"
 
 
-def bucket_of(columns: Sequence[str], buckets: int) -> Column:
-    """The ``bucket`` folder that a row is stored in."""
-    return F.pmod(F.xxhash64(*map(col, columns)), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def buckets_in(rows: DataFrame) -> list[int]:
-    """The buckets that some rows fall in, so that a read can skip all other folders."""
-    return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
-
-
-def write_buckets(rows: DataFrame, path: str) -> None:
-    """Write a folder per ``bucket``. Rebalancing splits a large bucket between tasks."""
-    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-
-
 @dataclass
 class KeyedTable:
-    """Plain Parquet, divided into ``buckets`` folders by a hash of the keys.
+    """Layers of plain Parquet, in which a key's newest row counts.
 
-    An update writes the buckets that it touches as a new version, whose manifest also says where
-    the others are, so it takes effect entirely or not at all. Choose ``buckets`` for the size that
-    the table will grow to; it cannot change later.
+    An update is written as a new layer, merged only with the newest layers that are at most twice
+    its size. A small update of a large table therefore writes just its own rows, and the number of
+    layers stays logarithmic. Its manifest lists the other layers, so it takes effect entirely or not at all.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
-    buckets: int = DEFAULT_BUCKETS
     _own_versions: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = read_json(self.spark, f"{Versions(self.spark, self.root).current()}/{_MANIFEST}")
-        return self._read(manifest, range(manifest["layout"]["buckets"]))
+        return _newest([self._layer(manifest, version) for version in manifest["layers"]], manifest["layout"]["keys"])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows, one per key. Doing so twice changes nothing more."""
-        before = self._manifest_for(rows)
-        changes = materialize(rows.select("*", bucket_of(self.keys, self.buckets)))
-        touched = buckets_in(changes)
-        if before["homes"] and not touched:
+        before, changes = self._manifest_for(rows), materialize(rows)
+        layers, merged, size = dict(before["layers"]), [changes], changes.count()
+        if layers and not size:
             return
-        stored = self._read(before, touched).select("*", bucket_of(self.keys, self.buckets))
-        same_key = [stored[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in self.keys]
+        while layers and next(reversed(layers.values())) <= 2 * size:
+            version, count = layers.popitem()
+            merged.insert(0, self._layer(before, version))
+            size += count
         with Versions(self.spark, self.root).publishing() as path:
-            write_buckets(stored.join(changes, same_key, "left_anti").unionByName(changes), path)
+            _newest(merged, self.keys).write.parquet(path)
             version = path.rpartition("/")[2]
-            homes = before["homes"] | {str(bucket): version for bucket in touched}
-            write_json(self.spark, f"{path}/{_MANIFEST}", before | {"homes": homes})
+            layers[version] = size if len(merged) == 1 else self._layer(before, version).count()
+            write_json(self.spark, f"{path}/{_MANIFEST}", before | {"layers": layers})
         self._own_versions.add(version)
-        self._remove_own_versions(keep={version, *homes.values(), *before["homes"].values()})
+        self._remove_own_versions(keep={*layers, *before["layers"]})
 
     def _manifest_for(self, rows: DataFrame) -> dict:
         """The current manifest, which has to fit the rows, or that of an empty table."""
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in rows.dtypes)
-        layout = {"schema": schema, "keys": list(self.keys), "buckets": self.buckets}
+        layout = {"schema": schema, "keys": list(self.keys)}
         path = next(Versions(self.spark, self.root).published(), None)
-        manifest = read_json(self.spark, f"{path}/{_MANIFEST}") if path else {"layout": layout, "homes": {}}
+        manifest = read_json(self.spark, f"{path}/{_MANIFEST}") if path else {"layout": layout, "layers": {}}
         if manifest["layout"] != layout:
             raise ValueError(f"{self.root} is laid out as {manifest['layout']}, not as {layout}")
         return manifest
 
-    def _read(self, manifest: dict, buckets: Sequence[int]) -> DataFrame:
-        homes, schema = manifest["homes"], manifest["layout"]["schema"]
-        paths = [f"{self.root}/{homes[bucket]}/bucket={bucket}" for bucket in map(str, buckets) if bucket in homes]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+    def _layer(self, manifest: dict, version: str) -> DataFrame:
+        return self.spark.read.schema(manifest["layout"]["schema"]).parquet(f"{self.root}/{version}")
 
     def _remove_own_versions(self, keep: set[str]) -> None:
         """Stop a long stream from piling up copies. Only what this very object wrote is removed."""
         for version in self._own_versions - keep:
             remove_folder(self.spark, f"{self.root}/{version}")
         self._own_versions &= keep
+
+
+def _newest(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has one."""
+    if len(layers) == 1:
+        return layers[0]
+    newest = F.max_by(F.struct(*map(col, layers[0].columns)), "_layer").alias("_row")
+    return stack(dict(enumerate(layers)), "_layer").groupBy(*map(col, keys)).agg(newest).select("_row.*")

@@ -13,23 +13,28 @@ from tabforge.plans.common import KEY
 from tabforge.plans.sensors.readings import channel_summaries
 from tabforge.plans.sensors.tables import SENSOR_SERIES
 from tabforge.runtime import concurrently, materialize, small_table
-from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable, bucket_of, buckets_in, write_buckets
+from tabforge.sources.files import exists, read_json, write_json
+from tabforge.sources.keyed import KeyedTable
 from tabforge.sources.versions import Versions
 
 READING_KEYS = [KEY, "step"]
+DEFAULT_BUCKETS = 32
 
 
 class ReadingStore:
     """The tables ``readings`` and ``summary`` below one folder, for one writer at a time.
 
-    Readings lie in ``buckets`` folders by participant, so a small delivery reads few of them. A
-    store has to be opened with the same number of buckets every time.
+    Readings lie in ``buckets`` folders by participant, so a small delivery reads few of them.
+    Choose that number for the size that the store will grow to; an existing store keeps its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
         self._additions = Versions(spark, f"{root}/readings")
-        self._summary = KeyedTable(spark, f"{root}/summary", [KEY, "channel"], buckets)
+        self._summary = KeyedTable(spark, f"{root}/summary", [KEY, "channel"])
+        if not exists(spark, layout := f"{root}/layout.json"):
+            write_json(spark, layout, {"buckets": buckets})
+        self._buckets = read_json(spark, layout)["buckets"]
 
     def readings(self) -> DataFrame:
         """All readings so far, each once, with the ``bucket`` of their participant."""
@@ -49,9 +54,13 @@ class ReadingStore:
         that, they still count as new, and applying the delivery again ends the same.
         """
         offered = align_columns(delivery, list(SENSOR_SERIES.types), "the delivery")
-        offered = offered.select("*", bucket_of([KEY], self._summary.buckets))
-        stored = self.readings().where(F.col("bucket").isin(buckets_in(offered)))
-        new = materialize(offered.dropDuplicates(READING_KEYS).join(stored, READING_KEYS, "left_anti"))
+        offered = offered.withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(self._buckets)).cast("int"))
+        reach = offered.agg(F.collect_set("bucket"), F.min(KEY), F.max(KEY), F.min("step"), F.max("step"))
+        buckets, first_id, last_id, first_step, last_step = reach.first()
+        # These ranges reach the scan, which skips the folders and row groups outside them.
+        stored = self.readings().where(F.col("bucket").isin(buckets) & F.col(KEY).between(first_id, last_id))
+        overlap = stored.where(F.col("step").between(first_step, last_step))
+        new = materialize(offered.dropDuplicates(READING_KEYS).join(overlap, READING_KEYS, "left_anti"))
         if new.isEmpty() and any(self._additions.published()):
             return
         with self._additions.publishing() as path:
@@ -62,6 +71,12 @@ class ReadingStore:
         self._summary.upsert(summaries.withColumn("last_delivery", F.lit(delivery_no)))
 
 
+def write_buckets(rows: DataFrame, path: str) -> None:
+    """Write a folder per ``bucket``, sorted by key. Rebalancing splits a large bucket between tasks."""
+    ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *READING_KEYS)
+    ordered.write.partitionBy("bucket").parquet(path)
+
+
 def merge_delivery(
     spark: SparkSession, data_dir: str, output_dir: str, delivery_no: int, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:

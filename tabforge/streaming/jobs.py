@@ -21,7 +21,6 @@ from tabforge.plans.episodes.tables import EPISODES_TEST
 from tabforge.plans.sensors.tables import CHANNELS, SENSOR_SERIES
 from tabforge.plans.survey.tables import CATEGORIES, SURVEY_TRAIN
 from tabforge.plans.workouts.tables import WORKOUTS_TEST
-from tabforge.sources.keyed import DEFAULT_BUCKETS
 from tabforge.sources.tables import Table
 from tabforge.stages import Chain
 from tabforge.streaming.sinks import keep_appending, keep_current
@@ -46,20 +45,18 @@ class Inbox:
         return reader.parquet(self.path)
 
 
-def summarise_readings(
-    spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def summarise_readings(spark: SparkSession, inbox: Inbox, output_dir: str) -> StreamingQuery:
     """Keep count, mean, deviation and extremes per participant and sensor channel."""
     statistics = mergeable_statistics(inbox.read(spark, SENSOR_SERIES), CHANNELS, [KEY])
     by_channel = statistics.withColumnRenamed("column_name", "channel").drop("null_cells")
-    return keep_current(by_channel, [KEY, "channel"], output_dir, inbox.every, buckets)
+    return keep_current(by_channel, [KEY, "channel"], output_dir, inbox.every)
 
 
-def count_answers(spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+def count_answers(spark: SparkSession, inbox: Inbox, output_dir: str) -> StreamingQuery:
     """Keep the frequency of every text answer, and whether it is common enough to train on."""
     counts = category_counts(inbox.read(spark, SURVEY_TRAIN), CATEGORIES, key=KEY)
     flagged = counts.withColumn("is_frequent", F.col("n") >= DEFAULT_MIN_COUNT)
-    return keep_current(flagged, ["column_name", "category"], output_dir, inbox.every, buckets)
+    return keep_current(flagged, ["column_name", "category"], output_dir, inbox.every)
 
 
 def transform_episodes(spark: SparkSession, inbox: Inbox, output_dir: str, model_path: str) -> StreamingQuery:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabforge.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from tabforge.sources.keyed import KeyedTable
 
 
 def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -17,14 +17,12 @@ def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQ
     return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
-def keep_current(
-    aggregate: DataFrame, keys: Sequence[str], root: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def keep_current(aggregate: DataFrame, keys: Sequence[str], root: str, every: str | None = None) -> StreamingQuery:
     """Mirror a streaming aggregate in a table, merging in the rows that each batch changed.
 
     With ``every``, such as '1 minute', the query keeps running; without, it stops when caught up.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{root}/rows", keys, buckets)
+    table = KeyedTable(aggregate.sparkSession, f"{root}/rows", keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
     return _start(writer, root, every)
 

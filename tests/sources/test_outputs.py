@@ -8,16 +8,27 @@ from pyspark.errors import PySparkException
 from tabforge.runtime import small_table
 from tabforge.sources import keyed
 from tabforge.sources.keyed import KeyedTable
+from tabforge.sources.outputs import JobFolder
 
 
 def failing_rows(spark):
     return spark.range(3).selectExpr("IF(id < 2, id, raise_error('stopped on purpose')) AS id")
 
 
-def test_writing_again_replaces_a_table_but_keeps_the_old_files(spark, folder):
-    old = folder.write_table("numbers", spark.range(5))
-    folder.write_table("numbers", spark.range(2))
-    assert (folder.read_table("numbers").count(), old.count()) == (2, 5)
+def test_any_reader_sees_only_the_last_run_and_the_one_before_is_kept_aside(spark, folder, tmp_path):
+    for count in (5, 2):
+        folder.write_table("numbers", spark.range(count))
+        folder.write_predictions(spark.range(count))
+    for rows in (spark.read.parquet(f"{tmp_path}/numbers"), spark.read.csv(f"{tmp_path}/predictions", header=True)):
+        assert (rows.columns, rows.count()) == (["id"], 2)
+    (replaced,) = tmp_path.glob("_history/numbers/*/replaced")
+    assert spark.read.parquet(str(replaced)).count() == 5
+
+
+def test_a_folder_that_no_run_wrote_is_left_alone(spark, folder, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        folder.write_table("theirs", spark.range(1))
 
 
 def test_a_failed_write_leaves_the_earlier_snapshot_current(spark, folder):
@@ -29,11 +40,12 @@ def test_a_failed_write_leaves_the_earlier_snapshot_current(spark, folder):
     assert {name: rows.count() for name, rows in folder.read_snapshot().items()} == {"train": 5, "test": 1}
 
 
-def test_predictions_can_be_one_sorted_file(spark, folder):
+def test_predictions_can_be_one_sorted_file(spark, tmp_path):
+    folder = JobFolder(spark, str(tmp_path), one_file=True)
     rows = small_table(spark, [("1e3", 0.1), ("007", 2.5)], "id string, y double").repartition(2)
-    assert sorted(folder.write_predictions(rows, one_file=True).collect()) == sorted(rows.collect())
-    (file,) = Path(folder.output("predictions").current()).glob("*.csv")
-    assert file.read_text() == "id,y\n007,2.5\n1e3,0.1\n"
+    assert folder.write_predictions(rows.limit(0)).collect() == []
+    assert sorted(folder.write_predictions(rows).collect()) == sorted(rows.collect())
+    assert (tmp_path / "predictions.csv").read_text() == "id,y\n007,2.5\n1e3,0.1\n"
 
 
 def test_a_history_grows_without_changing(spark, folder):
@@ -48,15 +60,17 @@ def pairs(spark, values):
     return small_table(spark, values.items(), "key string, n int")
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table, initial = KeyedTable(spark, str(tmp_path), ["key"], buckets=4), dict.fromkeys([*"abcdefgh", None], 1)
-    table.upsert(pairs(spark, initial))
-    table.upsert(pairs(spark, {None: 2}))
-    table.upsert(pairs(spark, {}))
-    assert sorted(table.read().collect(), key=str) == sorted(pairs(spark, initial | {None: 2}).collect(), key=str)
-    assert len(list(tmp_path.glob("version=000002/bucket=*"))) == 1
+def test_an_upsert_writes_only_what_changed_and_layers_stay_few(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys([*map(str, range(1_000)), None], 0)
+    table.upsert(pairs(spark, expected))
+    for changes in ({None: 1}, {}, {"1": 2, "new": 2}, {"1": 3}, {"2": 4}, {"new": 5}):
+        table.upsert(pairs(spark, changes))
+        expected |= changes
+        assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() <= 4
+    assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
     with pytest.raises(ValueError, match="laid out"):
-        KeyedTable(spark, str(tmp_path), ["key"], buckets=5).upsert(pairs(spark, initial))
+        KeyedTable(spark, str(tmp_path), ["n"]).upsert(pairs(spark, expected))
 
 
 def test_an_interrupted_upsert_changes_nothing(spark, tmp_path, monkeypatch):

@@ -40,13 +40,13 @@ def stream(odd_data, tmp_path):
 
 
 def test_running_statistics_equal_those_of_the_whole_table(spark, odd_data, stream):
-    output = stream("sensor_series", lambda inbox, out: jobs.summarise_readings(spark, inbox, out, buckets=2))
+    output = stream("sensor_series", lambda inbox, out: jobs.summarise_readings(spark, inbox, out))
     expected = series_summary(spark, odd_data).drop("q25", "median", "q75")
     assert_same_rows(read_current(spark, output).toArrow(), expected.toArrow())
 
 
 def test_running_counts_equal_those_of_the_whole_table(spark, odd_data, stream):
-    output = stream("survey_train", lambda inbox, out: jobs.count_answers(spark, inbox, out, buckets=2))
+    output = stream("survey_train", lambda inbox, out: jobs.count_answers(spark, inbox, out))
     counts = category_counts(SURVEY_TRAIN.read(spark, odd_data), CATEGORIES, key="id")
     assert_same_rows(read_current(spark, output).toArrow(), counts.selectExpr("*", "n >= 100 AS is_frequent").toArrow())
 
@@ -79,3 +79,11 @@ def test_deliveries_can_overlap_stop_midway_and_be_replayed(spark, odd_data, tmp
     assert store.readings().count() == readings.distinct().count()
     last = readings.groupBy("id").agg(F.expr("IF(max(step) >= 100, 2, 1) AS last_delivery"))
     assert_same_rows(summary.toArrow(), channel_summaries(readings.distinct()).join(last, "id").toArrow())
+
+
+def test_a_delivery_of_one_participant_touches_one_bucket_and_twelve_summaries(spark, tiny_data, tmp_path):
+    readings, store = SENSOR_SERIES.read(spark, tiny_data), ReadingStore(spark, str(tmp_path))
+    store.apply(readings, 1)
+    store.apply(readings.orderBy("id", "step").limit(1).withColumn("step", F.lit(10**12)), 2)
+    assert len(list(tmp_path.glob("readings/version=000002/bucket=*"))) == 1
+    assert spark.read.parquet(str(tmp_path / "summary" / "version=000002")).count() == 12
