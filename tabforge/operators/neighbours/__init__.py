@@ -4,8 +4,8 @@ A *receiver* is a row with gaps and a *donor* is a training row. Their distance
 squared difference over the columns that both hold, unscaled and rounded to nine decimals. Every
 missing cell has donors of its own: the nearest ones that hold its column.
 
-``imputer`` is the pipeline stage and ``search`` is the Spark job behind it. Its tasks use ``blocks``
-to place donors, ``routing`` to choose the blocks that a receiver visits, and ``compare`` for a visit.
+``imputer`` is the pipeline stage, and ``index`` and ``search`` are the Spark jobs behind it. Their tasks use
+``blocks`` to place donors, ``routing`` to choose the blocks that a receiver visits, and ``compare`` for a visit.
 """
 
 from tabforge.operators.neighbours.imputer import NeighbourFill, NeighbourImputer
