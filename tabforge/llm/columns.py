@@ -1,5 +1,6 @@
 """Column expressions and plan helpers that the text operators share."""
 
+import math
 import string
 from collections.abc import Callable, Iterator
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.llm.arrays import slices_by_size
+from tabforge.runtime import materialize
 
 TextKernel = Callable[[pa.StringArray], pa.Array]
 
@@ -43,6 +45,16 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def stored_in_shares(df: DataFrame, rows_per_task: int = 50_000) -> tuple[DataFrame, int]:
+    """Store narrow rows and count them. They are then read by as few tasks as their number calls for.
+
+    Iterations leave ever fewer rows, which would otherwise take a task per shuffle partition on every read.
+    """
+    stored = materialize(df)
+    count = stored.count()
+    return stored.coalesce(max(1, math.ceil(count / rows_per_task))), count
+
+
 def map_texts(text: str | Column, make_kernel: Callable[[], TextKernel], result_type: str) -> Column:
     """Apply an Arrow function to a text column, about a megabyte of text at a time.
 

@@ -6,7 +6,6 @@ average, so even a long chain takes a logarithmic number of steps. Links are dea
 ends, so a node with very many of them overloads no task.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.arrays import scramble
+from tabforge.llm.columns import stored_in_shares
 from tabforge.runtime import materialize
 
 
@@ -25,16 +25,19 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     A component is named after any one of its nodes. Every step is stored, and no task holds much
     more than ``links_per_task`` links at a time.
     """
-    links = materialize(links.toDF("low", "high").distinct())
-    steps, remaining = [], links.count()
+    links, remaining = stored_in_shares(links.toDF("low", "high").distinct(), links_per_task)
+    steps = []
     while remaining or not steps:
         contract = partial(_contract, seed=len(steps), limit=links_per_task)
-        shares = links.coalesce(max(1, math.ceil(remaining / links_per_task)))
-        offers = shares.mapInArrow(contract, "node bigint, component bigint, rank bigint")
+        offers = links.mapInArrow(contract, "node bigint, component bigint, rank bigint")
+        if remaining <= links_per_task:
+            # The last share of links sees all that is left, so each node has one offer, and it is final.
+            steps.append(materialize(offers.drop("rank")))
+            break
         steps.append(materialize(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component"))))
         renamed = _renamed(_renamed(links, "low", steps[-1]), "high", steps[-1]).where("low != high")
-        links = materialize(renamed.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct())
-        remaining = links.count()
+        ordered = renamed.selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
+        links, remaining = stored_in_shares(ordered.distinct(), links_per_task)
     labels = steps.pop()
     for step in reversed(steps):
         labels = materialize(_renamed(step, "component", labels))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import constant
-from tabforge.llm.columns import document_key, map_texts, packed
+from tabforge.llm.columns import document_key, map_texts, packed, stored_in_shares
 from tabforge.llm.components import connected_components
 from tabforge.operators.frames import union_all
 from tabforge.operators.joins import lookup, rows_in, rows_not_in
@@ -28,6 +28,7 @@ _SHINGLES_AT_ONCE = 1 << 16
 
 # Blocks in a join key. Three of five give 38 bits at distance 2, enough to tell billions of documents apart.
 _KEY_BLOCKS = 3
+_BUCKET_BYTES = 32
 
 
 def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
@@ -58,20 +59,27 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 3
     within, so the work per fingerprint is bounded however many near copies there are.
     """
     limit = max(bucket_rows, 2**max_distance)
-    crowded, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0], []
-    while masks:
-        finer = constant({mask: _finer_masks(mask, max_distance) for mask in masks}, "map<string, array<bigint>>")
-        members = crowded.select("fingerprint", F.explode(finer[F.col("mask").cast("string")]).alias("mask"))
-        if settled:
-            members = members.distinct()
-        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        shared = materialize(members.groupBy("mask", "bits").count().where("count > 1"))
-        sized = materialize(members.join(shared, ["mask", "bits"]))
-        settled.append(sized.where(F.col("count") <= limit).withColumn("level", F.lit(len(settled))))
-        crowded = sized.where(F.col("count") > limit)
-        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-    bucket = ["level", "mask", "bits"]
-    low, high = (union_all(settled).select(*bucket, F.col("fingerprint").alias(name)) for name in ("low", "high"))
+    # A table is a way to bucket fingerprints, known by its place in ``masks``. The first has a single bucket.
+    masks, to_split, settled, bucket = [0], [0], [], ["table", "bits"]
+    unsettled = fingerprints.select("fingerprint", F.lit(0).alias("table"))
+    while True:
+        finer = {}
+        for table in to_split:
+            first = len(masks)
+            masks += _finer_masks(masks[table], max_distance)
+            finer[table] = list(range(first, len(masks)))
+        tables = constant(finer, "map<string, array<int>>")[F.col("table").cast("string")]
+        bits = F.col("fingerprint").bitwiseAND(constant(masks, "array<bigint>")[F.col("table")])
+        members = unsettled.select("fingerprint", F.explode(tables).alias("table")).withColumn("bits", bits)
+        crowded, count = stored_in_shares(members.groupBy(*bucket).count().where(F.col("count") > limit))
+        if not count:
+            break
+        marked = lookup(members, crowded, bucket, count * _BUCKET_BYTES)
+        settled.append(marked.where("count IS NULL").drop("count"))
+        unsettled = materialize(marked.where("count IS NOT NULL"))
+        to_split = sorted(crowded.agg(F.collect_set("table")).first()[0])
+    placed = union_all([*settled, members])
+    low, high = (placed.withColumnRenamed("fingerprint", name) for name in ("low", "high"))
     return low.join(high, bucket).where(f"low < high AND bit_count(low ^ high) <= {max_distance}").select("low", "high")
 
 
@@ -110,7 +118,7 @@ class SimHashGroups:
         grouped = self._with_leaders(documents, key, text).where(F.col("leader").isNotNull())
         leads = F.col("id").eqNullSafe(F.col("leader.id")) & (F.col("version") == F.col("leader.version"))
         counted = grouped.groupBy("id", "version", leads.alias("leads")).count()
-        surplus = materialize(counted.where("NOT leads OR count > 1"))
+        surplus, _ = stored_in_shares(counted.where("NOT leads OR count > 1"))
         rows = packed(documents, *document_key(key, text))
         kept = rows_not_in(rows, surplus.select("id", "version"))
         repeated_leaders = surplus.where("leads").select("id", "version")
@@ -123,10 +131,10 @@ class SimHashGroups:
         signature = fingerprint(text, self.shingle_words).alias("fingerprint")
         rows = materialize(documents.select(*document_key(key, text), signature))
         first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "version")).alias("first")
-        distinct = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
+        distinct, _ = stored_in_shares(rows.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
 
         labels = connected_components(close_pairs(distinct, self.max_distance)).withColumnRenamed("node", "fingerprint")
         in_groups = distinct.join(labels, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
-        members = materialize(in_groups.withColumn("component", F.coalesce("component", "fingerprint")))
+        members, _ = stored_in_shares(in_groups.withColumn("component", F.coalesce("component", "fingerprint")))
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
         return lookup(rows, lookup(members, leaders, ["component"]).select("fingerprint", "leader"), ["fingerprint"])
