@@ -73,13 +73,17 @@ class SecretLedger:
         manifest = materialize(versions.select(location, _blob(text)))
         done = self.entries(versions.sparkSession).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
         # One path speaks for each blob, so that copies are passed over where they lie instead of being gathered.
-        blobs = manifest.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder")).join(done, "blob", "left")
-        known = F.array_intersect(self._versions(), "done")
-        due = blobs.select("blob", "holder", F.coalesce(known, F.array()).alias("done"))
-        due = due.where(F.size("done") < F.size(self._versions()))
-
-        texts = versions.select(_blob(text), F.xxhash64(location).alias("holder"), whole_text(text).alias("text"))
-        work = lookup(texts, due, ["blob", "holder"]).where(F.col("done").isNotNull())
+        blobs = manifest.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"), F.count("*").alias("paths"))
+        known = F.coalesce(F.array_intersect(self._versions(), "done"), F.array())
+        states = materialize(blobs.join(done, "blob", "left").withColumn("done", known))
+
+        # A first run meets mostly new blobs and a later one mostly settled ones. Only the others need be looked up.
+        is_new, is_settled = F.expr("size(done) = 0 AND paths = 1"), F.size("done") == F.size(self._versions())
+        mostly_new = states.agg(F.count_if(is_new) > F.count_if(is_settled)).first()[0]
+        texts = versions.select(_blob(text), F.xxhash64(location).alias("own"), whole_text(text).alias("text"))
+        looked_up = lookup(texts, states.where(~is_new if mostly_new else ~is_settled), ["blob"])
+        is_due = F.when(F.col("done").isNull(), mostly_new).otherwise(~is_settled & (F.col("own") == F.col("holder")))
+        work = looked_up.where(is_due).withColumn("done", F.coalesce("done", F.array()))
         missing = F.array_except(self._versions(), "done")
         scanned = work.select("blob", missing.alias("rules"), self._matches().alias("findings"))
         scanned.distinct().write.mode("append").parquet(self.folder)
