@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # This also splits a join key that is common only in a stream, which no training count foretells.
+    "spark.sql.adaptive.streaming.stateless.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Spark frees a checkpoint once no DataFrame refers to it.
