@@ -81,7 +81,8 @@ class SecretLedger:
         is_new, is_settled = F.expr("size(done) = 0 AND paths = 1"), F.size("done") == F.size(self._versions())
         mostly_new = states.agg(F.count_if(is_new) > F.count_if(is_settled)).first()[0]
         texts = versions.select(_blob(text), F.xxhash64(location).alias("own"), whole_text(text).alias("text"))
-        looked_up = lookup(texts, states.where(~is_new if mostly_new else ~is_settled), ["blob"])
+        others, counts = states.where(~is_new if mostly_new else ~is_settled), states.selectExpr("blob", "paths count")
+        looked_up = lookup(texts, others, ["blob"], key_counts=counts)
         is_due = F.when(F.col("done").isNull(), mostly_new).otherwise(~is_settled & (F.col("own") == F.col("holder")))
         work = looked_up.where(is_due).withColumn("done", F.coalesce("done", F.array()))
         missing = F.array_except(self._versions(), "done")

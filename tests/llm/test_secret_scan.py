@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+from tabforge.llm.__main__ import main
 from tabforge.llm.queries import secret_report
 from tabforge.llm.secret_rules import GENERIC_RULES, SecretRule
 from tabforge.llm.secret_scan import SecretLedger
@@ -75,3 +76,9 @@ def test_redaction_masks_every_kind_and_changes_nothing_else(any_spark, tmp_path
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     ledger = SecretLedger(str(tmp_path / "ledger"))
     assert ledger.scan(documents(spark, [])).collect() == ledger.redact(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_keeps_its_ledger_where_it_is_told(spark, tiny_data, tmp_path):
+    main(["secrets", "--data-dir", tiny_data, "--output-dir", str(tmp_path), "--ledger-dir", str(tmp_path / "ledger")])
+    blobs = SecretLedger(str(tmp_path / "ledger")).entries(spark).count()
+    assert 0 < blobs <= spark.read.parquet(str(tmp_path / "secrets")).count()
