@@ -19,6 +19,8 @@ from tabforge.stages import Learner, Stage
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 1_000_000
 _SMALL_TASKS = 64
 
+DEFAULT_BINS = 64
+
 # The codes of a category's first input that stand for no single value.
 _NULL, _UNSEEN, _IN_TAIL = range(3)
 _RESERVED_CODES = 3
@@ -36,8 +38,8 @@ class FeatureVector(Stage):
 
     columns: list[str]
     medians: dict[str, float]
-    vocabulary: Vocabulary
-    bins: int
+    vocabulary: Vocabulary | None = None
+    bins: int = DEFAULT_BINS
 
     @property
     def inputs(self) -> list[str]:
@@ -54,6 +56,8 @@ class FeatureVector(Stage):
                 entries.append(f"_input_{len(entries)}")
                 codes[entries[-1]] = code.cast("double")
         vector = array_to_vector(F.expr(f"array({', '.join(entries)})")).alias("features", metadata=self._metadata())
+        if self.vocabulary is None:
+            return dataset.select("*", vector)
         coded = self.vocabulary.transform(dataset).withColumns(codes)
         return self.vocabulary.tidy(coded.select("*", vector).drop(*codes))
 
@@ -93,7 +97,7 @@ class FeatureEncoder(Learner):
 
     columns: list[str]
     categorical: list[str] = field(default_factory=list)
-    max_bins: int = 64
+    max_bins: int = DEFAULT_BINS
 
     def _fit(self, dataset: DataFrame) -> FeatureVector:
         require_columns(dataset, self.columns)
@@ -101,7 +105,7 @@ class FeatureEncoder(Learner):
         fills, vocabulary, rows = concurrently(
             dataset.sparkSession,
             lambda: MedianImputer([name for name in self.columns if name not in unordered]).fit(dataset),
-            lambda: Vocabulary.by_frequency(dataset, unordered),
+            lambda: Vocabulary.by_frequency(dataset, unordered) if unordered else None,
             dataset.count,
         )
         # MLlib never makes more bins than it has rows, and a fold may hold only half of these.

@@ -71,7 +71,7 @@ def forest_regression(
     fills = MedianImputer(MEASURES).fit_without_each_fold(rows, folds)
 
     def fit(train: DataFrame, fold: int) -> Chain:
-        vector = FeatureVector(MEASURES, fills[fold].values, {})
+        vector = FeatureVector(MEASURES, fills[fold].values)
         return Chain([vector, random_forest(trees, depth, seed).fit(vector.transform(train))])
 
     scored = fit_folds(rows, folds, fit).out_of_fold(rows)
