@@ -49,7 +49,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     history = [("a", 1, HEX), ("a", 2, "pin 1234"), ("b", 1, HEX)]
     first = {("a", 1): ["hex"], ("a", 2): [], ("b", 1): ["hex"]}
     assert scan(GENERIC_RULES, history) == scan(GENERIC_RULES, history) == (first, [3, 3])
-    assert scan(GENERIC_RULES, [("c", 1, HEX), ("c", 2, ACCESS)]) == ({("c", 1): ["hex"], ("c", 2): ["access"]}, [3] * 3)
+    later = [("c", 1, HEX), ("c", 2, ACCESS)]
+    assert scan(GENERIC_RULES, later) == ({("c", 1): ["hex"], ("c", 2): ["access"]}, [3] * 3)
     changed = [*GENERIC_RULES[:2], SecretRule("hex", "[0-9a-f]{32,}"), SecretRule("pin", r"pin \d+")]
     assert scan(changed, history) == ({("a", 1): [], ("a", 2): ["pin"], ("b", 1): []}, [2, 2, 3, 3, 3])
 

@@ -51,9 +51,8 @@ def test_no_close_pair_is_lost_when_crowded_buckets_are_split(spark, distance):
 
 def test_chains_and_stars_are_joined_across_tasks(spark):
     links = [(i, i + 1) for i in range(300)] + [(-5, leaf) for leaf in range(1000, 1200)] + [(2000, 2000), (3001, 3000)]
-    labels = connected_components(small_table(spark, links, "a bigint, b bigint").repartition(4, "b"), links_per_task=40)
-    members = {}
-    for node, component in labels.collect():
+    dealt, members = small_table(spark, links, "a bigint, b bigint").repartition(4, "b"), {}
+    for node, component in connected_components(dealt, links_per_task=40).collect():
         members.setdefault(component, []).append(node)
     expected = set(groups_of({node for link in links for node in link}, links).values())
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -82,5 +81,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_report_equals_brute_force(spark, tiny_data):
     table = read_pandas(tiny_data, "documents")
-    expected = [(key, f"{value:016x}", first) for key, value, first in expected_rows(list(zip(table.doc_id, table.text)))]
+    rows = expected_rows(list(zip(table.doc_id, table.text)))
+    expected = [(key, f"{value:016x}", first) for key, value, first in rows]
     assert sorted(map(tuple, near_duplicate_report(spark, tiny_data).collect())) == sorted(expected)

@@ -67,7 +67,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, awkward_rows, libra
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     rows = small_table(spark, zip([None, [1, None], [-1], [10**6], []]), "ids array<int>")
-    assert [value for (value,) in rows.select(decode("ids", BytePairVocabulary.from_file())).collect()] == [None] * 4 + [b""]
+    assert rows.select(decode("ids", BytePairVocabulary.from_file())).collect() == [(None,)] * 4 + [(b"",)]
 
 
 @settings(deadline=None)

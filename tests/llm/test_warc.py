@@ -32,7 +32,7 @@ def test_payloads_come_back_byte_for_byte_and_records_are_compressed_singly(spar
     folder = tmp_path / "archives"
     write_archives(pages(spark, [(i, f"http://a.test/{i}", body) for i, body in enumerate(bodies)]), str(folder))
     captures = assemble_captures(read_records(spark, str(folder))).collect()
-    assert Counter((bytes(c.metadata[0].payload), c.request.http_head, bytes(c.response.payload)) for c in captures) == {
+    assert Counter((c.metadata[0].payload, c.request.http_head, c.response.payload) for c in captures) == {
         (f"page-id: {i}\r\n".encode(), f"GET /{i} HTTP/1.1\r\nHost: a.test", (body or "").encode()): 1
         for i, body in enumerate(bodies)
     }
