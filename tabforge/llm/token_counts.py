@@ -4,6 +4,7 @@ A tokenizer needs hundreds of bytes per token, so a huge text is encoded in over
 byte-level BPE tokenizer first splits text into pre-tokens, left to right and without looking back,
 and never merges across them. If two chunks both begin a pre-token at the same place, far enough
 from the first one's end, the first is therefore right up to that place and the second from it on.
+A text of a single chunk needs no offsets, and is encoded several times faster without them.
 """
 
 import json
@@ -11,9 +12,11 @@ from bisect import bisect_left
 from dataclasses import dataclass
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
+from tabforge.llm.bpe import SPLIT_PATTERN
 from tabforge.llm.columns import TextKernel, map_texts
 from tabforge.llm.vocabulary_files import read_vocabulary
 
@@ -33,7 +36,9 @@ def count_tokens(
     if chunk_chars < 1 or overlap < 1:
         raise ValueError("chunk_chars and overlap must be positive")
     definition = read_vocabulary(tokenizer_file)
-    guard = _unreliable_chars(json.loads(definition))
+    parsed = json.loads(definition)
+    guard, ranks = _unreliable_chars(parsed), _merge_ranks(parsed["model"])
+    special = {token["content"]: len(ranks) + number for number, token in enumerate(parsed["added_tokens"])}
 
     def make_kernel() -> TextKernel:
         tokenizer = Tokenizer.from_str(definition)
@@ -41,7 +46,8 @@ def count_tokens(
         tokenizer.no_padding()
         # A post-processor could trim white space from the offsets.
         tokenizer.post_processor = None
-        counter = ChunkedCounter(tokenizer, chunk_chars, overlap, guard)
+        ids_only = tiktoken.Encoding("ids", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        counter = ChunkedCounter(tokenizer, ids_only, chunk_chars, overlap, guard)
         return lambda texts: pa.array(map(counter.count, texts.to_pylist()), pa.int64())
 
     return map_texts(text, make_kernel, "bigint")
@@ -50,13 +56,23 @@ def count_tokens(
 def _unreliable_chars(definition: dict) -> int:
     """How far from a chunk's end the cut can change the pre-tokens. Fails where splicing is not proven."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    plain_bytes = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+    plain_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     uses_context = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not plain_bytes or uses_context or definition["normalizer"]:
+    if not plain_bytes or splitter["add_prefix_space"] or uses_context or definition["normalizer"]:
         raise ValueError("only a byte-level tokenizer that leaves its text unchanged can be spliced")
     return _LOOKAHEAD + max((len(token["content"]) for token in added), default=0)
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    """The 256 bytes and then the result of each merge, numbered in that order."""
+    # The file spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    spelling = {256 + number: byte for number, byte in enumerate(hidden)}
+    merged = ("".join(pair).replace(" ", "").translate(spelling).encode("latin-1") for pair in model["merges"])
+    tokens = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *merged])
+    return {token: rank for rank, token in enumerate(tokens)}
+
+
 class _Chunk:
     """The encoding of ``text[start:end]``, addressed by places in the whole text."""
 
@@ -82,6 +98,7 @@ class ChunkedCounter:
     """Counts a text's tokens chunk by chunk, trusting no boundary within ``guard`` characters of a cut."""
 
     tokenizer: Tokenizer
+    ids_only: tiktoken.Encoding
     chunk_chars: int
     overlap: int
     guard: int
@@ -89,7 +106,7 @@ class ChunkedCounter:
     def count(self, text: str) -> int:
         """The number of tokens that encoding the text at once would give."""
         if len(text) <= self.chunk_chars:
-            return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+            return len(self.ids_only.encode(text, allowed_special="all"))
         # ``settled`` plus a token's number in the current chunk is its number in the whole text.
         settled, overlap, cut = 0, self.overlap, self.chunk_chars
         current = _Chunk(self.tokenizer, text, 0, cut + overlap)
