@@ -13,18 +13,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.llm.columns import TextKernel, map_texts
 from tabforge.llm.perfect_hash import PerfectHash
+from tabforge.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from tabforge.llm.vocabulary_files import read_vocabulary
 
-# Contractions, then runs of letters, of digits or of other signs with one leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 500_000, 32
 
@@ -38,7 +35,7 @@ class BytePairVocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)) or len(set(ranks.values())) < len(ranks):
             raise ValueError("the vocabulary must hold all 256 bytes, and no rank twice")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pre_tokenizer = dict(ranks), PreTokenizer(pattern)
         self._whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()))
         self._ids = np.fromiter(ranks.values(), np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
@@ -63,8 +60,7 @@ class BytePairVocabulary:
             return ids
 
         def encode_batch(texts: pa.StringArray) -> pa.ListArray:
-            split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-            pieces = pa.array(split, pa.list_(pa.binary()))
+            pieces = self._pre_tokenizer.split(texts)
             coded = pieces.flatten().dictionary_encode()
             positions = self._whole_tokens.find(coded.dictionary)
             missed, distinct = positions < 0, len(positions)

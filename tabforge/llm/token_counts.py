@@ -16,8 +16,8 @@ import tiktoken
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tabforge.llm.bpe import SPLIT_PATTERN
 from tabforge.llm.columns import TextKernel, map_texts
+from tabforge.llm.pre_tokens import SPLIT_PATTERN
 from tabforge.llm.vocabulary_files import read_vocabulary
 
 # How far past its end the split pattern looks to delimit a pre-token, as in "'ll".

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 from collections import Counter
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -12,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabforge.llm.bpe import SPLIT_PATTERN, BytePairVocabulary, decode, encode
+from tabforge.llm.bpe import BytePairVocabulary, decode, encode
 from tabforge.llm.perfect_hash import PerfectHash
+from tabforge.llm.pre_tokens import SPLIT_PATTERN, unknown_to_tiktoken
 from tabforge.llm.queries import token_count_report, token_round_trip
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.vocabulary_files import read_vocabulary
@@ -40,6 +42,7 @@ def awkward_rows():
     """Texts in which a cut is likely to fall inside a contraction, a special token or a long run."""
     generator = random.Random(5)
     parts = ["'ll", "'", "l", "s", " ", "  ", "\n", "\u00a0", "<|endoftext|>", "<|", "the", "é", "漢", "😀", "12", "!"]
+    parts += unknown_to_tiktoken()[:1]
     texts = ["".join(generator.choices(parts, k=generator.randrange(150))) for _ in range(250)]
     return with_odd_rows([*texts, "a" * 3_000, " " * 700 + "x", "'s" * 300, "<|endoftext|>" * 40, prose(1, 1_500)])
 
@@ -65,6 +68,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, awkward_rows, libra
         assert ids == library_ids(text or "") and decoded == (text or "").encode()
 
 
+def test_every_character_is_split_as_the_library_splits_it(library_ids):
+    # A contraction is a token of its own after a letter or digit, but loses its apostrophe to any other sign.
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s" for point in chunk) for chunk in batched(points, 64)]
+    found = BytePairVocabulary.from_file().encoder()(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, found, strict=True) if ids != library_ids(text)] == []
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     rows = small_table(spark, zip([None, [1, None], [-1], [10**6], []]), "ids array<int>")
     assert rows.select(decode("ids", BytePairVocabulary.from_file())).collect() == [(None,)] * 4 + [(b"",)]
