@@ -41,7 +41,7 @@ def _statistics(texts: pa.StringArray) -> pa.ListArray:
     sizes = [words.counts, share(words.chars, words.counts), share(words.counts, lines)]
     shares = [share(counts[:, list(members)].sum(axis=1), words.chars) for members in _CHARACTER_CLASSES]
     shares.append(repeated_lines)
-    for n, starts, _ in words.repeats(max(_REPEAT_LENGTHS)):
+    for n, starts, *_ in words.repeats(max(_REPEAT_LENGTHS)):
         if n in _REPEAT_LENGTHS:
             shares.append(share(words.covered(starts, n)[1], words.chars))
     matrix = np.vstack([np.log1p(sizes), np.sqrt(shares)]).T

@@ -39,9 +39,11 @@ class QualityRules:
     ``n_repeat_words``    words inside 5-word windows that occur twice or more, the first included
     ``dup_line_share``    share of the lines' characters that lies in repeated lines
     ``top_<n>_share``     share of ``word_chars`` that the heaviest repeated n-gram takes
-    ``dup_<n>_share``     share of ``word_chars`` inside any n-gram that occurs twice or more
+    ``dup_<n>_share``     share of ``word_chars`` inside n-grams that equal an earlier one
     ====================  ========================================================================
 
+    The ``dup`` shares leave out first occurrences, so a short text may say one sentence twice.
+
     A null or empty text measures 0 throughout and fails for too few words. Every row is judged
     alone, so repeated rows, null keys and other columns make no difference.
     """
@@ -90,11 +92,11 @@ def _measure(texts: pa.StringArray, names: list[str], longest: int) -> pa.Struct
     found = {"n_words": words.counts, "word_chars": words.chars}
     found["n_symbols"] = byte_counts(texts)[:, list(SYMBOLS)].sum(axis=1)
     _, found["n_dup_lines"], found["dup_line_share"] = line_repeats(texts)
-    for n, starts, occurrences in words.repeats(longest):
+    for n, starts, occurrences, seen_before in words.repeats(longest):
         if n == REPEAT_WINDOW:
             found["n_repeat_words"] = words.covered(starts, n)[0]
         if f"dup_{n}_share" in names:
-            found[f"dup_{n}_share"] = share(words.covered(starts, n)[1], words.chars)
+            found[f"dup_{n}_share"] = share(words.covered(starts[seen_before], n)[1], words.chars)
         if f"top_{n}_share" in names:
             found[f"top_{n}_share"] = share(words.heaviest(starts, n, occurrences), words.chars)
     return pa.StructArray.from_arrays([found[name] for name in names], names)

@@ -1,6 +1,7 @@
 """How much of each text in a batch lies inside repeated word n-grams and lines."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,15 @@ from tabforge.llm.arrays import dense_codes, scramble
 _BASE = 0x100000001B3
 
 
+class Repeats(NamedTuple):
+    """Where n-grams start that occur twice or more in their text, how often each does, and whether it came before."""
+
+    n: int
+    starts: np.ndarray
+    occurrences: np.ndarray
+    seen_before: np.ndarray
+
+
 class Words:
     """The words of a batch, end to end. A word is a run of characters other than ASCII white space."""
 
@@ -27,8 +37,8 @@ class Words:
         self.counts = np.bincount(self._owner, minlength=self._texts)
         self.chars = np.diff(self._chars_before[np.cumsum(self.counts)], prepend=0)
 
-    def repeats(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For n from 1 to ``longest``: n, where n-grams start that occur twice or more, and how often each does.
+    def repeats(self, longest: int) -> Iterator[Repeats]:
+        """The repeated n-grams for each n from 1 to ``longest``.
 
         An n-gram can only repeat if its first n - 1 words do, so each step rolls on just those hashes.
         """
@@ -42,7 +52,9 @@ class Words:
             occurrences = np.bincount(codes)[codes]
             repeated = occurrences > 1
             starts, hashes = starts[repeated], hashes[repeated]
-            yield n, starts, occurrences[repeated]
+            # Codes rise in order of first appearance, so only a first occurrence sets a new maximum.
+            seen_before = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+            yield Repeats(n, starts, occurrences[repeated], seen_before[repeated])
 
     def covered(self, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the words and the characters inside the n-grams at ``starts``; overlaps count once."""
