@@ -81,6 +81,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=get_args(parameter.annotation)[0], nargs="+", default=parameter.default)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.annotation == float | None:
+        command.add_argument(flag, type=float, default=parameter.default)
     else:
         required = parameter.default in (None, parameter.empty)
         kind = int if parameter.annotation is int else str

@@ -21,6 +21,12 @@ def test_options_become_the_arguments_of_a_job():
     assert options["inbox"] == Inbox("in", files_per_batch=3)
 
 
+def test_the_vote_searches_exactly_unless_given_a_recall():
+    line = "severity-vote --data-dir in --output-dir out".split()
+    assert cli.parse_command(line)[1]["recall"] is None
+    assert cli.parse_command([*line, "--recall", "0.9"])[1]["recall"] == 0.9
+
+
 def test_a_command_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.parse_command(["loans-prepare", "--data-dir", "in"])
