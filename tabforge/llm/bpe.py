@@ -1,13 +1,12 @@
 """Byte-level BPE encoding and decoding as column functions.
 
-A task splits its texts into pre-tokens and resolves each distinct one once. A minimal perfect hash
+A batch of texts is split into pre-tokens, and each distinct one resolved once. A minimal perfect hash
 finds those that are whole tokens, without a Python step per word. The others are merged pair by
 pair, with a heap over a linked list of their bytes, in n log n steps even for a huge pre-token.
 """
 
 import base64
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
 from typing import Self
 
 import numpy as np
@@ -17,14 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
-from tabforge.llm.columns import TextKernel, map_texts
+from tabforge.llm.columns import map_texts
+from tabforge.llm.pair_merges import PairMerger
 from tabforge.llm.perfect_hash import PerfectHash
-from tabforge.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
+from tabforge.llm.pre_tokens import SPLIT_PATTERN, pre_tokenizer_for
 from tabforge.llm.vocabulary_files import read_vocabulary
 
-# A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 500_000, 32
-
 
 class BytePairVocabulary:
     """The rank, which is also the id, of every token's bytes. There are no special tokens.
@@ -35,7 +32,7 @@ class BytePairVocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)) or len(set(ranks.values())) < len(ranks):
             raise ValueError("the vocabulary must hold all 256 bytes, and no rank twice")
-        self._ranks, self._pre_tokenizer = dict(ranks), PreTokenizer(pattern)
+        self._merger, self._pre_tokenizer = PairMerger(ranks), pre_tokenizer_for(pattern)
         self._whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()))
         self._ids = np.fromiter(ranks.values(), np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
@@ -47,30 +44,17 @@ class BytePairVocabulary:
         lines = (line.rpartition(" ") for line in read_vocabulary(ranks_file).splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
-    def encoder(self) -> TextKernel:
-        """A function from texts to lists of ids, with a memory of its own."""
-        remembered: dict[bytes, tuple[int, ...]] = {}
-
-        def merge(piece: bytes) -> tuple[int, ...]:
-            ids = merge_bytes(piece, self._ranks)
-            if len(remembered) >= _REMEMBERED_PIECES:
-                remembered.clear()
-            if len(piece) <= _REMEMBERED_BYTES:
-                remembered[piece] = ids
-            return ids
-
-        def encode_batch(texts: pa.StringArray) -> pa.ListArray:
-            pieces = self._pre_tokenizer.split(texts)
-            coded = pieces.flatten().dictionary_encode()
-            positions = self._whole_tokens.find(coded.dictionary)
-            missed, distinct = positions < 0, len(positions)
-            whole = pa.ListArray.from_arrays(np.arange(distinct + 1, dtype=np.int32), self._ids[positions])
-            merged = [remembered.get(piece) or merge(piece) for piece in coded.dictionary.filter(missed).to_pylist()]
-            rows = np.where(missed, distinct + np.cumsum(missed) - 1, np.arange(distinct))
-            ids = pa.concat_arrays([whole, pa.array(merged, whole.type)]).take(rows[coded.indices.to_numpy()])
-            return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
-
-        return encode_batch
+    def encode_batch(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text. No text may be null."""
+        pieces = self._pre_tokenizer.split(texts)
+        coded = pieces.flatten().dictionary_encode()
+        positions = self._whole_tokens.find(coded.dictionary)
+        missed, distinct = positions < 0, len(positions)
+        whole = pa.ListArray.from_arrays(np.arange(distinct + 1, dtype=np.int32), self._ids[positions])
+        merged = self._merger.merge(coded.dictionary.filter(missed))
+        rows = np.where(missed, distinct + np.cumsum(missed) - 1, np.arange(distinct))
+        ids = pa.concat_arrays([whole, merged]).take(rows[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode_batch(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
@@ -82,7 +66,7 @@ class BytePairVocabulary:
 
 def encode(text: str | Column, vocabulary: BytePairVocabulary) -> Column:
     """The token ids of the whole text, as an array of int. A null text encodes like the empty one, to no ids."""
-    return map_texts(text, vocabulary.encoder, "array<int>")
+    return map_texts(text, lambda: vocabulary.encode_batch, "array<int>")
 
 
 def decode(ids: str | Column, vocabulary: BytePairVocabulary) -> Column:
@@ -98,37 +82,8 @@ def decode(ids: str | Column, vocabulary: BytePairVocabulary) -> Column:
 def round_trip(text: str | Column, vocabulary: BytePairVocabulary) -> Column:
     """A struct of the text's ``ids`` and the bytes ``decoded`` from them, in a single Python worker."""
 
-    def make_kernel() -> TextKernel:
-        encode_batch = vocabulary.encoder()
-
-        def there_and_back(texts: pa.StringArray) -> pa.StructArray:
-            ids = encode_batch(texts)
-            return pa.StructArray.from_arrays([ids, vocabulary.decode_batch(ids)], ["ids", "decoded"])
-
-        return there_and_back
-
-    return map_texts(text, make_kernel, "struct<ids: array<int>, decoded: binary>")
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
-    """The ids of one pre-token. Its parts are linked by the offsets at which they start."""
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        # A pair is stale once either part has been merged; an absorbed part has no successor.
-        if not middle or following[middle] != end:
-            continue
-        following[start], following[middle], preceding[end] = end, 0, start
-        if start and (rank := rank_of(piece[(before := preceding[start]) : end])) is not None:
-            heappush(heap, (rank, before, end))
-        if end < size and (rank := rank_of(piece[start : (after := following[end])])) is not None:
-            heappush(heap, (rank, start, after))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return tuple(ids)
+    def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+        ids = vocabulary.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode_batch(ids)], ["ids", "decoded"])
+
+    return map_texts(text, lambda: there_and_back, "struct<ids: array<int>, decoded: binary>")

@@ -14,15 +14,54 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 
+from tabforge.llm.arrays import raw_bytes
+
 # Contractions, then runs of letters, of digits or of other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _NEVER_ASSIGNED = "￿"
 
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_SIGN, _LETTER, _DIGIT, _SPACE = range(4)
+
+
+class RunSplitter:
+    """Finds the matches of :data:`SPLIT_PATTERN` from where the kind of character changes, for a batch at once."""
+
+    def __init__(self) -> None:
+        self._kinds = _character_kinds()
+
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        """The UTF-8 bytes of each text's pre-tokens. No text may be null."""
+        data, offsets = raw_bytes(texts)
+        byte_at = np.flatnonzero(np.append(data & 0xC0 != 0x80, True)).astype(np.int32)
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        text_starts = np.zeros(len(byte_at), bool)
+        text_starts[np.searchsorted(byte_at, offsets)] = True
+        cuts = byte_at[self._starts(points, text_starts)]
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), pieces)
+
+    def _starts(self, points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Whether a pre-token starts at each character. Like ``text_starts``, it also marks the end of the batch."""
+        kinds, starts = self._kinds[points], text_starts.copy()
+        starts[1:-1] |= kinds[1:] != kinds[:-1]
+        # The last white space before a run leaves its own run, and joins the next if it is a blank.
+        last_spaces = np.flatnonzero((kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~text_starts[1:-1])
+        starts[last_spaces], starts[last_spaces + 1] = True, points[last_spaces] != ord(" ")
+        apostrophes = np.flatnonzero(starts[:-1] & (points == ord("'")))
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(ending, 1):
+                found = found[~text_starts[found + step]]
+                found = found[points[found + step] == ord(letter)]
+            starts[found + 1], starts[found + 1 + len(ending)] = False, True
+        return starts
 
-class PreTokenizer:
-    """Finds the matches of a split pattern in batches of texts."""
+
+class PatternSplitter:
+    """Finds the matches of any split pattern, text by text."""
 
     def __init__(self, pattern: str = SPLIT_PATTERN) -> None:
         self._pattern = regex.compile(pattern)
@@ -40,16 +79,37 @@ class PreTokenizer:
         return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._stand_ins))]
 
 
+def pre_tokenizer_for(pattern: str) -> RunSplitter | PatternSplitter:
+    """The fastest splitter that gives this pattern's matches."""
+    return RunSplitter() if pattern == SPLIT_PATTERN else PatternSplitter(pattern)
+
+
 @cache
 def unknown_to_tiktoken() -> str:
     """The letters and digits of the ``regex`` package that tiktoken takes for neither."""
-    ours = regex.findall(_LETTER_OR_DIGIT, "".join(map(chr, range(sys.maxunicode + 1))))
+    ours = regex.findall(_LETTER_OR_DIGIT, _all_characters())
     # With single bytes for tokens, the ids spell out exactly the characters that the pattern matched.
     ranks = {bytes([byte]): byte for byte in range(256)}
     probe = tiktoken.Encoding("probe", pat_str=_LETTER_OR_DIGIT, mergeable_ranks=ranks, special_tokens={})
     return "".join(sorted(set(ours) - set(bytes(probe.encode_ordinary("".join(ours))).decode())))
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    characters = _all_characters()
+    kinds = np.full(len(characters), _SIGN, np.uint8)
+    for kind, pattern in {_LETTER: r"\p{L}+", _DIGIT: r"\p{N}+", _SPACE: r"\s+"}.items():
+        for run in regex.finditer(pattern, characters):
+            kinds[slice(*run.span())] = kind
+    kinds[list(map(ord, unknown_to_tiktoken()))] = _SIGN
+    return kinds
+
+
+def _all_characters() -> str:
+    return "".join(map(chr, range(sys.maxunicode + 1)))
+
+
 def _character_class(characters: str) -> str:
     """An RE2 class of these characters, as ranges."""
     points = np.unique([ord(character) for character in characters])

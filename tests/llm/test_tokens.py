@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tabforge.llm.bpe import BytePairVocabulary, decode, encode
+from tabforge.llm.pair_merges import PairMerger, merge_bytes
 from tabforge.llm.perfect_hash import PerfectHash
-from tabforge.llm.pre_tokens import SPLIT_PATTERN, unknown_to_tiktoken
+from tabforge.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter, RunSplitter, unknown_to_tiktoken
 from tabforge.llm.queries import token_count_report, token_round_trip
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.vocabulary_files import read_vocabulary
@@ -68,14 +69,40 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, awkward_rows, libra
         assert ids == library_ids(text or "") and decoded == (text or "").encode()
 
 
-def test_every_character_is_split_as_the_library_splits_it(library_ids):
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, f"(?:{SPLIT_PATTERN})"], ids=["by_runs", "by_pattern"])
+def test_every_character_is_split_as_the_library_splits_it(library_ids, pattern):
     # A contraction is a token of its own after a letter or digit, but loses its apostrophe to any other sign.
     points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"{chr(point)}'s" for point in chunk) for chunk in batched(points, 64)]
-    found = BytePairVocabulary.from_file().encoder()(pa.array(texts)).to_pylist()
+    found = BytePairVocabulary.from_file(pattern=pattern).encode_batch(pa.array(texts)).to_pylist()
     assert [text[0] for text, ids in zip(texts, found, strict=True) if ids != library_ids(text)] == []
 
 
+@pytest.fixture(scope="module")
+def splitters():
+    return RunSplitter(), PatternSplitter()
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*"''stlrevmdS  \n\u00a01!é漢😀", "'ll", "'re"]), max_size=12).map("".join)))
+def test_splitting_by_runs_finds_the_matches_of_the_pattern(splitters, texts):
+    by_runs, by_pattern = (splitter.split(pa.array(["it'", *texts])[1:]).to_pylist() for splitter in splitters)
+    assert by_runs == by_pattern
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_merging_side_by_side_equals_merging_alone_whatever_the_ranks(seed):
+    generator = random.Random(seed)
+
+    def word(shortest, longest):
+        return bytes(generator.choices(b"abc", k=generator.randint(shortest, longest)))
+
+    tokens = sorted({bytes([byte]) for byte in range(256)} | {word(2, 5) for _ in range(60)})
+    generator.shuffle(tokens)
+    ranks, pieces = {token: rank for rank, token in enumerate(tokens)}, [word(0, 70) for _ in range(6_000)]
+    assert PairMerger(ranks).merge(pa.array(pieces)).to_pylist() == [list(merge_bytes(p, ranks)) for p in pieces]
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     rows = small_table(spark, zip([None, [1, None], [-1], [10**6], []]), "ids array<int>")
     assert rows.select(decode("ids", BytePairVocabulary.from_file())).collect() == [(None,)] * 4 + [(b"",)]
