@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.llm.columns import document_key, packed, whole_text
+from tabforge.llm.verdicts import without
 from tabforge.llm.window_fingerprints import WINDOW_SIZES, keys_per_window, window_fingerprints, with_block_keys
 from tabforge.operators.frames import union_all
-from tabforge.operators.joins import lookup, rows_not_in
+from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
 
 # A run of letters, marks and digits, or a single kana or ideograph, since those are not set off by spaces.
@@ -67,7 +68,7 @@ class Decontaminator:
     def clean(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """The rows that leak no item, with all their columns."""
         leaking = self._leaks(documents, key, text).select("id", "version")
-        return rows_not_in(packed(documents, *document_key(key, text)), leaking).select("row.*")
+        return without(packed(documents, *document_key(key, text)), leaking).select("row.*")
 
     def _leaks(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """A row for every verified passage: the document's key, ``item_id`` and ``similarity``."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col, quoted
 from tabforge.llm.columns import packed, whole_text
 from tabforge.llm.secret_rules import RULES, SecretRule
+from tabforge.llm.verdicts import with_verdicts
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
 from tabforge.sources.files import exists
@@ -57,7 +58,7 @@ class SecretLedger:
             pairs = zip(texts.to_pylist(), findings.to_pylist())
             return pa.array([None if spans is None else _mask(body, spans, mark) for body, spans in pairs], pa.string())
 
-        found = lookup(packed(versions, _blob(text)), self._findings(versions.sparkSession), ["blob"])
+        found = with_verdicts(packed(versions, _blob(text)), self._findings(versions.sparkSession), ["blob"])
         original = F.col("row")[text]
         affected = F.when(F.col("findings").isNotNull(), whole_text(original))
         redacted = found.select("row", F.coalesce(masked(affected, "findings"), original).alias("redacted"))

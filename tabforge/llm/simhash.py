@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import constant
 from tabforge.llm.columns import document_key, map_texts, packed, stored_in_shares
 from tabforge.llm.components import connected_components
+from tabforge.llm.verdicts import with_verdicts, without
 from tabforge.operators.frames import union_all
-from tabforge.operators.joins import lookup, rows_in, rows_not_in
+from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
 
 _SEED = 42
@@ -120,10 +121,11 @@ class SimHashGroups:
         counted = grouped.groupBy("id", "version", leads.alias("leads")).count()
         surplus, _ = stored_in_shares(counted.where("NOT leads OR count > 1"))
         rows = packed(documents, *document_key(key, text))
-        kept = rows_not_in(rows, surplus.select("id", "version"))
-        repeated_leaders = surplus.where("leads").select("id", "version")
+        kept = without(rows, surplus.select("id", "version"))
+        repeated_leaders = surplus.where("leads")
         if repeated_leaders.count():
-            kept = kept.unionByName(rows_in(rows, repeated_leaders).dropDuplicates(["id", "version"]))
+            repeats = with_verdicts(rows, repeated_leaders, ["id", "version"]).where("leads").select(*rows.columns)
+            kept = kept.unionByName(repeats.dropDuplicates(["id", "version"]))
         return kept.select("row.*")
 
     def _with_leaders(self, documents: DataFrame, key: str, text: str) -> DataFrame:

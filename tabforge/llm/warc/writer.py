@@ -2,7 +2,8 @@
 
 Every task writes the pages that it has read, through Spark's own file writer. Any file system of
 the cluster will therefore do, a retried task leaves nothing behind, and no payload is shuffled
-while the list of repeated payloads is small enough to broadcast.
+while the list of repeated payloads is small enough to broadcast. Beyond that, only the pages that a
+Bloom filter of the list cannot rule out are.
 """
 
 import base64
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.llm.columns import whole_text
-from tabforge.operators.joins import lookup
+from tabforge.llm.verdicts import with_verdicts
 from tabforge.runtime import materialize
 from tabforge.sources.files import list_folder, rename
 
@@ -84,7 +85,7 @@ def _with_roles(rows: DataFrame, revisit_bytes: int) -> DataFrame:
     payloads = counted.groupBy("content").agg(top, F.sum("count").alias("rows"))
     shared = materialize(payloads.where("rows > 1").drop("rows"))
 
-    joined, is_top = lookup(rows, shared, ["content"]), F.col("page") == F.col("top.page")
+    joined, is_top = with_verdicts(rows, shared, ["content"]), F.col("page") == F.col("top.page")
     marked = joined.withColumn("copy", F.when(is_top, 0).when(~is_top, 1).cast("bigint"))
     if shared.where("top.count > 1").count():
         # Exact repeats of the top row cannot be told apart, so they are merged and dealt out again with numbers.
