@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents by SimHash windows, in built-in functions only.
 
-Each item is indexed by the fingerprints of windows of nearly its own length. Windows of those
-lengths slide over every document and probe the index by Hamming blocks, which finds every
-fingerprint within the radius. Only the passages that this nominates are shuffled, to be compared
-with the item shingle by shingle.
+Each item is indexed by the fingerprints of its rarest shingles, so many that the others weigh too
+little to make a leak. Every leak therefore holds one of them unchanged, and a shingle-sized window
+that slides over the document meets its fingerprint. Only the stretches of text that this nominates
+are shuffled, to be compared with the item shingle by shingle.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col
 from tabforge.llm.columns import document_key, packed, whole_text
 from tabforge.llm.verdicts import without
-from tabforge.llm.window_fingerprints import WINDOW_SIZES, keys_per_window, window_fingerprints, with_block_keys
+from tabforge.llm.window_fingerprints import WINDOW_SIZES, window_fingerprints
 from tabforge.operators.frames import union_all
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
@@ -23,21 +23,20 @@ from tabforge.runtime import materialize
 # A run of letters, marks and digits, or a single kana or ideograph, since those are not set off by spaces.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9FFF]]+|[\u3040-\u9FFF]"
 
-# Documents are probed at every fourth word. Items are indexed at four neighbouring words, so one of them lines up.
-_STRIDE = 4
-
 # Words by which a verified passage reaches beyond the item on either side, to allow for insertions.
 _MARGIN = 4
 
+# Similarities are rounded, so that the order of a sum decides nothing.
+_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Searches documents for the items of a ``benchmark`` table, ignoring case and punctuation.
 
-    A document leaks an item if one of its windows is within ``radius`` bits of one of the item's,
-    and the item-sized passage there holds at least ``min_similarity`` of the item's word shingles.
-    Shingles are weighted by their rarity among the items, so shared instructions count for little.
-    A verbatim copy is always found. Items of more than 63 words are indexed by several windows.
+    A document leaks an item if any item-sized passage of it holds at least ``min_similarity`` of the
+    item's word shingles. Shingles are weighted by their rarity among the items, so shared
+    instructions count for little. Every such passage is found, however it was edited or clipped.
 
     No more than about ``index_rows`` fixed-width index entries are broadcast at a time; a larger
     benchmark takes several passes over the documents, with the same result.
@@ -49,7 +48,6 @@ class Decontaminator:
     benchmark: DataFrame
     item_key: str = "item_id"
     item_text: str = "text"
-    radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     index_rows: int = 2_000_000
@@ -71,14 +69,25 @@ class Decontaminator:
         return without(packed(documents, *document_key(key, text)), leaking).select("row.*")
 
     def _leaks(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """A row for every verified passage: the document's key, ``item_id`` and ``similarity``."""
-        items = self._items()
-        passages = self._nominate(documents.select(*document_key(key, text), _words(text)), items)
+        """A row for every stretch that leaks: the document's key, ``item_id`` and the best ``similarity`` there."""
+        shares = self._shingle_shares(self._items())
+        stretches = self._nominate(documents.select(*document_key(key, text), _words(text)), shares)
         place = ["id", "version", "item", "first"]
-        shingles = passages.select(*place, F.explode(self._shingles()).alias("shingle"))
-        shared = lookup(shingles, self._shingle_shares(items), ["item", "shingle"]).groupBy(*place)
-        scored = shared.agg(F.max("item_id").alias("item_id"), F.round(F.sum("share"), 9).alias("similarity"))
-        return scored.where(F.col("similarity") >= self.min_similarity)
+        shingles = stretches.select(*place, F.posexplode(self._shingles()).alias("start", "shingle"))
+        shared = lookup(shingles, shares, ["item", "shingle"]).where(F.col("share").isNotNull())
+        return self._best_passages(shared, place).where(F.col("similarity") >= self.min_similarity)
+
+    def _best_passages(self, shared: DataFrame, place: list[str]) -> DataFrame:
+        """Slide a passage over each ``place``, and keep the highest sum of the shares of its distinct shingles."""
+        start, share = F.col("start"), F.col("share")
+        # A shingle counts from when the passage takes it in, or loses its previous occurrence, until it is left behind.
+        previous = F.lag(start).over(Window.partitionBy(*place, "shingle").orderBy(start))
+        enters = F.greatest(start + self.shingle_words - F.col("passage_words"), previous + 1)
+        changes = F.stack(F.lit(2), F.col("enters"), share, start + 1, -share).alias("at", "change")
+        steps = shared.repartition(*place).withColumn("enters", enters).select(*place, "item_id", changes)
+        held = steps.withColumn("held", F.sum("change").over(Window.partitionBy(*place).orderBy("at")))
+        similarity = F.round(F.max("held"), _DIGITS).alias("similarity")
+        return held.groupBy(*place).agg(F.max("item_id").alias("item_id"), similarity)
 
     def _items(self) -> DataFrame:
         """The distinct items that are long enough to search for, each with its ``words``."""
@@ -86,55 +95,53 @@ class Decontaminator:
         items = self.benchmark.select(
             F.xxhash64(item_id, col(self.item_text)).alias("item"), item_id.alias("item_id"), _words(self.item_text)
         )
-        return materialize(items.where(F.size("words") >= max(self.shingle_words, WINDOW_SIZES[0])).distinct())
-
-    def _nominate(self, documents: DataFrame, items: DataFrame) -> DataFrame:
-        """The distinct passages, as ``words`` from word ``first`` on, with a window close to one of an ``item``."""
-        shortest = items.agg(F.min(F.size("words"))).first()[0] or WINDOW_SIZES[0]
-        stride = min(_STRIDE, shortest - WINDOW_SIZES[0] + 1)
-        # An item's own size is that of the largest probed window which any copy of it is sure to cover.
-        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride - 1 <= F.size("words"))
-        sized = items.withColumn("own_size", F.array_max(fitting))
-        sizes = sized.agg(F.collect_set("own_size")).first()[0] or [WINDOW_SIZES[0]]
-        indexed = materialize(_item_windows(sized, sizes, stride))
-        passes = max(1, math.ceil(indexed.count() * keys_per_window(self.radius) / self.index_rows))
-
-        probes = with_block_keys(window_fingerprints(documents, sizes, stride))
-        is_close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= self.radius
-        first = F.greatest(F.col("start") - F.col("offset") - _MARGIN, F.lit(0))
-        passage = F.slice("words", first + 1, F.col("length") + 2 * _MARGIN)
+        return materialize(items.where(F.size("words") >= self.shingle_words).distinct())
+
+    def _nominate(self, documents: DataFrame, shares: DataFrame) -> DataFrame:
+        """The distinct stretches, as ``words`` from word ``first`` on, around a fingerprint of an ``item``."""
+        size = min(self.shingle_words, WINDOW_SIZES[-1])
+        indexed = materialize(self._item_windows(shares, size))
+        passes = max(1, math.ceil(indexed.count() / self.index_rows))
+
+        probes = window_fingerprints(documents, [size], stride=1)
+        # Of passage-sized tiles, the window's own and its two neighbours cover every passage that holds the window.
+        tile = F.col("passage_words")
+        first = F.greatest(F.col("start") - F.col("start") % tile - tile, F.lit(0))
+        stretch = F.slice("words", first + 1, 3 * tile)
         nominated = []
         for number in range(passes):
-            part = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == number)
-            index = with_block_keys(part, self.radius).drop("size").withColumnRenamed("fingerprint", "item_fingerprint")
-            close = probes.join(F.broadcast(index), "block_key").where(is_close)
-            found = close.select("id", "version", "item", first.alias("first"), passage.alias("words"))
+            part = indexed.where(F.pmod(F.xxhash64("item", "fingerprint"), F.lit(passes)) == number)
+            met = probes.join(F.broadcast(part), "fingerprint")
+            found = met.select("id", "version", "item", first.alias("first"), stretch.alias("words"))
             nominated.append(materialize(found.distinct()))
         return nominated[0] if passes == 1 else union_all(nominated).distinct()
 
+    def _item_windows(self, shares: DataFrame, size: int) -> DataFrame:
+        """A window for each of an item's heaviest shingles, until the rest together fall short of a leak."""
+        # Among equals, long words are the least likely to turn up by chance.
+        by_weight = Window.partitionBy("item").orderBy("share", F.length("shingle"), "shingle")
+        summed = shares.withColumn("with_lighter", F.sum("share").over(by_weight))
+        needed = summed.where(F.col("with_lighter") >= self.min_similarity - 10**-_DIGITS)
+        shingles = needed.select("item", "passage_words", F.split("shingle", " ").alias("words"))
+        windows = window_fingerprints(shingles, [size], stride=self.shingle_words)
+        return windows.select("item", "passage_words", "fingerprint")
+
     def _shingles(self) -> Column:
-        """The distinct shingles of ``words``."""
+        """The shingles of ``words``, in their order."""
         starts = F.sequence(F.lit(0), F.greatest(F.size("words") - self.shingle_words, F.lit(0)))
         steps = range(self.shingle_words)
-        shingles = F.transform(starts, lambda start: F.concat_ws(" ", *(F.get("words", start + k) for k in steps)))
-        return F.array_distinct(shingles)
+        return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get("words", start + k) for k in steps)))
 
     def _shingle_shares(self, items: DataFrame) -> DataFrame:
-        """Each shingle's ``share`` of its item's total weight."""
-        shingles = items.select("item", "item_id", F.explode(self._shingles()).alias("shingle"))
+        """Each distinct shingle's ``share`` of its item's total weight, and the item's ``passage_words``."""
+        about = ["item", "item_id", "passage_words"]
+        sized = items.withColumn("passage_words", F.size("words") + 2 * _MARGIN)
+        shingles = sized.select(*about, F.explode(F.array_distinct(self._shingles())).alias("shingle"))
         weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
         share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
-        return shingles.join(weights, "shingle").select("item", "item_id", "shingle", share.alias("share"))
+        return materialize(shingles.join(weights, "shingle").select(*about, "shingle", share.alias("share")))
 
 
 def _words(text: str) -> Column:
     """The case-folded ``words``, from a generator so that the optimiser never repeats the split."""
     return F.explode(F.array(F.regexp_extract_all(F.upper(whole_text(text)), F.lit(_WORD), 0))).alias("words")
-
-
-def _item_windows(items: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """Windows that tile each item from its start, and those at its end, each at ``stride`` neighbouring offsets."""
-    start, size, length = F.col("start"), F.col("size"), F.size("words")
-    windows = window_fingerprints(items, sizes, stride=1).where(size == F.col("own_size"))
-    tiles = windows.where((start % size < stride) | (start + size + stride > length))
-    return tiles.select("item", length.alias("length"), start.alias("offset"), "size", "fingerprint")

@@ -33,7 +33,7 @@ def window_fingerprints(rows: DataFrame, sizes: Collection[int], stride: int) ->
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - sizes[0], F.lit(0)), F.lit(stride))
     windows = computed_once(rows, hashes=hashes).withColumn("start", F.explode(starts))
     windows = windows.withColumns(dict.fromkeys(_TALLIES, F.lit(0).cast("bigint")))
-    for counted, size in pairwise([0, *(size for size in WINDOW_SIZES if size <= sizes[-1])]):
+    for counted, size in pairwise(sorted({0, *sizes, *(size for size in WINDOW_SIZES if size <= sizes[-1])})):
         windows = _extend(windows, counted, size)
     by_size = F.posexplode(F.array(*(f"fingerprint_{size}" for size in sizes))).alias("rung", "fingerprint")
     sized = windows.select(*rows.columns, "start", by_size).withColumn("size", F.lit(sizes)[F.col("rung")])
@@ -70,11 +70,6 @@ def with_block_keys(windows: DataFrame, radius: int = 0) -> DataFrame:
     return blocks.withColumn("block_key", _block_key()).drop("block", "flips")
 
 
-def keys_per_window(radius: int) -> int:
-    """How many rows :func:`with_block_keys` makes of one window."""
-    return _BLOCKS * len(_bit_flips(radius))
-
-
 def _bit_flips(radius: int) -> list[int]:
     bits = [1 << place for place in range(_BLOCK_BITS)]
     return [sum(chosen) for count in range(radius // _BLOCKS + 1) for chosen in combinations(bits, count)]
