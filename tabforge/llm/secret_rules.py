@@ -48,7 +48,8 @@ FORMAT_RULES = (
     SecretRule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}=*"),
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,1000}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    # A header without the rest matches too but does not count, so a long run is read once, not from each "-eyJ" in it.
+    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,})?", group=1),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-[^-])*(?:-----END [A-Z ]+-----)?"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),

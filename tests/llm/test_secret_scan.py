@@ -1,12 +1,14 @@
 """The secret ledger. Every credential in this file is made up for the tests."""
 
 import hashlib
+import random
 import re
+import time
 from collections import Counter
 
 from tabforge.llm.__main__ import main
 from tabforge.llm.queries import secret_report
-from tabforge.llm.secret_rules import GENERIC_RULES, SecretRule
+from tabforge.llm.secret_rules import GENERIC_RULES, RULES, SecretRule
 from tabforge.llm.secret_scan import SecretLedger
 from tabforge.runtime import small_table
 from tests.llm.support import bag, documents, prose, with_odd_rows
@@ -74,6 +76,25 @@ def test_redaction_masks_every_kind_and_changes_nothing_else(any_spark, tmp_path
     assert bag(redacted, "doc_id", "text") == Counter([*untouched, *[(7, "é😀 _ and _")] * len(secrets)])
 
 
+def test_a_web_token_is_masked_however_long_its_header(spark, tmp_path):
+    # These tokens are made up for the test.
+    rows = [(length, f"see eyJ{'Z' * length}.eyJ{'Z' * 10}.{'Z' * 20} here") for length in (1_000, 2_000, 100_000)]
+    redacted = SecretLedger(str(tmp_path / "ledger")).redact(documents(spark, rows), mark="_")
+    assert bag(redacted, "doc_id", "text") == Counter((key, "see _ here") for key, _ in rows)
+
+
+def test_web_tokens_are_found_as_by_the_plain_pattern_without_rereading_long_runs():
+    (rule,) = (rule for rule in RULES if rule.kind == "jwt")
+    plain = re.compile(r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", re.ASCII)
+    # These pieces of tokens are made up for the test.
+    generator, pieces = random.Random(0), ["eyJ", f"eyJ{'Z' * 8}", f".eyJ{'Z' * 13}", "Z" * 8, ".", "-", " "]
+    for text in ("".join(generator.choices(pieces, k=20)) for _ in range(5_000)):
+        assert list(rule.spans(text)) == [match.span() for match in plain.finditer(text)]
+    run, began = "eyJ-" * 50_000, time.process_time()
+    assert list(rule.spans(f"{run} {run}.{run}.short")) == []
+    assert time.process_time() - began < 1
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     ledger = SecretLedger(str(tmp_path / "ledger"))
     assert ledger.scan(documents(spark, [])).collect() == ledger.redact(documents(spark, [])).collect() == []
