@@ -18,6 +18,9 @@ REPORTS = {
     "archives": queries.archive_round_trip,
     "token-counts": queries.token_count_report,
     "token-ids": queries.token_round_trip,
+    "clusters": queries.embedding_clusters,
+    "periodic-runs": queries.periodic_run_report,
+    "overlap-groups": queries.shingle_overlap_groups,
 }
 
 

@@ -32,6 +32,14 @@ def byte_counts(texts: pa.StringArray) -> np.ndarray:
     return np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
 
 
+def split_words(texts: pa.StringArray) -> pa.ListArray:
+    """The words of each text: its runs of characters other than ASCII white space."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    words_before = np.append(0, is_word.cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(words_before[pieces.offsets.to_numpy()], pieces.values.filter(is_word))
+
+
 def dense_codes(values: pa.Array | np.ndarray) -> np.ndarray:
     """Number the distinct values from 0 in order of first appearance."""
     return pc.dictionary_encode(values).indices.to_numpy()

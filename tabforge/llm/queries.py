@@ -1,21 +1,26 @@
 """Each text operator applied to the whole tables of a data folder, as a flat report."""
 
+import hashlib
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.functions.columns import constant
 from tabforge.llm.bpe import BytePairVocabulary, round_trip
+from tabforge.llm.centroids import CentroidClustering, quantize
 from tabforge.llm.columns import whole_text
 from tabforge.llm.decontamination import Decontaminator
+from tabforge.llm.jaccard_join import JaccardJoin
 from tabforge.llm.license_templates import FAMILIES, TEMPLATES
 from tabforge.llm.licenses import scan_licenses
+from tabforge.llm.periodic_runs import PeriodicRuns
 from tabforge.llm.quality_classifier import score_quality
 from tabforge.llm.quality_rules import QualityRules
 from tabforge.llm.secret_rules import GENERIC_RULES
 from tabforge.llm.secret_scan import SecretLedger
 from tabforge.llm.simhash import SimHashGroups
-from tabforge.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from tabforge.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tabforge.llm.warc.captures import assemble_captures
@@ -156,6 +161,58 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding, which of eight clusters it lies in and its squared distance to the centroid.
+
+    ``cluster_inertia`` and ``inertia`` sum the distances over the cluster and over all.
+    """
+    points = quantize(EMBEDDINGS.read(spark, data_dir), dimensions=64, scale=1024)
+    clustering = CentroidClustering(clusters=8, iterations=10, seed=3).fit(points)
+    sums = dict(clustering.assignments.groupBy("cluster").sum("distance").collect())
+    inertias = [sums.get(cluster, 0) for cluster in range(len(clustering.centroids))]
+    digests = [hashlib.sha256(",".join(map(str, point)).encode()).hexdigest() for point in clustering.centroids]
+    return clustering.assignments.select(
+        "*",
+        F.get(constant(inertias, "array<bigint>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("bigint").alias("inertia"),
+        F.get(constant(digests, "array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the stretches that repeat periodically, and the text with each cut to its first period."""
+    return PeriodicRuns().report(DOCUMENTS.read(spark, data_dir))
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Per document, the number of its periodic runs, the one with the most repeats, and digests of runs and text.
+
+    Of runs with equally many repeats the first counts. ``exponent_milli`` is its repeats in thousandths.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        is_stronger = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(is_stronger, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = PeriodicRuns().report(documents).withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def shingle_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of distinct four-word shingles and the smallest id in its group of 85% overlap."""
+    return JaccardJoin(shingle_words=4, percent=85).report(DOCUMENTS.read(spark, data_dir))
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB statement that computes the same result as the query of that name."""
     return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -13,3 +13,5 @@ BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+
+EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})
