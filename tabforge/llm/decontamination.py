@@ -1,13 +1,15 @@
 """Finding benchmark items inside documents by SimHash windows, in built-in functions only.
 
-Each item is indexed by the fingerprints of its rarest shingles, so many that the others weigh too
-little to make a leak. Every leak therefore holds one of them unchanged, and a shingle-sized window
-that slides over the document meets its fingerprint. Only the stretches of text that this nominates
-are shuffled, to be compared with the item shingle by shingle.
+Each item is indexed by the fingerprints of windows of about its own size, and of the shorter tiles
+that an edited or clipped copy still holds. Windows of those sizes slide over the documents, and
+meet every indexed fingerprint within the radius through multi-index Hamming blocks (Norouzi, Punjani
+and Fleet 2012). Only the stretches of text that this nominates are shuffled, to be compared with
+the item shingle by shingle.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import col
 from tabforge.llm.columns import document_key, packed, whole_text
 from tabforge.llm.verdicts import without
-from tabforge.llm.window_fingerprints import WINDOW_SIZES, window_fingerprints
+from tabforge.llm.window_fingerprints import WINDOW_SIZES, window_fingerprints, with_block_keys
 from tabforge.operators.frames import union_all
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
@@ -29,20 +31,29 @@ _MARGIN = 4
 # Similarities are rounded, so that the order of a sum decides nothing.
 _DIGITS = 9
 
+# Documents are probed at every third word, except for stretches too short to be sure of covering a window of five.
+_STRIDE, _SMALLEST_STRIDED = 3, 5
+
+# Frequent words bring short windows close by chance, so each bit of radius takes this many words.
+_WORDS_PER_BIT = 5
+
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Searches documents for the items of a ``benchmark`` table, ignoring case and punctuation.
 
-    A document leaks an item if any item-sized passage of it holds at least ``min_similarity`` of the
-    item's word shingles. Shingles are weighted by their rarity among the items, so shared
-    instructions count for little. Every such passage is found, however it was edited or clipped.
+    A document leaks an item if a nominated, item-sized passage holds at least ``min_similarity`` of
+    the item's word shingles. An item with too few words is one shingle. A shingle that n different items
+    hold weighs 1 / n², so shared instructions count for next to nothing, and are not indexed. A window
+    is nominated within ``radius`` bits, or a fifth of its words if that is less. Tiles are sized to fit
+    between the edits that a leak can have, and a verbatim copy is always found.
 
     No more than about ``index_rows`` fixed-width index entries are broadcast at a time; a larger
     benchmark takes several passes over the documents, with the same result.
 
-    Null and empty texts, and items shorter than a shingle, match nothing. Repeated items count
-    once. Rows are judged by their own text even if their ids are null or repeated.
+    Texts and items of any length are searched whole; null and empty ones match nothing. Items with the
+    same words count once and are reported under all their ids. Rows are judged by their own text even if
+    their ids are null or repeated, other columns may have any name, and an empty table gives an empty one.
     """
 
     benchmark: DataFrame
@@ -50,12 +61,14 @@ class Decontaminator:
     item_text: str = "text"
     shingle_words: int = 5
     min_similarity: float = 0.8
+    radius: int = 7
     index_rows: int = 2_000_000
 
     def report(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row: the key, ``contaminated``, sorted ``items`` and their best ``similarity`` (else 0)."""
-        leaks = self._leaks(documents, key, text).groupBy("id", "version")
-        found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("best"))
+        leaks = self._leaks(documents, key, text).join(self._items.select("item", "item_id"), "item")
+        items = F.sort_array(F.collect_set("item_id")).alias("items")
+        found = leaks.groupBy("id", "version").agg(items, F.max("similarity").alias("best"))
         return lookup(documents.select(*document_key(key, text)), found, ["id", "version"]).select(
             F.col("id").alias(key),
             F.col("best").isNotNull().alias("contaminated"),
@@ -68,13 +81,44 @@ class Decontaminator:
         leaking = self._leaks(documents, key, text).select("id", "version")
         return without(packed(documents, *document_key(key, text)), leaking).select("row.*")
 
+    @cached_property
+    def windows(self) -> DataFrame:
+        """The indexed windows: ``item``, ``size``, ``fingerprint``, ``radius`` and the ``stride`` of their probes."""
+        fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= F.col("sure_words"))
+        is_strided = F.col("sure_words") >= _SMALLEST_STRIDED + _STRIDE - 1
+        own_size = F.when(is_strided, F.array_max(fitting)).otherwise(F.least("sure_words", F.lit(_SMALLEST_STRIDED)))
+        parts = self._telling_parts().withColumn("sure_words", F.explode(F.array(F.size("words"), "intact_words")))
+        stride = F.when(is_strided, _STRIDE).otherwise(1)
+        parts = materialize(parts.withColumns({"own_size": own_size, "stride": stride}))
+
+        windows = window_fingerprints(parts, parts.agg(F.collect_set("own_size")).first()[0] or [1], stride=1)
+        # A tile may begin anywhere. Of item-sized windows at neighbouring words, one lines up with a probe.
+        needed = windows.where("size = own_size AND (sure_words = intact_words OR start % size < stride)")
+        radius = F.expr(f"least(size DIV {_WORDS_PER_BIT}, {self.radius}) AS radius")
+        return materialize(needed.select("item", "length", "size", "fingerprint", radius, "stride").distinct())
+
+    def close_windows(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> list[DataFrame]:
+        """Per pass, the documents' windows within the radius of one of an ``item``, by ``start`` and ``size``."""
+        texts = documents.select(*document_key(key, text), _words(text))
+        index = with_block_keys(self.windows, self.radius, "radius").withColumnRenamed("fingerprint", "indexed")
+        plan = index.groupBy("stride").agg(F.collect_set("size"), F.count("*")).collect()
+        found = []
+        for stride, sizes, rows in plan or [(1, [1], 1)]:
+            probes = with_block_keys(window_fingerprints(texts, sizes, stride))
+            passes = math.ceil(rows / self.index_rows)
+            for number in range(passes):
+                part = index.where(f"stride = {stride} AND pmod(xxhash64(item, indexed), {passes}) = {number}")
+                met = probes.join(F.broadcast(part.drop("size", "stride")), "block_key")
+                found.append(met.where("bit_count(fingerprint ^ indexed) <= radius"))
+        return found
+
     def _leaks(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """A row for every stretch that leaks: the document's key, ``item_id`` and the best ``similarity`` there."""
-        shares = self._shingle_shares(self._items())
-        stretches = self._nominate(documents.select(*document_key(key, text), _words(text)), shares)
+        """A row for every stretch that leaks: the document's key, the ``item`` and the best ``similarity`` there."""
         place = ["id", "version", "item", "first"]
-        shingles = stretches.select(*place, F.posexplode(self._shingles()).alias("start", "shingle"))
-        shared = lookup(shingles, shares, ["item", "shingle"]).where(F.col("share").isNotNull())
+        nominated = [materialize(_stretches(windows)) for windows in self.close_windows(documents, key, text)]
+        stretches = nominated[0] if len(nominated) == 1 else union_all(nominated).distinct()
+        shingles = stretches.select(*place, "length", F.posexplode(self._shingles()).alias("start", "shingle"))
+        shared = lookup(shingles, self._shares, ["item", "shingle"]).where(F.col("share").isNotNull())
         return self._best_passages(shared, place).where(F.col("similarity") >= self.min_similarity)
 
     def _best_passages(self, shared: DataFrame, place: list[str]) -> DataFrame:
@@ -82,64 +126,78 @@ class Decontaminator:
         start, share = F.col("start"), F.col("share")
         # A shingle counts from when the passage takes it in, or loses its previous occurrence, until it is left behind.
         previous = F.lag(start).over(Window.partitionBy(*place, "shingle").orderBy(start))
-        enters = F.greatest(start + self.shingle_words - F.col("passage_words"), previous + 1)
+        enters = F.greatest(start + self._span() - _passage_words(), previous + 1)
         changes = F.stack(F.lit(2), F.col("enters"), share, start + 1, -share).alias("at", "change")
-        steps = shared.repartition(*place).withColumn("enters", enters).select(*place, "item_id", changes)
+        steps = shared.repartition(*place).withColumn("enters", enters).select(*place, changes)
         held = steps.withColumn("held", F.sum("change").over(Window.partitionBy(*place).orderBy("at")))
-        similarity = F.round(F.max("held"), _DIGITS).alias("similarity")
-        return held.groupBy(*place).agg(F.max("item_id").alias("item_id"), similarity)
+        return held.groupBy(*place).agg(F.round(F.max("held"), _DIGITS).alias("similarity"))
 
+    @cached_property
     def _items(self) -> DataFrame:
-        """The distinct items that are long enough to search for, each with its ``words``."""
-        item_id = col(self.item_key)
-        items = self.benchmark.select(
-            F.xxhash64(item_id, col(self.item_text)).alias("item"), item_id.alias("item_id"), _words(self.item_text)
+        """Every ``item_id`` that has any ``words``, with their number as ``length`` and their hash as ``item``."""
+        items = self.benchmark.select(col(self.item_key).alias("item_id"), _words(self.item_text))
+        named = items.withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
+        return materialize(named.where("length > 0").distinct())
+
+    def _item_shingles(self) -> DataFrame:
+        items = self._items.drop("item_id").distinct()
+        return items.select("item", F.posexplode(self._shingles()).alias("start", "shingle"))
+
+    @cached_property
+    def _shares(self) -> DataFrame:
+        """Each distinct ``shingle``'s ``share`` of its ``item``'s total weight."""
+        shingles = self._item_shingles().drop("start").distinct()
+        weights = shingles.groupBy("shingle").agg(F.pow(F.count("*"), -2).alias("weight"))
+        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
+        return materialize(shingles.join(weights, "shingle").select("item", "shingle", share.alias("share")))
+
+    def _telling_parts(self) -> DataFrame:
+        """The ``words`` of each unbroken run of an item's heavier shingles, which is usually the whole item.
+
+        The lighter ones together fall short of a leak. ``intact_words`` is the length that a leak
+        keeps in one piece, since every break but the first costs it the shingles that span the break.
+        """
+        item, is_light = Window.partitionBy("item"), F.col("with_lighter") < self.min_similarity - 10**-_DIGITS
+        summed = self._shares.withColumn("with_lighter", F.sum("share").over(item.orderBy("share")))
+        light = F.sum(F.when(is_light, F.col("share")).otherwise(0.0)).over(item)
+        heavy = summed.withColumn("needed", (self.min_similarity - light) / (1 - light)).where(~is_light)
+        placed = heavy.join(self._item_shingles(), ["item", "shingle"])
+        numbered = placed.withColumn("run", F.col("start") - F.row_number().over(item.orderBy("start")))
+        runs = numbered.groupBy("item", "needed", "run").agg(
+            F.expr("min(start) AS first"), F.expr("count(*) AS shingles"), F.expr("sum(share) / max(share) AS worth")
         )
-        return materialize(items.where(F.size("words") >= self.shingle_words).distinct())
-
-    def _nominate(self, documents: DataFrame, shares: DataFrame) -> DataFrame:
-        """The distinct stretches, as ``words`` from word ``first`` on, around a fingerprint of an ``item``."""
-        size = min(self.shingle_words, WINDOW_SIZES[-1])
-        indexed = materialize(self._item_windows(shares, size))
-        passes = max(1, math.ceil(indexed.count() / self.index_rows))
-
-        probes = window_fingerprints(documents, [size], stride=1)
-        # Of passage-sized tiles, the window's own and its two neighbours cover every passage that holds the window.
-        tile = F.col("passage_words")
-        first = F.greatest(F.col("start") - F.col("start") % tile - tile, F.lit(0))
-        stretch = F.slice("words", first + 1, 3 * tile)
-        nominated = []
-        for number in range(passes):
-            part = indexed.where(F.pmod(F.xxhash64("item", "fingerprint"), F.lit(passes)) == number)
-            met = probes.join(F.broadcast(part), "fingerprint")
-            found = met.select("id", "version", "item", first.alias("first"), stretch.alias("words"))
-            nominated.append(materialize(found.distinct()))
-        return nominated[0] if passes == 1 else union_all(nominated).distinct()
-
-    def _item_windows(self, shares: DataFrame, size: int) -> DataFrame:
-        """A window for each of an item's heaviest shingles, until the rest together fall short of a leak."""
-        # Among equals, long words are the least likely to turn up by chance.
-        by_weight = Window.partitionBy("item").orderBy("share", F.length("shingle"), "shingle")
-        summed = shares.withColumn("with_lighter", F.sum("share").over(by_weight))
-        needed = summed.where(F.col("with_lighter") >= self.min_similarity - 10**-_DIGITS)
-        shingles = needed.select("item", "passage_words", F.split("shingle", " ").alias("words"))
-        windows = window_fingerprints(shingles, [size], stride=self.shingle_words)
-        return windows.select("item", "passage_words", "fingerprint")
+        held, lost = F.col("needed") * F.col("worth"), (1 - F.col("needed")) * F.col("worth")
+        pieces = F.greatest(1 + F.floor(F.round(lost / max(self.shingle_words - 1, 1), _DIGITS)), F.lit(2))
+        intact = F.greatest(F.ceil(F.round(held / pieces, _DIGITS)), F.lit(1)) + self._span() - 1
+        words = F.slice("words", F.col("first") + 1, (F.col("shingles") + self._span() - 1).cast("int"))
+        worded = runs.join(self._items.drop("item_id").distinct(), "item")
+        return worded.select("item", "length", words.alias("words"), intact.cast("int").alias("intact_words"))
+
+    def _span(self) -> Column:
+        """The words in a shingle of an item of that ``length``."""
+        return F.least("length", F.lit(self.shingle_words))
 
     def _shingles(self) -> Column:
         """The shingles of ``words``, in their order."""
-        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - self.shingle_words, F.lit(0)))
-        steps = range(self.shingle_words)
-        return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get("words", start + k) for k in steps)))
-
-    def _shingle_shares(self, items: DataFrame) -> DataFrame:
-        """Each distinct shingle's ``share`` of its item's total weight, and the item's ``passage_words``."""
-        about = ["item", "item_id", "passage_words"]
-        sized = items.withColumn("passage_words", F.size("words") + 2 * _MARGIN)
-        shingles = sized.select(*about, F.explode(F.array_distinct(self._shingles())).alias("shingle"))
-        weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
-        return materialize(shingles.join(weights, "shingle").select(*about, "shingle", share.alias("share")))
+
+        def shingle(start: Column) -> Column:
+            words = (F.when(F.col("length") > k, F.get("words", start + k)) for k in range(self.shingle_words))
+            return F.concat_ws(" ", *words)
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - self._span(), F.lit(0))), shingle)
+
+
+def _passage_words() -> Column:
+    return F.col("length") + 2 * _MARGIN
+
+
+def _stretches(windows: DataFrame) -> DataFrame:
+    """The distinct stretches around some windows, as ``words`` from word ``first`` on."""
+    # Of passage-sized steps, the window's own and its two neighbours cover every passage that holds the window.
+    step = _passage_words()
+    first = F.greatest(F.col("start") - F.col("start") % step - step, F.lit(0))
+    stretch = F.slice("words", first + 1, 3 * step)
+    return windows.select("id", "version", "item", "length", first.alias("first"), stretch.alias("words")).distinct()
 
 
 def _words(text: str) -> Column:

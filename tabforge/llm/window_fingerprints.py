@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tabforge.functions.columns import constant
 from tabforge.llm.columns import computed_once
 
-# Sizes are odd, so that no bit is ever tied.
-WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 29, 35, 41, 47, 53, 59, 63)
+# These sizes are odd, so that no bit is ever tied. In a window of another size, a tied bit is set.
+WINDOW_SIZES = (5, 7, 11, 15, 19, 23, 29, 35, 41, 47, 53, 59, 63)
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _EACH_BYTE = 0x0101010101010101
@@ -58,15 +58,17 @@ def _extend(windows: DataFrame, counted: int, size: int) -> DataFrame:
     return loaded.selectExpr(*carried, *sums).selectExpr("*", f"explode(array({majority})) AS fingerprint_{size}")
 
 
-def with_block_keys(windows: DataFrame, radius: int = 0) -> DataFrame:
+def with_block_keys(windows: DataFrame, radius: int = 0, own_radius: str | None = None) -> DataFrame:
     """Repeat each window under a ``block_key`` for each 16-bit block of its fingerprint and the block's near variants.
 
     Two fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits
     of some block. So if one side is keyed with that radius and the other with none, all windows of
-    one size within the radius share a key.
+    one size within the radius share a key. A column ``own_radius`` may lower the radius row by row.
     """
     variants = F.explode(constant(_bit_flips(radius), "array<bigint>")) if radius >= _BLOCKS else F.lit(0)
     blocks = windows.withColumn("block", F.explode(F.lit(list(range(_BLOCKS))))).withColumn("flips", variants)
+    if own_radius is not None:
+        blocks = blocks.where(F.bit_count("flips") * _BLOCKS <= F.col(own_radius))
     return blocks.withColumn("block_key", _block_key()).drop("block", "flips")
 
 
