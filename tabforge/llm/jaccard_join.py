@@ -1,6 +1,6 @@
 """An exact Jaccard self-join of word shingles over a forest of signature trees.
 
-Equal sets count once. The others are gathered in *groves* of sets that hold the same rare shingle,
+Equal sets count once. The others are gathered in *groves* of sets with the same anchor shingle,
 and a grove is cut into *trees* of bounded size. The traversal descends from pairs of groves to pairs
 of trees by joins, and from there to pairs of sets inside tasks (see ``signature_trees``). At every
 level, a pair is dropped if the most that its sets can overlap is too little for their sizes.
@@ -10,21 +10,21 @@ bit, and only for each set's *prefix*: so many of its rarest shingles that the p
 sets have several in common (Wang, Li and Feng 2012). Nodes without a common bit thus never meet.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.limits import SHUFFLE_PARTITIONS
+from tabforge.llm.arrays import slices_by_size
 from tabforge.llm.columns import TextKernel, document_key, map_texts, stored_in_shares, whole_text
 from tabforge.llm.components import connected_components
-from tabforge.llm.shingle_sets import ShingleOrder, rarest_first, set_name, shingle_sets
+from tabforge.llm.shingle_sets import ShingleOrder, order_shingles, rarest_first, set_name, shingle_sets
 from tabforge.llm.signature_trees import Traversal, build_tree, leaves_of
 from tabforge.llm.verdicts import with_verdicts
 from tabforge.operators.joins import lookup
@@ -36,6 +36,9 @@ _EXTRA_ONE_IN = 24
 # What a set weighs in a tree beside its shingles. This bounds the leaves of a tree of tiny sets.
 _LEAF_WEIGHT = 128
 
+_ROWS_PER_BATCH = 10_000
+_OUTLINE = "struct<set: bigint, size: bigint, anchor: bigint, prefix: array<bigint>>"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -67,12 +70,13 @@ class JaccardJoin:
         With ``count_links``, ``n_links`` is the number of other rows that the row is linked with. Every
         pair of different near copies then has to be compared, which the components alone do not need.
         """
-        order = ShingleOrder.of(documents, text, self.shingle_words, self.common_shingles)
-        outlined = documents.select(*document_key(key, text), self._outline(text, order).alias("outline"))
+        order = order_shingles(documents, text, self.shingle_words, self.common_shingles)
+        outline = map_texts(text, partial(_outliner, order, self.shingle_words, self.percent), _OUTLINE)
+        outlined = documents.select(*document_key(key, text), outline.alias("outline"))
         rows = materialize(outlined.select("id", "version", "outline.*"))
         sets, _ = stored_in_shares(self._distinct_sets(rows))
         texts = documents.select(*document_key(key, text), whole_text(text).alias("text"))
-        links = self._links(self._with_shingles(sets.where("may_link"), texts, order), count_links)
+        links = self._links(sets.where("may_link"), rows.select("id", "version", "prefix"), texts, count_links)
 
         labels = connected_components(links.where("set != root").select("set", "root")).toDF("set", "component")
         grouped = sets.join(labels, "set", "left").where("copies > 1 OR component IS NOT NULL")
@@ -85,96 +89,71 @@ class JaccardJoin:
         verdicts = counted.selectExpr("set", "leader", "copies - 1 + nvl(links, 0) AS links")
         return lookup(rows.drop("prefix"), verdicts, ["set"]).select(*columns, F.expr("nvl(links, 0) n_links"))
 
-    def _outline(self, text: str, order: ShingleOrder, with_shingles: bool = False) -> Column:
-        """A struct of the name of the text's ``set``, its ``size``, its ``prefix`` and, if asked, all ``shingles``."""
-        lists = ["prefix", "shingles"] if with_shingles else ["prefix"]
-
-        def make_kernel() -> TextKernel:
-            table = order.table()
-
-            def outline(texts: pa.StringArray) -> pa.StructArray:
-                sets = list(shingle_sets(texts, self.shingle_words))
-                prefixes = [rarest_first(own, table, self._prefix_length(len(own))) for own in sets]
-                fields = [pa.array(map(measure, sets), pa.int64()) for measure in (set_name, len)]
-                fields += [pa.array(arrays, pa.list_(pa.int64())) for arrays in (prefixes, sets)[: len(lists)]]
-                return pa.StructArray.from_arrays(fields, ["set", "size", *lists])
-
-            return outline
-
-        arrays = ", ".join(f"{name}: array<bigint>" for name in lists)
-        return map_texts(text, make_kernel, f"struct<set: bigint, size: bigint, {arrays}>")
-
-    def _prefix_length(self, size: int) -> int:
-        return size * (100 - self.percent) // 100 + 1 + size * self.percent // (100 * _EXTRA_ONE_IN)
-
     def _least_in_common(self, smaller_size: str) -> str:
         """SQL for how many shingles the prefixes of two linked sets share at least."""
         return f"(1 + ({smaller_size}) * {self.percent} DIV {100 * _EXTRA_ONE_IN})"
 
     def _distinct_sets(self, rows: DataFrame) -> DataFrame:
-        """Per ``set``: its ``copies``, their first ``holder``, and whether it ``may_link`` with any other set at all."""
+        """Per ``set``: its ``copies``, their first ``holder``, and whether it ``may_link`` with any other at all."""
         holders = rows.select("set", F.explode("prefix").alias("token")).groupBy("token")
         sole = holders.agg(F.expr("IF(min(set) = max(set), min(set), NULL) AS set")).where("set IS NOT NULL")
         unshared = sole.groupBy("set").agg(F.count("*").alias("unshared"))
-        sets = rows.where("size > 0").groupBy("set", "size", F.size("prefix").alias("listed")).agg(
+        sets = rows.where("size > 0").groupBy("set", "size", "anchor", F.size("prefix").alias("listed")).agg(
             F.count("*").alias("copies"), F.expr("min(struct(id IS NULL AS nameless, id, version)) AS holder")
         )
         needed = self._least_in_common(f"size * {self.percent} DIV 100")
         may_link = f"listed - nvl(unshared, 0) >= {needed} AS may_link"
-        return sets.join(unshared, "set", "left").selectExpr("set", "copies", "holder", may_link)
-
-    def _with_shingles(self, sets: DataFrame, texts: DataFrame, order: ShingleOrder) -> DataFrame:
-        """Store these sets with all their ``shingles``. The texts of the others stay where they are."""
-        wanted = sets.select("holder.id", "holder.version", "copies")
-        found = with_verdicts(texts, wanted, ["id", "version"]).where("copies > 0").dropDuplicates(["id", "version"])
-        outlined = found.select("copies", self._outline("text", order, with_shingles=True).alias("outline"))
-        return materialize(outlined.select("copies", "outline.*"))
+        return sets.join(unshared, "set", "left").selectExpr("set", "size", "anchor", "copies", "holder", may_link)
 
-    def _links(self, sets: DataFrame, count_links: bool) -> DataFrame:
+    def _links(self, sets: DataFrame, prefixes: DataFrame, texts: DataFrame, count_links: bool) -> DataFrame:
         """Rows of a ``set``, a ``root`` that it is connected to and some of its ``links``. Together they tell all."""
-        bits = sets.selectExpr("set", "size", "posexplode(prefix) AS (place, token)")
-        holders = materialize(bits.groupBy("token").count().where("count > 1"))
-        bits, _ = stored_in_shares(lookup(bits, holders, ["token"], math.inf, holders).where("count > 1"), 500_000)
-        # Sets that crowd one shingle become one grove, and so are traversed as trees instead of being paired.
-        homes = bits.groupBy("set", "size").agg(F.expr("max(struct(count, token)).token AS grove"))
-        placed, early = self._in_trees(homes.withColumn("is_united", F.lit(False))), None
-
+        placed, early = self._in_trees(sets.selectExpr("*", "anchor AS grove", "false AS is_united")), None
         crowded = placed.where("trees > 1")
         if not count_links and not crowded.isEmpty():
             # Two different cuts of a crowded grove connect most of its near copies, with linear work.
-            cuts = crowded.select("set", F.explode(F.array(_tree(cut=0), _tree(cut=1))).alias("tree"))
-            early = self._traverse(cuts.withColumn("meeting", F.col("tree")), sets, count_links)
+            cuts = crowded.withColumn("tree", F.explode(F.array(_tree(cut=0), _tree(cut=1))))
+            early = self._traverse(cuts.withColumn("meeting", F.col("tree")), texts, count_links)
             placed = self._in_trees(self._with_united_groves(placed, early))
 
-        meetings = self._tree_pairs(bits.join(placed.drop("size"), "set")).select(
+        inhabited = placed.where("NOT is_united").groupBy("tree").count().where("count > 1")
+        pairs = self._tree_pairs(placed, prefixes).union(inhabited.select("tree", "tree"))
+        meetings = pairs.select(
             F.xxhash64("node", "partner").alias("meeting"),
             F.explode(F.array_distinct(F.array("node", "partner"))).alias("tree"),
         )
-        links = self._traverse(meetings.join(placed.select("set", "tree"), "tree"), sets, count_links)
+        links = self._traverse(meetings.join(placed, "tree"), texts, count_links)
         return links if early is None else links.unionByName(early)
 
     def _in_trees(self, members: DataFrame) -> DataFrame:
-        """Deal the sets of each ``grove`` among as many ``trees`` as their weight calls for."""
-        members, _ = stored_in_shares(members.select("set", "size", "grove", "is_united"))
+        """Deal the sets of each ``grove`` among as many ``trees`` as their weight calls for, and store them."""
+        members = members.select("set", "size", "copies", "holder", "grove", "is_united")
         trees = F.ceil(F.sum(F.col("size") + _LEAF_WEIGHT) / self.tree_shingles).alias("trees")
         counted = lookup(members, members.groupBy("grove").agg(trees).where("trees > 1"), ["grove"])
-        return counted.na.fill(1, ["trees"]).withColumn("tree", _tree(cut=0))
+        return stored_in_shares(counted.na.fill(1, ["trees"]).withColumn("tree", _tree(cut=0)))[0]
 
     def _with_united_groves(self, placed: DataFrame, links: DataFrame) -> DataFrame:
         """Make each large component a grove of its own, whose trees need not meet each other."""
         labels = connected_components(links.select("set", "root")).toDF("set", "component")
-        labelled = placed.join(labels, "set", "left")
+        labelled, _ = stored_in_shares(placed.join(labels, "set", "left"))
         weights = labelled.groupBy("component").agg(F.sum(F.col("size") + _LEAF_WEIGHT).alias("weight"))
         large = weights.where(f"component IS NOT NULL AND 4 * weight > {self.tree_shingles}")
         is_large = F.col("weight").isNotNull()
         grove = F.when(is_large, F.col("component")).otherwise(F.col("grove"))
         return lookup(labelled, large, ["component"]).withColumns({"grove": grove, "is_united": is_large})
 
-    def _tree_pairs(self, bits: DataFrame) -> DataFrame:
-        """The pairs ``node`` and ``partner`` of trees, equal ones too, that their signatures cannot rule out."""
-        leaves = bits.selectExpr("*", "0 AS forest", "size smallest", "size largest", "size - place reach", "1 AS sets")
+    def _tree_pairs(self, placed: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """The pairs ``node`` and ``partner`` of different trees that their signatures cannot rule out."""
+        about = placed.select("holder.id", "holder.version", "size", "grove", "tree", "is_united")
+        bits = with_verdicts(prefixes, about, ["id", "version"]).where("size > 0").select("*", F.posexplode("prefix"))
+        leaves = bits.selectExpr(
+            "col AS token", "grove", "tree", "is_united", "size AS smallest", "size AS largest", "size - pos AS reach"
+        )
+        # Most bits are set in a single tree, or within a grove that is connected already, and bring no two together.
+        unit = "IF(is_united, grove, tree)"
+        spanning = leaves.groupBy("token").agg(F.expr(f"min({unit}) != max({unit}) AS spans")).where("spans")
+        useful = with_verdicts(leaves, spanning, ["token"]).where("spans").withColumn("forest", F.lit(0))
         levels, pairs = ["forest", "grove", "tree"], None
-        roots, _ = stored_in_shares(_combined(leaves, *levels), 500_000)
+        roots, _ = stored_in_shares(_combined(useful, *levels))
         for parent, node in pairwise(levels):
             nodes = _combined(roots, F.col(parent).alias("parent"), F.col(node).alias("node"))
             if pairs is None:
@@ -191,7 +170,7 @@ class JaccardJoin:
         The first shingle that linked sets share is in both prefixes. They overlap by no more than
         its ``reach``, the number of a set's shingles from that one on.
         """
-        is_due = "a.parent != b.parent OR a.node < b.node OR a.node = b.node AND a.sets > 1 AND NOT a.is_united"
+        is_due = "a.parent != b.parent OR a.node < b.node OR a.node = b.node AND a.parts > 1 AND NOT a.is_united"
         sizes_fit = f"100 * least(a.largest, b.largest) >= {self.percent} * greatest(a.smallest, b.smallest)"
         can_overlap = f"{100 + self.percent} * least(a.reach, b.reach) >= {self.percent} * (a.smallest + b.smallest)"
         needed = self._least_in_common("min(least(a.smallest, b.smallest))")
@@ -199,23 +178,62 @@ class JaccardJoin:
         judged = pairs.agg(F.expr(f"count(*) >= {needed} AND any({can_overlap}) AS may_link"))
         return judged.where("may_link").drop("may_link")
 
-    def _traverse(self, visits: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
-        """Send each ``set`` to its ``meeting`` of one or two trees, and store the links that are found there."""
-        loaded = visits.join(sets, "set").select("meeting", "tree", "set", "copies", "shingles")
+    def _traverse(self, visits: DataFrame, texts: DataFrame, count_links: bool) -> DataFrame:
+        """Send one text of each ``set`` to its ``meeting`` of one or two trees, and store the links found there.
+
+        The texts of sets without a visit stay where they are.
+        """
+        visits, _ = stored_in_shares(visits.select("meeting", "tree", "set", "copies", "holder.id", "holder.version"))
+        wanted = with_verdicts(texts, visits.select("id", "version", "set").distinct(), ["id", "version"])
+        loaded = wanted.where("set IS NOT NULL").select("set", "text").dropDuplicates(["set"]).join(visits, "set")
+        gathered = loaded.repartition(SHUFFLE_PARTITIONS.of(texts), "meeting").sortWithinPartitions("meeting", "set")
+        members = gathered.select("meeting", "tree", "set", "copies", "text")
+        meet = partial(_meet, shingle_words=self.shingle_words, percent=self.percent, count_links=count_links)
+        return stored_in_shares(members.mapInArrow(meet, "set bigint, root bigint, links bigint"))[0]
 
-        def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, members in groupby(_members(batches), itemgetter(0)):
-                _, trees, names, copies, shingles = zip(*members)
-                leaves = leaves_of(shingles)
-                roots = [build_tree([leaf for leaf in leaves if trees[leaf.member] == own]) for own in sorted({*trees})]
-                traversal = Traversal(len(names), self.percent, copies if count_links else None)
-                (traversal.within if len(roots) == 1 else traversal.between)(*roots)
-                connected = [names[traversal.root_of(member)] for member in range(len(names))]
-                yield pa.record_batch({"set": names, "root": connected, "links": traversal.links})
 
-        gathered = loaded.repartition(SHUFFLE_PARTITIONS.of(sets), "meeting").sortWithinPartitions("meeting", "set")
-        found = gathered.mapInArrow(traverse, "set bigint, root bigint, links bigint")
-        return stored_in_shares(found.where("set != root OR links > 0"))[0]
+def _outliner(order: ShingleOrder, shingle_words: int, percent: int) -> TextKernel:
+    """Gives each text the name of its ``set``, and that set's ``size``, ``anchor`` and ``prefix``."""
+    table = order.table()
+
+    def prefix_length(size: int) -> int:
+        return size * (100 - percent) // 100 + 1 + size * percent // (100 * _EXTRA_ONE_IN)
+
+    def outline(texts: pa.StringArray) -> pa.StructArray:
+        sets = list(shingle_sets(texts, shingle_words))
+        prefixes, anchors = zip(*(rarest_first(own, table, prefix_length(len(own))) for own in sets))
+        numbers = (pa.array(values, pa.int64()) for values in (map(set_name, sets), map(len, sets), anchors))
+        fields = [*numbers, pa.array(prefixes, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["set", "size", "anchor", "prefix"])
+
+    return outline
+
+
+def _meet(
+    batches: Iterator[pa.RecordBatch], shingle_words: int, percent: int, count_links: bool
+) -> Iterator[pa.RecordBatch]:
+    meetings = groupby(_members(batches, shingle_words), itemgetter(0))
+    links = (row for _, members in meetings for row in _link(members, percent, count_links))
+    for rows in batched(links, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*rows))), ["set", "root", "links"])
+
+
+def _members(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple]:
+    """The rows as tuples, with the shingles in place of the text."""
+    for *numbers, texts in (batch.columns for batch in batches):
+        sets = (own for part in slices_by_size(texts) for own in shingle_sets(part, shingle_words))
+        yield from zip(*(column.to_pylist() for column in numbers), sets)
+
+
+def _link(members: Iterator[tuple], percent: int, count_links: bool) -> Iterator[tuple[int, int, int]]:
+    """Build and traverse the one or two trees of a meeting."""
+    _, trees, names, copies, sets = zip(*members)
+    leaves, traversal = leaves_of(sets), Traversal(len(sets), percent, copies if count_links else None)
+    roots = [build_tree([leaf for leaf in leaves if trees[leaf.member] == own]) for own in sorted({*trees})]
+    (traversal.within if len(roots) == 1 else traversal.between)(*roots)
+    for member, links in enumerate(traversal.links):
+        if links or traversal.root_of(member) != member:
+            yield names[member], names[traversal.root_of(member)], links
 
 
 def _tree(cut: int) -> Column:
@@ -224,16 +242,10 @@ def _tree(cut: int) -> Column:
 
 
 def _combined(bits: DataFrame, *node: str | Column) -> DataFrame:
-    """The signatures of coarser nodes: a row per bit, with the range of sizes of the sets that have it."""
+    """The signatures of coarser nodes: a row per bit, with the number and size range of the parts that have it."""
     return bits.groupBy("token", "is_united", *node).agg(
         F.expr("min(smallest) AS smallest"),
         F.expr("max(largest) AS largest"),
         F.expr("max(reach) AS reach"),
-        F.expr("sum(sets) AS sets"),
+        F.expr("count(*) AS parts"),
     )
-
-
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    for batch in batches:
-        *numbers, shingles = batch.columns
-        yield from zip(*(column.to_pylist() for column in numbers), shingles.to_numpy(zero_copy_only=False))

@@ -62,15 +62,6 @@ class ShingleOrder:
     shingles: np.ndarray
     magnitudes: np.ndarray
 
-    @classmethod
-    def of(cls, documents: DataFrame, text: str, shingle_words: int, count: int) -> "ShingleOrder":
-        """Count over all documents. Tasks pass on only what repeats among a few million shingles at a time."""
-        texts = documents.select(whole_text(text))
-        repeats = texts.mapInArrow(partial(_repeats, shingle_words=shingle_words), "shingle bigint, sets bigint")
-        totals = repeats.groupBy("shingle").agg(F.log2(F.sum("sets")).cast("tinyint").alias("magnitude"))
-        common = totals.orderBy(F.desc("magnitude"), "shingle").limit(count).toArrow()
-        return cls(*(column.to_numpy() for column in common.columns))
-
     def table(self) -> np.ndarray:
         """The magnitudes by the last bits of their shingles, for :func:`rarest_first`."""
         table = np.zeros(1 << _CELL_BITS, np.int8)
@@ -78,9 +69,24 @@ class ShingleOrder:
         return table
 
 
-def rarest_first(shingles: np.ndarray, table: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` of some sorted shingles in the order of a :meth:`ShingleOrder.table`; ties go by hash."""
-    return shingles[table[shingles & len(table) - 1].argsort(kind="stable")[:count]]
+def order_shingles(documents: DataFrame, text: str, shingle_words: int, count: int) -> ShingleOrder:
+    """Count over all documents. Tasks pass on only what repeats among a few million shingles at a time."""
+    texts = documents.select(whole_text(text))
+    repeats = texts.mapInArrow(partial(_repeats, shingle_words=shingle_words), "shingle bigint, sets bigint")
+    totals = repeats.groupBy("shingle").agg(F.log2(F.sum("sets")).cast("tinyint").alias("magnitude"))
+    common = totals.orderBy(F.desc("magnitude"), "shingle").limit(count).toArrow()
+    return ShingleOrder(*(column.to_numpy() for column in common.columns))
+
+
+def rarest_first(shingles: np.ndarray, table: np.ndarray, count: int) -> tuple[np.ndarray, int | None]:
+    """The first ``count`` of some sorted shingles by a :meth:`ShingleOrder.table`, ties by hash, and their anchor.
+
+    The anchor is the first of them that is as common as the last. Near copies mostly have the same
+    one, even where each begins with rarer shingles of its own.
+    """
+    magnitudes = table[shingles & len(table) - 1]
+    chosen = magnitudes.argsort(kind="stable")[:count]
+    return shingles[chosen], shingles[(magnitudes == magnitudes[chosen[-1]]).argmax()] if len(chosen) else None
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
