@@ -4,25 +4,30 @@ A tokenizer needs hundreds of bytes per token, so a huge text is encoded in over
 byte-level BPE tokenizer first splits text into pre-tokens, left to right and without looking back,
 and never merges across them. If two chunks both begin a pre-token at the same place, far enough
 from the first one's end, the first is therefore right up to that place and the second from it on.
-A text of a single chunk needs no offsets, and is encoded several times faster without them.
+A text of a single chunk needs no offsets. It is counted word by word, by the same tokenizer, since a
+blank after a visible character always begins a pre-token; a task remembers the words that it has counted.
 """
 
 import json
+import os
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
-import tiktoken
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
+from tabforge.llm.arrays import raw_bytes
 from tabforge.llm.columns import TextKernel, map_texts
-from tabforge.llm.pre_tokens import SPLIT_PATTERN
 from tabforge.llm.vocabulary_files import read_vocabulary
 
 # How far past its end the split pattern looks to delimit a pre-token, as in "'ll".
 _LOOKAHEAD = 3
 
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 1 << 19, 40
+
 
 def count_tokens(
     text: str | Column, tokenizer_file: str = "byte_bpe_50k.json", chunk_chars: int = 16_384, overlap: int = 64
@@ -32,23 +37,22 @@ def count_tokens(
     No special tokens are added, and the string of a special token inside a text counts as that one
     token. Where two chunks share no boundary, their ``overlap`` is doubled until they do, so the
     count depends on neither size. Only a single pre-token longer than a chunk is encoded at once.
+    Every row is counted alone, so repeated rows stay and an empty table gives an empty one.
     """
     if chunk_chars < 1 or overlap < 1:
         raise ValueError("chunk_chars and overlap must be positive")
     definition = read_vocabulary(tokenizer_file)
-    parsed = json.loads(definition)
-    guard, ranks = _unreliable_chars(parsed), _merge_ranks(parsed["model"])
-    special = {token["content"]: len(ranks) + number for number, token in enumerate(parsed["added_tokens"])}
+    guard = _unreliable_chars(json.loads(definition))
 
     def make_kernel() -> TextKernel:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # A post-processor could trim white space from the offsets.
         tokenizer.post_processor = None
-        ids_only = tiktoken.Encoding("ids", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        counter = ChunkedCounter(tokenizer, ids_only, chunk_chars, overlap, guard)
-        return lambda texts: pa.array(map(counter.count, texts.to_pylist()), pa.int64())
+        return ChunkedCounter(tokenizer, chunk_chars, overlap, guard).count_batch
 
     return map_texts(text, make_kernel, "bigint")
 
@@ -63,16 +67,6 @@ def _unreliable_chars(definition: dict) -> int:
     return _LOOKAHEAD + max((len(token["content"]) for token in added), default=0)
 
 
-def _merge_ranks(model: dict) -> dict[bytes, int]:
-    """The 256 bytes and then the result of each merge, numbered in that order."""
-    # The file spells a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    spelling = {256 + number: byte for number, byte in enumerate(hidden)}
-    merged = ("".join(pair).replace(" ", "").translate(spelling).encode("latin-1") for pair in model["merges"])
-    tokens = dict.fromkeys([*(bytes([byte]) for byte in range(256)), *merged])
-    return {token: rank for rank, token in enumerate(tokens)}
-
-
 class _Chunk:
     """The encoding of ``text[start:end]``, addressed by places in the whole text."""
 
@@ -98,15 +92,22 @@ class ChunkedCounter:
     """Counts a text's tokens chunk by chunk, trusting no boundary within ``guard`` characters of a cut."""
 
     tokenizer: Tokenizer
-    ids_only: tiktoken.Encoding
     chunk_chars: int
     overlap: int
     guard: int
+    _word_counts: dict[str, int] = field(default_factory=dict, init=False)
+
+    def count_batch(self, batch: pa.StringArray) -> pa.Int64Array:
+        """:meth:`count` for each of some texts, none of them null."""
+        spans_blanks = any(" " in token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        by_words = (pc.utf8_length(batch).to_numpy() <= self.chunk_chars) & (not spans_blanks)
+        counts = np.empty(len(batch), np.int64)
+        counts[by_words] = self._count_by_words(batch.filter(by_words))
+        counts[~by_words] = list(map(self.count, batch.filter(~by_words).to_pylist()))
+        return pa.array(counts)
 
     def count(self, text: str) -> int:
         """The number of tokens that encoding the text at once would give."""
-        if len(text) <= self.chunk_chars:
-            return len(self.ids_only.encode(text, allowed_special="all"))
         # ``settled`` plus a token's number in the current chunk is its number in the whole text.
         settled, overlap, cut = 0, self.overlap, self.chunk_chars
         current = _Chunk(self.tokenizer, text, 0, cut + overlap)
@@ -121,3 +122,24 @@ class ChunkedCounter:
                 overlap *= 2
                 current = _Chunk(self.tokenizer, text, current.start, cut + overlap)
         return settled + len(current)
+
+    def _count_by_words(self, texts: pa.StringArray) -> np.ndarray:
+        data, offsets = raw_bytes(texts)
+        # Visible ASCII, or the second byte of a character from U+00C0 to U+07FF, none of which is white space.
+        ends_visible = (data > 0x20) & (data < 0x7F) | (np.roll(data, 1) >= 0xC3) & (np.roll(data, 1) < 0xE0)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1], is_cut[offsets] = ends_visible[:-1] & (data[1:] == 0x20), True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        tokens = np.array(self._count_words(words.dictionary.to_pylist()), np.int64)[words.indices.to_numpy()]
+        return np.diff(np.append(0, tokens.cumsum())[np.searchsorted(cuts, offsets)])
+
+    def _count_words(self, words: list[str]) -> list[int]:
+        known = self._word_counts
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
+        unknown = [word for word in words if word not in known]
+        new = dict(zip(unknown, map(len, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
+        known.update((word, count) for word, count in new.items() if len(word) <= _REMEMBERED_CHARS)
+        return [new[word] if word in new else known[word] for word in words]
