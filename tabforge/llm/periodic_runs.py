@@ -43,22 +43,8 @@ class PeriodicRuns:
         if self.min_repeats < 2 or self.min_words < 2:
             raise ValueError("a run has at least two words and two periods")
 
-    def find(self, text: str | Column) -> Column:
-        """A struct of the text's ``runs`` and the ``collapsed`` text.
-
-        Runs may overlap. Each has a ``start``, ``length`` and ``period`` in words from 0, and they are
-        sorted by start, then period. The collapsed text lacks every word that some run holds after its
-        first period, and has one space between the others.
-        """
-        return map_texts(text, lambda: self.find_in_batch, _RESULT)
-
-    def report(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """One row per input row: the key, ``runs`` and ``collapsed``. Other columns of any name are ignored."""
-        searched = documents.select(col(key).alias("id"), self.find(text).alias("found"))
-        return searched.select(col("id").alias(key), "found.*")
-
     def find_in_batch(self, texts: pa.StringArray) -> pa.StructArray:
-        """:meth:`find` for a batch of texts, none of them null, which are searched end to end."""
+        """:func:`find_runs` for a batch of texts, none of them null, which are searched end to end."""
         words = split_words(texts)
         bounds, owner = words.offsets.to_numpy().astype(np.int64), pc.list_parent_indices(words).to_numpy()
         # No two texts share a code, so no run crosses from one into the next.
@@ -108,6 +94,24 @@ class PeriodicRuns:
         return ((starts[i], ends[i], period) for i in np.flatnonzero(self._is_long_enough(ends - starts, period)))
 
 
+def find_runs(text: str | Column, search: PeriodicRuns = PeriodicRuns()) -> Column:
+    """A struct of the text's ``runs`` and the ``collapsed`` text.
+
+    Runs may overlap. Each has a ``start``, ``length`` and ``period`` in words from 0, and they are
+    sorted by start, then period. The collapsed text lacks every word that some run holds after its
+    first period, and has one space between the others.
+    """
+    return map_texts(text, lambda: search.find_in_batch, _RESULT)
+
+
+def collapse_runs(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", search: PeriodicRuns = PeriodicRuns()
+) -> DataFrame:
+    """One row per input row: the key, ``runs`` and ``collapsed``. Other columns of any name are ignored."""
+    searched = documents.select(col(key).alias("id"), find_runs(text, search).alias("found"))
+    return searched.select(col("id").alias(key), "found.*")
+
+
 def _chains(found: np.ndarray, places: np.ndarray, ahead: int) -> np.ndarray:
     """Seeds: the start, end and distance of every unbroken chain of blocks that recur at the same distance."""
     size = len(found)

@@ -6,7 +6,6 @@ know yet is split like an unassigned one, however recent the ``regex`` package i
 """
 
 import sys
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ _SIGN, _LETTER, _DIGIT, _SPACE = range(4)
 class RunSplitter:
     """Finds the matches of :data:`SPLIT_PATTERN` from where the kind of character changes, for a batch at once."""
 
-    def __init__(self) -> None:
-        self._kinds = _character_kinds()
+    def __init__(self, character_kinds: np.ndarray) -> None:
+        self._kinds = character_kinds
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
         """The UTF-8 bytes of each text's pre-tokens. No text may be null."""
@@ -63,10 +62,10 @@ class RunSplitter:
 class PatternSplitter:
     """Finds the matches of any split pattern, text by text."""
 
-    def __init__(self, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, pattern: str, unknown_characters: str) -> None:
         self._pattern = regex.compile(pattern)
-        self._stand_ins = dict.fromkeys(map(ord, unknown_to_tiktoken()), _NEVER_ASSIGNED)
-        self._any_unknown = _character_class(unknown_to_tiktoken() or _NEVER_ASSIGNED)
+        self._stand_ins = dict.fromkeys(map(ord, unknown_characters), _NEVER_ASSIGNED)
+        self._any_unknown = _character_class(unknown_characters or _NEVER_ASSIGNED)
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
         """The UTF-8 bytes of each text's pre-tokens. No text may be null."""
@@ -80,11 +79,12 @@ class PatternSplitter:
 
 
 def pre_tokenizer_for(pattern: str) -> RunSplitter | PatternSplitter:
-    """The fastest splitter that gives this pattern's matches."""
-    return RunSplitter() if pattern == SPLIT_PATTERN else PatternSplitter(pattern)
+    """The fastest splitter that gives this pattern's matches. It carries its tables, so it can travel with a task."""
+    if pattern == SPLIT_PATTERN:
+        return RunSplitter(_character_kinds())
+    return PatternSplitter(pattern, unknown_to_tiktoken())
 
 
-@cache
 def unknown_to_tiktoken() -> str:
     """The letters and digits of the ``regex`` package that tiktoken takes for neither."""
     ours = regex.findall(_LETTER_OR_DIGIT, _all_characters())
@@ -94,7 +94,6 @@ def unknown_to_tiktoken() -> str:
     return "".join(sorted(set(ours) - set(bytes(probe.encode_ordinary("".join(ours))).decode())))
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point."""
     characters = _all_characters()

@@ -14,7 +14,7 @@ from tabforge.llm.decontamination import Decontaminator
 from tabforge.llm.jaccard_join import JaccardJoin
 from tabforge.llm.license_templates import FAMILIES, TEMPLATES
 from tabforge.llm.licenses import scan_licenses
-from tabforge.llm.periodic_runs import PeriodicRuns
+from tabforge.llm.periodic_runs import collapse_runs
 from tabforge.llm.quality_classifier import score_quality
 from tabforge.llm.quality_rules import QualityRules
 from tabforge.llm.secret_rules import GENERIC_RULES
@@ -181,7 +181,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the stretches that repeat periodically, and the text with each cut to its first period."""
-    return PeriodicRuns().report(DOCUMENTS.read(spark, data_dir))
+    return collapse_runs(DOCUMENTS.read(spark, data_dir))
 
 
 def summarise_runs(documents: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def summarise_runs(documents: DataFrame) -> DataFrame:
     def line(run: Column) -> Column:
         return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
 
-    found = PeriodicRuns().report(documents).withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger))
+    found = collapse_runs(documents).withColumn("best", F.aggregate("runs", F.get("runs", 0), stronger))
     return found.select(
         "doc_id",
         F.size("runs").cast("bigint").alias("n_runs"),

@@ -11,12 +11,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tabforge.llm.bpe import BytePairVocabulary, decode, encode
 from tabforge.llm.pair_merges import PairMerger, merge_bytes
 from tabforge.llm.perfect_hash import PerfectHash
-from tabforge.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter, RunSplitter, unknown_to_tiktoken
+from tabforge.llm.pre_tokens import SPLIT_PATTERN, pre_tokenizer_for, unknown_to_tiktoken
 from tabforge.llm.queries import token_count_report, token_round_trip
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.vocabulary_files import read_vocabulary
@@ -55,6 +55,17 @@ def test_counts_do_not_depend_on_the_chunks(spark, awkward_rows, count_at_once,
     assert found == Counter((key, count_at_once(text)) for key, text in awkward_rows)
 
 
+def test_short_and_long_texts_follow_the_merges_of_the_file(spark, tmp_path):
+    # A made-up tokenizer in which "abc" is a token, but never the result of merging its letters.
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), "bc", "ab", "abc"]
+    tokenizer = Tokenizer(models.BPE({t: i for i, t in enumerate(tokens)}, [("b", "c"), ("a", "b"), ("ab", "c")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "merges.json"))
+    rows = documents(spark, [(lines, "abc\n" * lines) for lines in (1, 4_096, 4_097)])
+    counts = rows.select("doc_id", count_tokens("text", str(tmp_path / "merges.json"))).collect()
+    assert dict(counts) == {1: 3, 4_096: 12_288, 4_097: 12_291}
+
+
 def test_a_tokenizer_that_cannot_be_spliced_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens("text", "word_bpe_49k.json")
@@ -80,7 +91,7 @@ def test_every_character_is_split_as_the_library_splits_it(library_ids, pattern)
 
 @pytest.fixture(scope="module")
 def splitters():
-    return RunSplitter(), PatternSplitter()
+    return pre_tokenizer_for(SPLIT_PATTERN), pre_tokenizer_for(f"(?:{SPLIT_PATTERN})")
 
 
 @settings(deadline=None, max_examples=500)
