@@ -2,6 +2,8 @@
 
 Every stage takes a session, what the stage before it kept, and the data folder. Its result is
 written as Parquet and read again, so a lost executor never repeats more than the stage at hand.
+All stages work on whole texts of any length, and turn an empty table into an empty one. They need
+only ``doc_id`` and ``text``; all but the last pass on the other columns, whatever their names.
 
     spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
@@ -37,8 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and ``n_chars`` brought up to date. Null texts stay as they are."""
-    redacted = SecretLedger(scratch_folder(spark, "ledger")).redact(docs)
+    """Keep every row, repeated ones too, with its secrets masked and any ``n_chars`` brought up to date.
+
+    Null and empty texts stay as they are. So do bare hexadecimal strings, which are mostly digests and long numbers.
+    """
+    redacted = SecretLedger(scratch_folder(spark, "ledger")).redact(docs, spared_kinds=["hex"])
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 

@@ -43,6 +43,13 @@ GENERIC_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A PEM block: its first line, headers and long lines of base64. Short ones count only where block or text end.
+_GAP, _BASE64 = r"(?:\s|\\[rn])*", "[A-Za-z0-9+/=]"
+_PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_GAP}(?:(?:Proc-Type|DEK-Info): [\w,-]+|{_BASE64}{{20,}}))*"
+    rf"(?:(?:{_GAP}{_BASE64})*{_GAP}-----END [A-Z ]+-----|{_GAP}{_BASE64}+$)?"
+)
+
 # The published shapes of common credentials.
 FORMAT_RULES = (
     SecretRule("bearer", r"\bBearer [A-Za-z0-9._~+/-]{20,}=*"),
@@ -50,7 +57,7 @@ FORMAT_RULES = (
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     # A header without the rest matches too but does not count, so a long run is read once, not from each "-eyJ" in it.
     SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,})?", group=1),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-[^-])*(?:-----END [A-Z ]+-----)?"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}"),
     SecretRule("url_password", r"://[^\s:/@]+:[^\s:/@]+@"),

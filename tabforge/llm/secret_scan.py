@@ -5,7 +5,7 @@ has been scanned with, and what they found. A run scans only the pairs that are
 however many paths or revisions hold the blob, and joins the findings back to all of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +31,8 @@ class SecretLedger:
     """A Parquet folder that remembers what has been scanned. It holds offsets, never the secrets.
 
     Each entry is complete in itself and entries are only ever added, so a run that fails half way,
-    or two runs at once, leave it valid. A null text is the empty blob. Repeated rows and null paths
-    are reported as they come.
+    or two runs at once, leave it valid. A null text is the empty blob, and texts of any length are
+    scanned whole. Repeated rows and null paths are reported as they come; an empty table gives an empty one.
     """
 
     folder: str
@@ -48,9 +48,17 @@ class SecretLedger:
         return found.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def redact(
-        self, versions: DataFrame, path: Sequence[str] = ("doc_id",), text: str = "text", mark: str = "[REDACTED]"
+        self,
+        versions: DataFrame,
+        path: Sequence[str] = ("doc_id",),
+        text: str = "text",
+        mark: str = "[REDACTED]",
+        spared_kinds: Collection[str] = (),
     ) -> DataFrame:
-        """All rows and columns, with each run of overlapping findings replaced by ``mark``. Null texts stay null."""
+        """All rows and columns, with each run of overlapping findings replaced by ``mark``. Null texts stay null.
+
+        Findings of the ``spared_kinds`` are recorded in the ledger, but left in the text.
+        """
         self._update(versions, path, text)
 
         @F.arrow_udf("string")
@@ -58,7 +66,8 @@ class SecretLedger:
             pairs = zip(texts.to_pylist(), findings.to_pylist())
             return pa.array([None if spans is None else _mask(body, spans, mark) for body, spans in pairs], pa.string())
 
-        found = with_verdicts(packed(versions, _blob(text)), self._findings(versions.sparkSession), ["blob"])
+        to_mask = self._findings(versions.sparkSession, spared_kinds)
+        found = with_verdicts(packed(versions, _blob(text)), to_mask, ["blob"])
         original = F.col("row")[text]
         affected = F.when(F.col("findings").isNotNull(), whole_text(original))
         redacted = found.select("row", F.coalesce(masked(affected, "findings"), original).alias("redacted"))
@@ -109,9 +118,10 @@ class SecretLedger:
 
         return matches("text", "done")
 
-    def _findings(self, spark: SparkSession) -> DataFrame:
+    def _findings(self, spark: SparkSession, spared_kinds: Collection[str] = ()) -> DataFrame:
         """The sorted findings of the current rules, for the blobs that have any."""
-        recorded = self.entries(spark).select("blob", F.inline("findings"))
+        spared = [rule.version for rule in self.rules if rule.kind in spared_kinds]
+        recorded = self.entries(spark).select("blob", F.inline("findings")).where(~F.col("rule").isin(spared))
         current = recorded.withColumn("rank", F.array_position(self._versions(), F.col("rule"))).where("rank > 0")
         kinds = F.lit([rule.kind for rule in dict.fromkeys(self.rules)]).cast("array<string>")
         findings = F.transform(

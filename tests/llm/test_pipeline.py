@@ -1,5 +1,8 @@
 """The corpus pipeline from end to end. The texts and the credential are made up."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,6 +43,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(decoded, "doc_id", "text", "lossless") == dict.fromkeys(expected, 1)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_rules", [3, 4, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("benchmark_decontamination", [1, 2, 4, 4, None]),
+        ("secret_scan", [1, 2, 3, 4, 4, None]),
+        ("byte_bpe", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, tmp_path, stage, kept):
+    item, harmless = prose(1, 20), f"{prose(2, 30)} 3.14159265358979323846 at commit {'0a1b2c3d' * 5}"
+    rows = [(1, None), (2, ""), (3, f"{prose(3, 60_000)} {item}"), (4, harmless), (4, harmless), (None, prose(4, 30))]
+    write_corpus(spark, tmp_path, [], [item])
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    if stage == "byte_bpe":
+        assert bag(result, "doc_id", "lossless") == Counter((key, True) for key in kept)
+    else:
+        assert result.columns == docs.columns
+        assert bag(result, "doc_id", "text") == Counter((key, dict(rows)[key]) for key in kept)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

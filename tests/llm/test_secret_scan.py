@@ -104,3 +104,18 @@ def test_the_command_line_keeps_its_ledger_where_it_is_told(spark, tiny_data, tm
     main(["secrets", "--data-dir", tiny_data, "--output-dir", str(tmp_path), "--ledger-dir", str(tmp_path / "ledger")])
     blobs = SecretLedger(str(tmp_path / "ledger")).entries(spark).count()
     assert 0 < blobs <= spark.read.parquet(str(tmp_path / "secrets")).count()
+
+
+def test_a_private_key_ends_with_its_base64_lines():
+    (rule,) = (rule for rule in RULES if rule.kind == "private_key")
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "bWFkZSB1cA+/" * 5
+    headers, story = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX}\n", f" starts a key {prose(1, 5_000)} {end}"
+    for secret, rest in [
+        (begin, story),
+        (f"{begin}\n{line}\n{line}", story),
+        (f"{begin}\r\n{line}\r\n{line[:7]}", ""),
+        (f"{begin}\n{headers}\n{line}\nZQ==\n{end}", story),
+        (rf"{begin}\n{line}\nZQ==\n{end}", '"}'),
+        (begin, " " * 300_000 + "."),
+    ]:
+        assert list(rule.spans(secret + rest)) == [(0, len(secret))]
