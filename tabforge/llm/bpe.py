@@ -3,6 +3,7 @@
 A batch of texts is split into pre-tokens, and each distinct one resolved once. A minimal perfect hash
 finds those that are whole tokens, without a Python step per word. The others are merged pair by
 pair, with a heap over a linked list of their bytes, in n log n steps even for a huge pre-token.
+Every row is coded alone, so repeated rows stay and an empty table gives an empty one.
 """
 
 import base64

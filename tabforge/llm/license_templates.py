@@ -42,9 +42,11 @@ FAMILIES = (
 NAMES = (
     LicenseTemplate("agpl", "[GNU Affero General Public License]"),
     LicenseTemplate("apache-2.0", "[Apache License, Version 2.0]"),
-    LicenseTemplate("apache-2.0", "[SPDX-License-Identifier: Apache-2.0]"),
+    LicenseTemplate("apache-2.0", "[Apache License 2.0]"),
+    LicenseTemplate("artistic", "[Artistic License]"),
     LicenseTemplate("bsd-2-clause", "[BSD 2-Clause]"),
     LicenseTemplate("bsd-3-clause", "[BSD 3-Clause]"),
+    LicenseTemplate("bsl-1.0", "[Boost Software License]"),
     LicenseTemplate("cc-by", "[Creative Commons Attribution]"),
     LicenseTemplate("cc-by-nc", "[CC BY-NC]"),
     LicenseTemplate("cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
@@ -52,14 +54,28 @@ NAMES = (
     LicenseTemplate("cc-by-sa", "[CC BY-SA]"),
     LicenseTemplate("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
     LicenseTemplate("cc0-1.0", "[CC0 1.0]"),
+    LicenseTemplate("cddl", "[Common Development and Distribution License]"),
+    LicenseTemplate("epl", "[Eclipse Public License]"),
+    LicenseTemplate("eupl", "[European Union Public Licence]"),
+    LicenseTemplate("gfdl", "[GNU Free Documentation License]"),
     LicenseTemplate("gpl-2.0", "[GNU General Public License], [version 2]", slack=10),
     LicenseTemplate("gpl-3.0", "[GNU General Public License], [version 3]", slack=10),
     LicenseTemplate("lgpl", "[GNU Lesser General Public License]"),
     LicenseTemplate("mit", "[MIT License]"),
-    LicenseTemplate("mit", "[SPDX-License-Identifier: MIT]"),
     LicenseTemplate("mpl-2.0", "[Mozilla Public License], v. [2.0]", slack=2),
 )
 
+# Common SPDX identifiers, which also stand for their "-only" and "-or-later" forms, and the GNU licences' short names.
+_SPDX = (
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 "
+    "EUPL-1.2 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0 OFL-1.1 Unlicense Zlib"
+)
+_SHORT = {"AGPLv3": "agpl-3.0", "GPLv2": "gpl-2.0", "GPLv3": "gpl-3.0", "LGPLv2.1": "lgpl-2.1", "LGPLv3": "lgpl-3.0"}
+IDENTIFIERS = (
+    *(LicenseTemplate(name.lower(), f"[SPDX-License-Identifier: {name}]") for name in _SPDX.split()),
+    *(LicenseTemplate(label, f"[{name}]") for name, label in _SHORT.items()),
+)
+
 # The granting sentences of licences that are often pasted without their name.
 NOTICES = (
     LicenseTemplate(
@@ -91,4 +107,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = FAMILIES + NAMES + NOTICES
+TEMPLATES = FAMILIES + NAMES + IDENTIFIERS + NOTICES

@@ -40,6 +40,7 @@ def scan_licenses(
     (from 0) and a ``score``: the IDF-weighted share of the template's words found there. Only words
     of a key phrase are indexed, so the index loses no match. A null or empty text has no words and
     no matches, repeated rows and null keys are reported as they come, and other columns are ignored.
+    Texts of any length are scanned whole, and an empty table gives an empty one.
     """
     words = F.array_remove(F.split(lower_ascii(whole_text(text)), SEPARATOR), "")
     rows = documents.select(col(key).alias("id"), F.explode(F.array(words)).alias("words"))

@@ -117,7 +117,8 @@ def score_quality(
 
     The score is the chance of label 1 and depends on the text alone, a null text scoring like an
     empty one. Labels that are null, or whose key is null or unknown, are ignored. A repeated label
-    counts once, and a document with both labels trains both classes. The text is read once.
+    counts once, and a document with both labels trains both classes. Each text is read once, whole at
+    any length. Other columns of any name are ignored, and an empty table gives an empty one.
     """
     measured = materialize(documents.select(col(key).alias("id"), text_statistics(text).alias("statistics")))
     known = labels.select(col(key).alias("id"), col(label).alias("label")).distinct()

@@ -45,7 +45,8 @@ class QualityRules:
     The ``dup`` shares leave out first occurrences, so a short text may say one sentence twice.
 
     A null or empty text measures 0 throughout and fails for too few words. Every row is judged
-    alone, so repeated rows, null keys and other columns make no difference.
+    alone, so repeated rows, null keys and other columns make no difference. Texts of any length are
+    measured whole, and an empty table gives an empty one.
     """
 
     min_words: int = 10

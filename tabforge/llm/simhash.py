@@ -97,7 +97,8 @@ class SimHashGroups:
     """Groups documents whose fingerprints are linked, directly or not, at ``max_distance`` bits or fewer.
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Rows with null or
-    repeated ids are grouped by their own text.
+    repeated ids are grouped by their own text, which counts whole at any length. Other columns may have
+    any name, and an empty table gives an empty one.
     """
 
     shingle_words: int = 3

@@ -36,7 +36,8 @@ def judge_urls(
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower
     case. A null URL or one without ``://`` has an empty host and path, and is blocked, like any
     URL without a host. Other URLs that no rule fits get a null ``rule`` and the ``default``.
-    Repeated rows and null keys are reported as they come, and other columns are ignored.
+    Repeated rows and null keys are reported as they come, and other columns are ignored. URLs of any
+    length are judged and returned whole, and an empty table gives an empty one.
     """
     rules = materialize(_canonical(rules))
     host, path = (F.regexp_extract(whole_text(url), _HOST_AND_PATH, group) for group in (1, 2))

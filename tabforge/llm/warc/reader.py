@@ -1,4 +1,4 @@
-"""Reading the records of compressed WARC archives.
+"""Reading the records of WARC archives.
 
 Spark's text source opens and decompresses each archive in one task, and streams it in pieces that
 end at blank lines. A task puts the pieces together again and frames records by their declared
@@ -35,7 +35,7 @@ _RECORDS = pa.schema(
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at ``path``.
+    """One row per record of the ``.warc.gz`` and ``.warc`` files at ``path``.
 
     The columns are the ``archive``'s file name, the header fields ``record_id``, ``record_type``,
     ``date``, ``target_uri``, ``concurrent_to`` (an array), ``refers_to`` and ``declared_digest``,
@@ -43,10 +43,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     transferred; any other block is all payload. A damaged or cut record fails the job.
     """
     pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode())
+    piece = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("piece")
+    named = pieces.select("_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start", piece)
     if any(not file.endswith(".gz") for file in pieces.inputFiles()):
-        raise ValueError(f"{path} holds files that are not compressed archives")
-    named = pieces.select("_metadata.file_name", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
-    return named.mapInArrow(_frame, from_arrow_schema(_RECORDS))
+        # Spark divides an uncompressed file between tasks, though only its start shows where records begin.
+        gathered = named.withColumn("place", F.monotonically_increasing_id()).repartition("file_path")
+        named = gathered.sortWithinPartitions("file_path", "file_block_start", "place")
+    return named.select("file_name", "piece").mapInArrow(_frame, from_arrow_schema(_RECORDS))
 
 
 def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,8 @@ def write_archives(
     Of rows with equal payloads of at least ``revisit_bytes``, the one with the largest key (then
     URL; null lowest) is the response and all others, even exact repeats of that row, revisit it. A
     null page is an empty payload, a null or empty URL is ``about:blank``, and a null key is left
-    out of the metadata. Other columns are ignored. Every record is compressed on its own.
+    out of the metadata. Other columns are ignored. Every record is compressed on its own, whatever its
+    size, and an empty table gives an archive without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(col(key).alias("key"), whole_text(url).alias("url"))

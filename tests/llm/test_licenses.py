@@ -52,6 +52,17 @@ def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):
     assert {m.label for m in scanned[3]} == {"gpl", "gpl-3.0"}
 
 
+def test_common_identifiers_and_names_are_known(spark):
+    named = {
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "released under GPLv3": "gpl-3.0",
+        "the Eclipse Public License v. 2.0": "epl",
+        "Distributed under the Boost Software License, Version 1.0": "bsl-1.0",
+    }
+    scanned = sorted(scan_licenses(documents(spark, enumerate(named))).collect())
+    assert [[match.label for match in row.matches] for row in scanned] == [[label] for label in named.values()]
+
+
 def test_the_report_is_right_and_neither_shuffles_nor_runs_python(spark, small_data):
     report = license_report(spark, small_data)
     assert not re.search("Exchange|Python|Arrow", plan_of(report))

@@ -1,6 +1,7 @@
 """Web archives: exact round trips, and records as other crawlers lay them out. All pages are made up."""
 
 import gzip
+import hashlib
 import random
 import zlib
 from collections import Counter
@@ -11,7 +12,7 @@ from tabforge.llm.queries import archive_round_trip, plain_sql
 from tabforge.llm.warc.captures import assemble_captures
 from tabforge.llm.warc.reader import read_records
 from tabforge.llm.warc.writer import write_archives
-from tabforge.runtime import small_table
+from tabforge.runtime import session_setting, small_table
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_matches_sql
 
@@ -52,6 +53,25 @@ def test_large_repeated_payloads_are_stored_once(any_spark, tmp_path):
     pages(any_spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     report = archive_round_trip(any_spark, str(tmp_path))
     assert_matches_sql(report.toArrow(), plain_sql("archive_round_trip"), str(tmp_path))
+    assert Counter(map(tuple, report.collect())) == Counter(plain_captures(rows))
+
+
+def plain_captures(rows):
+    stored = {}
+    for key, _, html in sorted(rows, key=lambda row: -1 if row[0] is None else row[0], reverse=True):
+        payload = (html or "").encode()
+        kind = "revisit" if payload in stored else "response"
+        yield key, len(payload), hashlib.sha1(payload).hexdigest(), kind, stored.get(payload)
+        if len(payload) >= 1000:
+            stored.setdefault(payload, key)
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1_000])
+def test_an_uncompressed_archive_is_read_whole_at_any_split_size(spark, tmp_path, split_bytes):
+    blocks = {f"<r{number}>": b"\r\n" * (number % 7) + b"x" * (number % 3) for number in range(60)}
+    (tmp_path / "a.warc").write_bytes(b"".join(record("resource", key[1:-1], block=b) for key, b in blocks.items()))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        assert dict(read_records(spark, str(tmp_path)).select("record_id", "payload").collect()) == blocks
 
 
 def test_records_are_joined_by_their_ids_in_either_direction_and_across_archives(any_spark, tmp_path):
