@@ -1,15 +1,18 @@
 """Reading comma-separated records and the cells in them, strictly and without trimming."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 # The spellings of a missing value in hand-made and exported CSV files.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
+MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for any line length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_STRICT_FIELD = rf'(?:{_OPENED}"|[^",]*+)'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -19,14 +22,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_record(line: Column) -> Column:
+def split_record(line: Column, bare_quotes: bool = False) -> Column:
     """The unquoted fields of one record, or null if a quote is misplaced or left open.
 
-    ``from_csv`` repairs such lines silently, which would hide them from a quarantine.
+    With ``bare_quotes``, a quote inside a field that does not begin with one is text.
+    ``from_csv`` repairs bad lines silently, which would hide them from a quarantine.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    field = _FIELD if bare_quotes else _STRICT_FIELD
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(fields, _unquote)
+        line.rlike(rf"\A{field}(?:,{field})*+\z"), F.transform(fields, _unquote)
     )
 
 
@@ -35,9 +40,14 @@ def is_quoted(line: Column, position: int) -> Column:
     return line.rlike(rf'\A(?:{_FIELD},){{{position}}}+"')
 
 
-def is_missing(cell: Column) -> Column:
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open, so that the record goes on."""
+    return line.rlike(rf"\A(?:{_FIELD}[^,]*+,)*+{_OPENED}\z")
+
+
+def is_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Whether the cell is null or spells a missing value."""
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+    return cell.isNull() | cell.isin("", *tokens)
 
 
 def cell_kind(cell: Column) -> Column:

@@ -3,13 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.operators.frames import union_all
 from tabforge.plans.common import KEY
 from tabforge.plans.loans.tables import LOAN_LINES, LOANS
-from tabforge.runtime import materialize
+from tabforge.runtime import concurrently, materialize
 from tabforge.sources.delimited import infer_line_types, parse_lines
+from tabforge.sources.files import exists
+from tabforge.sources.lines import read_lines
 from tabforge.sources.outputs import JobFolder
 
 
+def read_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of new applications: those of the file or folder ``loan_lines.csv``, else the table ``loan_lines``."""
+    files = f"{data_dir}/{LOAN_LINES.name}.csv"
+    return read_lines(spark, files) if exists(spark, files) else LOAN_LINES.read(spark, data_dir)
+
+
+def ingest_loan_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of loan CSV files, tracing every row to its ``source_file`` and ``line_no``.
+
+    Every line is a record of its own, so a bad one affects no other. Good rows replace ``loans``, and
+    the other lines, with their text and reason, ``quarantine``. Returns both as stored.
+    """
+    folder = JobFolder.open(spark, output_dir, "loan-folder")
+    parsed = parse_lines(read_lines(spark, csv_dir), LOANS.schema, KEY).withColumnRenamed("file_name", "source_file")
+    origin, is_ok = ["source_file", "line_no"], F.col("status") == "ok"
+    parsed = materialize(parsed.withColumn("bad_line", F.when(~is_ok, F.col("raw_line"))).drop("raw_line"))
+    rejected = parsed.where(~is_ok).selectExpr(*origin, "bad_line", "status AS reason")
+    loans, quarantine = concurrently(
+        spark,
+        lambda: folder.write_table("loans", parsed.where(is_ok).select(*origin, *LOANS.types)),
+        lambda: folder.write_table("quarantine", rejected),
+    )
+    return union_all([loans, quarantine]).selectExpr(*origin, "nvl(reason, 'ok') AS status", "bad_line", *LOANS.types)
+
+
 def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every line against the declared schema, so that one bad line cannot stop a load.
 
@@ -24,7 +52,7 @@ def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def parse_and_quarantine(folder: JobFolder, data_dir: str) -> DataFrame:
     """Every data line, parsed and with its ``status``. Those that are not 'ok' are written to ``quarantine``."""
-    parsed = materialize(parse_lines(LOAN_LINES.read(folder.spark, data_dir), LOANS.schema, KEY))
+    parsed = materialize(parse_lines(read_loan_lines(folder.spark, data_dir), LOANS.schema, KEY))
     rejected = parsed.where(F.col("status") != "ok").select(*LOAN_LINES.types, F.col("status").alias("reason"))
     folder.write_table("quarantine", rejected)
     return parsed
@@ -32,4 +60,4 @@ def parse_and_quarantine(folder: JobFolder, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as inferred from all lines, with the cell counts behind the choice."""
-    return infer_line_types(LOAN_LINES.read(spark, data_dir))
+    return infer_line_types(read_loan_lines(spark, data_dir))

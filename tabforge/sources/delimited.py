@@ -1,7 +1,7 @@
 """CSV input: whole files with a header, and raw lines that must be checked one by one."""
 
 import csv
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from tabforge.functions.columns import col
-from tabforge.functions.parsing import cell_kind, is_missing, is_quoted, parse_cell, split_record
+from tabforge.functions.parsing import MISSING_TOKENS, cell_kind, is_missing, is_quoted, parse_cell, split_record
 from tabforge.operators.joins import rows_not_in
 from tabforge.runtime import small_table, spread
+from tabforge.sources.records import read_records
 
 CELL_KINDS = ("missing", "integer", "decimal", "text")
 
@@ -26,17 +27,20 @@ def read_csv(
     declared: str | None = None,
     rename: Callable[[str], str] = str,
     line_breaks: bool = False,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read CSV files with a header, turning tokens such as ``NA`` into nulls.
+    """Read CSV files with a header, turning empty fields and ``missing_tokens`` such as ``NA`` into nulls.
 
     Headers go through ``rename`` and are then matched to the ``declared`` DDL schema. An unclosed
     quote, a record with too few or too many fields, and a cell that does not fit its type each fail
     the job; :func:`parse_lines` quarantines instead. Types of undeclared columns are inferred from
     all their cells, at the cost of one more scan. A quoted empty text stays an empty string.
 
-    Quoted fields may hold ``line_breaks`` only on request, since a file then cannot be split between tasks.
+    A quote inside a field that does not begin with one is text. Quoted fields may hold ``line_breaks``
+    only on request: files are still split between tasks, but are stored once on the way.
     """
-    text = _read_records(spark, path) if line_breaks else _read_lines(spark, path)
+    names, records = _spanning_records(spark, path) if line_breaks else _single_lines(spark, path)
+    text = _as_cells(records, names, path)
     text = text.toDF(*map(rename, text.columns))
     types = {f.name: f.dataType for f in StructType.fromDDL(declared)} if declared else {}
     undeclared = [name for name in text.columns if name not in types]
@@ -44,14 +48,28 @@ def read_csv(
         records = text.select(F.array(*map(col, undeclared)).alias("fields"))
         for row in infer_field_types(records, undeclared).collect():
             types[row.column_name] = DataType.fromDDL(row.inferred_type)
-    return text.select(*(_typed(name, types[name]).alias(name) for name in text.columns))
+    return text.select(*(_typed(name, types[name], missing_tokens).alias(name) for name in text.columns))
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text column per field. Spark only skips and compares the headers, as it would repair bad records silently."""
+def _single_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header and all other lines. Spark only skips and compares headers, as it would repair bad records."""
     lines = spark.read.csv(path, sep=_NO_CHARACTER, quote="", **_STRICT)
-    names = next(csv.reader(lines.columns))
-    records = _with_fields(lines.toDF("raw_line"))
+    return next(csv.reader(lines.columns)), lines.toDF("raw_line")
+
+
+def _spanning_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header, which all files must share, and all other records."""
+    records = read_records(spark, path)
+    if (header := records.where("is_header").first()) is None:
+        raise ValueError(f"{path} has no header")
+    problem = F.raise_error(F.concat(F.lit(f"{path} has files with different headers: "), F.col("raw_line")))
+    is_data = F.when(~F.col("is_header"), True).when(F.col("raw_line") == header.raw_line, False).otherwise(problem)
+    return next(csv.reader([header.raw_line])), records.where(is_data).select("raw_line")
+
+
+def _as_cells(lines: DataFrame, names: list[str], path: str) -> DataFrame:
+    """A text column per field."""
+    records = _with_fields(lines, bare_quotes=True)
     problem = F.concat(F.lit(f"{path} has a line that is no record of {len(names)} fields: "), F.col("raw_line"))
     checked = records.where(F.when(F.size("fields") == len(names), True).otherwise(F.raise_error(problem)))
     # Only the raw line tells an empty field from a quoted empty text.
@@ -60,25 +78,15 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return checked.select(*cells).toDF(*names)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A text column per field, of records that may span lines."""
-    # A quote that is still open at the end of a file would swallow the rest of it without an error.
-    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
-    if unbalanced := spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first():
-        raise ValueError(f"{unbalanced.file_path} has an unclosed quote")
-    reader = spark.read.options(columnPruning=False, unescapedQuoteHandling="RAISE_ERROR")
-    return reader.csv(path, escape='"', multiLine=True, nullValue="NA", **_STRICT)
-
-
-def _typed(name: str, data_type: DataType) -> Column:
+def _typed(name: str, data_type: DataType, missing_tokens: Sequence[str]) -> Column:
     cell = col(name)
     if isinstance(data_type, StringType):
-        return F.when((cell == "") | ~is_missing(cell), cell)
+        return F.when((cell == "") | ~is_missing(cell, missing_tokens), cell)
     if isinstance(data_type, IntegralType):
         # Exporters write whole numbers as "3.0" once their column has a gap.
         cell = F.regexp_replace(cell, r"(?<=[0-9])\.0*\z", "")
     problem = F.concat(F.lit(f"column {name} holds no {data_type.simpleString()} in: "), cell)
-    return F.coalesce(parse_cell(cell, data_type), F.when(~is_missing(cell), F.raise_error(problem)))
+    return F.coalesce(parse_cell(cell, data_type), F.when(~is_missing(cell, missing_tokens), F.raise_error(problem)))
 
 
 def infer_field_types(records: DataFrame, names: list[str]) -> DataFrame:
@@ -107,6 +115,8 @@ def infer_field_types(records: DataFrame, names: list[str]) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and each file's header from ``(line_id, file_name, raw_line)`` rows."""
+    if "line_no" in lines.columns:
+        return lines.where("line_no > 1 AND raw_line != ''")
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
     return rows_not_in(spread(lines.where(F.col("raw_line") != "")), headers)
 
@@ -119,9 +129,9 @@ def header_names(lines: DataFrame) -> list[str]:
     return names
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, bare_quotes: bool = False) -> DataFrame:
     # Exploding one element keeps the optimizer from repeating the split in every later filter.
-    return lines.withColumn("fields", F.explode(F.array(split_record(F.col("raw_line")))))
+    return lines.withColumn("fields", F.explode(F.array(split_record(F.col("raw_line"), bare_quotes))))
 
 
 def infer_line_types(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def test_types_are_inferred_and_missing_tokens_become_null(spark, tmp_path):
     (tmp_path / "a.csv").write_text('whole,a.b,text,empty\n1,2,"x, ""y""\nz",NA\nNone,1e1,"",\n-3,nan,N/A,NULL\n')
     rows = read_csv(spark, str(tmp_path), line_breaks=True)
     assert rows.dtypes == [("whole", "bigint"), ("a.b", "double"), ("text", "string"), ("empty", "string")]
-    assert rows.collect() == [(1, 2.0, 'x, "y"\nz', None), (None, 10.0, "", None), (-3, None, None, None)]
+    assert rows.sort("`a.b`").collect() == [(-3, None, None, None), (1, 2.0, 'x, "y"\nz', None), (None, 10.0, "", None)]
 
 
 def test_quoted_fields_on_single_lines(spark, tmp_path):
