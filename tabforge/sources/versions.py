@@ -26,9 +26,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new path to write a file or folder to, which then takes the place of ``path`` unless writing fails.
 
     Readers of ``path`` only ever see one run's output. The one before is kept in a ``_history``
-    folder beside it. A folder that was not written this way is never touched; it is an error.
+    folder beside it. A folder with other content is never touched; it is an error.
     """
-    if is_folder(spark, path) and not exists(spark, f"{path}/{_MARKER}"):
+    if is_folder(spark, path) and list_folder(spark, path) and not exists(spark, f"{path}/{_MARKER}"):
         raise FileExistsError(f"{path} is a folder, but not the output of an earlier run")
     parent, slash, name = path.rpartition("/")
     run = f"{parent}{slash}{HISTORY_FOLDER}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

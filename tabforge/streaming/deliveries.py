@@ -12,10 +12,9 @@ from tabforge.operators.joins import rows_in
 from tabforge.plans.common import KEY
 from tabforge.plans.sensors.readings import channel_summaries
 from tabforge.plans.sensors.tables import SENSOR_SERIES
-from tabforge.runtime import concurrently, materialize, small_table
+from tabforge.runtime import materialize
+from tabforge.sources.batches import BATCH, BatchFolders
 from tabforge.sources.files import exists, read_json, write_json
-from tabforge.sources.keyed import KeyedTable
-from tabforge.sources.versions import Versions
 
 READING_KEYS = [KEY, "step"]
 DEFAULT_BUCKETS = 32
@@ -26,26 +25,23 @@ class ReadingStore:
 
     Readings lie in ``buckets`` folders by participant, so a small delivery reads few of them.
     Choose that number for the size that the store will grow to; an existing store keeps its own.
+    After ``rewrite_at`` deliveries both tables are rewritten, so that readers never face more folders than that.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._spark = spark
-        self._additions = Versions(spark, f"{root}/readings")
-        self._summary = KeyedTable(spark, f"{root}/summary", [KEY, "channel"])
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, rewrite_at: int = 64):
+        self._additions = BatchFolders(spark, f"{root}/readings", write_buckets, rewrite_at)
+        self._summaries = BatchFolders(spark, f"{root}/summary", rewrite_at=rewrite_at)
         if not exists(spark, layout := f"{root}/layout.json"):
             write_json(spark, layout, {"buckets": buckets})
         self._buckets = read_json(spark, layout)["buckets"]
 
     def readings(self) -> DataFrame:
         """All readings so far, each once, with the ``bucket`` of their participant."""
-        schema, paths = f"{SENSOR_SERIES.schema}, bucket int", list(self._additions.published())
-        if not paths:
-            return small_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", self._additions.root).parquet(*paths).drop("version")
+        return self._additions.read(f"{SENSOR_SERIES.schema}, bucket int").drop(BATCH)
 
     def summary(self) -> DataFrame:
         """Statistics per participant and channel, and the ``last_delivery`` that changed them."""
-        return self._summary.read()
+        return self._summaries.latest([KEY, "channel"])
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
         """Merge a delivery by id and step. One that was applied before changes nothing.
@@ -61,14 +57,14 @@ class ReadingStore:
         stored = self.readings().where(F.col("bucket").isin(buckets) & F.col(KEY).between(first_id, last_id))
         overlap = stored.where(F.col("step").between(first_step, last_step))
         new = materialize(offered.dropDuplicates(READING_KEYS).join(overlap, READING_KEYS, "left_anti"))
-        if new.isEmpty() and any(self._additions.published()):
+        number = (self._additions.last_number() or 0) + 1
+        if number > 1 and new.isEmpty():
             return
-        with self._additions.publishing() as path:
-            concurrently(self._spark, lambda: self._refresh(stored, new, delivery_no), lambda: write_buckets(new, path))
-
-    def _refresh(self, stored: DataFrame, new: DataFrame, delivery_no: int) -> None:
         summaries = channel_summaries(rows_in(stored, new.select(KEY)).unionByName(new))
-        self._summary.upsert(summaries.withColumn("last_delivery", F.lit(delivery_no)))
+        self._summaries.write(number, summaries.withColumn("last_delivery", F.lit(delivery_no)))
+        self._additions.write(number, new)
+        self._summaries.rewrite_if_due(self.summary)
+        self._additions.rewrite_if_due(self.readings)
 
 
 def write_buckets(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabforge.sources.keyed import KeyedTable
+from tabforge.sources.batches import BatchFolders
+from tabforge.sources.files import read_json, write_json
 
 
 def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -18,18 +19,23 @@ def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQ
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], root: str, every: str | None = None) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, merging in the rows that each batch changed.
+    """Mirror a streaming aggregate in a table, as a folder per batch with the rows that it changed.
 
     With ``every``, such as '1 minute', the query keeps running; without, it stops when caught up.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{root}/rows", keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return _start(writer, root, every)
+    batches = BatchFolders(aggregate.sparkSession, f"{root}/rows")
+    write_json(batches.spark, f"{root}/keys.json", list(keys))
+
+    def store(changed: DataFrame, number: int) -> None:
+        batches.write(number, changed)
+        batches.rewrite_if_due(lambda: batches.latest(keys))
+
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(store), root, every)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The table that :func:`keep_current` keeps, as of its last complete batch."""
-    return KeyedTable(spark, f"{root}/rows", keys=()).read()
+    return BatchFolders(spark, f"{root}/rows").latest(read_json(spark, f"{root}/keys.json"))
 
 
 def keep_appending(rows: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

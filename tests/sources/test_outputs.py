@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tabforge.runtime import small_table
-from tabforge.sources import keyed
-from tabforge.sources.keyed import KeyedTable
+from tabforge.sources.batches import BatchFolders
 from tabforge.sources.outputs import JobFolder
 
 
@@ -26,7 +25,10 @@ def test_any_reader_sees_only_the_last_run_and_the_one_before_is_kept_aside(spar
 
 
 def test_a_folder_that_no_run_wrote_is_left_alone(spark, folder, tmp_path):
-    (tmp_path / "theirs").mkdir()
+    for name in ("theirs", "empty"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "theirs" / "notes.txt").touch()
+    assert folder.write_table("empty", spark.range(1)).count() == 1
     with pytest.raises(FileExistsError, match="not the output of an earlier run"):
         folder.write_table("theirs", spark.range(1))
 
@@ -60,32 +62,25 @@ def pairs(spark, values):
     return small_table(spark, values.items(), "key string, n int")
 
 
-def test_an_upsert_writes_only_what_changed_and_layers_stay_few(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys([*map(str, range(1_000)), None], 0)
-    table.upsert(pairs(spark, expected))
-    for changes in ({None: 1}, {}, {"1": 2, "new": 2}, {"1": 3}, {"2": 4}, {"new": 5}):
-        table.upsert(pairs(spark, changes))
+def test_a_batch_writes_only_what_changed_and_readers_open_few_folders(spark, tmp_path):
+    table, expected = BatchFolders(spark, str(tmp_path), rewrite_at=4), {}
+    first = dict.fromkeys([*map(str, range(1_000)), None], 0)
+    for number, changes in enumerate([first, {None: 1}, {}, {"1": 2, "new": 2}, {"1": 3}, {"new": 5}], 7):
+        table.write(number, pairs(spark, changes))
+        table.rewrite_if_due(lambda: table.latest(["key"]))
         expected |= changes
-        assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() <= 4
-    assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    with pytest.raises(ValueError, match="laid out"):
-        KeyedTable(spark, str(tmp_path), ["n"]).upsert(pairs(spark, expected))
-
-
-def test_an_interrupted_upsert_changes_nothing(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.upsert(pairs(spark, {"a": 1}))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(keyed, "write_json", lambda *_: 1 / 0)
-        table.upsert(pairs(spark, {"a": 2}))
-    table.upsert(pairs(spark, {"b": 3}))
-    assert sorted(table.read().collect()) == [("a", 1), ("b", 3)]
-
-
-def test_a_table_tidies_up_its_own_old_versions_only(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, {"a": 1}))
-    later_run = KeyedTable(spark, str(tmp_path), ["key"])
-    for n in (2, 3, 4):
-        later_run.upsert(pairs(spark, {"a": n}))
-    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "3", "4"]
+        assert spark.read.parquet(str(tmp_path / f"batch_no={number:010d}")).count() == len(changes)
+    current = table.latest(["key"])
+    assert dict(current.collect()) == expected and current.count() == len(expected)
+    assert len({Path(file).parent for file in current.inputFiles()}) == 3
+
+
+def test_an_interrupted_batch_changes_nothing_and_a_replayed_one_replaces_itself(spark, tmp_path):
+    table = BatchFolders(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no batch"):
+        table.read()
+    for _ in range(2):
+        table.write(0, spark.range(1))
+    with pytest.raises(PySparkException, match="stopped on purpose"):
+        table.write(1, failing_rows(spark))
+    assert (table.last_number(), table.read().count()) == (0, 1)

@@ -66,16 +66,17 @@ def test_streamed_workouts_are_scored_once_each(spark, odd_data, stream, tmp_pat
 
 
 def test_deliveries_can_overlap_stop_midway_and_be_replayed(spark, odd_data, tmp_path, monkeypatch):
-    readings, store = SENSOR_SERIES.read(spark, odd_data), ReadingStore(spark, str(tmp_path), buckets=2)
+    readings, store = SENSOR_SERIES.read(spark, odd_data), ReadingStore(spark, str(tmp_path), buckets=2, rewrite_at=2)
     store.apply(readings.where("step < 100"), 1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(deliveries, "write_buckets", lambda *_: 1 / 0)
-        store.apply(readings.where("step >= 50"), 2)
+        ReadingStore(spark, str(tmp_path)).apply(readings.where("step >= 50"), 2)
     store.apply(readings.where("step >= 50"), 2)
     files = set(tmp_path.rglob("*"))
     summary = deliveries.merge_delivery(spark, odd_data, str(tmp_path), 3, buckets=2)
 
     assert set(tmp_path.rglob("*")) == files
+    assert all("batch_no=0000000002-all" in file for file in store.readings().inputFiles())
     assert store.readings().count() == readings.distinct().count()
     last = readings.groupBy("id").agg(F.expr("IF(max(step) >= 100, 2, 1) AS last_delivery"))
     assert_same_rows(summary.toArrow(), channel_summaries(readings.distinct()).join(last, "id").toArrow())
@@ -85,5 +86,5 @@ def test_a_delivery_of_one_participant_touches_one_bucket_and_twelve_summaries(s
     readings, store = SENSOR_SERIES.read(spark, tiny_data), ReadingStore(spark, str(tmp_path))
     store.apply(readings, 1)
     store.apply(readings.orderBy("id", "step").limit(1).withColumn("step", F.lit(10**12)), 2)
-    assert len(list(tmp_path.glob("readings/version=000002/bucket=*"))) == 1
-    assert spark.read.parquet(str(tmp_path / "summary" / "version=000002")).count() == 12
+    assert len(list(tmp_path.glob("readings/batch_no=0000000002/bucket=*"))) == 1
+    assert spark.read.parquet(str(tmp_path / "summary" / "batch_no=0000000002")).count() == 12
