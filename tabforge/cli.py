@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabforge.plans import scoring
 from tabforge.plans.budget import Budget
+from tabforge.plans.episodes import ingest as episode_ingest
 from tabforge.plans.episodes import prepare as episode_prepare
 from tabforge.plans.episodes import train as episode_train
 from tabforge.plans.loans import approve as loan_approve
@@ -20,7 +21,7 @@ from tabforge.plans.loans import ingest as loan_ingest
 from tabforge.plans.loans import prepare as loan_prepare
 from tabforge.plans.participants import severity
 from tabforge.plans.sensors import readings
-from tabforge.plans.survey import augment, baseline, classify, combined, explain, validate
+from tabforge.plans.survey import augment, baseline, classify, combined, explain, search, validate
 from tabforge.plans.survey import explore as survey_explore
 from tabforge.plans.workouts import explore as workout_explore
 from tabforge.plans.workouts import train as workout_train
@@ -31,6 +32,8 @@ from tabforge.streaming import jobs as streams
 
 COMMANDS: dict[str, Callable] = {
     "loans-ingest": loan_ingest.loan_csv_ingest,
+    "loans-ingest-folder": loan_ingest.ingest_loan_folder,
+    "loans-infer-types": loan_ingest.csv_type_inference,
     "loans-profile": loan_explore.loan_profile_job,
     "loans-prepare": loan_prepare.loan_prepare_job,
     "loans-approve": loan_approve.loan_approval_job,
@@ -40,9 +43,12 @@ COMMANDS: dict[str, Callable] = {
     "survey-train-combined": combined.train_on_both_surveys,
     "survey-tune-auc": classify.tune_for_auc,
     "survey-tune-blend": classify.tune_for_blend,
+    "survey-search": search.search_resumably,
     "survey-auc-curve": validate.trace_auc,
     "survey-revalidate": validate.revalidate,
     "survey-explain": explain.explain_saved_model,
+    "episodes-ingest": episode_ingest.ingest_episode_csv,
+    "episodes-target-encode": episode_prepare.episode_target_encode,
     "episodes-save-preprocessing": episode_prepare.save_preprocessing,
     "episodes-train": episode_train.train_listening_model,
     "workouts-explore": workout_explore.workout_explore_job,
@@ -81,11 +87,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=get_args(parameter.annotation)[0], nargs="+", default=parameter.default)
     elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-    elif parameter.annotation == float | None:
-        command.add_argument(flag, type=float, default=parameter.default)
+    elif parameter.annotation in (float | None, int | None):
+        command.add_argument(flag, type=get_args(parameter.annotation)[0], default=parameter.default)
     else:
         required = parameter.default in (None, parameter.empty)
-        kind = int if parameter.annotation is int else str
+        kind = parameter.annotation if parameter.annotation in (int, float) else str
         command.add_argument(flag, type=kind, required=required, default=parameter.default)
 
 

@@ -1,27 +1,24 @@
-"""MLlib's gradient-boosted trees, with class weights, per-round outputs and early stopping."""
+"""MLlib's gradient-boosted trees, with class weights and the model of any earlier round."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
-from itertools import chain
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import constant
+from tabforge.learning.forests import BoostedModel, ForestPart, broadcast_trees, slice_of
 from tabforge.learning.settings import Boosting
-from tabforge.learning.trees import Node, build_tree, nodes_of
 from tabforge.operators.split import class_counts, class_weight
-from tabforge.runtime import scratch_folder
-from tabforge.sources.files import remove_folder
 from tabforge.stages import Learner, Stage
 
+# After so many trees the rows are stored with their margins, which cuts the lineage.
+STORE_EVERY = 25
+
 _WORKING_COLUMNS = ("_output", "_raw", "_probability", "_leaves")
-_FIRST_ATTEMPT_IN_PATIENCES = 4
-_GROWTH_PER_ATTEMPT = 3
 
 
 @dataclass(eq=False)
@@ -32,12 +29,13 @@ class BoostedTrees(Stage):
     The *margin* is the sum over the trees: that same output, or the log-odds.
     """
 
-    model: GBTRegressionModel | GBTClassificationModel
+    model: BoostedModel
     rounds: int
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._all_trees: list[Node] = []
+        if self.rounds < self.model.getNumTrees:
+            self.model = slice_of(self.model, 0, self.rounds)
 
     @property
     def is_classifier(self) -> bool:
@@ -45,25 +43,31 @@ class BoostedTrees(Stage):
         return isinstance(self.model, GBTClassificationModel)
 
     def as_of(self, round_no: int) -> "BoostedTrees":
-        """The model as it stood after an earlier round. Nothing is fitted again."""
-        earlier = BoostedTrees(self.model, min(round_no, self.rounds))
-        earlier._all_trees = self._all_trees
-        return earlier
-
-    def trees(self) -> list[Node]:
-        """The trees, their leaves valued by what they add to the margin."""
-        if not self._all_trees:
-            # MLlib's classifier sums half the log-odds.
-            self._all_trees[:] = _read_trees(self.model, scale=2.0 if self.is_classifier else 1.0)
-        return self._all_trees[: self.rounds]
+        """The model as it stood after an earlier round, from 1. Nothing is fitted again."""
+        return BoostedTrees(self.model, round_no) if round_no < self.rounds else self
+
+    def after(self, round_no: int) -> "BoostedTrees":
+        """The trees that came after a round. Their margin is what they add to that round's."""
+        return BoostedTrees(slice_of(self.model, round_no, self.rounds), self.rounds - round_no) if round_no else self
+
+    def followed_by(self, tree: BoostedModel, weight: float) -> "BoostedTrees":
+        """These trees and the single one of another model."""
+        return BoostedTrees(slice_of(self.model, 0, self.rounds, (tree, weight)), self.rounds + 1)
+
+    @cached_property
+    def parts(self) -> list[ForestPart]:
+        """The trees as broadcast arrays, their leaves valued by what they add to the margin."""
+        # MLlib's classifier sums half the log-odds.
+        return broadcast_trees(self.model, scale=2.0 if self.is_classifier else 1.0)
 
     def split_counts(self) -> Counter[int]:
         """The number of splits on each feature index."""
-        return Counter(node.branches[0][0].feature for tree in self.trees() for node in nodes_of(tree) if node.branches)
+        forests = (part.forest.value for part in self.parts)
+        return Counter(feature for forest in forests for feature in forest.feature[forest.left >= 0].tolist())
 
     def with_margin(self, rows: DataFrame, name: str = "margin") -> DataFrame:
         """Add the margin."""
-        return self._with(rows, name, self._margin()) if self.rounds else rows.withColumn(name, F.lit(0.0))
+        return self._with(rows, name, self._margin())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         margin = self._margin()
@@ -73,24 +77,7 @@ class BoostedTrees(Stage):
         return self.model.transform(rows).withColumn(name, value).drop(*_WORKING_COLUMNS)
 
     def _margin(self) -> Column:
-        if self.rounds == self.model.getNumTrees:
-            return 2 * vector_to_array(F.col("_raw"))[1] if self.is_classifier else F.col("_output")
-        values = [[node.value for node in nodes_of(tree) if not node.branches] for tree in self.trees()]
-        reached = F.slice(vector_to_array(F.col("_leaves")).cast("array<int>"), 1, self.rounds)
-        steps = F.zip_with(constant(values, "array<array<double>>"), reached, F.get)
-        return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
-
-
-def _read_trees(model: GBTRegressionModel | GBTClassificationModel, scale: float) -> list[Node]:
-    """PySpark shows the nodes of a model only in the table that it saves, whose size follows the settings."""
-    spark = SparkSession.active()
-    path = scratch_folder(spark, "nodes")
-    model.save(path)
-    tables: list[dict[int, dict]] = [{} for _ in range(model.getNumTrees)]
-    for row in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
-        tables[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
-    remove_folder(spark, path)
-    return [build_tree(table, scale * weight) for table, weight in zip(tables, model.treeWeights)]
+        return 2 * vector_to_array(F.col("_raw"))[1] if self.is_classifier else F.col("_output")
 
 
 def probability(log_odds: Column) -> Column:
@@ -98,52 +85,8 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-@dataclass(frozen=True)
-class Stopping:
-    """Validation scores from round 1 to where training stopped, and the best of those rounds."""
-
-    scores: list[float | None]
-    best_round: int
-    ran_out_of_patience: bool
-
-    @classmethod
-    def of(cls, scores: Iterable[float | None], patience: int | None, maximize: bool) -> "Stopping":
-        """Ask for scores only until ``patience`` rounds pass without beating the earliest best."""
-        sign = 1 if maximize else -1
-        seen, best_round, best = [], 1, -float("inf")
-        for round_no, score in enumerate(scores, 1):
-            seen.append(score)
-            if score is not None and sign * score > best:
-                best_round, best = round_no, sign * score
-            if round_no - best_round == patience:
-                return cls(seen, best_round, True)
-        return cls(seen, best_round, False)
-
-
-def grow_until_stopped[M](
-    settings: Boosting,
-    fit: Callable[[Boosting], M],
-    trace: Callable[[M, int], Iterable[float | None]],
-    maximize: bool,
-    likely_rounds: int = 0,
-) -> tuple[M, Stopping]:
-    """Fit with early stopping, where ``trace(model, n)`` gives the validation scores of the rounds after the n-th.
-
-    MLlib can neither pause nor resume boosting. So the model is fitted with a few rounds first, or
-    a few more than are ``likely``, and again with three times as many for as long as it still
-    improves. A longer fit begins with the same trees, so no round is scored twice, and the cost
-    stays in proportion to the rounds that help, however high ``settings.rounds`` is.
-    """
-    rounds, scores = likely_rounds + _FIRST_ATTEMPT_IN_PATIENCES * (settings.patience or settings.rounds), []
-    while True:
-        model = fit(replace(settings, rounds=min(rounds, settings.rounds)))
-        stopping = Stopping.of(chain(scores, trace(model, len(scores))), settings.patience, maximize)
-        if stopping.ran_out_of_patience or rounds >= settings.rounds:
-            return model, stopping
-        rounds, scores = rounds * _GROWTH_PER_ATTEMPT, stopping.scores
-
-
-def _mllib_parameters(settings: Boosting) -> dict:
+def mllib_parameters(settings: Boosting) -> dict:
+    """The settings as arguments of MLlib's boosters."""
     return {
         "maxIter": settings.rounds,
         "stepSize": settings.learning_rate,
@@ -154,9 +97,9 @@ def _mllib_parameters(settings: Boosting) -> dict:
         "minInfoGain": settings.min_gain,
         "maxBins": settings.max_bins,
         "seed": settings.seed,
-        "checkpointInterval": 25,
+        "checkpointInterval": STORE_EVERY,
         "predictionCol": "_output",
-        "leafCol": "_leaves",
+        "weightCol": "_weight",
     }
 
 
@@ -166,8 +109,16 @@ class BoostedRegressor(Learner):
 
     settings: Boosting
 
+    def weighted(self, dataset: DataFrame) -> DataFrame:
+        """Add each row's ``_weight``."""
+        return dataset.withColumn("_weight", F.lit(1.0))
+
+    def residual(self, margin: Column) -> Column:
+        """What MLlib fits the next tree to: the slope by which a row's loss falls at that margin."""
+        return 2 * (F.col("label") - margin)
+
     def _fit(self, dataset: DataFrame) -> BoostedTrees:
-        model = GBTRegressor(**_mllib_parameters(self.settings)).fit(dataset)
+        model = GBTRegressor(**mllib_parameters(self.settings)).fit(self.weighted(dataset))
         return BoostedTrees(model, self.settings.rounds)
 
 
@@ -177,10 +128,18 @@ class BoostedClassifier(Learner):
 
     settings: Boosting
 
-    def _fit(self, dataset: DataFrame) -> BoostedTrees:
+    def weighted(self, dataset: DataFrame) -> DataFrame:
+        """Add each row's ``_weight``."""
         scheme = self.settings.class_weighting
         counts = {} if scheme == "none" else class_counts(dataset, "label")
-        weight = class_weight("label", counts, scheme) if len(counts) > 1 else F.lit(1.0)
-        classifier = GBTClassifier(weightCol="_weight", **_mllib_parameters(self.settings))
+        return dataset.withColumn("_weight", class_weight("label", counts, scheme) if len(counts) > 1 else F.lit(1.0))
+
+    def residual(self, margin: Column) -> Column:
+        """What MLlib fits the next tree to: the slope by which a row's loss falls at that margin."""
+        sign = 2 * F.col("label") - 1
+        return 4 * sign / (1 + F.exp(sign * margin))
+
+    def _fit(self, dataset: DataFrame) -> BoostedTrees:
+        classifier = GBTClassifier(**mllib_parameters(self.settings))
         classifier.setRawPredictionCol("_raw").setProbabilityCol("_probability")
-        return BoostedTrees(classifier.fit(dataset.withColumn("_weight", weight)), self.settings.rounds)
+        return BoostedTrees(classifier.fit(self.weighted(dataset)), self.settings.rounds)

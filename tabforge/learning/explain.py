@@ -6,18 +6,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, constant
-from tabforge.learning import tree_shapley, trees
+from tabforge.learning import tree_shapley
 from tabforge.learning.boosting import BoostedTrees
+from tabforge.learning.trees import Forest
 from tabforge.operators.frames import numeric_columns
 from tabforge.operators.ranking import top_rows
-from tabforge.runtime import map_concurrently, send_with_tasks, small_table
+from tabforge.runtime import map_concurrently, materialize, send_with_tasks, small_table
 
-send_with_tasks(trees, tree_shapley)
+send_with_tasks(tree_shapley)
 
 
 def split_importance(spark: SparkSession, models: Sequence[BoostedTrees], inputs: Sequence[str]) -> DataFrame:
@@ -44,23 +46,22 @@ class Explainer:
     ``inputs`` names the feature behind each entry of the vector; a feature with several gets their
     sum, and one with none gets 0. Absent features are averaged out by the training weights that the
     trees remember, so a loaded model needs no training rows. Rows are explained where they lie.
+    Shapley values add up over trees, so a model beyond the broadcast limit is explained part by part.
     """
 
     model: BoostedTrees
     inputs: list[str]
     features: list[str]
-    weighed_trees: list[list[tree_shapley.WeighedLeaf]]
 
     @classmethod
     def of(cls, model: BoostedTrees, inputs: Sequence[str], features: Sequence[str] | None = None) -> "Explainer":
         """An explainer that reports on ``features`` in that order, by default on those behind the inputs."""
-        weighed = [tree_shapley.weigh_leaves(tree) for tree in model.trees()]
-        return cls(model, list(inputs), list(features or dict.fromkeys(inputs)), weighed)
+        return cls(model, list(inputs), list(features or dict.fromkeys(inputs)))
 
     @property
     def base_value(self) -> float:
         """The expected margin when nothing is known about a row."""
-        return tree_shapley.expected_value(self.weighed_trees)
+        return sum(tree_shapley.expected_value(part.forest.value) for part in self.model.parts)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``base_value`` and the array ``contributions``, unless the rows have them already.
@@ -69,8 +70,13 @@ class Explainer:
         """
         if "contributions" in rows.columns:
             return rows
-        added = {"base_value": F.lit(self.base_value), "contributions": self._values()}
-        return self.model.with_margin(rows).withColumns(added)
+        first, *further = (self._values(part.forest) for part in self.model.parts)
+        rows = self.model.with_margin(rows).withColumns({"base_value": F.lit(self.base_value), "contributions": first})
+        for values in further:
+            added = materialize(rows).withColumn("_more", values)
+            rows = added.withColumn("contributions", F.zip_with("contributions", "_more", lambda a, b: a + b))
+            rows = rows.drop("_more")
+        return rows
 
     def contributions(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and ``feature``: ``contribution``, ``base_value`` and ``margin``."""
@@ -108,14 +114,14 @@ class Explainer:
             ]
         return self.explain(rows).select(*columns)
 
-    def _values(self) -> Column:
-        weighed_trees, width = self.weighed_trees, len(self.features)
+    def _values(self, forest: Broadcast[Forest]) -> Column:
+        width = len(self.features)
         feature_of = np.eye(width)[[self.features.index(name) for name in self.inputs]]
 
         @F.arrow_udf("array<double>")
         def shapley_values(vectors: pa.Array) -> pa.Array:
             matrix = vectors.flatten().to_numpy().reshape(-1, len(feature_of))
-            values = np.einsum("ri,if->rf", tree_shapley.contributions(weighed_trees, matrix), feature_of)
+            values = np.einsum("ri,if->rf", tree_shapley.contributions(forest.value, matrix), feature_of)
             return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, values.ravel())
 
         return shapley_values(vector_to_array(F.col("features")))

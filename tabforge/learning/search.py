@@ -5,18 +5,19 @@ import math
 import random
 import statistics
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tabforge.learning.trial_log import TrialLog
 from tabforge.operators.metrics import fold_summary
 from tabforge.runtime import map_concurrently
 
 logger = logging.getLogger(__name__)
 
-# Draws one setting. It sees the settings drawn before it, so a range can depend on them.
+# Draws one setting. It sees the settings drawn before it, so a range can depend on them. None leaves it out.
 type Range = Callable[[random.Random, Mapping[str, Any]], Any]
 # Says from a trial's fold scores so far whether to give it up.
 type Abandon = Callable[[Sequence[float | None]], bool]
@@ -47,13 +48,19 @@ def depending_on(setting: str, ranges: Mapping[Any, Range]) -> Range:
     return lambda generator, drawn: ranges[drawn[setting]](generator, drawn)
 
 
+def only_if(setting: str, value: Any, choose: Range) -> Range:
+    """A range for a setting that only applies where an earlier one has this value."""
+    return lambda generator, drawn: choose(generator, drawn) if drawn.get(setting) == value else None
+
+
 def draw(space: Mapping[str, Range], count: int, seed: int) -> list[dict[str, Any]]:
     """Draw candidates. The same seed gives the same ones, and a longer search extends a shorter."""
     generator, candidates = random.Random(seed), []
     for _ in range(count):
         drawn: dict[str, Any] = {}
         for name, choose in space.items():
-            drawn[name] = choose(generator, drawn)
+            if (value := choose(generator, drawn)) is not None:
+                drawn[name] = value
         candidates.append(drawn)
     return candidates
 
@@ -64,6 +71,10 @@ class Evaluation:
 
     fold_scores: list[float | None]
 
+    def notes(self) -> dict:
+        """Further figures to record with the trial, as JSON values."""
+        return {}
+
 
 def score_until_abandoned(scores: Iterable[float | None], abandon: Abandon | None) -> list[float | None]:
     """Take fold scores from a lazy source, and stop asking for more once the trial is hopeless."""
@@ -77,12 +88,14 @@ def score_until_abandoned(scores: Iterable[float | None], abandon: Abandon | Non
 
 @dataclass(frozen=True)
 class Trial[C]:
-    """One candidate's record. ``state`` is 'complete', 'pruned' or 'failed'."""
+    """One candidate's record. ``state`` is 'complete', 'pruned' or 'failed'. Runs count from 1."""
 
     number: int
     candidate: C
     state: str
     fold_scores: list[float | None] | None
+    run_no: int = 1
+    notes: dict = field(default_factory=dict)
 
     @property
     def score(self) -> float | None:
@@ -118,11 +131,24 @@ class MedianPruner:
 
 @dataclass(frozen=True)
 class Search[C, E]:
-    """All trials, the earliest complete one with the best score, and that one's evaluation."""
+    """All trials, and the earliest complete one with the best score."""
 
     trials: list[Trial[C]]
     best: Trial[C]
-    evaluation: E
+    _evaluate_best: Callable[[], E]
+
+    @cached_property
+    def evaluation(self) -> E:
+        """The winner's evaluation. Models are not logged, so a winner from an earlier run is fitted again for this."""
+        return self._evaluate_best()
+
+
+class SearchPaused(Exception):
+    """A run has done as many trials as it was allowed, and others remain."""
+
+    def __init__(self, trials: list[Trial]) -> None:
+        super().__init__(f"the search is paused after {len(trials)} trials")
+        self.trials = trials
 
 
 def run_search[C, E: Evaluation](
@@ -132,6 +158,8 @@ def run_search[C, E: Evaluation](
     maximize: bool,
     pruner: MedianPruner | None = None,
     trials_at_once: int = 1,
+    log: TrialLog | None = None,
+    stop_after: int | None = None,
 ) -> Search[C, E]:
     """Evaluate the candidates. A trial that raises is recorded as failed and the search goes on.
 
@@ -139,33 +167,54 @@ def run_search[C, E: Evaluation](
     the others are freed. A pruner's rule is passed to ``evaluate``, which can then skip the remaining
     folds of a hopeless candidate. A trial that is judged waits for all before it, so the outcome
     never depends on ``trials_at_once``.
+
+    Each trial goes to the ``log`` as it finishes, and those that are in it already are not run again.
+    The outcome is that of a single run. After ``stop_after`` new trials, :class:`SearchPaused` is raised.
     """
-    trials: list[Trial[C]] = []
+    finished = {record["number"]: Trial(**record) for record in log.read(candidates)} if log else {}
+    run_no = 1 + max((trial.run_no for trial in finished.values()), default=0)
+    pending = [number for number in range(len(candidates)) if number not in finished][:stop_after]
     errors: list[Exception] = []
+    evaluations: dict[int, E] = {}
 
-    def attempt(abandon: Abandon | None, number: int) -> tuple[Trial[C], E | None]:
+    def attempt(abandon: Abandon | None, number: int) -> Trial[C]:
         try:
-            evaluation = evaluate(candidates[number], abandon)
+            evaluation = evaluations[number] = evaluate(candidates[number], abandon)
+            state = "pruned" if abandon and abandon(evaluation.fold_scores) else "complete"
+            trial = Trial(number, candidates[number], state, evaluation.fold_scores, run_no, evaluation.notes())
         except Exception as error:
+            # If this fails too, the application is being stopped, and the trial is left for the next run.
+            spark.range(1).collect()
             logger.warning("trial %d failed and is skipped: %s", number, error)
             errors.append(error)
-            return Trial(number, candidates[number], "failed", None), None
-        state = "pruned" if abandon and abandon(evaluation.fold_scores) else "complete"
-        return Trial(number, candidates[number], state, evaluation.fold_scores), evaluation
+            trial = Trial(number, candidates[number], "failed", None, run_no)
+        logger.info("trial %d is %s with score %s", number, trial.state, trial.score)
+        if log:
+            log.write(asdict(trial))
+        return trial
+
+    def before(number: int) -> list[Trial[C]]:
+        return [finished[earlier] for earlier in sorted(finished) if earlier < number]
+
+    while pending:
+        earlier = before(pending[0])
+        size = min(trials_at_once, pruner.unjudged(earlier) or 1) if pruner else trials_at_once
+        wave = [number for number in pending if number < pending[0] + size]
+        rule = pruner.rule(earlier, maximize) if pruner else None
+        finished.update(zip(wave, map_concurrently(spark, partial(attempt, rule), wave)))
+        pending, leader = pending[len(wave) :], _best(before(len(candidates)), maximize)
+        evaluations = {number: kept for number, kept in evaluations.items() if finished[number] is leader}
+
+    trials = before(len(candidates))
+    if len(trials) < len(candidates):
+        raise SearchPaused(trials)
+    if (best := _best(trials, maximize)) is None:
+        raise RuntimeError(f"none of the {len(trials)} trials completed") from next(iter(errors), None)
+    return Search(trials, best, lambda: evaluations.get(best.number) or evaluate(best.candidate, None))
 
+
+def _best[C](trials: Sequence[Trial[C]], maximize: bool) -> Trial[C] | None:
     def merit(trial: Trial[C]) -> float:
         return -math.inf if trial.score is None else trial.score * (1 if maximize else -1)
 
-    winner = None
-    while len(trials) < len(candidates):
-        size = min(trials_at_once, pruner.unjudged(trials) or 1) if pruner else trials_at_once
-        wave = range(len(trials), len(candidates))[:size]
-        rule = pruner.rule(trials, maximize) if pruner else None
-        for trial, evaluation in map_concurrently(spark, partial(attempt, rule), wave):
-            logger.info("trial %d is %s with score %s", trial.number, trial.state, trial.score)
-            trials.append(trial)
-            if trial.state == "complete" and (winner is None or merit(trial) > merit(winner[0])):
-                winner = trial, evaluation
-    if winner is None:
-        raise RuntimeError(f"none of the {len(trials)} trials completed") from next(iter(errors), None)
-    return Search(trials, *winner)
+    return max((trial for trial in trials if trial.state == "complete"), key=merit, default=None)

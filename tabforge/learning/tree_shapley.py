@@ -3,67 +3,53 @@
 With some features absent, a leaf counts with the product, over the features on its path, of 1 or
 0 for a present feature (does the row pass its tests?) and of the training rows' share for an
 absent one. The Shapley value of such a product is the integral of a low-degree polynomial (Owen,
-1972), which Gauss-Legendre quadrature gives exactly.
+1972), which Gauss-Legendre quadrature gives exactly. The products are built on the way down a tree and
+their sums credited on the way back (Yu et al., 2022), so every node is visited once and no path is kept.
 """
 
-import math
-from collections.abc import Sequence
-from typing import NamedTuple
-
 import numpy as np
 
-from tabforge.learning.trees import Condition, Node
-
-
-class WeighedLeaf(NamedTuple):
-    """A leaf's value and, per feature on its path, the tests and the share of rows passing them."""
-
-    value: float
-    features: list[int]
-    tests: list[list[Condition]]
-    shares: np.ndarray
+from tabforge.learning.trees import Forest
 
 
-def weigh_leaves(tree: Node, path: Sequence[tuple[Condition, float]] = ()) -> list[WeighedLeaf]:
-    """The leaves below a node, given each test on the ``path`` to it and the share of weight that passed."""
-    if tree.branches:
-        paths = ((child, [*path, (test, child.weight / tree.weight)]) for test, child in tree.branches)
-        return [leaf for child, longer in paths for leaf in weigh_leaves(child, longer)]
-    tests, shares = {}, {}
-    for test, share in path:
-        tests.setdefault(test.feature, []).append(test)
-        shares[test.feature] = shares.get(test.feature, 1.0) * share
-    return [WeighedLeaf(tree.value, list(tests), list(tests.values()), np.array(list(shares.values())))]
+def expected_value(forest: Forest) -> float:
+    """The trees' output with every feature absent."""
+    root_weights = forest.weight[forest.roots].repeat(np.diff(forest.roots, append=len(forest.left)))
+    return float((forest.value * forest.weight / root_weights)[forest.left < 0].sum())
 
 
-def expected_value(trees: Sequence[Sequence[WeighedLeaf]]) -> float:
-    """The model's output with every feature absent."""
-    return math.fsum(leaf.value * leaf.shares.prod() for tree in trees for leaf in tree)
-
-
-def contributions(trees: Sequence[Sequence[WeighedLeaf]], rows: np.ndarray) -> np.ndarray:
+def contributions(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """One Shapley value per row and feature."""
     by_feature = np.ascontiguousarray(rows.T)
-    totals = np.zeros_like(by_feature)
-    longest = max(len(leaf.features) for tree in trees for leaf in tree)
-    nodes, weights = np.polynomial.legendre.leggauss(longest // 2 + 1)
-    presence, weights = (nodes[:, None, None] + 1) / 2, weights / 2
-    for tree in trees:
-        distinct = {test for leaf in tree for tests in leaf.tests for test in tests}
-        outcomes = {test: test.holds(by_feature[test.feature]) for test in distinct}
-        for leaf in filter(lambda leaf: leaf.features, tree):
-            # Rows that pass the same features' tests have the same values at this leaf.
-            codes = np.zeros(len(rows), np.int32)
-            for bit, tests in enumerate(leaf.tests):
-                codes |= np.logical_and.reduce([outcomes[test] for test in tests]) * np.int32(1 << bit)
-            if 2 ** len(leaf.features) <= len(rows):
-                patterns, pattern_of = np.arange(2 ** len(leaf.features)), codes
-            else:
-                patterns, pattern_of = np.unique(codes, return_inverse=True)
-            passes, shares = patterns >> np.arange(len(leaf.features))[:, None] & 1, leaf.shares[:, None]
-            factors = presence * passes + (1 - presence) * shares
-            others = factors.prod(axis=1, keepdims=True) / np.where(factors > 0, factors, 1)
-            values = leaf.value * (passes - shares) * np.tensordot(weights, others, 1)
-            for feature, table in zip(leaf.features, values):
-                totals[feature] += table.take(pattern_of)
+    totals, untested = np.zeros_like(by_feature), (np.ones(len(rows), bool), 1.0)
+    points, weights = np.polynomial.legendre.leggauss(min(_depth(forest), len(by_feature)) // 2 + 1)
+    presence, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
+    # A row has failed an earlier test of a feature, fails the latest one, or passes all.
+    passed_before, passes_now = np.array([0, 1, 1]), np.array([0, 0, 1])
+
+    def leaves_below(node: int, product: np.ndarray, tested: dict[int, tuple[np.ndarray, float]]) -> np.ndarray:
+        if forest.left[node] < 0:
+            return forest.value[node] * product
+        feature = forest.feature[node]
+        left, (passed, share) = forest.goes_left(node, by_feature[feature]), tested.get(feature, untested)
+        before, total = share + presence * (passed_before - share), 0
+        for child, passes in ((forest.left[node], passed & left), (forest.right[node], passed & ~left)):
+            smaller, case = share * forest.weight[child] / forest.weight[node], np.add(passed, passes, dtype=np.intp)
+            now = smaller + presence * (passes_now - smaller)
+            below = leaves_below(child, product * (now / before).take(case, 1), tested | {feature: (passes, smaller)})
+            # An earlier test of the feature is credited with these leaves as well, which this takes back.
+            credit = (passes_now - smaller) / now - (passed_before - share) / before
+            totals[feature] += np.einsum("pr,pr->r", below, credit.take(case, 1))
+            total = total + below
+        return total
+
+    for root in forest.roots:
+        leaves_below(root, weights, {})
     return totals.T
+
+
+def _depth(forest: Forest) -> int:
+    depth, nodes = 0, forest.roots
+    while len(splits := nodes[forest.left[nodes] >= 0]):
+        depth, nodes = depth + 1, np.append(forest.left[splits], forest.right[splits])
+    return depth

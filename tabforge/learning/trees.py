@@ -1,58 +1,66 @@
-"""The trees of a fitted MLlib ensemble, as its saved node table describes them."""
+"""The trees of a fitted MLlib ensemble as flat arrays with an entry per node, for the code that runs inside tasks."""
 
-from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+NODE_BYTES, OPERAND_BYTES = 40, 8
 
-class Condition(NamedTuple):
-    """One side of a split: a feature tested against a threshold or a set of category codes."""
 
-    feature: int
-    operands: tuple[float, ...]
-    is_nominal: bool
-    is_left: bool
+class Forest(NamedTuple):
+    """Consecutive trees, each known by its node in ``roots``.
 
-    def holds(self, values: np.ndarray) -> np.ndarray:
-        """Which of the feature's values take this side."""
-        left = np.isin(values, self.operands) if self.is_nominal else values <= self.operands[0]
-        return left if self.is_left else ~left
+    A leaf has no ``left`` child, which -1 stands for. Its ``value`` is what it adds to the margin.
+    ``weight`` is that of the training rows which reach a node. A split's ``operands`` are a threshold
+    or, if its feature has a number of ``categories``, the codes that go left.
+    """
 
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    categories: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+    operand_bounds: np.ndarray
+    operands: np.ndarray
 
-class Node(NamedTuple):
-    """A tree: its output if it is a leaf, the weight of the training rows that reach it, and its branches."""
+    def goes_left(self, node: int, values: np.ndarray) -> np.ndarray:
+        """Which values of a split's feature take its left side."""
+        operands = self.operands[self.operand_bounds[node] : self.operand_bounds[node + 1]]
+        if self.categories[node] <= 0:
+            return values <= operands[0]
+        is_left = np.zeros(self.categories[node], bool)
+        is_left[operands.astype(np.intp)] = True
+        return is_left.take(values.astype(np.intp))
 
-    value: float
-    weight: float
-    branches: tuple[tuple[Condition, "Node"], ...]
+    def outputs(self, root: int, by_feature: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each column of the matrix reaches."""
+        values, pending = np.empty(by_feature.shape[1]), [(root, np.arange(by_feature.shape[1]))]
+        while pending:
+            node, rows = pending.pop()
+            if self.left[node] < 0:
+                values[rows] = self.value[node]
+            elif len(rows):
+                left = self.goes_left(node, by_feature[self.feature[node]].take(rows))
+                pending += [(self.left[node], rows[left]), (self.right[node], rows[~left])]
+        return values
 
 
-def build_tree(table: Mapping[int, dict], scale: float, node_id: int = 0) -> Node:
-    """A tree from its rows of the node table, with all outputs multiplied by ``scale``."""
-    row, branches = table[node_id], []
-    if row["leftChild"] >= 0:
-        split = row["split"]
-        test = split["featureIndex"], tuple(split["leftCategoriesOrThreshold"]), split["numCategories"] > 0
-        for is_left, child in ((True, row["leftChild"]), (False, row["rightChild"])):
-            branches.append((Condition(*test, is_left), build_tree(table, scale, child)))
-    return Node(scale * row["prediction"], row["impurityStats"][0], tuple(branches))
-
-
-def nodes_of(tree: Node) -> Iterator[Node]:
-    """All nodes, parents first and left before right. MLlib numbers the leaves in this order."""
-    yield tree
-    for _, child in tree.branches:
-        yield from nodes_of(child)
-
-
-def outputs(tree: Node, vectors: np.ndarray) -> np.ndarray:
-    """The value of the leaf that each row reaches."""
-    values, pending = np.empty(len(vectors)), [(tree, np.arange(len(vectors)))]
-    while pending:
-        node, rows = pending.pop()
-        if not node.branches:
-            values[rows] = node.value
-        elif len(rows):
-            pending += [(child, rows[test.holds(vectors[rows, test.feature])]) for test, child in node.branches]
-    return values
+def flatten(nodes: pa.Table, scales: np.ndarray) -> Forest:
+    """A forest from whole trees of MLlib's node table, the outputs of each multiplied by its entry of ``scales``."""
+    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks().to_batches()[0]
+    ids, operands = nodes["id"].to_numpy(), nodes["leftCategoriesOrThreshold"]
+    own_root = np.arange(len(ids), dtype=np.int32) - ids
+    children = (nodes[side].to_numpy() for side in ("leftChild", "rightChild"))
+    return Forest(
+        np.flatnonzero(ids == 0),
+        *(np.where(child < 0, child, own_root + child) for child in children),
+        nodes["featureIndex"].to_numpy(),
+        nodes["numCategories"].to_numpy(),
+        nodes["prediction"].to_numpy() * scales[nodes["treeID"].to_numpy()],
+        nodes["weight"].to_numpy(),
+        operands.offsets.to_numpy(),
+        operands.values.to_numpy(),
+    )

@@ -2,25 +2,19 @@
 
 import math
 import statistics
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.learning.boosting import (
-    BoostedClassifier,
-    BoostedRegressor,
-    BoostedTrees,
-    Stopping,
-    grow_until_stopped,
-)
-from tabforge.learning.curves import areas_by_round, rmse_by_round
+from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, BoostedTrees
+from tabforge.learning.curves import AreaCurve, Validated, rmse_by_round
 from tabforge.learning.ensemble import Average
 from tabforge.learning.search import Abandon, Evaluation, score_until_abandoned
 from tabforge.learning.settings import Boosting
+from tabforge.learning.stopping import GrowingTrees, Stopping, grow_until_stopped
 from tabforge.operators.frames import union_all
 from tabforge.operators.metrics import fold_summary, ranking_areas
 from tabforge.runtime import jobs_at_once, map_concurrently
@@ -32,7 +26,11 @@ class FoldModels(Average):
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
         """Add to every row the ``prediction`` of the one model that never saw it."""
-        return union_all(model.transform(_fold(rows, k)) for k, model in enumerate(self.models))
+        return union_all(model.transform(own) for model, own in self.with_own_folds(rows))
+
+    def with_own_folds(self, rows: DataFrame) -> Validated:
+        """Each model with the rows that it never saw."""
+        return [(model, _fold(rows, k)) for k, model in enumerate(self.models)]
 
 
 def per_fold_model(scored: DataFrame) -> DataFrame:
@@ -69,44 +67,38 @@ def trials_at_once(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class CrossValidation(Evaluation):
-    """Validation scores with their fold models, and the number of rounds to refit on all rows with."""
+    """Validation scores with their fold models, and the number of rounds to refit on all rows with.
+
+    ``curve`` has the exact mean score of every round up to the stop, where that was asked for.
+    """
 
     models: FoldModels
     rounds: int
+    curve: list[float | None] | None = None
+
+    def notes(self) -> dict:
+        return {"best_round": self.rounds, "curve": self.curve}
 
     def summary(self) -> dict:
         """The fold scores with their mean and deviation."""
         return {"folds": self.fold_scores, **fold_summary(self.fold_scores)}
 
 
-def fold_areas_by_round(models: FoldModels, rows: DataFrame, area: str, after: int = 0) -> Iterator[list[float | None]]:
-    """:func:`areas_by_round` of each fold's classifier on its own fold."""
-    return areas_by_round([(model, _fold(rows, k)) for k, model in enumerate(models.models)], area, after)
-
-
-def fit_regressor_watching(
-    train: DataFrame, valid: DataFrame, settings: Boosting, likely_rounds: int = 0
-) -> tuple[BoostedTrees, Stopping]:
+def fit_regressor_watching(train: DataFrame, valid: DataFrame, settings: Boosting) -> tuple[BoostedTrees, Stopping]:
     """Boost until the validation RMSE stops falling; ``as_of(best_round)`` is the model to keep."""
-    return grow_until_stopped(
-        settings,
-        lambda attempt: BoostedRegressor(attempt).fit(train),
-        lambda model, after: rmse_by_round(model, valid)[after:],
-        maximize=False,
-        likely_rounds=likely_rounds,
-    )
+    growing = GrowingTrees(BoostedRegressor(settings), train)
+    return grow_until_stopped(settings, growing.grow_to, lambda model: rmse_by_round(model, valid), maximize=False)
 
 
 def fit_classifier_watching(
     train: DataFrame, valid: DataFrame, settings: Boosting, area: str = "roc_auc"
 ) -> tuple[BoostedTrees, Stopping]:
-    """Boost until the validation area stops rising; ``as_of(best_round)`` is the model to keep."""
-    return grow_until_stopped(
-        settings,
-        lambda attempt: BoostedClassifier(attempt).fit(train),
-        lambda model, after: (score for (score,) in areas_by_round([(model, valid)], area, after)),
-        maximize=True,
-    )
+    """Boost until the validation area stops rising; ``as_of(best_round)`` is the model to keep.
+
+    The round is the one that exact areas give, but the scores are only those of :meth:`AreaCurve.means`.
+    """
+    growing, curve = GrowingTrees(BoostedClassifier(settings), train), AreaCurve(area, settings.learning_rate)
+    return grow_until_stopped(settings, growing.grow_to, lambda model: curve.means([(model, valid)]), maximize=True)
 
 
 def cross_validate_regressor(
@@ -125,8 +117,7 @@ def cross_validate_regressor(
         if settings.patience is None:
             models[fold] = BoostedRegressor(own).fit(train)
         else:
-            likely = max((model.rounds for model in list(models.values())), default=0)
-            model, stopping = fit_regressor_watching(train, valid, own, likely)
+            model, stopping = fit_regressor_watching(train, valid, own)
             models[fold] = model.as_of(stopping.best_round)
         return models[fold].transform(valid).agg(metric).first()[0]
 
@@ -143,10 +134,13 @@ def fit_fold_classifiers(rows: DataFrame, settings: Boosting) -> FoldModels:
     return fit_folds(rows, settings.folds, lambda train, _: BoostedClassifier(settings).fit(train))
 
 
-def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "roc_auc") -> CrossValidation:
+def cross_validate_classifier(
+    rows: DataFrame, settings: Boosting, area: str = "roc_auc", exact_curve: bool = False
+) -> CrossValidation:
     """Fit boosted classifiers per fold and score each fold by 'roc_auc', 'pr_auc' or 'blend'.
 
-    With a patience, all folds stop together at the round where their mean score is highest.
+    With a patience, all folds stop together at the round where their mean score is highest. The
+    rows are ranked for that round and its close rivals, or for every round to get the ``exact_curve``.
     """
     if settings.patience is None:
         models = fit_fold_classifiers(rows, settings)
@@ -154,13 +148,14 @@ def cross_validate_classifier(rows: DataFrame, settings: Boosting, area: str = "
         scores = dict(ranking_areas(scored, "label", "prediction", ["fold"]).select("fold", area).collect())
         return CrossValidation([scores.get(k) for k in range(settings.folds)], models, settings.rounds)
 
-    curve: list[list[float | None]] = []
+    growing = [GrowingTrees(BoostedClassifier(settings), _split_at(rows, k)[0]) for k in range(settings.folds)]
+    curve = AreaCurve(area, settings.learning_rate, exact_curve)
 
-    def mean_scores(fitted: FoldModels, after: int) -> Iterator[float | None]:
-        for fold_scores in fold_areas_by_round(fitted, rows, area, after):
-            curve.append(fold_scores)
-            yield fold_summary(fold_scores)["mean"]
+    def grow_to(rounds: int) -> Validated:
+        grown = map_concurrently(rows.sparkSession, lambda fold: fold.grow_to(rounds), growing, jobs_at_once(rows))
+        return FoldModels(grown).with_own_folds(rows)
 
-    models, stopping = grow_until_stopped(settings, partial(fit_fold_classifiers, rows), mean_scores, maximize=True)
+    validated, stopping = grow_until_stopped(settings, grow_to, curve.means, maximize=True)
     best = stopping.best_round
-    return CrossValidation(curve[best - 1], FoldModels([model.as_of(best) for model in models.models]), best)
+    models = FoldModels([model.as_of(best) for model, _ in validated])
+    return CrossValidation(*curve.areas(validated, [best]), models, best, stopping.scores if exact_curve else None)

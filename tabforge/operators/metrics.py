@@ -83,6 +83,33 @@ def ranking_areas(df: DataFrame, label: str, score: str, by: Sequence[str] = ())
     return sums.withColumns(areas).drop("pairs_won", "precision_mass")
 
 
+def ranking_area_bounds(df: DataFrame, label: str, score: str, width: float, by: Sequence[str] = ()) -> DataFrame:
+    """The areas of :func:`ranking_areas` as arrays of a lower and an upper bound, from a histogram of the scores.
+
+    Bins have a fixed ``width``, so every task's counts merge and no row is shuffled. Only the order within a
+    bin is unknown: at worst its negatives all come first, at best its positives. A bin of one score is exact.
+    """
+    bins = df.where(number(score).isNotNull()).groupBy(*map(col, by), F.floor(number(score) / width).alias("_bin")).agg(
+        F.count_if(col(label) == 1).alias("hits"),
+        F.count_if(col(label) == 0).alias("misses"),
+        (F.min(number(score)) == F.max(number(score))).alias("is_tie"),
+    )
+    curve = running_totals(materialize(bins), [-F.col("_bin")], {"hits": F.col("hits"), "misses": F.col("misses")}, by)
+
+    def precision(hits: str, misses: str) -> str:
+        return f"try_divide(hits_before + {hits}, hits_before + {hits} + misses_before + {misses})"
+
+    after = precision("hits", "misses")
+    if_tied, bounds = f"({after} + coalesce({precision('0', '0')}, {after})) / 2", []
+    for hits, misses in (("0", "misses"), ("hits", "0")):
+        roc = F.expr(f"sum(misses * (hits_before + IF(is_tie, hits / 2, {hits}))) / sum(hits) / sum(misses)")
+        pr = F.expr(f"sum(hits * IF(is_tie, {if_tied}, coalesce({precision(hits, misses)}, 1))) / sum(hits)")
+        bounds.append({"roc_auc": roc, "pr_auc": pr, "blend": ROC_SHARE * roc + PR_SHARE * pr})
+    both_classes, (low, high) = F.expr("sum(hits) > 0 AND sum(misses) > 0"), bounds
+    areas = (F.when(both_classes, F.array(low[name], high[name])).alias(name) for name in low)
+    return curve.groupBy(*map(col, by)).agg(*areas)
+
+
 def compare_scores(df: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
     """:func:`ranking_areas` of several score columns, one row per ``score_name``."""
     cells = numeric_cells(df, scores, [label]).withColumnRenamed("column_name", "score_name")

@@ -37,5 +37,7 @@ class Budget:
 
 
 FULL = Budget()
+# For single models that do not stop by themselves. A hundred rounds is the full size of most.
+STANDARD = Budget(rounds=100)
 # Small models and the shortest search: enough to try a job from end to end.
 QUICK = Budget(rounds=10, patience=3, trials=2)

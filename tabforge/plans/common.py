@@ -19,6 +19,7 @@ from tabforge.stages import Chain, fit_and_apply
 
 KEY = "id"
 SETTINGS_FILE = "settings.json"
+SEARCHES_FOLDER = "searches"
 
 
 def read_train_and_test(spark: SparkSession, data_dir: str, train: Table, test: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from tabforge.learning.explain import Explainer
 from tabforge.learning.features import FeatureEncoder, FeatureVector, training_table
 from tabforge.learning.settings import Boosting
 from tabforge.operators.frames import union_all
-from tabforge.plans.budget import QUICK, Budget
+from tabforge.plans.budget import FULL, QUICK, Budget
 from tabforge.plans.common import KEY, is_training
 from tabforge.plans.survey.combined import CombinedSurveys, read_both_surveys
 from tabforge.plans.survey.tables import CATEGORIES, LABEL, NAME, NUMBERS, SURVEY_TRAIN
@@ -18,7 +18,7 @@ from tabforge.runtime import materialize
 from tabforge.sources.outputs import JobFolder
 from tabforge.stages import Chain
 
-SMALL_MODEL = Boosting(rounds=10, learning_rate=0.2, depth=4)
+EXPLAINED = Boosting(rounds=100, learning_rate=0.05, depth=4)
 QUESTIONS = [name for name in SURVEY_TRAIN.types if name not in (KEY, NAME, LABEL)]
 
 
@@ -30,31 +30,43 @@ def _explained_model(spark: SparkSession, data_dir: str, settings: Boosting) ->
     return Explainer.of(BoostedClassifier(settings).fit(rows), encoder.inputs), rows
 
 
-def shapley_values(spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL) -> DataFrame:
+def shapley_values(
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPLAINED, budget: Budget = FULL
+) -> DataFrame:
     """Every answer's contribution to every prediction; with the base they add up to the margin."""
-    explainer, rows = _explained_model(spark, data_dir, settings)
+    explainer, rows = _explained_model(spark, data_dir, budget.apply(settings))
     return explainer.contributions(rows, [KEY])
 
 
-def shapley_importance(spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL) -> DataFrame:
+def shapley_importance(
+    spark: SparkSession, data_dir: str, settings: Boosting = EXPLAINED, budget: Budget = FULL
+) -> DataFrame:
     """The questions placed by how much they move predictions, over all questionnaires."""
-    explainer, rows = _explained_model(spark, data_dir, settings)
+    explainer, rows = _explained_model(spark, data_dir, budget.apply(settings))
     return explainer.importance(rows)
 
 
 def shapley_dependence(
-    spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL, features: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = EXPLAINED,
+    features: Sequence[str] | None = None,
+    budget: Budget = FULL,
 ) -> DataFrame:
     """Answers beside their contributions, by default for the two most important questions."""
-    explainer, rows = _explained_model(spark, data_dir, settings)
+    explainer, rows = _explained_model(spark, data_dir, budget.apply(settings))
     return explainer.dependence(rows, KEY, features)
 
 
 def explain_prediction(
-    spark: SparkSession, data_dir: str, settings: Boosting = SMALL_MODEL, ids: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = EXPLAINED,
+    ids: Sequence[int] | None = None,
+    budget: Budget = FULL,
 ) -> DataFrame:
     """Ranked contributions to the predictions for some questionnaires, by default the first."""
-    return _ranked(*_explained_model(spark, data_dir, settings), ids)
+    return _ranked(*_explained_model(spark, data_dir, budget.apply(settings)), ids)
 
 
 def _ranked(explainer: Explainer, rows: DataFrame, ids: Sequence[int] | None) -> DataFrame:

@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabforge.learning import stopping as stopping_module
 from tabforge.learning import validation
-from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, Stopping, grow_until_stopped
-from tabforge.learning.curves import areas_by_round
+from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor
+from tabforge.learning.curves import AreaCurve, areas_by_round, undecided_rounds
 from tabforge.learning.ensemble import Ensemble, random_forest
 from tabforge.learning.features import FeatureEncoder, training_table
 from tabforge.learning.linear import LinearBaseline
 from tabforge.learning.settings import Boosting
-from tabforge.learning.trees import nodes_of
+from tabforge.learning.stopping import GrowingTrees, Stopping, grow_until_stopped
 from tabforge.limits import ROUNDS_AT_ONCE
 from tabforge.operators.frames import MissingColumnsError
 from tabforge.operators.metrics import rmse
@@ -48,7 +49,7 @@ def test_a_model_does_not_depend_on_the_shuffle_setting(spark):
     for partitions in (1, 7):
         with session_setting(spark, "spark.sql.shuffle.partitions", partitions):
             model = BoostedRegressor(Boosting(rounds=2, depth=2, subsample=0.5)).fit(training_table(rows, "id"))
-        trees.append([node[:2] for tree in model.trees() for node in nodes_of(tree)])
+        trees.append([(forest.value.value, forest.value.weight) for _, forest in model.parts])
     np.testing.assert_allclose(*trees)
 
 
@@ -77,22 +78,52 @@ def test_stopping_keeps_the_earliest_best_round(scores, patience, expected):
     assert Stopping.of(scores, patience, maximize=False) == expected
 
 
-@pytest.mark.parametrize(("likely_rounds", "expected"), [(0, [20, 60]), (28, [48])])
-def test_training_effort_follows_the_useful_rounds_and_scores_each_once(likely_rounds, expected):
-    attempts, scored = [], []
+def test_a_model_grows_only_by_the_rounds_that_it_is_sure_to_need():
+    sizes = []
 
-    def fit(settings):
-        attempts.append(settings.rounds)
-        return settings.rounds
+    def grow_to(rounds):
+        sizes.append(rounds)
+        return range(1, rounds + 1)
 
-    def trace(rounds, after):
-        for round_no in range(after + 1, rounds + 1):
-            scored.append(round_no)
-            yield abs(round_no - 30)
+    settings = Boosting(rounds=20_000, patience=5)
+    _, stopping = grow_until_stopped(settings, grow_to, lambda rounds: [abs(n - 30) for n in rounds], maximize=False)
+    assert (sizes, stopping.best_round, len(stopping.scores)) == ([12, 17, 22, 27, 32, 35], 30, 35)
 
-    _, stopping = grow_until_stopped(Boosting(rounds=20_000, patience=5), fit, trace, False, likely_rounds)
-    assert (attempts, stopping.best_round, len(stopping.scores)) == (expected, 30, 35)
-    assert scored == list(range(1, 36))
+
+@pytest.mark.parametrize("learner", [BoostedRegressor, BoostedClassifier])
+def test_a_continued_fit_keeps_its_trees_and_equals_a_single_one(classification_rows, learner, monkeypatch, tmp_path):
+    monkeypatch.setattr(stopping_module, "STORE_EVERY", 2)
+    settings = replace(SMALL, rounds=6, subsample=0.7, class_weighting="balanced")
+    growing = GrowingTrees(learner(settings), classification_rows)
+    short, long = growing.grow_to(2), growing.grow_to(6)
+    assert [tree.uid for tree in long.model.trees[:2]] == [tree.uid for tree in short.model.trees]
+    assert long.model.treeWeights == [1, *[settings.learning_rate] * 5]
+    long.save(str(tmp_path / "model"))
+    found = predictions(Chain.load(str(tmp_path / "model")), classification_rows)
+    np.testing.assert_allclose(found, predictions(learner(settings).fit(classification_rows), classification_rows))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ranking_only_the_undecided_rounds_gives_the_same_records(seed):
+    generator = np.random.default_rng(seed)
+    exact = (generator.normal(size=60).cumsum() + 30 * np.tanh(np.arange(60) / 8)).round()
+    bounds = exact[:, None] + generator.random((60, 2)) * [-1, 1] * generator.integers(0, 3, (60, 1))
+    guesses, ranked = generator.uniform(*bounds.T), np.array(undecided_rounds(bounds), int) - 1
+    guesses[ranked] = exact[ranked]
+    for end in range(1, 61):
+        assert guesses[:end].argmax() == exact[:end].argmax()
+
+
+@pytest.mark.parametrize("area", ["roc_auc", "blend"])
+def test_bounds_pick_the_same_round_with_few_rankings(classification_rows, area):
+    settings = Boosting(rounds=16, learning_rate=0.3, depth=3)
+    model = BoostedClassifier(settings).fit(classification_rows.where("fold > 0"))
+    validated = [(model, classification_rows.where("fold = 0")), (model, classification_rows.where("label = 1"))]
+    bounded, exact = (AreaCurve(area, settings.learning_rate, exact) for exact in (False, True))
+    guesses, means = bounded.means(validated), exact.means(validated)
+    for patience in (1, 2, 5, None):
+        assert Stopping.of(guesses, patience, True).best_round == Stopping.of(means, patience, True).best_round
+    assert len(bounded.ranked) <= settings.rounds // 2 and guesses == pytest.approx(means, abs=0.01)
 
 
 def test_an_overfitting_regressor_is_stopped_at_its_best_round(regression_rows):
@@ -110,8 +141,8 @@ def test_the_area_of_each_round_is_that_of_the_model_so_far(spark, classificatio
     expected = [[roc_auc(labels, predictions(model.as_of(n), classification_rows))] for n in range(1, 6)]
     np.testing.assert_allclose(list(areas_by_round([(model, classification_rows)], "roc_auc")), expected)
     with session_setting(spark, ROUNDS_AT_ONCE.setting, 3):
-        in_windows = list(areas_by_round([(model, classification_rows)], "roc_auc", after=1))
-    np.testing.assert_allclose(in_windows, expected[1:])
+        in_windows = list(areas_by_round([(model, classification_rows)], "roc_auc", [1, 3, 4, 5]))
+    np.testing.assert_allclose(in_windows, [expected[0], *expected[2:]])
 
 
 def test_upweighted_positives_raise_the_probabilities(classification_rows):

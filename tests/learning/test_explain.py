@@ -4,11 +4,15 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import SparkSession
 
-from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor
+from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, BoostedTrees
 from tabforge.learning.explain import Explainer, split_importance
 from tabforge.learning.settings import Boosting
+from tabforge.limits import BROADCAST_BYTES
+from tabforge.runtime import session_setting
 from tests.learning.conftest import FEATURES
 from tests.support import to_pandas
 
@@ -71,6 +75,25 @@ def test_contributions_add_up_to_the_margin(regression_rows, depth):
     assert (found[found.feature == "constant"].contribution == 0).all()
 
 
+def test_a_model_beyond_the_broadcast_limit_is_explained_part_by_part(model, classification_rows):
+    divided = BoostedTrees(model.model, model.rounds)
+    with session_setting(SparkSession.active(), BROADCAST_BYTES.setting, 1):
+        assert [list(part.rounds) for part in divided.parts] == [[1], [2], [3]]
+    whole, in_parts = (Explainer.of(m, FEATURES).contributions(classification_rows, ["id"]) for m in (model, divided))
+    pd.testing.assert_frame_equal(to_pandas(in_parts, "id", "feature"), to_pandas(whole, "id", "feature"))
+    assert divided.split_counts() == model.split_counts()
+
+
+def test_a_thousand_trees_travel_as_a_few_arrays_and_still_add_up(regression_rows):
+    model = tree = BoostedRegressor(Boosting(rounds=1, depth=4)).fit(regression_rows)
+    while model.rounds < 1_000:
+        model = model.followed_by(tree.model, 1 / model.rounds)
+    (part,) = model.parts
+    assert sum(array.nbytes for array in part.forest.value) < 48 * model.model.totalNumNodes
+    for row in Explainer.of(model, FEATURES).explain(regression_rows.where("id < 50")).collect():
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.margin, abs=1e-9)
+
+
 def test_a_feature_with_several_inputs_reports_their_sum(spark, model, classification_rows):
     inputs, rows = ["both", "both", "noise", "constant"], classification_rows.where("id = 1")
     x, colour, noise, _ = Explainer.of(model, FEATURES).explain(rows).first().contributions

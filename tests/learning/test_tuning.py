@@ -1,5 +1,6 @@
 """Settings, random search, pruning, class cuts and the linear baseline."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -7,9 +8,10 @@ import pytest
 
 from tabforge.learning import search
 from tabforge.learning.linear import LinearBaseline
-from tabforge.learning.search import Evaluation, MedianPruner, run_search, score_until_abandoned
+from tabforge.learning.search import Evaluation, MedianPruner, SearchPaused, run_search, score_until_abandoned
 from tabforge.learning.settings import Boosting
 from tabforge.learning.thresholds import tune_cuts
+from tabforge.learning.trial_log import TrialLog
 from tabforge.plans.budget import FULL, Budget
 from tabforge.runtime import small_table
 from tests.support import quadratic_kappa
@@ -21,12 +23,13 @@ def test_draws_repeat_stay_in_range_and_can_depend_on_each_other():
         "rounds": search.integers(500, 1_500, 500),
         "sampled": search.one_of(True, False),
         "share": search.depending_on("sampled", {True: search.uniform(0.1, 0.9), False: search.one_of(1.0)}),
+        "replace": search.only_if("sampled", True, search.one_of(True, False)),
     }
     drawn = search.draw(space, 400, seed=1)
     assert drawn[:3] == search.draw(space, 3, seed=1) != search.draw(space, 3, seed=2)
     assert {values["rounds"] for values in drawn} == {500, 1_000, 1_500}
     assert np.mean([values["rate"] < 0.01 for values in drawn]) == pytest.approx(0.5, abs=0.1)
-    assert all((values["share"] < 1) == values["sampled"] for values in drawn)
+    assert all((values["share"] < 1) == values["sampled"] == ("replace" in values) for values in drawn)
 
 
 @pytest.mark.parametrize(("maximize", "winner"), [(True, 2), (False, 0)])
@@ -59,6 +62,45 @@ def test_trials_behind_the_median_are_abandoned_on_any_cluster(spark, warmup_fol
     assert [len(trial.fold_scores) for trial in result.trials] == folds_run
 
 
+@pytest.mark.parametrize("stopped_at", range(1, 6))
+def test_a_resumed_search_repeats_no_trial_and_ends_like_a_single_run(spark, tmp_path, stopped_at):
+    candidates, tried = [[2, 2, 1], [1, 0, 1], [8, 8, 3], [1, 1, 9], [4, 9, 9], [1, 1, 1]], []
+
+    def evaluate(divisors, abandon):
+        tried.append(divisors)
+        return Evaluation(score_until_abandoned((1 / x for x in divisors), abandon))
+
+    def run(**options):
+        return run_search(spark, candidates, evaluate, False, MedianPruner(startup_trials=2), 2, **options)
+
+    with pytest.raises(SearchPaused):
+        run(log=TrialLog.open(spark, str(tmp_path), resume=False), stop_after=stopped_at)
+    resumed = run(log=TrialLog.open(spark, str(tmp_path), resume=True))
+    assert sorted(tried) == sorted(candidates)
+    assert [trial.run_no for trial in resumed.trials] == [1] * stopped_at + [2] * (6 - stopped_at)
+    single = run()
+    assert [replace(trial, run_no=1) for trial in resumed.trials] == single.trials
+    assert {trial.state for trial in single.trials} == {"complete", "failed", "pruned"}
+    assert (resumed.best.number, resumed.evaluation) == (single.best.number, single.evaluation)
+
+
+def test_a_killed_run_keeps_the_trials_that_finished_out_of_order(spark, tmp_path):
+    def killed_at_two(x, _):
+        if x == 2:
+            raise SystemExit
+        return Evaluation([x])
+
+    log = TrialLog.open(spark, str(tmp_path), resume=True, first=[{"depth": 3}])
+    with pytest.raises(SystemExit):
+        run_search(spark, [1, 2, 3, 4], killed_at_two, True, trials_at_once=3, log=log)
+    log = TrialLog.open(spark, str(tmp_path), resume=True, first=[{"depth": 9}])
+    resumed = run_search(spark, [1, 2, 3, 4], lambda x, _: Evaluation([x]), True, log=log)
+    assert ([trial.run_no for trial in resumed.trials], log.first_candidates()) == ([1, 2, 1, 2], [{"depth": 3}])
+    with pytest.raises(ValueError, match="trial 1 .* had other settings"):
+        log.read([1, 5])
+    assert TrialLog.open(spark, str(tmp_path), resume=False).read([1, 5]) == []
+
+
 def test_settings_survive_saving_and_editing_by_hand(spark, tmp_path, caplog):
     path = tmp_path / "new" / "settings.json"
     Boosting(depth=3, patience=7).save(spark, str(path))

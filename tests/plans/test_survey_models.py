@@ -4,13 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabforge.learning.boosting import BoostedClassifier
 from tabforge.learning.settings import Boosting
 from tabforge.plans.budget import QUICK, Budget
 from tabforge.plans.common import SETTINGS_FILE
 from tabforge.plans.scoring import score_with_saved_model
-from tabforge.plans.survey import classify, combined, explain, validate
-from tabforge.plans.survey.tables import LABEL
-from tests.support import assert_predictions_written, beside_input, read_pandas, roc_auc, to_pandas
+from tabforge.plans.survey import classify, combined, explain, search, validate
+from tabforge.plans.survey.tables import LABEL, SURVEY_TRAIN
+from tabforge.sources.files import read_json
+from tests.support import assert_predictions_written, beside_input, read_pandas, read_predictions, roc_auc, to_pandas
 
 
 def checked_parts(rows, data_dir):
@@ -33,6 +35,28 @@ def test_a_restart_repeats_the_tuned_run_without_the_raw_tables(spark, small_dat
     pd.testing.assert_frame_equal(to_pandas(restarted, "origin", "id"), rows)
 
 
+def test_a_stopped_search_resumes_from_storage_and_a_new_one_starts_from_its_winner(spark, small_data, folder):
+    budget = Budget(rounds=4, patience=2, trials=4)
+    early = to_pandas(search.search_resumably(spark, small_data, folder.root, budget, stop_after=2), "trial_no")
+    trials = to_pandas(search.search_resumably(spark, "no-tables", folder.root, budget, resume=True), "trial_no")
+    pd.testing.assert_frame_equal(trials[:2].assign(is_best=False), early)
+    assert trials.run_no.tolist() == [1, 1, 2, 2] and (trials.subsample.isna() == (trials.sampling == "none")).all()
+    assert (trials.auc_curve.map(max) == trials.best_auc).all()
+    assert (trials.auc_curve.map(len) == np.minimum(trials.best_round + 2, trials.rounds)).all()
+    (best,) = trials[trials.is_best].itertuples()
+    assert best.trial_no == trials.best_auc.idxmax() and best.best_auc > 0.8
+    assert ("subsample" in read_json(spark, folder.path(SETTINGS_FILE))) == (best.sampling == "bernoulli")
+    assert len(read_predictions(folder)) == len(read_pandas(small_data, "survey_test"))
+    (first,) = search.search_resumably(spark, small_data, folder.root, budget, stop_after=1).collect()
+    assert (first.learning_rate, first.best_auc) == pytest.approx((best.learning_rate, best.best_auc))
+
+
+def test_saved_settings_with_few_bins_train(spark, tiny_data):
+    settings = Boosting(rounds=1, depth=2, max_bins=8)
+    _, rows = classify.encode_with_folds(SURVEY_TRAIN.read(spark, tiny_data), ["age", "city"], settings)
+    assert BoostedClassifier(settings).fit(rows).rounds == 1
+
+
 def test_the_blend_job_starts_from_saved_settings_and_saves_a_whole_model(spark, small_data, folder):
     Boosting(learning_rate=0.0625, depth=4).save(spark, folder.path(SETTINGS_FILE))
     known, test = checked_parts(to_pandas(classify.tune_for_blend(spark, small_data, folder.root, QUICK)), small_data)
@@ -78,7 +102,7 @@ def test_boosting_raises_the_cross_validated_area(spark, small_data, folder):
 
 
 def test_contributions_add_up_to_an_accurate_margin(spark, small_data):
-    values = to_pandas(explain.shapley_values(spark, small_data))
+    values = to_pandas(explain.shapley_values(spark, small_data, budget=QUICK))
     rows = values.groupby("id", as_index=False).agg({"contribution": "sum", "base_value": "first", "margin": "first"})
     rows = beside_input(rows, small_data, "survey_train")
     assert len(values) == 17 * len(rows)
