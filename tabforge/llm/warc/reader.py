@@ -42,10 +42,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     and the block. An HTTP block is divided into ``http_head`` and ``payload``, which stays as it was
     transferred; any other block is all payload. A damaged or cut record fails the job.
     """
-    pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode())
-    piece = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)).alias("piece")
+    is_compressed = all(file.endswith(".gz") for file in spark.read.text(path).inputFiles())
+    # Blank lines can overlap, so two tasks that share a file might disagree on where one begins.
+    end = _BLANK_LINE if is_compressed else b"\n"
+    piece = F.concat(F.col("value").cast("binary"), F.lit(end)).alias("piece")
+    pieces = spark.read.text(path, lineSep=end.decode())
     named = pieces.select("_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start", piece)
-    if any(not file.endswith(".gz") for file in pieces.inputFiles()):
+    if not is_compressed:
         # Spark divides an uncompressed file between tasks, though only its start shows where records begin.
         gathered = named.withColumn("place", F.monotonically_increasing_id()).repartition("file_path")
         named = gathered.sortWithinPartitions("file_path", "file_block_start", "place")
