@@ -66,3 +66,11 @@ def test_rmsle_floors_predictions_and_pools_by_rows(spark):
     first, second = metrics.fold_rmsles(rows, "y", "p").collect()
     assert first == pytest.approx((0, 1, 1.0, (1 / 3) ** 0.5, 0.5, 0.5))
     assert second[:3] == (1, 2, 0.0)
+
+
+@pytest.mark.parametrize(("width", "widest"), [(100, 1), (0.5, 0.5), (1e-9, 1e-12)])
+def test_histogram_bounds_enclose_the_exact_areas_and_close_in_on_them(spark, width, widest):
+    rows = spark.createDataFrame(scored_rows(500)).selectExpr("label", "round(smooth, 2) AS score")
+    exact = metrics.ranking_areas(rows, "label", "score").first()
+    for area, (low, high) in metrics.ranking_area_bounds(rows, "label", "score", width).first().asDict().items():
+        assert low - 1e-12 <= exact[area] <= high + 1e-12 and high - low <= widest
