@@ -177,9 +177,9 @@ def test_an_abandoned_cross_validation_fits_no_further_fold(regression_rows):
     assert len(result.fold_scores) == len(result.models.models) == 1
 
 
-@pytest.mark.parametrize("patience", [None, 2])
-def test_fold_scores_belong_to_the_models_that_are_kept(classification_rows, patience):
-    result = validation.cross_validate_classifier(classification_rows, replace(SMALL, patience=patience))
+@pytest.mark.parametrize(("patience", "rounds"), [(None, 5), (2, 5), (7, 1_000)])
+def test_fold_scores_belong_to_the_models_that_are_kept(classification_rows, patience, rounds):
+    result = validation.cross_validate_classifier(classification_rows, replace(SMALL, patience=patience, rounds=rounds))
     scored = to_pandas(result.models.out_of_fold(classification_rows).select("fold", "label", "prediction"))
     areas = [roc_auc(fold.label, fold.prediction) for _, fold in scored.groupby("fold")]
     assert result.fold_scores == pytest.approx(areas)
