@@ -37,6 +37,9 @@ _STRIDE, _SMALLEST_STRIDED = 3, 5
 # Frequent words bring short windows close by chance, so each bit of radius takes this many words.
 _WORDS_PER_BIT = 5
 
+# A shingle that at most so many items hold is always indexed, so that a chance phrase does not cut them into bits.
+_FEW_HOLDERS = 4
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -145,11 +148,11 @@ class Decontaminator:
 
     @cached_property
     def _shares(self) -> DataFrame:
-        """Each distinct ``shingle``'s ``share`` of its ``item``'s total weight."""
+        """Each distinct ``shingle``'s ``share`` of its ``item``'s total weight, and its number of ``holders``."""
         shingles = self._item_shingles().drop("start").distinct()
-        weights = shingles.groupBy("shingle").agg(F.pow(F.count("*"), -2).alias("weight"))
-        share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
-        return materialize(shingles.join(weights, "shingle").select("item", "shingle", share.alias("share")))
+        holders, weight = shingles.groupBy("shingle").agg(F.count("*").alias("holders")), F.pow("holders", -2)
+        share = weight / F.sum(weight).over(Window.partitionBy("item"))
+        return materialize(shingles.join(holders, "shingle").withColumn("share", share))
 
     def _telling_parts(self) -> DataFrame:
         """The ``words`` of each unbroken run of an item's heavier shingles, which is usually the whole item.
@@ -157,7 +160,8 @@ class Decontaminator:
         The lighter ones together fall short of a leak. ``intact_words`` is the length that a leak
         keeps in one piece, since every break but the first costs it the shingles that span the break.
         """
-        item, is_light = Window.partitionBy("item"), F.col("with_lighter") < self.min_similarity - 10**-_DIGITS
+        item = Window.partitionBy("item")
+        is_light = (F.col("with_lighter") < self.min_similarity - 10**-_DIGITS) & (F.col("holders") > _FEW_HOLDERS)
         summed = self._shares.withColumn("with_lighter", F.sum("share").over(item.orderBy("share")))
         light = F.sum(F.when(is_light, F.col("share")).otherwise(0.0)).over(item)
         heavy = summed.withColumn("needed", (self.min_similarity - light) / (1 - light)).where(~is_light)
