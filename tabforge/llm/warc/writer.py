@@ -1,9 +1,8 @@
 """Writing pages as WARC 1.1 archives, each repeated payload stored only once.
 
-Every task writes the pages that it has read, through Spark's own file writer. Any file system of
-the cluster will therefore do, a retried task leaves nothing behind, and no payload is shuffled
-while the list of repeated payloads is small enough to broadcast. Beyond that, only the pages that a
-Bloom filter of the list cannot rule out are.
+Every task writes the pages that it has read to an archive of its own (see ``archive_files``). No payload
+is shuffled while the list of repeated payloads is small enough to broadcast. Beyond that, only the
+pages that a Bloom filter of the list cannot rule out are.
 """
 
 import base64
@@ -11,29 +10,31 @@ import re
 import uuid
 import zlib
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
+from tabforge.limits import GROUP_ROWS, SHUFFLE_PARTITIONS
 from tabforge.llm.columns import whole_text
 from tabforge.llm.verdicts import with_verdicts
+from tabforge.llm.warc.archive_files import ArchiveFolder
 from tabforge.runtime import materialize
-from tabforge.sources.files import list_folder, rename
 
 # The field of the metadata record that holds the page's key.
 KEY_FIELD = "page-id"
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_GZIP_MEMBER = 16 + zlib.MAX_WBITS
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*)([^#]*))?")
 
 
 def write_archives(
     pages: DataFrame,
-    folder: str,
+    folder: str | ArchiveFolder,
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
@@ -46,16 +47,20 @@ def write_archives(
     URL; null lowest) is the response and all others, even exact repeats of that row, revisit it. A
     null page is an empty payload, a null or empty URL is ``about:blank``, and a null key is left
     out of the metadata. Other columns are ignored. Every record is compressed on its own, whatever its
-    size, and an empty table gives an archive without records.
+    size, and an empty table gives a folder without archives.
+
+    For a store that Arrow cannot open from its path alone, pass an :class:`ArchiveFolder` with its file system.
     """
+    if isinstance(folder, str):
+        folder = ArchiveFolder.at(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(col(key).alias("key"), whole_text(url).alias("url"))
     rows = pages.select(page.alias("page"), whole_text(html).cast("binary").alias("payload"))
     rows = _with_roles(rows.withColumn("digest", F.sha1("payload")), revisit_bytes)
 
     # Record ids derive from a name. A revisited response is named after its payload, which all its revisits know.
-    shared_name = F.concat(F.lit(f"{folder}#"), F.hex("content"))
-    own_name = F.concat_ws("#", F.lit(folder), "page.key", "digest", F.monotonically_increasing_id())
+    shared_name = F.concat(F.lit(f"{folder.path}#"), F.hex("content"))
+    own_name = F.concat_ws("#", F.lit(folder.path), "page.key", "digest", F.monotonically_increasing_id())
     is_revisit = F.col("copy") > 0
     named = rows.select(
         F.when(F.col("copy") == 0, shared_name).otherwise(own_name).alias("name"),
@@ -65,16 +70,7 @@ def write_archives(
         F.unhex("digest").alias("digest"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
-
-    @F.arrow_udf("binary")
-    def serialised(*columns: pa.Array) -> pa.Array:
-        captures = zip(*(column.to_pylist() for column in columns))
-        return pa.array([_without_last_zero(_capture(date, *capture)) for capture in captures], pa.binary())
-
-    named.select(serialised(*named.columns).cast("string")).write.text(folder, compression="none", lineSep="\0")
-    for name in list_folder(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    folder.write(named, partial(_capture, date))
 
 
 def _with_roles(rows: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -91,12 +87,18 @@ def _with_roles(rows: DataFrame, revisit_bytes: int) -> DataFrame:
     if shared.where("top.count > 1").count():
         # Exact repeats of the top row cannot be told apart, so they are merged and dealt out again with numbers.
         tied = (is_top & (F.col("top.count") > 1)).eqNullSafe(True)
-        numbers = F.explode(F.sequence(F.lit(0), F.col("top.count") - 1))
-        renumbered = joined.where(tied).dropDuplicates(["content"]).withColumn("copy", numbers)
-        marked = marked.where(~tied).unionByName(renumbered)
+        marked = marked.where(~tied).unionByName(_numbered_copies(joined.where(tied).dropDuplicates(["content"])))
     return marked
 
 
+def _numbered_copies(tops: DataFrame) -> DataFrame:
+    """Each row ``top.count`` times, with ``copy`` from 0. The copies of a very common row are made by many tasks."""
+    share, last = GROUP_ROWS.of(tops), F.col("top.count") - 1
+    shares = tops.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(share))))
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + share - 1, last)))
+    return shares.repartition(SHUFFLE_PARTITIONS.of(tops), "content", "first").withColumn("copy", numbers).drop("first")
+
+
 def _capture(
     date: str, name: str, original: str | None, key: str | None, url: str, digest: bytes, payload: bytes
 ) -> bytes:
@@ -126,20 +128,8 @@ def _record(kind: str, record_id: str, fields: str, content_type: str, block: by
         f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {record_id}\r\n{fields}"
         f"Content-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
     )
-    return _gzip(header.encode() + block + b"\r\n\r\n")
+    return zlib.compress(header.encode() + block + b"\r\n\r\n", level=4, wbits=_GZIP_MEMBER)
 
 
 def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
-
-
-def _gzip(data: bytes) -> bytes:
-    return zlib.compress(data, level=4, wbits=16 + zlib.MAX_WBITS)
-
-
-def _without_last_zero(members: bytes) -> bytes:
-    """Leave off the zero byte that the text writer adds to every row.
-
-    A gzip member ends with the highest byte of its size, which is zero below 16 MB.
-    """
-    return (members if members.endswith(b"\0") else members + _gzip(b""))[:-1]

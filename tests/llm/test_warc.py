@@ -7,8 +7,10 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tabforge.llm.queries import archive_round_trip, plain_sql
+from tabforge.llm.warc.archive_files import ArchiveFolder
 from tabforge.llm.warc.captures import assemble_captures
 from tabforge.llm.warc.reader import read_records
 from tabforge.llm.warc.writer import write_archives
@@ -43,7 +45,7 @@ def test_payloads_come_back_byte_for_byte_and_records_are_compressed_singly(spar
             inflater = zlib.decompressobj(31)
             members.append(inflater.decompress(data)[:8])
             data = inflater.unused_data
-    assert [start for start in members if start] == [b"WARC/1.1"] * 3 * len(bodies)
+    assert members == [b"WARC/1.1"] * 3 * len(bodies)
 
 
 def test_large_repeated_payloads_are_stored_once(any_spark, tmp_path):
@@ -66,6 +68,43 @@ def plain_captures(rows):
             stored.setdefault(payload, key)
 
 
+def test_the_repeats_of_one_row_are_written_by_several_tasks(cramped_spark, tmp_path):
+    write_archives(pages(cramped_spark, [(7, "http://a.test/", "x" * 1000)] * 801), str(tmp_path / "archives"))
+    records = read_records(cramped_spark, str(tmp_path / "archives")).select("archive", "record_id", "record_type")
+    archives, ids, kinds = zip(*records.collect())
+    assert Counter(kinds) == {"request": 801, "response": 1, "revisit": 800, "metadata": 801}
+    assert len(set(ids)) == len(ids)
+    assert max(Counter(archives).values()) < len(ids) / 2
+
+
+def test_a_repeated_attempt_replaces_its_archive_and_a_broken_one_is_never_read(spark, tmp_path):
+    def records(*names, then_fail=False):
+        yield from (gzip.compress(record("resource", name)) for name in names)
+        if then_fail:
+            raise ConnectionError
+
+    folder = ArchiveFolder.at(spark, str(tmp_path))
+    folder.write_archive(records("a", "b"), partition=0, attempt=1)
+    folder.write_archive(records("b", "a"), partition=0, attempt=2)
+    for partition in (0, 1):
+        with pytest.raises(ConnectionError):
+            folder.write_archive(records("c", then_fail=True), partition, attempt=3 + partition)
+    assert [row.record_id for row in read_records(spark, str(tmp_path)).collect()] == ["<b>", "<a>"]
+
+
+def test_a_folder_is_named_by_path_or_with_its_file_system_and_never_overwritten(spark, tmp_path):
+    one_page = pages(spark, [(1, "http://a.test/", "text")])
+    folders = {
+        "crawl #1 100% é": f"file:{tmp_path}/crawl #1 100% é",
+        "mounted": ArchiveFolder(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "mounted"),
+    }
+    for name, folder in folders.items():
+        write_archives(one_page, folder)
+        assert sorted(file.name for file in (tmp_path / name).iterdir()) == ["_SUCCESS", "part-00000.warc.gz"]
+    with pytest.raises(FileExistsError):
+        write_archives(one_page, str(tmp_path / "mounted"))
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1_000])
 def test_an_uncompressed_archive_is_read_whole_at_any_split_size(spark, tmp_path, split_bytes):
     blocks = {f"<r{number}>": b"\r\n" * (number % 7) + b"x" * (number % 3) for number in range(60)}
