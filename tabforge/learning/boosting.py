@@ -15,8 +15,8 @@ from tabforge.learning.settings import Boosting
 from tabforge.operators.split import class_counts, class_weight
 from tabforge.stages import Learner, Stage
 
-# After so many trees the rows are stored with their margins, which cuts the lineage.
-STORE_EVERY = 25
+# Every task of a fit carries all trees since MLlib last stored its margins, which are only two numbers a row.
+_CHECKPOINT_EVERY = 5
 
 _WORKING_COLUMNS = ("_output", "_raw", "_probability", "_leaves")
 
@@ -97,7 +97,7 @@ def mllib_parameters(settings: Boosting) -> dict:
         "minInfoGain": settings.min_gain,
         "maxBins": settings.max_bins,
         "seed": settings.seed,
-        "checkpointInterval": STORE_EVERY,
+        "checkpointInterval": _CHECKPOINT_EVERY,
         "predictionCol": "_output",
         "weightCol": "_weight",
     }

@@ -7,10 +7,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.learning.boosting import STORE_EVERY, BoostedClassifier, BoostedRegressor, BoostedTrees, mllib_parameters
+from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, BoostedTrees, mllib_parameters
 from tabforge.learning.settings import Boosting
 from tabforge.runtime import materialize
 
+# After so many continued trees the rows are stored with their margins, which cuts the lineage.
+STORE_EVERY = 25
+
 _FIRST_FIT_IN_PATIENCES, _SMALLEST_FIRST_FIT = 2, 12
 
 # A continued tree costs nearly twice as much as one of a longer fit, so a model this small is fitted whole.
