@@ -31,13 +31,6 @@ class ArchiveFolder:
     file_system: FileSystem
     path: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "ArchiveFolder":
-        """The folder that Spark means by this path: on a shared mount, HDFS, S3, Google Cloud Storage or Azure."""
-        location = urlsplit(quote(qualified(spark, folder), safe="/:@"))
-        scheme = _ARROW_SCHEMES.get(location.scheme, location.scheme)
-        return cls(*FileSystem.from_uri(f"{scheme}://{location.netloc}{location.path}"))
-
     def write(self, rows: DataFrame, serialise: Callable[..., bytes]) -> None:
         """Make the folder, with an archive per partition of the rows, and at last a file ``_SUCCESS``.
 
@@ -69,3 +62,10 @@ class ArchiveFolder:
         if (first := next(records, None)) is not None:
             name = self.write_archive(chain([first], records), task.partitionId(), task.taskAttemptId())
             yield pa.record_batch({"archive": [name]})
+
+
+def locate_folder(spark: SparkSession, folder: str) -> ArchiveFolder:
+    """The folder that Spark means by this path: on a shared mount, HDFS, S3, Google Cloud Storage or Azure."""
+    location = urlsplit(quote(qualified(spark, folder), safe="/:@"))
+    scheme = _ARROW_SCHEMES.get(location.scheme, location.scheme)
+    return ArchiveFolder(*FileSystem.from_uri(f"{scheme}://{location.netloc}{location.path}"))

@@ -20,7 +20,7 @@ from tabforge.functions.columns import col
 from tabforge.limits import GROUP_ROWS, SHUFFLE_PARTITIONS
 from tabforge.llm.columns import whole_text
 from tabforge.llm.verdicts import with_verdicts
-from tabforge.llm.warc.archive_files import ArchiveFolder
+from tabforge.llm.warc.archive_files import ArchiveFolder, locate_folder
 from tabforge.runtime import materialize
 
 # The field of the metadata record that holds the page's key.
@@ -52,7 +52,7 @@ def write_archives(
     For a store that Arrow cannot open from its path alone, pass an :class:`ArchiveFolder` with its file system.
     """
     if isinstance(folder, str):
-        folder = ArchiveFolder.at(pages.sparkSession, folder)
+        folder = locate_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(col(key).alias("key"), whole_text(url).alias("url"))
     rows = pages.select(page.alias("page"), whole_text(html).cast("binary").alias("payload"))

@@ -10,7 +10,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from tabforge.llm.queries import archive_round_trip, plain_sql
-from tabforge.llm.warc.archive_files import ArchiveFolder
+from tabforge.llm.warc.archive_files import ArchiveFolder, locate_folder
 from tabforge.llm.warc.captures import assemble_captures
 from tabforge.llm.warc.reader import read_records
 from tabforge.llm.warc.writer import write_archives
@@ -83,7 +83,7 @@ def test_a_repeated_attempt_replaces_its_archive_and_a_broken_one_is_never_read(
         if then_fail:
             raise ConnectionError
 
-    folder = ArchiveFolder.at(spark, str(tmp_path))
+    folder = locate_folder(spark, str(tmp_path))
     folder.write_archive(records("a", "b"), partition=0, attempt=1)
     folder.write_archive(records("b", "a"), partition=0, attempt=2)
     for partition in (0, 1):
