@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from tabforge.learning import search
 from tabforge.learning.linear import LinearBaseline
@@ -101,6 +103,28 @@ def test_a_killed_run_keeps_the_trials_that_finished_out_of_order(spark, tmp_pat
     assert TrialLog.open(spark, str(tmp_path), resume=False).read([1, 5]) == []
 
 
+def test_a_search_resumes_only_on_the_rows_that_it_began_with(spark, tmp_path, regression_rows):
+    def resume(rows):
+        return TrialLog.open(spark, str(tmp_path), resume=True, rows=rows)
+
+    def scaled(factor):
+        entries = F.transform(vector_to_array(F.col("features")), lambda x: x * factor)
+        return regression_rows.withColumn("features", array_to_vector(entries))
+
+    log = resume(regression_rows)
+    assert resume(regression_rows.orderBy("noise").repartition(5)) == resume(scaled(1 + 2**-52)) == log
+    for changed in (
+        scaled(1.001),
+        regression_rows.withColumn("label", F.expr("label + int(id = 7)")),
+        regression_rows.withColumn("fold", F.expr("(fold + 1) % 3")),
+        regression_rows.union(regression_rows.where("id = 7")),
+        regression_rows.limit(0),
+    ):
+        with pytest.raises(ValueError, match="had other training rows"):
+            resume(changed)
+    assert TrialLog.open(spark, str(tmp_path), resume=False, rows=scaled(2)) == resume(scaled(2)) != log
+
+
 def test_settings_survive_saving_and_editing_by_hand(spark, tmp_path, caplog):
     path = tmp_path / "new" / "settings.json"
     Boosting(depth=3, patience=7).save(spark, str(path))

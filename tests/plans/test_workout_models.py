@@ -1,5 +1,6 @@
 """The calorie models: linear ones against NumPy, boosted ones by their out-of-fold error."""
 
+import json
 from itertools import combinations
 from pathlib import Path
 
@@ -8,9 +9,10 @@ import pytest
 
 from tabforge.learning.settings import Boosting
 from tabforge.plans.budget import QUICK, Budget
-from tabforge.plans.common import SETTINGS_FILE
+from tabforge.plans.common import SEARCHES_FOLDER, SETTINGS_FILE
 from tabforge.plans.workouts import baselines, train
 from tabforge.plans.workouts.baselines import LINEAR_FEATURES
+from tabforge.plans.workouts.prepare import ALL_FEATURES
 from tabforge.plans.workouts.tables import LABEL, MEASURES
 from tests.support import (
     assert_predictions_written,
@@ -116,6 +118,16 @@ def test_a_later_run_resumes_from_the_settings_that_a_search_saved(spark, odd_da
     assert run.scored_rows == len(read_pandas(odd_data, "workouts_test"))
 
 
+@pytest.mark.parametrize("job", [train.train_fold_average, train.train_and_refit])
+def test_a_finished_search_can_be_extended_but_not_on_other_features(spark, tiny_data, folder, job):
+    job(spark, tiny_data, folder.root, Budget(rounds=1, trials=2))
+    job(spark, tiny_data, folder.root, Budget(rounds=1, trials=3), resume=True)
+    with pytest.raises(ValueError, match="had other training rows"):
+        job(spark, tiny_data, folder.root, Budget(rounds=1, trials=4), body=ALL_FEATURES, resume=True)
+    stored = sorted(Path(folder.path(SEARCHES_FOLDER)).glob("*/trial-*.json"))
+    assert [json.loads(path.read_text())["run_no"] for path in stored] == [1, 1, 2]
+
+
 def test_unreadable_settings_and_unseen_values_are_only_warned_about(spark, tiny_data, folder, tmp_path, caplog):
     read_pandas(tiny_data, "workouts_train").to_parquet(tmp_path / "workouts_train.parquet")
     read_pandas(tiny_data, "workouts_test").assign(sex="x").to_csv(tmp_path / "workouts_test.csv", index=False)

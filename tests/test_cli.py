@@ -12,8 +12,8 @@ from tabforge.streaming.jobs import Inbox
 
 def test_options_become_the_arguments_of_a_job():
     line = "workouts-fold-average --data-dir in --output-dir out --no-tune --rounds 7 --log-duration --one-file"
-    job, options = cli.parse_command(line.split())
-    assert job is train_fold_average
+    job, options = cli.parse_command([*line.split(), "--resume"])
+    assert job is train_fold_average and options.pop("resume")
     assert options.pop("body").measures[-2:] == ["bmi", "log_duration"] and options.pop("one_file")
     assert options == {"data_dir": "in", "output_dir": "out", "tune": False, "budget": Budget(rounds=7)}
     assert cli.parse_command("survey-explain --data-dir in --output-dir out --ids 3 4".split())[1]["ids"] == [3, 4]
