@@ -64,16 +64,18 @@ class CentroidClustering:
     def fit(self, points: DataFrame, key: str = "vec_id", point: str = "point") -> Clustering:
         """Cluster equally long integer arrays, as :func:`quantize` gives them.
 
-        Components so large that a squared distance might not fit 64 bits fail the job rather than overflow.
+        Null and empty arrays, and those with a null component, are left out. Arrays of different lengths
+        fail the job, as do components so large that a squared distance might not fit 64 bits.
         """
         rows = points.select(col(key).alias("id"), col(point).cast("array<bigint>").alias("point"))
+        rows = rows.where((F.size("point") > 0) & F.forall("point", lambda x: x.isNotNull()))
         result = rows.select("id", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance"))
         draw = F.sha2(F.concat(F.lit(f"{self.seed}:"), F.col("id").cast("string")), 256)
         seeds = [row.point for row in rows.orderBy(draw.asc_nulls_last(), "point").take(self.clusters)]
         if not seeds:
             return Clustering([], result.toDF(key, "cluster", "distance"), [])
 
-        blocks = self._placed_blocks(rows)
+        blocks = self._placed_blocks(rows, len(seeds[0]))
         try:
             centroids, paired, rescanned = self._iterate(blocks, np.array(seeds, np.int64))
             assigned = materialize(paired.mapInArrow(partial(_assign, centroids=centroids), result.schema.toNullable()))
@@ -81,11 +83,12 @@ class CentroidClustering:
             blocks.unpersist()
         return Clustering(centroids.points.tolist(), assigned.toDF(key, "cluster", "distance"), rescanned)
 
-    def _placed_blocks(self, rows: DataFrame) -> DataFrame:
+    def _placed_blocks(self, rows: DataFrame, dimensions: int) -> DataFrame:
         """A row per ``block`` with its ``ids`` and ``vectors``. A lost cache is refilled from the stored copy."""
         numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
         schema = f"block bigint, ids array<{rows.schema['id'].dataType.simpleString()}>, vectors binary"
-        blocks = materialize(numbered.mapInArrow(partial(_pack, block_rows=self.block_rows), schema))
+        pack = partial(_pack, block_rows=self.block_rows, dimensions=dimensions)
+        blocks = materialize(numbered.mapInArrow(pack, schema))
         count, size = blocks.agg(F.count("*"), F.sum(F.length("vectors"))).first()
         tasks = max(min(count, rows.sparkSession.sparkContext.defaultParallelism), math.ceil(size / _TASK_BYTES))
         return blocks.repartition(tasks, "block").persist()
@@ -112,12 +115,14 @@ class CentroidClustering:
         return centroids, paired, rescanned
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int, dimensions: int) -> Iterator[pa.RecordBatch]:
     """Blocks follow the input's order, so copies of one vector or key fill many blocks rather than one."""
     for batch in batches:
         for part in (batch[first : first + block_rows] for first in range(0, len(batch), block_rows)):
-            vectors = part["point"].flatten().to_numpy().reshape(len(part), -1)
-            limit = math.isqrt((2**63 - 1) // vectors.shape[1]) // 2
+            if (part["point"].value_lengths().to_numpy() != dimensions).any():
+                raise ValueError(f"the points must all have {dimensions} components, like the first centroid")
+            vectors = part["point"].flatten().to_numpy().reshape(-1, dimensions)
+            limit = math.isqrt((2**63 - 1) // dimensions) // 2
             if vectors.min() < -limit or vectors.max() > limit:
                 raise OverflowError(f"components must lie within {limit} of zero; choose a smaller scale")
             ids, packed = pa.ListArray.from_arrays([0, len(part)], part["id"]), vectors.astype("<i4").tobytes()

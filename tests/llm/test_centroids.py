@@ -84,6 +84,21 @@ def test_components_too_large_for_exact_distances_fail(spark):
         CentroidClustering().fit(as_points(spark, [1], np.array([[0, -(2**31)]])))
 
 
+def test_null_and_empty_points_and_those_with_a_gap_are_left_out(spark):
+    points = [[1, 2], None, [], [5, None], [9, 9], [8, 9]]
+    rows = small_table(spark, enumerate(points), "vec_id bigint, point array<bigint>")
+    centroids, clusters, distances = plain_lloyd([0, 4, 5], np.array([[1, 2], [9, 9], [8, 9]]), clusters=2)
+    found = CentroidClustering(clusters=2).fit(rows)
+    assert found.centroids == centroids
+    assert sorted(found.assignments.collect()) == list(zip([0, 4, 5], clusters, distances))
+
+
+def test_points_of_different_lengths_fail_rather_than_borrow_components(spark):
+    rows = small_table(spark, enumerate([[1, 2], [3], [4, 5, 6], *[[7, 8]] * 20]), "vec_id bigint, point array<bigint>")
+    with pytest.raises(Exception, match="must all have 2 components"):
+        CentroidClustering(clusters=1).fit(rows.coalesce(1))
+
+
 def test_only_whole_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.0001], None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = with_clashing_columns(small_table(spark, enumerate(vectors), "vec_id bigint, embedding array<float>"))
