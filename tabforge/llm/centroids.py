@@ -6,7 +6,7 @@ cluster contribute to the sums, so the driver receives at most one row per centr
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -61,15 +61,18 @@ class CentroidClustering:
     seed: int = 3
     block_rows: int = 4_096
 
+    def __post_init__(self) -> None:
+        if self.clusters < 1 or self.block_rows < 1 or self.iterations < 0:
+            raise ValueError("clusters and block_rows must be positive, and iterations not negative")
+
     def fit(self, points: DataFrame, key: str = "vec_id", point: str = "point") -> Clustering:
         """Cluster equally long integer arrays, as :func:`quantize` gives them.
 
         Null and empty arrays, and those with a null component, are left out. Arrays of different lengths
         fail the job, as do components so large that a squared distance might not fit 64 bits.
         """
-        rows = points.select(col(key).alias("id"), col(point).cast("array<bigint>").alias("point"))
-        rows = rows.where((F.size("point") > 0) & F.forall("point", lambda x: x.isNotNull()))
-        result = rows.select("id", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance"))
+        rows = _usable_points(points, key, point)
+        result = _unassigned(rows)
         draw = F.sha2(F.concat(F.lit(f"{self.seed}:"), F.col("id").cast("string")), 256)
         seeds = [row.point for row in rows.orderBy(draw.asc_nulls_last(), "point").take(self.clusters)]
         if not seeds:
@@ -115,16 +118,48 @@ class CentroidClustering:
         return centroids, paired, rescanned
 
 
+def assign_clusters(
+    points: DataFrame, centroids: Sequence[Sequence[int]], key: str = "vec_id", point: str = "point"
+) -> DataFrame:
+    """Place later points among the centroids of an earlier fit, in one scan and without a shuffle.
+
+    Columns, ties, and the rows that are left out or fail the job are those of :meth:`CentroidClustering.fit`.
+    """
+    if not len(centroids):
+        raise ValueError("there is no centroid to assign points to")
+    fixed = Centroids(_within_range(np.array(centroids, np.int64)), np.zeros(len(centroids), np.int64))
+    rows = _usable_points(points, key, point)
+    placed = rows.mapInArrow(partial(_nearest, centroids=fixed), _unassigned(rows).schema.toNullable())
+    return placed.toDF(key, "cluster", "distance")
+
+
+def _usable_points(points: DataFrame, key: str, point: str) -> DataFrame:
+    rows = points.select(col(key).alias("id"), col(point).cast("array<bigint>").alias("point"))
+    return rows.where((F.size("point") > 0) & F.forall("point", lambda x: x.isNotNull()))
+
+
+def _unassigned(rows: DataFrame) -> DataFrame:
+    return rows.select("id", F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("distance"))
+
+
+def _as_vectors(points: pa.ListArray, dimensions: int) -> np.ndarray:
+    if (points.value_lengths().to_numpy() != dimensions).any():
+        raise ValueError(f"the points must all have {dimensions} components, like the first centroid")
+    return _within_range(points.flatten().to_numpy().reshape(-1, dimensions))
+
+
+def _within_range(vectors: np.ndarray) -> np.ndarray:
+    limit = math.isqrt((2**63 - 1) // vectors.shape[1]) // 2
+    if vectors.min(initial=0) < -limit or vectors.max(initial=0) > limit:
+        raise OverflowError(f"components must lie within {limit} of zero; choose a smaller scale")
+    return vectors
+
+
 def _pack(batches: Iterator[pa.RecordBatch], block_rows: int, dimensions: int) -> Iterator[pa.RecordBatch]:
     """Blocks follow the input's order, so copies of one vector or key fill many blocks rather than one."""
     for batch in batches:
         for part in (batch[first : first + block_rows] for first in range(0, len(batch), block_rows)):
-            if (part["point"].value_lengths().to_numpy() != dimensions).any():
-                raise ValueError(f"the points must all have {dimensions} components, like the first centroid")
-            vectors = part["point"].flatten().to_numpy().reshape(-1, dimensions)
-            limit = math.isqrt((2**63 - 1) // dimensions) // 2
-            if vectors.min() < -limit or vectors.max() > limit:
-                raise OverflowError(f"components must lie within {limit} of zero; choose a smaller scale")
+            vectors = _as_vectors(part["point"], dimensions)
             ids, packed = pa.ListArray.from_arrays([0, len(part)], part["id"]), vectors.astype("<i4").tobytes()
             yield pa.record_batch({"block": part["row_no"][:1], "ids": ids, "vectors": [packed]})
 
@@ -154,7 +189,17 @@ def _advance(batches: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterato
 
 def _assign(batches: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterator[pa.RecordBatch]:
     for block, bounds in _unpacked(batches, centroids):
-        bounds.follow(centroids)
-        clusters = bounds.clusters()
-        distances = ((bounds.vectors - centroids.points[clusters]) ** 2).sum(axis=1)
-        yield pa.record_batch({"id": block["ids"].values, "cluster": clusters, "distance": distances})
+        yield _assignments(block["ids"].values, bounds, centroids)
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = _as_vectors(batch["point"], centroids.points.shape[1])
+        yield _assignments(batch["id"], GapHeaps(vectors, {}), centroids)
+
+
+def _assignments(ids: pa.Array, bounds: GapHeaps, centroids: Centroids) -> pa.RecordBatch:
+    bounds.follow(centroids)
+    clusters = bounds.clusters()
+    distances = ((bounds.vectors - centroids.points[clusters]) ** 2).sum(axis=1)
+    return pa.record_batch({"id": ids, "cluster": clusters, "distance": distances})

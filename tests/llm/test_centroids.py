@@ -7,12 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabforge.llm.centroids import CentroidClustering, quantize
+from tabforge.llm.centroids import CentroidClustering, assign_clusters, quantize
 from tabforge.llm.gap_heaps import Centroids, GapHeaps
 from tabforge.llm.queries import embedding_clusters
 from tabforge.runtime import small_table
 from tests.llm.support import bag, with_clashing_columns
-from tests.support import read_pandas
+from tests.support import plan_of, read_pandas
 
 
 def sha256(text):
@@ -99,6 +99,23 @@ def test_points_of_different_lengths_fail_rather_than_borrow_components(spark):
         CentroidClustering(clusters=1).fit(rows.coalesce(1))
 
 
+def test_later_points_go_to_the_nearest_fitted_centroid_without_a_shuffle(spark):
+    points, centroids = np.random.default_rng(3).integers(-3, 4, (200, 2)), [[1, 1], [-1, 1], [1, 1], [0, -2]]
+    keys = [None if number % 7 == 0 else number % 90 for number in range(200)]
+    rows = [*zip(keys, points.tolist()), (1, None), (2, []), (3, [1, None])]
+    placed = assign_clusters(small_table(spark, rows, "vec_id bigint, point array<bigint>"), centroids)
+    distances = squared_distances(points, np.array(centroids))
+    assert bag(placed, "*") == Counter(zip(keys, distances.argmin(axis=1), distances.min(axis=1)))
+    assert "Exchange" not in plan_of(placed)
+    assert assign_clusters(as_points(spark, [], np.empty((0, 2))), centroids).collect() == []
+
+
+@pytest.mark.parametrize("settings", [{"clusters": 0}, {"iterations": -1}, {"block_rows": 0}])
+def test_senseless_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="must be positive"):
+        CentroidClustering(**settings)
+
+
 def test_only_whole_finite_vectors_are_quantized(spark):
     vectors = [[0.5, -0.0001], None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = with_clashing_columns(small_table(spark, enumerate(vectors), "vec_id bigint, embedding array<float>"))
