@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
-from tabforge.llm.arrays import dense_codes, split_words
+from tabforge.llm.arrays import dense_codes, raw_bytes, split_words
 from tabforge.llm.block_matches import Blocks
 from tabforge.llm.columns import map_texts
 
@@ -52,11 +53,24 @@ class PeriodicRuns:
         start, end, period = self._runs(codes, (np.diff(bounds) // self.min_repeats)[owner]).T
 
         runs = pa.StructArray.from_arrays([start - bounds[owner[start]], end - start, period], _RUN_FIELDS)
-        covering = np.bincount(start + period, minlength=len(codes) + 1) - np.bincount(end, minlength=len(codes) + 1)
-        kept = np.flatnonzero(covering.cumsum()[:-1] == 0)
+        kept = np.flatnonzero(_outside(start + period, end, len(codes)))
         collapsed = pc.binary_join(_by_text(words.values.take(kept), kept, bounds), " ")
         return pa.StructArray.from_arrays([_by_text(runs, start, bounds), collapsed], ["runs", "collapsed"])
 
+    def trim_batch(self, texts: pa.StringArray) -> pa.StringArray:
+        """The texts without the words that runs repeat, each taken out with the white space before it."""
+        runs, (data, offsets) = self.find_in_batch(texts).field("runs"), raw_bytes(texts)
+        if not len(runs.values):
+            return texts
+        word_ends = _word_ends(data, offsets)
+        start, length, period = (runs.values.field(name).to_numpy() for name in _RUN_FIELDS)
+        start = start + np.searchsorted(word_ends, offsets, "right")[pc.list_parent_indices(runs).to_numpy()]
+        # The white space after the very last word counts as one more word, which no run holds.
+        kept_words = _outside(start + period, start + length, len(word_ends) + 1)
+        is_kept = kept_words.repeat(np.diff(word_ends, prepend=0, append=len(data)))
+        bounds = np.append(False, is_kept).cumsum(dtype=np.int32)[offsets]
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(data[is_kept]))
+
     def _runs(self, codes: np.ndarray, longest_period: np.ndarray) -> np.ndarray:
         """Sorted rows of start, end and period. ``longest_period`` is the longest that fits each word's text."""
         runs, size, nearest = np.empty((0, 3), np.int64), self._smallest_block(), 0
@@ -112,6 +126,30 @@ def collapse_runs(
     return searched.select(col("id").alias(key), "found.*")
 
 
+def trim_runs(documents: DataFrame, text: str = "text", search: PeriodicRuns = PeriodicRuns()) -> DataFrame:
+    """All rows and columns, with every run cut to its first period and the layout of the rest untouched.
+
+    The words are those of the collapsed text, but line breaks and indentation stay, and a text
+    without a run, null and empty ones included, comes back as it was. Nothing is shuffled.
+    """
+    trimmed = map_texts(text, lambda: search.trim_batch, "string")
+    return documents.withColumn(text, F.when(col(text).isNotNull(), trimmed))
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of so many places, whether it lies in none of the stretches."""
+    covering = np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
+    return covering.cumsum()[:-1] == 0
+
+
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The place after each word's last byte, in texts that lie end to end."""
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    is_break = np.append(is_space, True)
+    is_break[offsets] = True
+    return np.flatnonzero(~is_space & is_break[1:]) + 1
+
+
 def _chains(found: np.ndarray, places: np.ndarray, ahead: int) -> np.ndarray:
     """Seeds: the start, end and distance of every unbroken chain of blocks that recur at the same distance."""
     size = len(found)

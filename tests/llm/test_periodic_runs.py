@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tabforge.llm.block_matches import Blocks
 from tabforge.llm.number_transform import PRIME, transform
-from tabforge.llm.periodic_runs import PeriodicRuns
+from tabforge.llm.periodic_runs import PeriodicRuns, trim_runs
 from tabforge.llm.queries import periodic_run_report, summarise_runs
 from tests.llm.support import bag, documents, prose, with_odd_rows
 from tests.support import plan_of, read_pandas
@@ -40,6 +40,13 @@ def plain_collapse(words, runs):
     return " ".join(word for place, word in enumerate(words) if place not in dropped)
 
 
+def plain_trim(text):
+    pieces = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]*", text)
+    for start, length, period in plain_runs(words_of(text)):
+        pieces[start + period : start + length] = [""] * (length - period)
+    return "".join(pieces)
+
+
 def plain_summary(words):
     runs = plain_runs(words)
     best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
@@ -123,6 +130,25 @@ def test_the_summary_of_odd_rows_and_ties(spark):
     assert summarise_runs(documents(spark, [])).collect() == []
 
 
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers(0, 2**32))
+def test_trimming_drops_the_repeated_words_and_keeps_all_other_spacing(seed):
+    generator, blanks = random.Random(seed), [" ", "\n\n", "\t ", "\r\n", "\x0b\x0c"]
+    lists = [nested_loops(generator, generator.randint(0, 3)) for _ in range(6)]
+    spaced = ["".join(generator.choice(blanks) + word.replace("c", "é\x1c\xa0") for word in words) for words in lists]
+    texts = [generator.choice([text, text.lstrip(), f"{text}\n"]) for text in spaced]
+    assert PeriodicRuns().trim_batch(pa.array(["left out", *texts])[1:]).to_pylist() == list(map(plain_trim, texts))
+
+
+def test_trimming_keeps_every_row_and_column(spark):
+    rows = with_odd_rows([f"Title\n\n  {'and on ' * 20}\n\nEnd.\n", f"{prose(2, 9_000)}\n" * 3, prose(3, 50)])
+    trimmed = trim_runs(documents(spark, rows))
+    assert trimmed.columns == documents(spark, rows).columns
+    assert bag(trimmed, "doc_id", "text") == Counter((key, text and plain_trim(text)) for key, text in rows)
+    assert plain_trim(rows[0][1]) == "Title\n\n  and on \n\nEnd.\n"
+    assert trim_runs(documents(spark, [])).collect() == []
+
+
 def test_the_report_covers_every_document_without_a_shuffle(spark, tiny_data):
     report, texts = periodic_run_report(spark, tiny_data), read_pandas(tiny_data, "documents").set_index("doc_id").text
     assert "Exchange" not in plan_of(report)
