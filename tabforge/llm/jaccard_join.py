@@ -26,7 +26,7 @@ from tabforge.llm.columns import TextKernel, document_key, map_texts, stored_in_
 from tabforge.llm.components import connected_components
 from tabforge.llm.shingle_sets import ShingleOrder, order_shingles, rarest_first, set_name, shingle_sets
 from tabforge.llm.signature_trees import Traversal, build_tree, leaves_of
-from tabforge.llm.verdicts import with_verdicts
+from tabforge.llm.verdicts import keep_leaders, with_verdicts
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
 
@@ -70,6 +70,27 @@ class JaccardJoin:
         With ``count_links``, ``n_links`` is the number of other rows that the row is linked with. Every
         pair of different near copies then has to be compared, which the components alone do not need.
         """
+        rows, members, links = self._grouped(documents, key, text, count_links)
+        leaders = members.groupBy("component").agg(F.min("holder.id").alias("leader"))
+        led = lookup(members, leaders, ["component"])
+        columns = [F.col("id").alias(key), F.col("size").alias("n_shingles"), F.expr("nvl(leader, id) component_id")]
+        if not count_links:
+            return lookup(rows.drop("prefix"), led.select("set", "leader"), ["set"]).select(*columns)
+        counted = led.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
+        verdicts = counted.selectExpr("set", "leader", "copies - 1 + nvl(links, 0) AS links")
+        return lookup(rows.drop("prefix"), verdicts, ["set"]).select(*columns, F.expr("nvl(links, 0) n_links"))
+
+    def deduplicate(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Exactly one row of each component, with all its columns: that with the smallest key, null keys last.
+
+        Of rows that are equal in key and text, any one stays. Texts without words have no link, so they all stay.
+        """
+        rows, members, _ = self._grouped(documents, key, text, count_links=False)
+        led = lookup(members, members.groupBy("component").agg(F.min("holder").alias("leader")), ["component"])
+        return keep_leaders(documents, lookup(rows.drop("prefix"), led.select("set", "leader"), ["set"]), key, text)
+
+    def _grouped(self, documents: DataFrame, key: str, text: str, count_links: bool) -> tuple[DataFrame, ...]:
+        """The outline of every row, the ``component`` of each set that has copies or links, and those links."""
         order = order_shingles(documents, text, self.shingle_words, self.common_shingles)
         outline = map_texts(text, partial(_outliner, order, self.shingle_words, self.percent), _OUTLINE)
         outlined = documents.select(*document_key(key, text), outline.alias("outline"))
@@ -80,14 +101,8 @@ class JaccardJoin:
 
         labels = connected_components(links.where("set != root").select("set", "root")).toDF("set", "component")
         grouped = sets.join(labels, "set", "left").where("copies > 1 OR component IS NOT NULL")
-        members, _ = stored_in_shares(grouped.selectExpr("set", "holder.id", "copies", "nvl(component, set) component"))
-        led = lookup(members, members.groupBy("component").agg(F.min("id").alias("leader")), ["component"])
-        columns = [F.col("id").alias(key), F.col("size").alias("n_shingles"), F.expr("nvl(leader, id) component_id")]
-        if not count_links:
-            return lookup(rows.drop("prefix"), led.select("set", "leader"), ["set"]).select(*columns)
-        counted = led.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
-        verdicts = counted.selectExpr("set", "leader", "copies - 1 + nvl(links, 0) AS links")
-        return lookup(rows.drop("prefix"), verdicts, ["set"]).select(*columns, F.expr("nvl(links, 0) n_links"))
+        members, _ = stored_in_shares(grouped.selectExpr("set", "holder", "copies", "nvl(component, set) component"))
+        return rows, members, links
 
     def _least_in_common(self, smaller_size: str) -> str:
         """SQL for how many shingles the prefixes of two linked sets share at least."""

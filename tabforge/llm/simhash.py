@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import constant
-from tabforge.llm.columns import document_key, map_texts, packed, stored_in_shares
+from tabforge.llm.columns import document_key, map_texts, stored_in_shares
 from tabforge.llm.components import connected_components
-from tabforge.llm.verdicts import with_verdicts, without
+from tabforge.llm.verdicts import keep_leaders
 from tabforge.operators.frames import union_all
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
@@ -117,17 +117,7 @@ class SimHashGroups:
 
         Of rows that are equal in key and text, any one stays.
         """
-        grouped = self._with_leaders(documents, key, text).where(F.col("leader").isNotNull())
-        leads = F.col("id").eqNullSafe(F.col("leader.id")) & (F.col("version") == F.col("leader.version"))
-        counted = grouped.groupBy("id", "version", leads.alias("leads")).count()
-        surplus, _ = stored_in_shares(counted.where("NOT leads OR count > 1"))
-        rows = packed(documents, *document_key(key, text))
-        kept = without(rows, surplus.select("id", "version"))
-        repeated_leaders = surplus.where("leads")
-        if repeated_leaders.count():
-            repeats = with_verdicts(rows, repeated_leaders, ["id", "version"]).where("leads").select(*rows.columns)
-            kept = kept.unionByName(repeats.dropDuplicates(["id", "version"]))
-        return kept.select("row.*")
+        return keep_leaders(documents, self._with_leaders(documents, key, text), key, text)
 
     def _with_leaders(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         """Each row's key and fingerprint, and the key of its group's ``leader`` if the group has other rows."""

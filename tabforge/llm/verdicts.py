@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col
 from tabforge.limits import BROADCAST_BYTES
+from tabforge.llm.columns import document_key, packed, stored_in_shares
 from tabforge.operators.joins import lookup, row_bytes
 from tabforge.runtime import materialize
 
@@ -37,6 +38,24 @@ def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     return marked.where(F.col("_rejected").isNull()).drop("_rejected")
 
 
+def keep_leaders(documents: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
+    """One row of each group's leader, and all rows outside groups, with all their columns.
+
+    ``members`` has each row's ``id`` and ``version``, and those of its ``leader``, which is null outside groups.
+    """
+    grouped = members.where(F.col("leader").isNotNull())
+    leads = F.col("id").eqNullSafe(F.col("leader.id")) & (F.col("version") == F.col("leader.version"))
+    counted = grouped.groupBy("id", "version", leads.alias("leads")).count()
+    surplus, _ = stored_in_shares(counted.where("NOT leads OR count > 1"))
+    rows = packed(documents, *document_key(key, text))
+    kept = without(rows, surplus.select("id", "version"))
+    repeated_leaders = surplus.where("leads")
+    if repeated_leaders.count():
+        repeats = with_verdicts(rows, repeated_leaders, ["id", "version"]).where("leads").select(*rows.columns)
+        kept = kept.unionByName(repeats.dropDuplicates(["id", "version"]))
+    return kept.select("row.*")
+
+
 def screen(rows: DataFrame, members: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among ``members``, and those whose key is not. At most ``words`` rows are broadcast."""
     key_hash = F.xxhash64(*(col(key).cast(rows.schema[key].dataType) for key in keys))

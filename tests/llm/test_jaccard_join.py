@@ -111,6 +111,16 @@ def test_every_link_is_counted_once(spark, size, percent):
     assert bag(report, "*") == Counter(plain_report(rows, size, percent))
 
 
+def test_one_row_of_each_component_stays(spark):
+    rows = [*with_odd_rows(corpus(3)[::3]), (900, None), (900, None), (None, prose(7, 40)), (None, prose(7, 40))]
+    groups = plain_groups(len(rows), plain_links([plain_set(text, 5) for _, text in rows], 80))
+    leaders = {min(group, key=lambda place: (rows[place][0] is None, rows[place][0] or 0, place)) for group in groups}
+    kept = JaccardJoin().deduplicate(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert bag(kept, "doc_id", "text") == Counter(rows[place] for place in leaders)
+    assert JaccardJoin().deduplicate(documents(spark, [])).collect() == []
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(40)]
     rows = list(enumerate(map(" ".join, [words[:20], words[:17], words[20:], words[20:36]])))
