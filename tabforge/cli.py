@@ -33,6 +33,7 @@ from tabforge.streaming import jobs as streams
 COMMANDS: dict[str, Callable] = {
     "loans-ingest": loan_ingest.loan_csv_ingest,
     "loans-ingest-folder": loan_ingest.ingest_loan_folder,
+    "loans-ingest-deliveries": loan_ingest.ingest_loan_deliveries,
     "loans-infer-types": loan_ingest.csv_type_inference,
     "loans-profile": loan_explore.loan_profile_job,
     "loans-prepare": loan_prepare.loan_prepare_job,
@@ -48,6 +49,7 @@ COMMANDS: dict[str, Callable] = {
     "survey-revalidate": validate.revalidate,
     "survey-explain": explain.explain_saved_model,
     "episodes-ingest": episode_ingest.ingest_episode_csv,
+    "episodes-ingest-deliveries": episode_ingest.ingest_episode_deliveries,
     "episodes-target-encode": episode_prepare.episode_target_encode,
     "episodes-save-preprocessing": episode_prepare.save_preprocessing,
     "episodes-train": episode_train.train_listening_model,

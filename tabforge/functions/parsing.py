@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 # The spellings of a missing value in hand-made and exported CSV files.
 MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN", "nan")
@@ -17,21 +17,23 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_record(line: Column, bare_quotes: bool = False) -> Column:
+def split_record(line: Column, bare_quotes: bool = False, keep_quotes: bool = False) -> Column:
     """The unquoted fields of one record, or null if a quote is misplaced or left open.
 
     With ``bare_quotes``, a quote inside a field that does not begin with one is text.
+    With ``keep_quotes``, the fields stay as they were written.
     ``from_csv`` repairs bad lines silently, which would hide them from a quarantine.
     """
     field = _FIELD if bare_quotes else _STRICT_FIELD
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{field}(?:,{field})*+\z"), F.transform(fields, _unquote)
+        line.rlike(rf"\A{field}(?:,{field})*+\z"), fields if keep_quotes else F.transform(fields, unquote)
     )
 
 
@@ -68,3 +70,13 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return F.when(cell.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
     return F.when(~is_missing(cell), value)
+
+
+def exported_value(cell: Column, data_type: DataType, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """Like :func:`parse_cell`, for what programs export: an empty text is a value, and "3.0" a whole number."""
+    if isinstance(data_type, StringType):
+        return F.when((cell == "") | ~is_missing(cell, missing_tokens), cell)
+    if isinstance(data_type, IntegralType):
+        # Exporters write whole numbers as "3.0" once their column has a gap.
+        cell = F.regexp_replace(cell, r"(?<=[0-9])\.0*\z", "")
+    return parse_cell(cell, data_type)

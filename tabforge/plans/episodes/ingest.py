@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabforge.plans.episodes.tables import EPISODES_TRAIN
+from tabforge.plans.common import KEY
+from tabforge.plans.episodes.tables import EPISODES_TRAIN, LABEL
 from tabforge.sources.delimited import read_csv
+from tabforge.sources.intake import CsvIntake
 from tabforge.sources.outputs import JobFolder
 
 
@@ -19,3 +21,15 @@ def read_episode_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 def ingest_episode_csv(spark: SparkSession, csv_path: str, output_dir: str, table: str = "episodes_train") -> DataFrame:
     """Store the episodes of a CSV file as a Parquet table, so that later jobs need not parse it again."""
     return JobFolder(spark, output_dir).write_table(table, read_episode_csv(spark, csv_path))
+
+
+def ingest_episode_deliveries(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, max_bad_share: float | None = None
+) -> DataFrame:
+    """Load episode files from many senders, each by its own header, into ``episodes_train`` and ``quarantine``.
+
+    A bad record is set aside whole, however many lines it spans, with the line at which it begins.
+    If more than ``max_bad_share`` of the records are bad, the job fails and the table stays.
+    """
+    folder = JobFolder.open(spark, output_dir, "episode-deliveries")
+    return CsvIntake(EPISODES_TRAIN, KEY, optional=[LABEL], missing_tokens=()).load(csv_dir, folder, max_bad_share)

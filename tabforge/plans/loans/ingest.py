@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.frames import union_all
 from tabforge.plans.common import KEY
-from tabforge.plans.loans.tables import LOAN_LINES, LOANS
+from tabforge.plans.loans.tables import LABEL, LOAN_LINES, LOANS
 from tabforge.runtime import concurrently, materialize
 from tabforge.sources.delimited import infer_line_types, parse_lines
 from tabforge.sources.files import exists
+from tabforge.sources.intake import CsvIntake
 from tabforge.sources.lines import read_lines
 from tabforge.sources.outputs import JobFolder
 
@@ -38,6 +39,18 @@ def ingest_loan_folder(spark: SparkSession, csv_dir: str, output_dir: str | None
     return union_all([loans, quarantine]).selectExpr(*origin, "nvl(reason, 'ok') AS status", "bad_line", *LOANS.types)
 
 
+def ingest_loan_deliveries(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, max_bad_share: float | None = None
+) -> DataFrame:
+    """Load loan files from many senders, each by its own header, into ``loans`` and ``quarantine``.
+
+    A file may order its columns freely, have more, and lack the label. ``reports/files`` counts each
+    file's outcomes. If more than ``max_bad_share`` of the lines are bad, the job fails and ``loans`` stays.
+    """
+    folder = JobFolder.open(spark, output_dir, "loan-deliveries")
+    return CsvIntake(LOANS, KEY, optional=[LABEL]).load(csv_dir, folder, max_bad_share)
+
+
 def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every line against the declared schema, so that one bad line cannot stop a load.
 

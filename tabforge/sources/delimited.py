@@ -7,10 +7,18 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tabforge.functions.columns import col
-from tabforge.functions.parsing import MISSING_TOKENS, cell_kind, is_missing, is_quoted, parse_cell, split_record
+from tabforge.functions.parsing import (
+    MISSING_TOKENS,
+    cell_kind,
+    exported_value,
+    is_missing,
+    is_quoted,
+    parse_cell,
+    split_record,
+)
 from tabforge.operators.joins import rows_not_in
 from tabforge.runtime import small_table, spread
 from tabforge.sources.records import read_records
@@ -53,7 +61,7 @@ def read_csv(
 
 def _single_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The header and all other lines. Spark only skips and compares headers, as it would repair bad records."""
-    lines = spark.read.csv(path, sep=_NO_CHARACTER, quote="", **_STRICT)
+    lines = spark.read.csv(path, sep=_NO_CHARACTER, quote="", recursiveFileLookup=True, **_STRICT)
     return next(csv.reader(lines.columns)), lines.toDF("raw_line")
 
 
@@ -80,13 +88,11 @@ def _as_cells(lines: DataFrame, names: list[str], path: str) -> DataFrame:
 
 def _typed(name: str, data_type: DataType, missing_tokens: Sequence[str]) -> Column:
     cell = col(name)
+    value = exported_value(cell, data_type, missing_tokens)
     if isinstance(data_type, StringType):
-        return F.when((cell == "") | ~is_missing(cell, missing_tokens), cell)
-    if isinstance(data_type, IntegralType):
-        # Exporters write whole numbers as "3.0" once their column has a gap.
-        cell = F.regexp_replace(cell, r"(?<=[0-9])\.0*\z", "")
+        return value
     problem = F.concat(F.lit(f"column {name} holds no {data_type.simpleString()} in: "), cell)
-    return F.coalesce(parse_cell(cell, data_type), F.when(~is_missing(cell, missing_tokens), F.raise_error(problem)))
+    return F.coalesce(value, F.when(~is_missing(cell, missing_tokens), F.raise_error(problem)))
 
 
 def infer_field_types(records: DataFrame, names: list[str]) -> DataFrame:

@@ -4,22 +4,27 @@ A task knows where its split begins in bytes, but not in lines. So the lines of
 and a running total over the splits, one row each, gives every split the number of its first line.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.joins import lookup
 from tabforge.operators.ranking import running_totals
 from tabforge.runtime import materialize
+from tabforge.sources.files import qualified
 
 SPLIT = ["file_path", "split_start"]
 
+_WILDCARDS = frozenset("*?[{")
+
 
 def scan_splits(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Every ``raw_line`` with its split and a ``place`` that rises in steps of one within the split.
 
     Splits depend on the executors at hand, so store the rows before reading them a second time.
     """
-    return spark.read.text(path, lineSep=line_end).select(
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
@@ -27,20 +32,30 @@ def scan_splits(spark: SparkSession, path: str, line_end: str | None = None) ->
     )
 
 
+def name_below(spark: SparkSession, path: str) -> Column:
+    """The part of ``file_path`` that follows the folder ``path``, or the last folder before its first wildcard."""
+    depth = len(list(takewhile(_WILDCARDS.isdisjoint, filter(None, qualified(spark, path).split("/")))))
+    steps = F.array_remove(F.split("file_path", "/"), "")
+    below = F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps))
+    # Paths come percent-encoded, except for the plus sign, which decoding would take for a blank.
+    return F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name``, ``raw_line`` and ``line_no`` of all lines in a file or folder, empty ones too.
 
     LF, CRLF and a lone CR each end a line. ``line_no`` counts from 1 within the file, and ``line_id`` on
     through all files in the order of their paths. Neither depends on where the files are split. The
     files are read once, and no line is shuffled while the list of splits is small enough to broadcast.
+
+    Files in subfolders count too, with names such as ``2024/march.csv``. As everywhere in Spark,
+    names that begin with a dot or an underscore are hidden.
     """
     lines = materialize(scan_splits(spark, path))
     splits = materialize(lines.groupBy(*SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("lines")))
-    # Paths come percent-encoded, except for the plus sign, which decoding would take for a blank.
-    name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
     offsets = running_totals(splits, SPLIT, {"lines": F.col("lines")}).select(
         *SPLIT,
-        name.alias("file_name"),
+        name_below(spark, path).alias("file_name"),
         F.expr("lines_before + 1 - first_place AS shift"),
         F.min("lines_before").over(Window.partitionBy("file_path")).alias("in_earlier_files"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabforge.functions.parsing import ends_in_quotes
 from tabforge.operators.joins import lookup
 from tabforge.runtime import materialize
-from tabforge.sources.lines import SPLIT, scan_splits
+from tabforge.sources.lines import SPLIT, name_below, scan_splits
 
 # Where a line's record began, and whether the line ends inside quotes.
 _STATE = "struct<start: bigint, is_open: boolean>"
@@ -28,24 +28,31 @@ _IN_EARLIER_SPLIT = -1
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every record as ``raw_line``, and whether it ``is_header``, the first of its file.
 
+    ``file_name`` and ``line_no`` tell where it begins, counting LF from 1 as editors do.
     A record ends with LF or CRLF outside quotes; inside quotes all line breaks stay as they are. A quote
     only opens a field at its very start. Empty records are skipped. A file that ends inside quotes
     raises ``ValueError``, before any of its text is gathered.
     """
     lines = materialize(scan_splits(spark, path, "\n").withColumn("states", _states_within_splits()))
-    splits = materialize(_states_between_splits(lines))
+    splits = materialize(_states_between_splits(lines).withColumn("file_name", name_below(spark, path)))
     if unclosed := splits.where("is_unclosed").first():
         raise ValueError(f"{unclosed.file_path} has an unclosed quote")
 
-    known = lookup(lines, splits, SPLIT).withColumn("state", _actual("states"))
+    known = lookup(lines, splits, SPLIT).withColumns({"state": _actual("states"), "line_no": F.expr("place + shift")})
     start = F.coalesce(F.nullif("state.start", F.lit(_IN_EARLIER_SPLIT)), "earlier_start")
     placed = known.withColumns({"start": start, "is_header": start.eqNullSafe(F.col("header"))})
     is_whole = (F.col("start") == F.col("place")) & ~F.col("state.is_open")
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "place", "raw_line")))["raw_line"]
-    joined = placed.where(~is_whole).groupBy("start", "is_header").agg(F.array_join(in_order, "\n").alias("raw_line"))
+    joined = placed.where(~is_whole).groupBy("start", "is_header").agg(
+        F.array_join(in_order, "\n").alias("raw_line"),
+        F.any_value("file_name").alias("file_name"),
+        F.min("line_no").alias("line_no"),
+    )
     records = placed.where(is_whole).select(*joined.columns).union(joined)
-    text = "IF(endswith(raw_line, '\\r'), left(raw_line, length(raw_line) - 1), raw_line) AS raw_line"
-    return records.where(~_is_empty()).selectExpr(text, "is_header")
+    # Cut by bytes: counting characters would take a stray byte and the CR after it for one.
+    shortened = "string(left(binary(raw_line), octet_length(raw_line) - 1))"
+    text = f"IF(endswith(raw_line, '\\r'), {shortened}, raw_line) AS raw_line"
+    return records.where(~_is_empty()).selectExpr(text, "is_header", "file_name", "line_no")
 
 
 def _is_empty() -> Column:
@@ -84,9 +91,17 @@ def _states_within_splits() -> Column:
 
 
 def _states_between_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``begins_open``, that record's ``earlier_start``, and where its file's ``header`` is."""
+    """Per split: whether it ``begins_open``, that record's ``earlier_start``, and where its file's ``header`` is.
+
+    A line's place plus the split's ``shift`` is its number within the file.
+    """
     last = F.expr("max(struct(place, states)).states AS last")
-    splits = lines.groupBy(*SPLIT).agg(last, F.min(F.when(~_is_empty(), F.col("place"))).alias("first_filled"))
+    splits = lines.groupBy(*SPLIT).agg(
+        last,
+        F.min(F.when(~_is_empty(), F.col("place"))).alias("first_filled"),
+        F.max("place").alias("last_place"),
+        F.count("*").alias("lines"),
+    )
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     turn, settles = F.col("last.if_closed.is_open").cast("int"), F.expr("last.if_closed.is_open = last.if_open.is_open")
@@ -97,6 +112,7 @@ def _states_between_splits(lines: DataFrame) -> DataFrame:
     return ended.withColumn("begins_open", F.lag("ends_open", default=False).over(so_far)).select(
         *SPLIT,
         "begins_open",
+        (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift"),
         F.last(own_start, ignorenulls=True).over(earlier).alias("earlier_start"),
         F.first("first_filled", ignorenulls=True).over(so_far).alias("header"),
         (F.col("ends_open") & F.lead("split_start").over(so_far).isNull()).alias("is_unclosed"),

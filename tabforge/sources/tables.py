@@ -3,7 +3,8 @@
 import re
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.functions.columns import quoted
 from tabforge.sources.delimited import read_csv
@@ -47,6 +48,15 @@ class Table:
                 return ours + name.removeprefix(theirs)
         return name
 
+    def column_in(self, header: Column) -> Column:
+        """:meth:`column_for` as an expression, for headers that are rows of a table."""
+        name = F.btrim(F.regexp_replace(F.lower(header), r"[^\p{L}\p{N}_]+", "_"), F.lit("_"))
+        respelled = (
+            F.when(name.startswith(theirs), F.concat(F.lit(ours), F.substr(name, F.lit(len(theirs) + 1))))
+            for theirs, ours in self.spellings.items()
+        )
+        return F.coalesce(*respelled, name)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<name>.parquet``, else the Parquet folder ``<name>``, else ``<name>.csv``."""
         base = f"{data_dir}/{self.name}"

@@ -40,6 +40,19 @@ def test_lines_keep_their_numbers_when_the_splits_are_too_many_to_broadcast(cram
     assert_lines_are_numbered(cramped_spark, tmp_path, 11)
 
 
+def test_files_in_subfolders_are_read_and_named_by_their_way_there(spark, tmp_path):
+    names = ["a.csv", "2024/m 3+/a.csv", "day=1/a.csv", "day=2/a.csv"]
+    for number, name in enumerate([*names, "_unfinished/a.csv"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"n\n{number}\n")
+    for path, expected in {"": names, "day=*": names[2:], "day=1/a.csv": ["a.csv"]}.items():
+        found = read_lines(spark, f"{tmp_path}/{path}").select("file_name", "line_no")
+        assert sorted(found.collect()) == [(name, line_no) for name in sorted(expected) for line_no in (1, 2)]
+    for line_breaks in (False, True):
+        rows = read_csv(spark, str(tmp_path), "n int", line_breaks=line_breaks)
+        assert sorted(row.n for row in rows.collect()) == [0, 1, 2, 3]
+
+
 def test_a_folder_of_loan_files_gives_the_same_table_and_quarantine_twice(spark, tmp_path):
     (files := tmp_path / "loan_lines.csv").mkdir()
     header, unclosed, wordy = ",".join(LOANS.types), '8,30,"cut', GOOD_LINE.replace("30", "thirty")
