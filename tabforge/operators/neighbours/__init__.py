@@ -6,7 +6,7 @@ missing cell has donors of its own: the nearest ones that hold its column.
 
 ``imputer`` is the pipeline stage, and ``index`` and ``search`` are the Spark jobs behind it. Their tasks use
 ``blocks`` to place donors, ``routing`` to choose the blocks that a receiver visits, ``pivots`` to choose the
-donors within a block, and ``compare`` for a visit.
+donors within a block, ``compare`` for a visit, and ``sweep`` to go from block to block.
 """
 
 from tabforge.operators.neighbours.imputer import NeighbourFill, NeighbourImputer
