@@ -15,9 +15,9 @@ from tabforge.learning.features import FeatureEncoder, training_table
 from tabforge.learning.linear import LinearBaseline
 from tabforge.learning.settings import Boosting
 from tabforge.learning.stopping import GrowingTrees, Stopping, grow_until_stopped
-from tabforge.limits import ROUNDS_AT_ONCE
+from tabforge.limits import ROUNDS_AT_ONCE, SLICE_ROWS
 from tabforge.operators.frames import MissingColumnsError
-from tabforge.operators.metrics import rmse
+from tabforge.operators.metrics import ranking_areas, rmse
 from tabforge.runtime import session_setting, small_table
 from tabforge.stages import Chain
 from tests.support import roc_auc, to_pandas
@@ -145,6 +145,17 @@ def test_the_area_of_each_round_is_that_of_the_model_so_far(spark, classificatio
     np.testing.assert_allclose(in_windows, [expected[0], *expected[2:]])
 
 
+@pytest.mark.parametrize("area", ["roc_auc", "pr_auc"])
+def test_areas_stay_exact_across_slices_and_store_no_scores(spark, classification_rows, area, monkeypatch):
+    model = BoostedClassifier(SMALL).fit(classification_rows)
+    scored = (model.as_of(n).transform(classification_rows) for n in (1, 5))
+    expected = [[pytest.approx(ranking_areas(rows, "label", "prediction").first()[area]), None] for rows in scored]
+    validated = [(model, classification_rows.repartition(3)), (model, classification_rows.where("id < 0"))]
+    monkeypatch.setattr(type(classification_rows), "checkpoint", lambda _: pytest.fail("scores were stored"))
+    with session_setting(spark, SLICE_ROWS.setting, 8):
+        assert list(areas_by_round(validated, area, [1, 5])) == expected
+
+
 def test_upweighted_positives_raise_the_probabilities(classification_rows):
     plain, weighted = (
         predictions(BoostedClassifier(settings).fit(classification_rows), classification_rows).mean()
