@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from tabforge.plans.participants.tables import PARTICIPANTS_TRAIN
 from tabforge.plans.sensors.tables import SENSOR_SERIES
 from tabforge.plans.survey.tables import SURVEY_EXTRA
-from tabforge.runtime import small_table
+from tabforge.runtime import session_setting, small_table
 from tabforge.sources.delimited import read_csv
-from tabforge.sources.series import write_series_folders
+from tabforge.sources.series import read_series_folders, write_series_folders
 
 
 def test_types_are_inferred_and_missing_tokens_become_null(spark, tmp_path):
@@ -81,6 +81,26 @@ def test_folder_names_stay_text(spark, tmp_path, folder):
     assert sorted(row[:2] for row in readings.collect()) == list(zip(ids, range(4)))
 
 
+def test_series_folders_are_those_that_spark_writes_and_reads(spark, tmp_path):
+    ids, schema = ["a/b", "50%41", "x=y: z", "é+ [1]", "..", "_a"], "id string, step bigint, motion float"
+    rows = [(key, step, 0.5 if step else None) for key in sorted(ids) for step in range(3)]
+    series, ours, theirs = small_table(spark, rows, schema), tmp_path / "our own", tmp_path / "theirs"
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        write_series_folders(series, str(ours))
+    series.write.partitionBy("id").parquet(str(theirs))
+    assert {folder.name for folder in ours.glob("id=*")} == {folder.name for folder in theirs.glob("id=*")}
+    assert sorted(spark.read.schema(schema).parquet(str(ours)).select(series.columns).collect()) == rows
+    assert sorted(read_series_folders(spark, str(theirs), schema).collect()) == rows
+
+
+def test_many_small_folders_take_no_more_tasks_than_a_few(spark, tmp_path):
+    count = 200 * spark.sparkContext.defaultParallelism
+    write_series_folders(spark.range(count).selectExpr("string(id) AS id", "id AS step"), str(tmp_path / "series"))
+    readings = read_series_folders(spark, str(tmp_path / "series"), "id string, step bigint")
+    assert readings.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(readings.collect(), key=lambda row: row.step) == [(str(step), step) for step in range(count)]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="has no table survey_extra"):
         SURVEY_EXTRA.read(spark, str(tmp_path))
