@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from tabforge.learning import tree_shapley
 from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, BoostedTrees
 from tabforge.learning.explain import Explainer, split_importance
 from tabforge.learning.settings import Boosting
@@ -66,6 +67,15 @@ def test_contributions_are_the_exact_shapley_values(model, saved_trees, classifi
             assert found[key, name] == pytest.approx(shapley_value(margin, index, len(FEATURES)), abs=1e-12)
 
 
+def test_rows_that_a_tree_cannot_tell_apart_are_worked_out_once(model, classification_rows, monkeypatch):
+    rows = np.array([row.features for row in classification_rows.collect()])
+    forest, einsum, widths = model.parts[0].forest.value, np.einsum, []
+    one_by_one = np.vstack([tree_shapley.contributions(forest, row[None]) for row in rows])
+    monkeypatch.setattr(np, "einsum", lambda how, *terms: widths.append(terms[0].shape[1]) or einsum(how, *terms))
+    np.testing.assert_allclose(tree_shapley.contributions(forest, rows), one_by_one, atol=1e-12)
+    assert max(widths) < len(np.unique(rows, axis=0)) / 3
+
+
 @pytest.mark.parametrize("depth", [0, 9])
 def test_contributions_add_up_to_the_margin(regression_rows, depth):
     model = BoostedRegressor(Boosting(rounds=3, depth=depth, subsample=0.7)).fit(regression_rows).as_of(2)
