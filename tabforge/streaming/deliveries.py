@@ -4,7 +4,7 @@ Exact quartiles cannot be updated from a fixed amount of state. So the readings
 once, and only the participants who gained any are summarised again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.frames import align_columns
@@ -19,6 +19,9 @@ from tabforge.sources.files import exists, read_json, write_json
 READING_KEYS = [KEY, "step"]
 DEFAULT_BUCKETS = 32
 
+# A delivery's buckets are cut into files of about so many rows, and a long series into runs of so many steps.
+_FILE_ROWS, _RUN_STEPS = 250_000, 1_024
+
 
 class ReadingStore:
     """The tables ``readings`` and ``summary`` below one folder, for one writer at a time.
@@ -51,26 +54,36 @@ class ReadingStore:
         """
         offered = align_columns(delivery, list(SENSOR_SERIES.types), "the delivery")
         offered = offered.withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(self._buckets)).cast("int"))
-        reach = offered.agg(F.collect_set("bucket"), F.min(KEY), F.max(KEY), F.min("step"), F.max("step"))
-        buckets, first_id, last_id, first_step, last_step = reach.first()
+        reach = offered.agg(F.count("*"), F.collect_set("bucket"), F.min(KEY), F.max(KEY), F.min("step"), F.max("step"))
+        count, buckets, first_id, last_id, first_step, last_step = reach.first()
         # These ranges reach the scan, which skips the folders and row groups outside them.
         stored = self.readings().where(F.col("bucket").isin(buckets) & F.col(KEY).between(first_id, last_id))
         overlap = stored.where(F.col("step").between(first_step, last_step))
-        new = materialize(offered.dropDuplicates(READING_KEYS).join(overlap, READING_KEYS, "left_anti"))
         number = (self._additions.last_number() or 0) + 1
-        if number > 1 and new.isEmpty():
+        # The keys alone tell a replay, so its measurements are never moved.
+        if number > 1 and offered.select(*READING_KEYS).join(overlap, READING_KEYS, "left_anti").isEmpty():
             return
+        new = materialize(_new_readings(offered, overlap, files=count // (_FILE_ROWS * max(len(buckets), 1)) + 1))
         summaries = channel_summaries(rows_in(stored, new.select(KEY)).unionByName(new))
         self._summaries.write(number, summaries.withColumn("last_delivery", F.lit(delivery_no)))
         self._additions.write(number, new)
         self._summaries.rewrite_if_due(self.summary)
-        self._additions.rewrite_if_due(self.readings)
+        self._additions.rewrite_if_due(lambda: self.readings().hint("rebalance", "bucket"))
+
+
+def _new_readings(offered: DataFrame, stored: DataFrame, files: int) -> DataFrame:
+    """Each offered reading that is not stored, once. Its one shuffle also arranges them as ``files`` per bucket."""
+    known = stored.select("bucket", *READING_KEYS, F.lit(False).alias("is_new"))
+    both = offered.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    dealt = both.withColumn("file", F.pmod(F.hash(KEY, F.expr(f"step DIV {_RUN_STEPS}")), F.lit(files)))
+    copies = Window.partitionBy("bucket", "file", *READING_KEYS).orderBy("is_new")
+    numbered = dealt.repartition("bucket", "file").withColumn("copy_no", F.row_number().over(copies))
+    return numbered.where("copy_no = 1 AND is_new").select(*offered.columns)
 
 
 def write_buckets(rows: DataFrame, path: str) -> None:
-    """Write a folder per ``bucket``, sorted by key. Rebalancing splits a large bucket between tasks."""
-    ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *READING_KEYS)
-    ordered.write.partitionBy("bucket").parquet(path)
+    """Write a folder per ``bucket``, sorted by key. Every task writes a file for each bucket that it holds."""
+    rows.sortWithinPartitions("bucket", *READING_KEYS).write.partitionBy("bucket").parquet(path)
 
 
 def merge_delivery(

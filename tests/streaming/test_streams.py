@@ -13,6 +13,7 @@ from tabforge.plans.sensors.readings import channel_summaries, series_summary
 from tabforge.plans.sensors.tables import SENSOR_SERIES
 from tabforge.plans.survey.tables import CATEGORIES, SURVEY_TRAIN
 from tabforge.plans.workouts.train import save_calorie_model
+from tabforge.runtime import session_setting
 from tabforge.stages import Chain
 from tabforge.streaming import deliveries, jobs
 from tabforge.streaming.deliveries import ReadingStore
@@ -88,3 +89,15 @@ def test_a_delivery_of_one_participant_touches_one_bucket_and_twelve_summaries(s
     store.apply(readings.orderBy("id", "step").limit(1).withColumn("step", F.lit(10**12)), 2)
     assert len(list(tmp_path.glob("readings/batch_no=0000000002/bucket=*"))) == 1
     assert spark.read.parquet(str(tmp_path / "summary" / "batch_no=0000000002")).count() == 12
+
+
+def test_a_replayed_delivery_is_told_by_its_keys_alone(spark, tmp_path):
+    given = {"id": "string(id % 3)", "step": "id"}
+    cells = (f"CAST({given.get(name, 1)} AS {kind}) AS {name}" for name, kind in SENSOR_SERIES.types.items())
+    readings, store = spark.range(30).selectExpr(*cells), ReadingStore(spark, str(tmp_path), buckets=2)
+    store.apply(readings.union(readings), 1)
+    unreadable = F.when(F.col("step") >= 0, F.raise_error("a measurement was read")).otherwise(F.col("motion"))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        store.apply(readings.withColumn("motion", unreadable), 2)
+    assert sorted(row.step for row in store.readings().collect()) == list(range(30))
+    assert {row.last_delivery for row in store.summary().collect()} == {1}
