@@ -14,6 +14,7 @@ from tabforge.plans.loans.tables import LOANS
 from tabforge.runtime import session_setting
 from tabforge.sources.delimited import read_csv
 from tabforge.sources.lines import read_lines
+from tabforge.sources.records import read_records
 from tests.support import read_pandas
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -112,3 +113,14 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark, tmp_path, line_breaks):
     (tmp_path / "a.csv").write_text('a,b\n12" vinyl,""\nsays ""hi"","x,"\n')
     rows = read_csv(spark, str(tmp_path), "a string, b string", line_breaks=line_breaks)
     assert rows.collect() == [('12" vinyl', ""), ('says ""hi""', "x,")]
+
+
+def test_the_lines_of_a_split_are_summed_up_without_a_sort(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n')
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    records = read_records(spark, str(tmp_path)).collect()
+    assert sorted(row.raw_line for row in records) == ['1,"two\nlines"', "id,note"]
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "SortAggregate" not in plans
