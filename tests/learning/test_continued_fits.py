@@ -8,7 +8,7 @@ from tabforge.learning.binned import BinnedRows
 from tabforge.learning.boosting import BoostedRegressor
 from tabforge.learning.curves import rmse_by_round
 from tabforge.learning.settings import Boosting
-from tabforge.learning.stopping import GrowingTrees
+from tabforge.learning.stopping import GrowingTrees, grow_until_stopped
 
 
 def test_watched_rows_are_scored_by_the_new_trees_only(regression_rows, monkeypatch):
@@ -19,3 +19,9 @@ def test_watched_rows_are_scored_by_the_new_trees_only(regression_rows, monkeypa
         *_, model = map(growing.grow_to, (2, 3, 3, 5))
     assert sizes == [2, 1, 2]
     assert growing.watched_rmse == pytest.approx(rmse_by_round(model, valid), rel=1e-12)
+
+
+def test_a_short_model_also_stops_growing_when_patience_runs_out():
+    settings = Boosting(rounds=60, patience=2)
+    grown, stopping = grow_until_stopped(settings, range, lambda rounds: [abs(n - 4) for n in rounds], maximize=False)
+    assert (len(grown), stopping.best_round, len(stopping.scores)) == (12, 5, 7)
