@@ -1,5 +1,8 @@
 """Binning and summing inside tasks, against their definitions."""
 
+import gc
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -7,6 +10,28 @@ from pyspark.ml.linalg import Vectors
 from tabforge.functions.vectors import vector_entries
 from tabforge.learning import histograms
 
+WIDTHS = [3, 64, 2, 1, 5, 7, 4, 6]
+BOUNDS = np.cumsum([0, *WIDTHS]).tolist()
+# The root sends the first feature's bin 1 to node 2, and its other bins to node 1.
+STUMP = (1, np.array([0, 3, 3]), np.array([0, 3, 4]), np.array([1, 2, 1, 1, 2], np.uint8))
+
+
+@pytest.fixture(autouse=True)
+def thawed():
+    """Task code freezes the objects of its process, which here is that of the tests."""
+    yield
+    gc.unfreeze()
+
+
+def random_block(seed, count):
+    generator = np.random.default_rng(seed)
+    codes = np.array([generator.integers(0, width, count) for width in WIDTHS], np.uint8)
+    return {"codes": codes, "labels": generator.normal(size=count), "margins": generator.normal(size=count)}
+
+
+def as_task(blocks):
+    return histograms.unpack((pickle.dumps(block),) for block in blocks)
+
 
 @pytest.mark.parametrize("count", [0, 1, 16, 17, 63, 300])
 @pytest.mark.parametrize("scale", [1e-320, 1.0, 1.7e308])
@@ -33,3 +58,18 @@ def test_few_values_are_binned_by_a_search():
 def test_dense_and_sparse_vectors_give_all_their_entries(spark):
     rows = spark.createDataFrame([(Vectors.dense(1, 0, 2),), (Vectors.sparse(3, {1: 5}),)], ["features"])
     assert [entries for (entries,) in rows.select(vector_entries("features")).collect()] == [[1, 0, 2], [0, 5, 0]]
+
+
+def test_a_task_does_not_go_through_the_frozen_objects(monkeypatch):
+    monkeypatch.setattr(gc, "get_freeze_count", lambda: pytest.fail("the frozen objects were counted"))
+    list(histograms.summed(as_task([random_block(0, 50)]), STUMP, [1], BOUNDS, histograms.own_label, 0))
+    assert len(gc.get_objects()) < 20_000
+
+
+def test_a_task_answers_without_waiting_for_the_end_of_its_input():
+    def blocks():
+        yield from as_task(random_block(seed, 50) for seed in range(3))
+        pytest.fail("the task read past its last block")
+
+    sums = next(histograms.summed(blocks(), STUMP, [1, 2], BOUNDS, histograms.own_label, 0))
+    assert sums[histograms.ROWS].sum() == 150 * len(WIDTHS)
