@@ -73,3 +73,26 @@ def test_a_task_answers_without_waiting_for_the_end_of_its_input():
 
     sums = next(histograms.summed(blocks(), STUMP, [1, 2], BOUNDS, histograms.own_label, 0))
     assert sums[histograms.ROWS].sum() == 150 * len(WIDTHS)
+
+
+@pytest.mark.parametrize("count", [0, 300, 40_000])
+@pytest.mark.parametrize("nodes", [[1], [2, 1]])
+def test_sums_are_those_of_the_sampled_rows_in_each_node_and_bin(count, nodes):
+    extras = {"weights": np.arange(count) % 3 + 0.5, "draws": np.arange(count, dtype=np.uint32)}
+    blocks = [random_block(seed, count) | extras for seed in range(7)]
+    (found,) = histograms.summed(as_task(blocks), STUMP, nodes, BOUNDS, histograms.squared_error_slope, 2)
+    rows = {name: np.hstack([block[name] for block in blocks]) for name in blocks[0]}
+    weights, slopes, expected = rows["weights"], 2 * (rows["labels"] - rows["margins"]), np.zeros_like(found)
+    for slot, node in enumerate(nodes):
+        is_own = (1 + (rows["codes"][0] == 1) == node) & (rows["draws"] & 4 > 0)
+        for statistic, terms in enumerate([weights, weights * slopes, weights * slopes**2, np.ones_like(slopes)]):
+            for first, codes in zip(BOUNDS, rows["codes"]):
+                np.add.at(expected[statistic, slot, first:], codes[is_own], terms[is_own])
+    np.testing.assert_allclose(found, expected, rtol=1e-10, atol=1e-9)
+
+
+def test_features_with_few_bins_share_a_pass_over_the_rows(monkeypatch):
+    bincount, passes = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(given[1] is None) or bincount(*given))
+    list(histograms.summed(as_task([random_block(0, 40_000)]), STUMP, [1, 2], BOUNDS, histograms.own_label, 0))
+    assert sum(passes) == 2
