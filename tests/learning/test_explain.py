@@ -76,6 +76,25 @@ def test_rows_that_a_tree_cannot_tell_apart_are_worked_out_once(model, classific
     assert max(widths) < len(np.unique(rows, axis=0)) / 3
 
 
+def test_many_batches_are_explained_together_without_sorting(model, classification_rows, monkeypatch):
+    rows, forest = np.array([row.features for row in classification_rows.collect()]), model.parts[0].forest.value
+    expected = tree_shapley.contributions(forest, rows)
+    monkeypatch.setattr(tree_shapley, "_BATCH_CELLS", 60 * rows.size)
+    monkeypatch.setattr(tree_shapley, "_KINDS_AT_ONCE", 7)
+    full, rest = tree_shapley.gathered([rows] * 61)
+    unique, lengths = np.unique, []
+    monkeypatch.setattr(np, "unique", lambda values, **how: lengths.append(len(values)) or unique(values, **how))
+    np.testing.assert_allclose(tree_shapley.contributions(forest, full), np.tile(expected, (60, 1)), atol=1e-12)
+    assert max(lengths) < len(rows) == len(rest)
+
+
+def test_contributions_stay_with_their_rows_across_arrow_batches(spark, model, classification_rows):
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 70):
+        rows = Explainer.of(model, FEATURES).explain(classification_rows).collect()
+    assert len(rows) == 600
+    assert [row.base_value + sum(row.contributions) for row in rows] == pytest.approx([row.margin for row in rows])
+
+
 @pytest.mark.parametrize("depth", [0, 9])
 def test_contributions_add_up_to_the_margin(regression_rows, depth):
     model = BoostedRegressor(Boosting(rounds=3, depth=depth, subsample=0.7)).fit(regression_rows).as_of(2)
