@@ -137,3 +137,14 @@ def test_split_counts_match_the_stored_nodes(spark, model, saved_trees):
     ranked = split_importance(spark, [model], FEATURES).collect()
     assert {row.feature: row.fold_splits for row in ranked} == {n: [splits.count(i)] for i, n in enumerate(FEATURES)}
     assert (ranked[-1].feature, ranked[-1].place, ranked[-1].model_splits) == ("constant", 4, [len(splits)])
+
+
+def test_importance_is_averaged_without_a_row_per_contribution(model, classification_rows, monkeypatch):
+    explainer = Explainer.of(model, FEATURES)
+    cells = np.array([row.contributions for row in explainer.explain(classification_rows).collect()])
+    monkeypatch.setattr(Explainer, "contributions", lambda *_: pytest.fail("the contributions were exploded"))
+    found = to_pandas(explainer.importance(classification_rows)).set_index("feature").loc[FEATURES]
+    np.testing.assert_allclose(found.mean_abs_contribution, abs(cells).mean(axis=0), atol=1e-12)
+    np.testing.assert_allclose(found.mean_contribution, cells.mean(axis=0), atol=1e-12)
+    assert set(found.n) == {600} and found.sort_values("place").mean_abs_contribution.is_monotonic_decreasing
+    assert explainer.importance(classification_rows.where("id < 0")).isEmpty()
