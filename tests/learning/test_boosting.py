@@ -1,6 +1,7 @@
 """Boosted trees: their rounds, early stopping, cross-validation and ensembles."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -175,6 +176,23 @@ def test_a_label_never_affects_the_predictions_of_its_own_fold(regression_rows):
     assert ((before.prediction == after.prediction) == (before.fold == 1)).all()
 
 
+@pytest.mark.parametrize("learner", [BoostedRegressor, BoostedClassifier])
+def test_folds_grow_side_by_side_however_large_the_table(classification_rows, learner, monkeypatch):
+    settings, start, all_begun = replace(SMALL, rounds=1), learner.start, Barrier(SMALL.folds, timeout=30)
+
+    def start_together(*arguments):
+        all_begun.wait()
+        return start(*arguments)
+
+    monkeypatch.setattr(validation, "jobs_at_once", lambda _: 1)
+    monkeypatch.setattr(learner, "start", start_together)
+    if learner is BoostedRegressor:
+        result = validation.cross_validate_regressor(classification_rows, settings, rmse("label", "prediction"))
+    else:
+        result = validation.cross_validate_classifier(classification_rows, settings)
+    assert len(result.models.models) == settings.folds and None not in result.fold_scores
+
+
 def test_a_fold_without_rows_has_no_score(regression_rows):
     rows, settings = regression_rows.where("fold < 2"), replace(SMALL, rounds=2, patience=1)
     scores = validation.cross_validate_regressor(rows, settings, rmse("label", "prediction")).fold_scores
