@@ -2,13 +2,18 @@
 
 from contextlib import closing
 
+import numpy as np
 import pytest
 
+from tabforge.learning import curves
 from tabforge.learning.binned import BinnedRows
-from tabforge.learning.boosting import BoostedRegressor
+from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor
 from tabforge.learning.curves import rmse_by_round
 from tabforge.learning.settings import Boosting
 from tabforge.learning.stopping import GrowingTrees, grow_until_stopped
+from tabforge.learning.validation import cross_validate_classifier
+from tabforge.limits import ROUNDS_AT_ONCE
+from tabforge.runtime import session_setting
 
 
 def test_watched_rows_are_scored_by_the_new_trees_only(regression_rows, monkeypatch):
@@ -25,3 +30,18 @@ def test_a_short_model_also_stops_growing_when_patience_runs_out():
     settings = Boosting(rounds=60, patience=2)
     grown, stopping = grow_until_stopped(settings, range, lambda rounds: [abs(n - 4) for n in rounds], maximize=False)
     assert (len(grown), stopping.best_round, len(stopping.scores)) == (12, 5, 7)
+
+
+def test_watched_blocks_bound_the_areas_as_the_table_does(spark, classification_rows):
+    train, valid = classification_rows.where("fold > 0"), classification_rows.where("fold = 0")
+    with closing(GrowingTrees(BoostedClassifier(Boosting(depth=2)), train, valid)) as growing:
+        arguments = [(growing.grow_to(5), valid)], "blend", range(1, 6), 0.3
+        with session_setting(spark, ROUNDS_AT_ONCE.setting, 2):
+            found = list(curves.area_bounds_by_round(*arguments, [growing]))
+    np.testing.assert_allclose(found, list(curves.area_bounds_by_round(*arguments)), rtol=1e-12)
+
+
+def test_cross_validation_makes_no_row_per_round_and_validation_row(classification_rows, monkeypatch):
+    monkeypatch.setattr(curves, "_margins", lambda *_: pytest.fail("every round's margins became rows"))
+    result = cross_validate_classifier(classification_rows, Boosting(rounds=3, depth=2, patience=2, folds=3))
+    assert min(result.fold_scores) > 0.8
