@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabforge.learning import binned
 from tabforge.learning.boosting import BoostedClassifier, BoostedRegressor, mllib_parameters
+from tabforge.learning.ensemble import Ensemble, random_forest
 from tabforge.learning.features import FeatureEncoder
 from tabforge.learning.settings import Boosting
 from tabforge.learning.validation import fit_fold_classifiers
@@ -48,3 +49,11 @@ def test_fitting_folds_leaves_nothing_cached(spark, classification_rows):
     before = set(spark.sparkContext._jsc.getPersistentRDDs())
     fit_fold_classifiers(classification_rows, SHORT)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_an_ensemble_learns_the_same_from_packed_rows(regression_rows):
+    ensemble = Ensemble([BoostedRegressor(SHORT), random_forest(trees=2, depth=2)])
+    with binned.packed_folds(regression_rows) as packed:
+        models = ensemble.fit(packed.split_at(1)[0]), ensemble.fit(regression_rows.where("fold != 1"))
+    found, expected = (model.transform(regression_rows).select("id", "predictions").collect() for model in models)
+    assert found == expected
