@@ -2,6 +2,9 @@
 
 import gc
 import pickle
+import platform
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -96,3 +99,19 @@ def test_features_with_few_bins_share_a_pass_over_the_rows(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda *given: passes.append(given[1] is None) or bincount(*given))
     list(histograms.summed(as_task([random_block(0, 40_000)]), STUMP, [1, 2], BOUNDS, histograms.own_label, 0))
     assert sum(passes) == 2
+
+
+REPEATED_LEVEL = """
+import pickle, resource, runpy, sys
+code, (block, routes, bounds) = runpy.run_path(sys.argv[1]), pickle.load(sys.stdin.buffer)
+for _ in range(3):
+    faults = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    list(code["summed"](code["unpack"]([(block,)] * 25), routes, [1], bounds, code["squared_error_slope"], 0))
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - faults)
+"""
+
+
+def test_a_new_worker_reuses_its_memory_from_level_to_level():
+    given = pickle.dumps((pickle.dumps(random_block(0, 40_000)), STUMP, BOUNDS))
+    page_faults = int(subprocess.check_output([sys.executable, "-c", REPEATED_LEVEL, histograms.__file__], input=given))
+    assert page_faults < 1_000 or platform.libc_ver()[0] != "glibc"
